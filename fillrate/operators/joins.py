@@ -1,0 +1,54 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """Attach to each row the columns of the ``table`` row with the same key.
+
+    No broadcast is forced: Spark broadcasts the table while it is below the session's limit and
+    shuffles it beyond that, and adaptive execution then splits the partition of a hot key. Spark
+    only splits joins whose two sides come straight from a shuffle, which a table that was just
+    grouped by the key does not. Null-safe equality partitions differently from that grouping, so
+    both sides get their own shuffle and the split applies.
+
+    Two lookups in a row on the same key would share one partitioning and lose the split again;
+    join the two tables first and look up once.
+    """
+    if not match_nulls:
+        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    aliases = {key: f"_looked_up_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def as_of(days: DataFrame, history: DataFrame, key: str, day: str, known_from: str) -> DataFrame:
+    """Attach to each row of ``days`` its key's last ``history`` row from strictly before ``day``.
+
+    Both sides must have at most one row per key and date. The window over a key is then bounded
+    by the calendar, however many order lines the key has.
+    """
+    facts = F.struct(*(column for column in history.columns if column != key))
+    entries = history.select(key, F.col(known_from).alias(day), facts.alias("_entry"))
+    is_entry = F.col("_entry").isNotNull()
+    # Within a date the question sorts before the entry, so it cannot see it.
+    so_far = Window.partitionBy(key).orderBy(day, is_entry).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.unionByName(entries, allowMissingColumns=True)
+        .withColumn("_known", F.last("_entry", ignorenulls=True).over(so_far))
+        .where(~is_entry)
+        .select(*days.columns, "_known.*")
+    )
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -1,0 +1,134 @@
+"""Exact order statistics by repeated histograms.
+
+Spark's exact ``percentile`` gathers every distinct value in one task. Here each pass counts the
+values in a fixed number of buckets and keeps the bucket that holds the wanted rank, until that
+bucket has one value left. A pass narrows the range some 16,000 times, so three or four passes
+settle a trillion rows. Only one summary row per wanted rank is ever collected.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fillrate.sources.scratch import cached
+
+_BUCKET_BITS = 14
+_SMALLEST_EXPONENT, _LARGEST_EXPONENT = -1074, 1024
+
+
+class Span(NamedTuple):
+    """The range known to hold the value at one-based position ``rank`` of a series.
+
+    ``before`` values of the series lie below ``low``, and ``inside`` from ``low`` to ``high``.
+    """
+
+    series: int
+    rank: int
+    low: float
+    high: float
+    before: int
+    inside: int
+
+
+def key_at_rank(rows: DataFrame, key: Column, rank_of: Callable[[int], int]) -> Span | None:
+    """Find the whole-number key at position ``rank_of(n)``; ``None`` if that is below 1.
+
+    ``rows`` is read once per pass and never shuffled, so it should be cheap to read.
+    """
+    keys = rows.select(
+        F.lit(0).alias("series"), key.cast("long").alias("value"), F.lit(1).alias("count")
+    )
+    _, spans = _select(keys, lambda n: [rank for rank in [rank_of(n)] if rank >= 1])
+    return next(iter(spans.values()), None)
+
+
+def values_at_ranks(
+    rows: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Sequence[int]]
+) -> dict[str, tuple[int, list[float]]]:
+    """Per column, its number of values n and the values at the one-based positions ``ranks_of(n)``.
+
+    Null and NaN are skipped, and a column without values is left out. ``rows`` is read once.
+    """
+    doubles = ", ".join(f"CAST({column} AS DOUBLE)" for column in columns)
+    values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
+    counts = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value").count()
+    with cached(counts):
+        sizes, spans = _select(counts, ranks_of)
+    return {
+        columns[series]: (size, [spans[series, rank].low for rank in ranks_of(size)])
+        for series, size in sorted(sizes.items())
+    }
+
+
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """Per column with values, the quantiles at ``shares``, interpolated between neighbours."""
+
+    def neighbours(size: int) -> list[int]:
+        places = (share * (size - 1) for share in shares)
+        return [1 + side(place) for place in places for side in (math.floor, math.ceil)]
+
+    return {
+        column: [
+            low if low == high else low + (high - low) * (share * (size - 1) % 1)
+            for share, low, high in zip(shares, values[::2], values[1::2])
+        ]
+        for column, (size, values) in values_at_ranks(rows, columns, neighbours).items()
+    }
+
+
+def _select(
+    counts: DataFrame, ranks_of: Callable[[int], Iterable[int]]
+) -> tuple[dict[int, int], dict[tuple[int, int], Span]]:
+    """Sizes by series and settled spans by series and rank, from (series, value, count) rows."""
+    extents = counts.groupBy("series").agg(F.min("value"), F.max("value"), F.sum("count")).collect()
+    spans = {
+        (series, rank): Span(series, rank, low, high, 0, size)
+        for series, low, high, size in extents
+        for rank in ranks_of(size)
+    }
+    while unsettled := [span for span in spans.values() if span.low != span.high]:
+        spans |= {(span.series, span.rank): span for span in _narrow(counts, unsettled)}
+    return {series: size for series, _, _, size in extents}, spans
+
+
+def _narrow(counts: DataFrame, spans: list[Span]) -> list[Span]:
+    """Replace each span by the one of its buckets that holds its rank."""
+    kind = dict(counts.dtypes)["value"]
+    by_series = [[] for _ in range(1 + max(span.series for span in spans))]
+    for span in spans:
+        by_series[span.series].append(span._asdict() | {"step": _bucket_step(span)})
+    searches = F.from_json(
+        F.lit(json.dumps(by_series)),
+        f"array<array<struct<rank: long, low: {kind}, high: {kind}, before: long, step: {kind}>>>",
+    )
+    bucket = "rint(value / step)" if kind == "double" else "shiftright(value, CAST(step AS INT))"
+    buckets = (
+        counts.select("*", F.inline(F.get(searches, "series")))
+        .where("value BETWEEN low AND high")
+        .groupBy("series", "rank", "before", F.expr(bucket))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("inside"))
+    )
+    through = F.sum("inside").over(Window.partitionBy("series", "rank").orderBy("low"))
+    placed = buckets.withColumn("before", F.col("before") + through - F.col("inside"))
+    holding = placed.where("before < rank AND rank <= before + inside")
+    return [Span(*row) for row in holding.select(*Span._fields).collect()]
+
+
+def _bucket_step(span: Span) -> float:
+    """The bucket width of a span: a shift for whole numbers, a power of two for doubles.
+
+    Both are exact, so the ends of a span always part ways and every pass makes progress.
+    """
+    width = span.high - span.low
+    if isinstance(width, int):
+        return max(width.bit_length() - _BUCKET_BITS, 0)
+    exponent = math.frexp(width)[1] if math.isfinite(width) else _LARGEST_EXPONENT
+    return math.ldexp(1.0, max(exponent - _BUCKET_BITS, _SMALLEST_EXPONENT))

@@ -1,0 +1,61 @@
+"""Ranking without sending a whole table, or a whole group, through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fillrate.functions import ColumnOrName
+from fillrate.sources.scratch import checkpoint
+
+# monotonically_increasing_id keeps the row's number in its low bits and the partition above them.
+_ROW_BITS = 33
+
+
+class Numbered(NamedTuple):
+    """Rows with their positions, and how many there are."""
+
+    rows: DataFrame
+    total: int
+
+
+def top_per_group(
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    limit: int,
+    name: str = "rank_no",
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    Spark applies a small limit on ``row_number`` before the shuffle as well, so a hot group
+    arrives with at most ``limit`` rows from each input partition.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, rank).where(f"{name} <= {limit}")
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each key; null keys form one group. Copies are dropped before the shuffle."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Numbered:
+    """Sort the rows and number them from 1 without gaps. ``order`` must leave no ties.
+
+    The sort is range-partitioned and checkpointed, so positions survive the loss of an executor.
+    Only the row count of each partition is collected, to give the next partition its offset.
+    """
+    ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = f"CAST(shiftright({name}, {_ROW_BITS}) AS INT)"
+    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
+    counts = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = ", ".join(f"{start}L" for start in accumulate(counts, initial=1))
+    position = F.expr(f"array({starts})[{partition}] + {name} % {1 << _ROW_BITS}")
+    return Numbered(ordered.withColumn(name, position), sum(sizes.values()))

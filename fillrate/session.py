@@ -1,0 +1,39 @@
+"""The Spark session of the command line, and side-by-side Spark actions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# No result depends on these. They keep streaming state off the heap and let Spark free
+# checkpoints that nothing uses any more.
+RECOMMENDED_CONFIG = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def build_session(app_name: str) -> SparkSession:
+    """Return a session with the recommended settings; master and resources come from outside."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    One action's stages then fill the cores that another's leave idle. Every action has ended by
+    the time this returns or raises.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inherit(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,0 +1,31 @@
+"""A stored table of per-product features that follows its source as rows arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fillrate.operators.features import PRODUCT, FeatureSet
+from fillrate.sources.stored import UpsertTable, latest_by
+
+
+class FeatureTable:
+    """Features, and behind them the sums and label counts from which they can be updated.
+
+    Sums can be added in any order, so every row weighs the same and labels are decided over all
+    rows, however these were divided into batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, definition: FeatureSet) -> None:
+        self._definition = definition
+        self._totals = UpsertTable(spark, f"{path}/totals", definition.add_totals)
+        self._features = UpsertTable(spark, f"{path}/current", latest_by(PRODUCT))
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Count new source rows and upsert the products they touch. Repeating a batch is harmless."""
+        added = self._totals.upsert(self._definition.totals(rows), batch)
+        totals = self._totals.read(through=batch, keys=added.select(PRODUCT).distinct())
+        self._features.upsert(self._definition.from_totals(totals), batch)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """One row per product, as of batch ``through`` or the last one."""
+        return self._features.read(through)

@@ -1,0 +1,89 @@
+"""Small files on whatever file system Spark is set up for: reports, manifests and markers."""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from fillrate.errors import MissingInputError
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a path, and the path as that file system wants it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file rather than a folder."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None:
+    """Fail with a readable message if an input is absent."""
+    if not exists(spark, path):
+        raise MissingInputError(f"No {what} at {path}. {advice}".strip())
+
+
+def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> list[str]:
+    """The names in a folder, or only those of its subfolders that hold a certain file."""
+    system, pattern = locate(spark, f"{path}/*/{holding}" if holding else f"{path}/*")
+    found = [status.getPath() for status in system.globStatus(pattern) or []]
+    return sorted((match.getParent() if holding else match).getName() for match in found)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a small folder to a place that does not exist yet."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration()
+    )
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file under a draft name and rename it, so nobody reads half of it."""
+    system, draft = locate(spark, f"{path}.draft")
+    stream = system.create(draft, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, hadoop.Path(path), options)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document in a JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a nested document as one JSON file; dates become ISO text."""
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str))
+
+
+def utc_now() -> datetime:
+    """The time that reports and predictions are stamped with."""
+    return datetime.now(timezone.utc)

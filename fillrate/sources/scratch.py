@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+What is stored there outlives any executor, so a lost machine costs only its running tasks.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fillrate.errors import MissingInputError
+from fillrate.sources import files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a local session may go without one; it gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise MissingInputError(f"Set {_SETTING} to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="fillrate-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/fillrate-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as Parquet, for several later passes that each read a few columns."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and fix their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
+    """A handful of finished figures, such as the lines of a report, as a DataFrame."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

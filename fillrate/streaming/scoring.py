@@ -1,0 +1,87 @@
+"""Answer scoring requests as they arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fillrate.columns import ORDER_LINE, ROUTED_PREDICTION
+from fillrate.jobs.scoring import score_and_route
+from fillrate.jobs.staging import load_staged
+from fillrate.jobs.workspace import Workspace
+from fillrate.models import Model
+from fillrate.models.product_mean import ProductMeanModel
+from fillrate.operators.features import product_history
+from fillrate.operators.requests import parse_requests
+from fillrate.operators.review import history_rates
+from fillrate.session import run_together
+from fillrate.settings import DEFAULTS, Settings
+from fillrate.sources.scratch import materialize
+from fillrate.sources.stored import BatchTable
+from fillrate.streaming.runner import drop_redeliveries, run_stream
+
+# What each response of the staged model repeats from the manifest.
+DEPLOYMENT_FIELDS = ("deployment_stage", "production_promotion_allowed")
+
+
+def serve_staged_model(
+    requests: DataFrame, inventory: DataFrame, purchases: DataFrame, workspace: Workspace, every: str | None = None
+) -> DataFrame:
+    """Answer requests with the staged model and the settings that were staged with it."""
+    (model, settings, manifest), history = run_together(
+        workspace.spark,
+        lambda: load_staged(workspace),
+        lambda: materialize(product_history(inventory, purchases)),
+    )
+    stamps = {field: manifest[field] for field in DEPLOYMENT_FIELDS}
+    folder = workspace.path("streams", "staged_scoring")
+    return answer_requests(requests, model, history, folder, settings, stamps, every)
+
+
+def serve_product_means(
+    requests: DataFrame,
+    inventory: DataFrame,
+    purchases: DataFrame,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
+) -> DataFrame:
+    """Answer requests with the saved product means and the full review rules."""
+    model = ProductMeanModel.load(workspace.spark, workspace.product_mean_model)
+    history = materialize(history_rates(product_history(inventory, purchases)))
+    folder = workspace.path("streams", "product_mean_scoring")
+    return answer_requests(requests, model, history, folder, settings, every=every)
+
+
+def answer_requests(
+    requests: DataFrame,
+    model: Model,
+    history: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    stamps: Mapping[str, Any] | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Append one response per accepted request to ``responses``, and return that table.
+
+    Every request is first kept in ``requests``; a rejected one with its reason and its body.
+    Model and history stay fixed for the run, so a response equals the batch score of its line.
+    """
+    spark = requests.sparkSession
+    received = BatchTable(spark, f"{folder}/requests")
+    responses = BatchTable(spark, f"{folder}/responses")
+    request = ("request_id", "received_at")
+    stamped = [F.lit(value).alias(name) for name, value in (stamps or {}).items()]
+
+    def answer(arrived: DataFrame, batch: int) -> None:
+        lines = received.write(arrived, batch).where("accepted").select(*request, *ORDER_LINE)
+        routed = score_and_route(model, lines, history, settings)
+        responses.write(routed.select(*request, *ROUTED_PREDICTION, *stamped), batch)
+
+    parsed = parse_requests(requests.withColumn("rejected_body", F.col("body")))
+    parsed = parsed.withColumn("rejected_body", F.expr("if(accepted, NULL, rejected_body)"))
+    run_stream(drop_redeliveries(parsed, "request_id"), folder, answer, every=every)
+    return responses.read()
