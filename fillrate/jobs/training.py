@@ -16,6 +16,7 @@ from fillrate.functions.metrics import GATE, METRIC_NAMES
 from fillrate.jobs.screening import behind_gate
 from fillrate.jobs.workspace import Workspace
 from fillrate.models.baseline import measure
+from fillrate.models.inspection import input_importances
 from fillrate.models.product_mean import ProductMeanModel
 from fillrate.models.trees import TreeModel, boosted_trees, trainer
 from fillrate.operators.datasets import training_dataset
@@ -87,7 +88,7 @@ def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = D
         lambda: model.save(workspace.model),
     )
     report["row_counts"] = source_rows | report["row_counts"]
-    report["model_version"] = model.version
+    report |= {"model_version": model.version, "input_importances": input_importances(model)}
     files.write_json(spark, workspace.model_settings, asdict(settings))
     files.write_json(spark, workspace.training_report, report)
     logger.info("Saved model %s; gate passed: %s.", model.version, report["promotion_check"][GATE])

@@ -13,7 +13,12 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillrate.models.encoding import category_counts, filled_category, filled_number
+from fillrate.models.encoding import (
+    category_counts,
+    filled_category,
+    filled_number,
+    training_medians,
+)
 from fillrate.operators.datasets import model_inputs
 from fillrate.session import run_together
 
@@ -22,21 +27,17 @@ FEATURES = "features"
 # A slot of the vector is named after its input, then this separator, then what was made of it.
 SLOT_SEPARATOR = "__"
 
-# A median is off by at most one part in this many of the lines, by rank.
-_MEDIAN_ACCURACY = 1000
 
-
-def fit_preprocessing(train: DataFrame, min_category_lines: float) -> PipelineModel:
+def fit_preprocessing(train: DataFrame, min_category_share: float) -> PipelineModel:
     """Learn medians and frequent categories, and return stages that impute and encode with them.
 
     Numeric inputs come first in the vector, and one without any training value is left out. The
     stages write to new columns, so the review rules still see which history was missing.
     """
-    numeric, categorical = model_inputs(train)
     medians, categories = run_together(
         train.sparkSession,
-        lambda: _medians(train, numeric),
-        lambda: _frequent_categories(train, categorical, min_category_lines),
+        lambda: training_medians(train),
+        lambda: _frequent_categories(train, min_category_share),
     )
     slots = {
         f"{name}{SLOT_SEPARATOR}filled": filled_number(name, median)
@@ -55,18 +56,9 @@ def fit_preprocessing(train: DataFrame, min_category_lines: float) -> PipelineMo
     )
 
 
-def _medians(train: DataFrame, columns: list[str]) -> dict[str, float]:
-    if not columns:
-        return {}
-    estimates = (
-        f"percentile_approx(nanvl(double({name}), NULL), 0.5, {_MEDIAN_ACCURACY}) AS {name}"
-        for name in columns
-    )
-    medians = train.selectExpr(*estimates).first().asDict()
-    return {name: median for name, median in medians.items() if median is not None}
-
-
-def _frequent_categories(train: DataFrame, columns: list[str], min_lines: float) -> list[tuple]:
+def _frequent_categories(train: DataFrame, min_share: float) -> list[tuple[str, str]]:
+    columns = model_inputs(train).categorical
+    min_lines = min_share * train.count()
     frequent = category_counts(train, columns).where(F.col("train_rows") >= min_lines)
     return [(columns[row.feature_no], row.category) for row in sorted(frequent.collect())]
 

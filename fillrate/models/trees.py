@@ -125,17 +125,20 @@ def trainer(train: DataFrame, training: Training = Training()) -> Iterator[Train
     spark = train.sparkSession
     # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
     shared_folder(spark)
-    train_rows, mean = training_mean(train)
+    (train_rows, mean), preprocessing = run_together(
+        spark,
+        lambda: training_mean(train),
+        lambda: fit_preprocessing(train, training.min_category_share),
+    )
     tasks = max(
         min(math.ceil(train_rows / _FEWEST_LINES_PER_TASK), spark.sparkContext.defaultParallelism),
         math.ceil(train_rows / _MOST_LINES_PER_TASK),
     )
-    with cached(train.repartition(tasks, "so_number").sortWithinPartitions("so_number")) as lines:
-        preprocessing = fit_preprocessing(lines, training.min_category_share * train_rows)
-        weight = [WEIGHT] if WEIGHT in lines.columns else []
-        vectors = preprocessing.transform(lines).select(FEATURES, F.col(TARGET).alias("label"), *weight)
-        with cached(vectors):
-            yield Trainer(train_rows, mean, preprocessing, vectors)
+    lines = train.repartition(tasks, "so_number").sortWithinPartitions("so_number")
+    weight = [WEIGHT] if WEIGHT in lines.columns else []
+    vectors = preprocessing.transform(lines).select(FEATURES, F.col(TARGET).alias("label"), *weight)
+    with cached(vectors):
+        yield Trainer(train_rows, mean, preprocessing, vectors)
 
 
 def fit_tree_model(train: DataFrame, regressor: Estimator, training: Training = Training()) -> TreeModel:

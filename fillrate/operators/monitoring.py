@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, SHORTFALL
 from fillrate.functions import any_of, metrics
-from fillrate.functions.parsing import without_nan
+from fillrate.functions.parsing import month_of, without_nan
 from fillrate.functions.rates import is_critical_or_high
+from fillrate.operators.feedback import DECISIONS, latest_forms
 from fillrate.operators.joins import stack
 from fillrate.operators.predictions import report_month
 from fillrate.operators.review import band_counts, review_load
-from fillrate.settings import DEFAULTS, RiskBands, Settings
+from fillrate.settings import DEFAULTS, Monitoring, RiskBands, Settings
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, SourceSchema
 from fillrate.sources.tables import Sources
 
@@ -97,6 +98,57 @@ def retrain_trigger(pairs: DataFrame, registry: DataFrame, settings: Settings =
     )
 
 
+def feedback_signals(
+    feedback_rates: DataFrame, forms: DataFrame, registry: DataFrame, limits: Monitoring = Monitoring()
+) -> DataFrame:
+    """Per month, the two reasons to retrain that come from review work rather than from errors.
+
+    ``precision_dropped`` compares the month's review precision with that of all earlier months
+    together. ``enough_decisions`` counts the standing decisions made since the start of the month
+    in which a model was last trained. The windows run over one row per month.
+    """
+    decided = latest_forms(forms).where(F.col("human_decision").isin(*DECISIONS))
+    events = stack(
+        [
+            feedback_rates.select("report_month", "n_with_outcome", "review_precision"),
+            decided.select(month_of("review_timestamp").alias("report_month"), "decision_id"),
+            registry.select(month_of("trained_at").alias("report_month"), "model_version"),
+        ]
+    )
+    months = events.where("report_month IS NOT NULL").groupBy("report_month").agg(
+        F.max("review_precision").alias("review_precision"),
+        F.max("n_with_outcome").alias("outcomes"),
+        F.count("decision_id").alias("n_decisions"),
+        F.count("model_version").alias("models"),
+    )
+    in_order = Window.orderBy("report_month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    truly_short = F.sum(F.expr("review_precision * outcomes")).over(earlier)
+    placed = months.withColumns(
+        {
+            "earlier_precision": F.try_divide(truly_short, F.sum("outcomes").over(earlier)),
+            "generation": F.sum("models").over(in_order),
+        }
+    ).withColumns(
+        {
+            "drop": F.expr("1 - try_divide(review_precision, earlier_precision)"),
+            "decisions_since_training": F.sum("n_decisions").over(in_order.partitionBy("generation")),
+        }
+    )
+    dropped = exceeds("drop", limits.review_precision_drop_pct / 100)
+    enough = F.col("decisions_since_training") >= limits.new_decisions_gte
+    return placed.select(
+        "report_month",
+        "review_precision",
+        "earlier_precision",
+        dropped.alias("precision_dropped"),
+        "n_decisions",
+        "decisions_since_training",
+        enough.alias("enough_decisions"),
+        (dropped | enough).alias("retrain"),
+    )
+
+
 def _cell_faults(rows: DataFrame, schema: SourceSchema, *by: str) -> DataFrame:
     negatives = " + ".join(f"count_if({column} < 0)" for column in QUANTITIES[schema.name])
     bad_dates = " + ".join(f"count_if({column} IS NULL)" for column in schema.dates) or "0L"

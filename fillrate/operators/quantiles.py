@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillrate.errors import InvalidDataError
 from fillrate.sources.scratch import cached
 
 _BUCKET_BITS = 14
@@ -36,16 +37,25 @@ class Span(NamedTuple):
     inside: int
 
 
-def key_at_rank(rows: DataFrame, key: Column, rank_of: Callable[[int], int]) -> Span | None:
-    """Find the whole-number key at position ``rank_of(n)``; ``None`` if that is below 1.
+def key_at_rank(
+    rows: DataFrame, key: Column, rank_of: Callable[[int], int], within: range | None = None
+) -> Span | None:
+    """Find the whole-number key at position ``rank_of(n)``; ``None`` if there is none.
 
-    ``rows`` is read once per pass and never shuffled, so it should be cheap to read.
+    ``rows`` is read once per pass and never shuffled, so it should be cheap to read. Naming the
+    range that all keys lie ``within`` spares the first pass from computing them.
     """
     keys = rows.select(
         F.lit(0).alias("series"), key.cast("long").alias("value"), F.lit(1).alias("count")
     )
-    _, spans = _select(keys, lambda n: [rank for rank in [rank_of(n)] if rank >= 1])
-    return next(iter(spans.values()), None)
+    if within is None:
+        low, high, size = keys.agg(F.min("value"), F.max("value"), F.count("*")).first()
+    else:
+        low, high, size = within[0], within[-1], rows.count()
+    rank = rank_of(size)
+    if not 1 <= rank <= size:
+        return None
+    return _settle(keys, [Span(0, rank, low, high, 0, size)])[0, rank]
 
 
 def values_at_ranks(
@@ -59,10 +69,17 @@ def values_at_ranks(
     values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
     counts = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value").count()
     with cached(counts):
-        sizes, spans = _select(counts, ranks_of)
+        extent = F.min("value"), F.max("value"), F.sum("count")
+        extents = sorted(counts.groupBy("series").agg(*extent).collect())
+        whole = [
+            Span(series, rank, low, high, 0, size)
+            for series, low, high, size in extents
+            for rank in ranks_of(size)
+        ]
+        spans = _settle(counts, whole)
     return {
         columns[series]: (size, [spans[series, rank].low for rank in ranks_of(size)])
-        for series, size in sorted(sizes.items())
+        for series, _, _, size in extents
     }
 
 
@@ -84,19 +101,15 @@ def exact_quantiles(
     }
 
 
-def _select(
-    counts: DataFrame, ranks_of: Callable[[int], Iterable[int]]
-) -> tuple[dict[int, int], dict[tuple[int, int], Span]]:
-    """Sizes by series and settled spans by series and rank, from (series, value, count) rows."""
-    extents = counts.groupBy("series").agg(F.min("value"), F.max("value"), F.sum("count")).collect()
-    spans = {
-        (series, rank): Span(series, rank, low, high, 0, size)
-        for series, low, high, size in extents
-        for rank in ranks_of(size)
-    }
-    while unsettled := [span for span in spans.values() if span.low != span.high]:
-        spans |= {(span.series, span.rank): span for span in _narrow(counts, unsettled)}
-    return {series: size for series, _, _, size in extents}, spans
+def _settle(counts: DataFrame, spans: list[Span]) -> dict[tuple[int, int], Span]:
+    """Narrow spans over (series, value, count) rows to one value each; by series and rank."""
+    found = {(span.series, span.rank): span for span in spans}
+    while unsettled := [span for span in found.values() if span.low != span.high]:
+        narrowed = _narrow(counts, unsettled)
+        if len(narrowed) != len(unsettled):
+            raise InvalidDataError("The values to rank hold nulls, or changed while being read.")
+        found |= {(span.series, span.rank): span for span in narrowed}
+    return found
 
 
 def _narrow(counts: DataFrame, spans: list[Span]) -> list[Span]:

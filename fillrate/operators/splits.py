@@ -21,6 +21,9 @@ from fillrate.operators.ranking import with_position
 from fillrate.settings import Training
 from fillrate.sources.schemas import ORDER_DATE
 
+# The leading hexadecimal digits of a digest that fit into a long.
+_KEY_DIGITS = 15
+
 
 def held_out_count(lines: int, test_share: float) -> int:
     """The size of the test set: the share of the lines, taken up to a whole number."""
@@ -36,14 +39,16 @@ def holdout_split(dataset: DataFrame, training: Training = Training()) -> DataFr
     if TARGET not in dataset.columns:
         raise InvalidDataError(f"The dataset has no target column {TARGET}.")
     digest = F.md5(F.concat(F.lit(f"{training.seed}:"), "so_number"))
-    key = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
-    last = key_at_rank(dataset, key, lambda lines: held_out_count(lines, training.test_share))
+    key = F.conv(F.substring(digest, 1, _KEY_DIGITS), 16, 10).cast("long")
+    last = key_at_rank(
+        dataset, key, lambda n: held_out_count(n, training.test_share), range(16**_KEY_DIGITS)
+    )
     if last is None:
         is_test = F.lit(False)
     elif last.rank == last.before + last.inside:
         is_test = key <= last.low
     else:
-        # The boundary runs between digests that agree in their leading 60 bits.
+        # The boundary runs between digests that share their leading digits.
         whole = F.concat(digest, "so_number").alias("whole")
         tied = dataset.where(key == last.low).select(whole).orderBy("whole")
         is_test = whole <= tied.limit(last.rank - last.before).agg(F.max("whole")).first()[0]

@@ -11,7 +11,7 @@ from fillrate.operators.features import stock_history
 from fillrate.operators.lines import valid_lines
 from fillrate.operators.predictions import distinct_predictions
 from fillrate.operators.review import route
-from fillrate.plans.evaluation import logged_pairs
+from fillrate.plans.evaluation import logged_pairs, review_feedback_rates
 from fillrate.sources.tables import DataFolder
 
 
@@ -52,3 +52,10 @@ def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a production model erred over 15% more than at training."""
     data = DataFolder(spark, data_dir)
     return monitoring.retrain_trigger(logged_pairs(data), data.registry)
+
+
+def feedback_retrain_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which review precision dropped or enough new decisions had accumulated."""
+    data = DataFolder(spark, data_dir)
+    rates = review_feedback_rates(spark, data_dir)
+    return monitoring.feedback_signals(rates, data.review_forms, data.registry)

@@ -1,5 +1,6 @@
 """The monitoring figures in DuckDB SQL."""
 
+from fillrate.plans.evaluation_sql import REVIEW_FEEDBACK_RATES
 from fillrate.plans.shared_sql import (
     BAND_COUNTS,
     REPORT_MONTH,
@@ -157,3 +158,29 @@ MONTHLY_MONITORING_JOB = statement(
             FROM outcome_pairs GROUP BY report_month) USING (report_month))""",
     **_TABLES,
 )
+
+FEEDBACK_RETRAIN_SIGNALS = statement(
+    """
+    SELECT month AS report_month, review_precision, earlier_precision,
+        coalesce(round(1 - review_precision / nullif(earlier_precision, 0), 9) > 0.1, false)
+            AS precision_dropped,
+        n_decisions, decisions_since_training, decisions_since_training >= 500 AS enough_decisions,
+        precision_dropped OR enough_decisions AS retrain
+    FROM (
+        SELECT month,
+            (SELECT review_precision FROM queue_rates WHERE report_month = month)
+                AS review_precision,
+            (SELECT sum(past.review_precision * n_with_outcome) / nullif(sum(n_with_outcome), 0)
+             FROM queue_rates AS past WHERE report_month < month) AS earlier_precision,
+            (SELECT count(*) FROM decision_months WHERE decided_in = month) AS n_decisions,
+            (SELECT count(*) FROM decision_months WHERE decided_in <= month AND NOT EXISTS (
+                FROM training_months WHERE trained_in > decided_in AND trained_in <= month))
+                AS decisions_since_training
+        FROM (SELECT report_month AS month FROM queue_rates
+              UNION FROM decision_months UNION FROM training_months))""",
+    queue_rates=REVIEW_FEEDBACK_RATES,
+    decision_months="""
+        SELECT date_trunc('month', review_timestamp)::DATE AS decided_in FROM latest_forms
+        WHERE human_decision IN ('approved', 'adjusted', 'rejected') AND decided_in IS NOT NULL""",
+    training_months="SELECT date_trunc('month', trained_at)::DATE AS trained_in FROM model_registry",
+)

@@ -8,7 +8,7 @@ from fillrate.jobs.staging import deploy_to_staging
 from fillrate.jobs.workspace import Workspace
 from fillrate.plans.training import workspace_with_candidate, workspace_with_product_means
 from fillrate.sources.tables import DataFolder
-from fillrate.streaming import outcomes, scoring, upkeep
+from fillrate.streaming import outcomes, serving, upkeep
 
 
 def stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def stream_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_candidate(data)
     deploy_to_staging(workspace)
     requests = data.stream("score_requests")
-    responses = scoring.serve_staged_model(requests, data.inventory, data.purchases, workspace)
+    responses = serving.serve_staged_model(requests, data.inventory, data.purchases, workspace)
     return responses.drop("received_at")
 
 
@@ -26,7 +26,7 @@ def stream_product_mean_scoring(spark: SparkSession, data_dir: str) -> DataFrame
     data = DataFolder(spark, data_dir)
     workspace = workspace_with_product_means(data)
     requests = data.stream("score_requests")
-    return scoring.serve_product_means(requests, data.inventory, data.purchases, workspace)
+    return serving.serve_product_means(requests, data.inventory, data.purchases, workspace)
 
 
 def stream_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,10 @@ CSV_OPTIONS = {
 # cell holds makes Spark keep the two apart when it reads them back.
 _EXPORT_READ_OPTIONS = CSV_OPTIONS | {"lineSep": "\n", "nullValue": "\0", "enforceSchema": False}
 
+# A CSV row's number starts with the year and month of its delivery, so that numbers stay unique
+# and in order when deliveries are loaded one by one.
+_ROWS_PER_DELIVERY = 10**13
+
 PREDICTIONS_DDL = (
     "so_number STRING, product STRING, pharmacy_name STRING, quantity_ordered DOUBLE, "
     "unit_price DOUBLE, predicted_fulfillment_rate DOUBLE, predicted_risk_band STRING, "
@@ -59,7 +63,9 @@ def read_source_csv(
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_record"),
     )
-    return with_position(placed, ["_file", "_record"], "row_no").rows.drop("_file", "_record")
+    numbered = with_position(placed, ["_file", "_record"], "row_no").rows.drop("_file", "_record")
+    earlier_deliveries = (delivery.year * 100 + delivery.month) * _ROWS_PER_DELIVERY
+    return numbered.withColumn("row_no", F.col("row_no") + earlier_deliveries)
 
 
 def with_business_headers(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ from fillrate.sources.schemas import (
 # The column of a stream that tells which piece of which file a row was read from.
 FILE_SPLIT = "_file_split"
 
+# A single Parquet file of this many bytes is usually one row group, which one task has to read.
+# Parsing costs far more than reading, so the rows are dealt out to all cores first. Larger tables
+# split by themselves and are never shuffled for this.
+_DEALT_OUT_SIZES = range(2 << 20, 128 << 20)
+
 _SCHEMA_BY_NAME = {schema.name: schema for schema in SOURCE_SCHEMAS}
 
 
@@ -104,7 +109,11 @@ class DataFolder:
             return read_source_csv(
                 self.spark, path, _SCHEMA_BY_NAME[name], self.csv_delivery, self.keep_missing_tokens
             )
-        return self.spark.read.parquet(path)
+        rows = self.spark.read.parquet(path)
+        if files.is_file(self.spark, path) and files.size(self.spark, path) in _DEALT_OUT_SIZES:
+            runs_of_rows = F.expr("_metadata.row_index DIV 16")
+            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, 64), runs_of_rows)
+        return rows
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""
