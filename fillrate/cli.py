@@ -72,7 +72,9 @@ def train(run: Run) -> dict[str, Any]:
 
 def score(run: Run) -> dict[str, int]:
     """Validate the sources and export the saved model's routed predictions."""
-    return _counts(scoring.score(run.data.sources, run.workspace, run.settings, run.options.include_open))
+    return _counts(
+        scoring.score(run.data.sources, run.workspace, run.settings, run.options.include_open)
+    )
 
 
 def review_queue(run: Run) -> dict[str, int]:
@@ -102,7 +104,11 @@ def train_product_means(run: Run) -> dict[str, Any]:
 
 def score_product_means(run: Run) -> dict[str, int]:
     """Export every sales row as scored by the saved product means."""
-    return _counts(scoring.score_with_product_means(_untouched_sales(run), run.workspace, run.settings.risk_bands))
+    return _counts(
+        scoring.score_with_product_means(
+            _untouched_sales(run), run.workspace, run.settings.risk_bands
+        )
+    )
 
 
 def score_open_orders(run: Run) -> dict[str, str]:
@@ -135,7 +141,9 @@ def load_sales(run: Run) -> DataFrame:
 
 def update_inventory_features(run: Run) -> dict[str, list[date]]:
     """Apply new inventory deliveries to the stored features."""
-    return {"applied": deliveries.InventoryFeatures(run.workspace).apply(run.data.inventory, run.months)}
+    return {
+        "applied": deliveries.InventoryFeatures(run.workspace).apply(run.data.inventory, run.months)
+    }
 
 
 def ingest_uploads(run: Run) -> DataFrame:
@@ -148,7 +156,9 @@ def ingest_uploads(run: Run) -> DataFrame:
 def monitor(run: Run) -> DataFrame:
     """Write each month's report on quality, predictions, outcomes and drift."""
     data = run.data
-    report = monitoring.monitor(data.sources, data.prediction_log, data.registry, run.workspace, run.settings)
+    report = monitoring.monitor(
+        data.sources, data.prediction_log, data.registry, run.workspace, run.settings
+    )
     return report.orderBy("report_month")
 
 
@@ -156,7 +166,12 @@ def audit(run: Run) -> DataFrame:
     """Write the audit table of all logged predictions."""
     data = run.data
     return monitoring.write_audit_trail(
-        data.prediction_log, data.registry, data.review_forms, data.sales, run.workspace, run.settings
+        data.prediction_log,
+        data.registry,
+        data.review_forms,
+        data.sales,
+        run.workspace,
+        run.settings,
     )
 
 
@@ -168,25 +183,36 @@ def compare_models(run: Run) -> list[dict[str, Any]]:
 def retrain(run: Run) -> dict[str, Any]:
     """Train on earlier deliveries, challenge production and register the result."""
     data = run.data
-    return retraining.retrain(data.sources, data.prediction_log, data.registry, run.workspace, run.settings)
+    return retraining.retrain(
+        data.sources, data.prediction_log, data.registry, run.workspace, run.settings
+    )
 
 
 def retrain_with_feedback(run: Run) -> list[dict[str, Any]]:
     """Train with and without the review feedback and keep the better model."""
-    return human_loop.retrain_with_feedback(run.data.sources, run.data.review_forms, run.workspace, run.settings)
+    return human_loop.retrain_with_feedback(
+        run.data.sources, run.data.review_forms, run.workspace, run.settings
+    )
 
 
 def serve(run: Run) -> DataFrame:
     """Stream: answer scoring requests with the staged model."""
     requests = run.data.stream("score_requests")
-    return serving.serve_staged_model(requests, run.data.inventory, run.data.purchases, run.workspace, run.options.every)
+    return serving.serve_staged_model(
+        requests, run.data.inventory, run.data.purchases, run.workspace, run.options.every
+    )
 
 
 def serve_product_means(run: Run) -> DataFrame:
     """Stream: answer scoring requests with the saved product means."""
     requests = run.data.stream("score_requests")
     return serving.serve_product_means(
-        requests, run.data.inventory, run.data.purchases, run.workspace, run.settings, run.options.every
+        requests,
+        run.data.inventory,
+        run.data.purchases,
+        run.workspace,
+        run.settings,
+        run.options.every,
     )
 
 
@@ -251,7 +277,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fillrate", description="Find order lines that will ship short.")
+    parser = argparse.ArgumentParser(
+        prog="fillrate", description="Find order lines that will ship short."
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in (*BATCH_JOBS, *STREAM_JOBS):
         _add_options(commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__), job)
@@ -264,9 +292,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[[Run], Any]) ->
     command.add_argument("--workspace", required=True, help="folder for models and outputs")
     command.add_argument("--settings", help="YAML or JSON settings file")
     command.add_argument("--lenient", action="store_true", help="set bad rows aside and go on")
-    command.add_argument("--month", type=_month, help="YYYY-MM: the delivery to handle, and that of CSV sources")
+    command.add_argument(
+        "--month", type=_month, help="YYYY-MM: the delivery to handle, and that of CSV sources"
+    )
     if job is score:
-        command.add_argument("--include-open", action="store_true", help="score uninvoiced lines too")
+        command.add_argument(
+            "--include-open", action="store_true", help="score uninvoiced lines too"
+        )
     if job is query:
         command.add_argument("--name", required=True, choices=sorted(named_queries()))
     if job in STREAM_JOBS:

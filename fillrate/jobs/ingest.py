@@ -34,10 +34,12 @@ class UploadStore:
         self.raw = BatchTable(self.spark, place("raw"))
         self.quarantine = BatchTable(self.spark, place("quarantine"))
         self.statuses = BatchTable(self.spark, place("statuses"))
-        self.tables = {schema.name: BatchTable(self.spark, place(schema.name)) for schema in SOURCE_SCHEMAS}
+        self.tables = {
+            schema.name: BatchTable(self.spark, place(schema.name)) for schema in SOURCE_SCHEMAS
+        }
 
     def ingest(self, uploads: DataFrame) -> None:
-        """Take in the files of the three sources that have no status yet, each judged on its own."""
+        """Take in the three sources' files that have no status yet, each judged on its own."""
         finished = self.statuses.batches()
         pending = uploads.where(F.col("source_name").isin(*self.tables))
         if finished:
@@ -46,7 +48,9 @@ class UploadStore:
                 return
         batch = len(finished)
         snapshot = self.raw.write(pending.hint("rebalance"), batch)
-        stores = (partial(self._store_accepted, snapshot, schema, batch) for schema in SOURCE_SCHEMAS)
+        stores = (
+            partial(self._store_accepted, snapshot, schema, batch) for schema in SOURCE_SCHEMAS
+        )
         statuses = stack(run_together(self.spark, *stores))
         rejected = statuses.where("status != 'accepted'").select("file_id", "status")
         self.quarantine.write(snapshot.join(rejected, "file_id"), batch)

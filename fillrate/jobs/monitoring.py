@@ -42,7 +42,11 @@ FIGURES = [
 
 
 def monitor(
-    sources: Sources, log: DataFrame, registry: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+    sources: Sources,
+    log: DataFrame,
+    registry: DataFrame,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write one JSON report per month on quality, predictions, outcomes and drift; return them.
 
@@ -68,7 +72,13 @@ def monitor(
             "investigate": monitoring.any_exceeds(PSI_FIGURES, limits.psi_gt),
         }
     )
-    reports = MonthlyTable(spark, workspace.path("reports", "monitoring"), "report_month", "json", ignoreNullFields=False)
+    reports = MonthlyTable(
+        spark,
+        workspace.path("reports", "monitoring"),
+        "report_month",
+        "json",
+        ignoreNullFields=False,
+    )
     reports.replace(report)
     logger.info("Wrote the monthly reports to %s.", reports.path)
     return reports.read().select(report.columns)
@@ -104,7 +114,9 @@ def _source_sections(sources: Sources, log: DataFrame, settings: Settings) -> li
     )
 
 
-def _line_sections(sources: Sources, log: DataFrame, registry: DataFrame, settings: Settings) -> list[DataFrame]:
+def _line_sections(
+    sources: Sources, log: DataFrame, registry: DataFrame, settings: Settings
+) -> list[DataFrame]:
     """The parts of the report that share one computation of the valid lines."""
     base = settings.monitoring.base_deliveries
     lines = materialize(valid_lines(sources.sales).select(*ORDER_LINE, TARGET, "batch_month"))
@@ -129,7 +141,9 @@ def _line_sections(sources: Sources, log: DataFrame, registry: DataFrame, settin
         numbers,
         mix,
         lambda: monitoring.outcome_errors(pairs, "report_month", bands=settings.risk_bands),
-        lambda: monitoring.retrain_trigger(pairs, registry, settings).select("report_month", "retrain"),
+        lambda: monitoring.retrain_trigger(pairs, registry, settings).select(
+            "report_month", "retrain"
+        ),
     )
 
 

@@ -51,7 +51,9 @@ def holdout_dataset(sources: Sources, training: Training = Training()) -> DataFr
     return holdout_split(materialize(feature_dataset(sources)), training)
 
 
-def ordered_lines(sales: DataFrame, *columns: str, test_share: float = Training.test_share) -> DataFrame:
+def ordered_lines(
+    sales: DataFrame, *columns: str, test_share: float = Training.test_share
+) -> DataFrame:
     """The valid lines, computed once and split in file order, with what product means need."""
     lines = valid_lines(sales).select(*dict.fromkeys(["row_no", "product", TARGET, *columns]))
     return ordered_split(materialize(lines), test_share)
@@ -84,7 +86,9 @@ def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = D
         spark,
         lambda: _compare(scored, prepared.train_rows, prepared.mean, settings.risk_bands),
         lambda: {schema.name: rows.count() for rows, schema in sources.with_schemas()},
-        lambda: write_table(split.select("so_number", "is_test"), workspace.path("artifacts", "split")),
+        lambda: write_table(
+            split.select("so_number", "is_test"), workspace.path("artifacts", "split")
+        ),
         lambda: model.save(workspace.model),
     )
     report["row_counts"] = source_rows | report["row_counts"]
@@ -113,7 +117,9 @@ def candidate_and_holdout(sources: Sources, workspace: Workspace) -> tuple[TreeM
     return model, split
 
 
-def train_product_means(sales: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> Report:
+def train_product_means(
+    sales: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+) -> Report:
     """From sales alone, fit the product means on the earlier lines and measure them on the rest.
 
     A strict run stops at the bad row that was loaded first.
@@ -129,20 +135,30 @@ def train_product_means(sales: DataFrame, workspace: Workspace, settings: Settin
         return rejected.selectExpr("count(*)", "min(struct(row_no, so_number, violation))").first()
 
     split, (rejected_rows, first) = run_together(
-        workspace.spark, lambda: ordered_lines(sales, test_share=settings.training.test_share), quarantine
+        workspace.spark,
+        lambda: ordered_lines(sales, test_share=settings.training.test_share),
+        quarantine,
     )
     if settings.strict and rejected_rows:
-        raise InvalidDataError(f"Sales row {first.row_no} ({first.so_number!r}) is invalid: {first.violation}.")
+        raise InvalidDataError(
+            f"Sales row {first.row_no} ({first.so_number!r}) is invalid: {first.violation}."
+        )
 
     model = ProductMeanModel.fit(split.where("NOT is_test"))
     scored = model.score(split.where("is_test"))
     report, _ = run_together(
         workspace.spark,
-        lambda: _compare(scored, model.train_rows, model.global_mean, settings.risk_bands, PRODUCT_MEAN_METRICS),
+        lambda: _compare(
+            scored, model.train_rows, model.global_mean, settings.risk_bands, PRODUCT_MEAN_METRICS
+        ),
         lambda: model.save(workspace.product_mean_model),
     )
-    report["row_counts"] = {SALES.name: sales_rows, "rejected": rejected_rows} | report["row_counts"]
-    files.write_json(workspace.spark, workspace.path("reports", "product_mean_metrics.json"), report)
+    report["row_counts"] = (
+        {SALES.name: sales_rows, "rejected": rejected_rows} | report["row_counts"]
+    )
+    files.write_json(
+        workspace.spark, workspace.path("reports", "product_mean_metrics.json"), report
+    )
     return report
 
 
@@ -154,7 +170,10 @@ def _compare(
     metric_names: Iterable[str] = METRIC_NAMES,
 ) -> Report:
     predictions = {"baseline": F.lit(training_mean), "candidate": F.col(PREDICTION)}
-    rows = {row.model_name: row for row in measure(scored_test, predictions, training_mean, bands).collect()}
+    rows = {
+        row.model_name: row
+        for row in measure(scored_test, predictions, training_mean, bands).collect()
+    }
     return {
         "row_counts": {"train": train_rows, "test": rows["candidate"].test_rows},
         **{model: {name: rows[model][name] for name in metric_names} for model in predictions},

@@ -38,7 +38,9 @@ def monthly_retrain_backtest(lines: DataFrame, bands: RiskBands = RiskBands()) -
         .groupBy("product", "batch_month")
         .agg(F.sum(TARGET).alias("total"), F.count("*").alias("lines"))
     )
-    earlier = Window.partitionBy("product").orderBy("batch_month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("product").orderBy("batch_month").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     seen = F.sum("lines").over(earlier)
     mean = F.round(F.sum("total").over(earlier) / seen, MEAN_DECIMALS)
     product_means = monthly.select("product", "batch_month", mean.alias("product_mean"))
@@ -48,7 +50,10 @@ def monthly_retrain_backtest(lines: DataFrame, bands: RiskBands = RiskBands()) -
         .where("train_rows > 0")
     )
     scored = lookup(
-        lookup(lines, product_means, "product", "batch_month"), global_means, "batch_month", how="inner"
+        lookup(lines, product_means, "product", "batch_month"),
+        global_means,
+        "batch_month",
+        how="inner",
     ).withColumn(PREDICTION, F.nvl("product_mean", "global_mean"))
     return (
         scored.groupBy("batch_month", "train_rows")
@@ -72,7 +77,9 @@ def triggered_retrain_backtest(
     one per month. A pass measures a block of them on every month, and the decisions are then read
     off that small table of error sums, so the lines are not read again for each refit.
     """
-    rates = materialize(lines.groupBy("batch_month", "product", TARGET).agg(F.count("*").alias("n")))
+    rates = materialize(
+        lines.groupBy("batch_month", "product", TARGET).agg(F.count("*").alias("n"))
+    )
     monthly = rates.groupBy("batch_month").agg(F.sum("n"), F.expr(f"sum(n * {TARGET})")).collect()
     months = sorted(month for month, _, _ in monthly)
     sizes = {month: size for month, size, _ in monthly}
@@ -111,9 +118,13 @@ def _error_sums(rates: DataFrame, global_means: dict[date, float]) -> dict[date,
     means, errors = [], []
     for at, (last, global_mean) in enumerate(global_means.items()):
         known = f"FILTER (WHERE batch_month <= DATE '{last}')"
-        means.append(f"round(sum(n * {TARGET}) {known} / sum(n) {known}, {MEAN_DECIMALS}) AS mean_{at}")
+        means.append(
+            f"round(sum(n * {TARGET}) {known} / sum(n) {known}, {MEAN_DECIMALS}) AS mean_{at}"
+        )
         predicted = f"nvl(mean_{at}, {round(global_mean, MEAN_DECIMALS)!r}D)"
         errors.append(f"sum(n * abs({TARGET} - {predicted}))")
     models = rates.groupBy("product").agg(*map(F.expr, means))
-    by_month = lookup(rates, models, "product").groupBy("batch_month").agg(*map(F.expr, errors)).collect()
+    by_month = (
+        lookup(rates, models, "product").groupBy("batch_month").agg(*map(F.expr, errors)).collect()
+    )
     return {last: {row[0]: row[1 + at] for row in by_month} for at, last in enumerate(global_means)}

@@ -50,7 +50,9 @@ def measure(
 
     All models are measured in one pass over the same lines.
     """
-    by_model = F.create_map(*(part for name, rate in predictions.items() for part in (F.lit(name), rate)))
+    by_model = F.create_map(
+        *(part for name, rate in predictions.items() for part in (F.lit(name), rate))
+    )
     rates = scored_test.select(TARGET, F.explode(by_model).alias("model_name", "rate"))
     measured = rates.groupBy("model_name").agg(
         F.count("*").alias("test_rows"),

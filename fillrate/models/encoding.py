@@ -61,9 +61,13 @@ def category_counts(train: DataFrame, columns: list[str]) -> DataFrame:
 def category_vocabulary(train: DataFrame) -> Numbered:
     """One ``slot`` per feature and training category, from 0, by feature and then category."""
     columns = model_inputs(train).categorical
-    numbered, size = with_position(category_counts(train, columns), ["feature_no", "category"], "slot")
+    numbered, size = with_position(
+        category_counts(train, columns), ["feature_no", "category"], "slot"
+    )
     feature = F.get(F.lit(columns).cast("array<string>"), "feature_no").alias("feature")
-    return Numbered(numbered.select(feature, "category", F.expr("slot - 1 AS slot"), "train_rows"), size)
+    return Numbered(
+        numbered.select(feature, "category", F.expr("slot - 1 AS slot"), "train_rows"), size
+    )
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,9 @@ class Encoding:
 
         A category that training never saw sets no slot.
         """
-        numbers = ", ".join(filled_number(column, median) for column, median in self.medians.items())
+        numbers = ", ".join(
+            filled_number(column, median) for column, median in self.medians.items()
+        )
         encoded = dataset.selectExpr(
             *kept,
             f"CAST(array({numbers}) AS array<double>) AS numeric_values",

@@ -142,7 +142,9 @@ def trainer(train: DataFrame, training: Training = Training()) -> Iterator[Train
         yield Trainer(train_rows, mean, preprocessing, vectors)
 
 
-def fit_tree_model(train: DataFrame, regressor: Estimator, training: Training = Training()) -> TreeModel:
+def fit_tree_model(
+    train: DataFrame, regressor: Estimator, training: Training = Training()
+) -> TreeModel:
     """Fit one regressor with its preprocessing."""
     with trainer(train, training) as prepared:
         return prepared.fit(regressor)

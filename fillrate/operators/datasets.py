@@ -16,9 +16,19 @@ LINE_INPUTS = ("pharmacy_name", "product", "quantity_ordered", "unit_price", "or
 # How much a training line counts, where lines do not all count the same.
 WEIGHT = "line_weight"
 
-# Columns that give the answer away, and columns that only say which line a row is or how it is used.
+# Columns that give the answer away.
 _OUTCOMES = {TARGET, "quantity_invoiced", "clipped_rate", "risk_band", PREDICTION}
-_BOOKKEEPING = {"so_number", "row_no", "batch_month", ORDER_DATE, "line_position", "is_test", WEIGHT}
+
+# Columns that only say which line a row is or how it is used.
+_BOOKKEEPING = {
+    "so_number",
+    "row_no",
+    "batch_month",
+    ORDER_DATE,
+    "line_position",
+    "is_test",
+    WEIGHT,
+}
 
 
 class ModelInputs(NamedTuple):

@@ -36,7 +36,12 @@ def mix_drift(
         .unpivot(["batch_month", "n"], ["product", "category"], "series", "value")
     )
     return distribution_shift(values, F.col("value")).selectExpr(
-        "batch_month", "series AS dimension", "n AS n_lines", "n_new_values", "total_variation", "psi"
+        "batch_month",
+        "series AS dimension",
+        "n AS n_lines",
+        "n_new_values",
+        "total_variation",
+        "psi",
     )
 
 
@@ -46,7 +51,9 @@ def numeric_drift(
     features: Sequence[str] = NUMERIC_FEATURES,
 ) -> DataFrame:
     """The shift of each later delivery's numbers over the exact deciles of the base period."""
-    numbers = _pool_base_period(materialize(lines.select("batch_month", *features)), base_deliveries)
+    numbers = _pool_base_period(
+        materialize(lines.select("batch_month", *features)), base_deliveries
+    )
     deciles = values_at_ranks(
         numbers.where("batch_month IS NULL"), features, lambda n: [-(-k * n // 10) for k in _TENTHS]
     )
@@ -54,7 +61,9 @@ def numeric_drift(
         F.when(F.col("series") == feature, _edges_passed(edges, "<"))
         for feature, (_, edges) in deciles.items()
     ]
-    values = numbers.unpivot("batch_month", list(features), "series", "value").withColumn("n", F.lit(1))
+    values = (
+        numbers.unpivot("batch_month", list(features), "series", "value").withColumn("n", F.lit(1))
+    )
     shift = distribution_shift(values, F.coalesce(*bins, F.lit(0)), measure=F.col("value"))
     return shift.selectExpr(
         "batch_month",
@@ -71,16 +80,24 @@ def vendor_receipt_drift(
 ) -> DataFrame:
     """The shift of the vendors' monthly receipt rates, each vendor counting once per delivery."""
     valid = first_rows(purchase_row_features(purchases), PURCHASES).where("is_valid")
-    rates = valid.groupBy("batch_month", "vendor").agg(F.round(F.avg("po_receipt_rate"), 9).alias("value"))
+    rates = valid.groupBy("batch_month", "vendor").agg(
+        F.round(F.avg("po_receipt_rate"), 9).alias("value")
+    )
     observed = _pool_base_period(materialize(rates.drop("vendor")), base_deliveries)
     values = observed.withColumns({"series": F.lit("receipt_rate"), "n": F.lit(1)})
     tenth = _edges_passed([k / 10 for k in _TENTHS], "<=")
     return distribution_shift(values, tenth, measure=F.col("value")).selectExpr(
-        "batch_month", "n AS n_vendors", "mean AS mean_receipt_rate", "base_mean AS reference_mean", "psi"
+        "batch_month",
+        "n AS n_vendors",
+        "mean AS mean_receipt_rate",
+        "base_mean AS reference_mean",
+        "psi",
     )
 
 
-def distribution_shift(values: DataFrame, bin_of: Column, measure: Column | None = None) -> DataFrame:
+def distribution_shift(
+    values: DataFrame, bin_of: Column, measure: Column | None = None
+) -> DataFrame:
     """Compare each month's distribution over bins with the base period's, per series.
 
     ``values`` has ``series``, a weight ``n`` and a ``batch_month`` that is null in the base period.
@@ -94,8 +111,12 @@ def distribution_shift(values: DataFrame, bin_of: Column, measure: Column | None
     period = ["series", "batch_month"]
     amount = F.col("n") * (F.lit(0.0) if measure is None else measure)
     bins = values.groupBy(*period, bin_of.alias("bin")).agg(F.sum("n").alias("in_bin"))
-    sizes = values.groupBy(period).agg(F.sum("n").alias("n"), (F.sum(amount) / F.sum("n")).alias("mean"))
-    shares = lookup(bins, sizes, *period, match_nulls=True).withColumn("share", F.expr("in_bin / n"))
+    sizes = values.groupBy(period).agg(
+        F.sum("n").alias("n"), (F.sum(amount) / F.sum("n")).alias("mean")
+    )
+    shares = lookup(bins, sizes, *period, match_nulls=True).withColumn(
+        "share", F.expr("in_bin / n")
+    )
 
     share, base_share, nothing = F.col("share"), F.col("base_share"), F.lit(ZERO_SHARE)
     totals = (

@@ -125,7 +125,9 @@ def most_frequent(rows: DataFrame, key: str, columns: list[str], weight: Column)
     hot key with many values spread over the cluster.
     """
     votes = (
-        rows.select(key, weight.alias("_weight"), F.posexplode(F.array(columns)).alias("_at", "_text"))
+        rows.select(
+            key, weight.alias("_weight"), F.posexplode(F.array(columns)).alias("_at", "_text")
+        )
         .where("_text IS NOT NULL")
         .groupBy(key, "_at", "_text")
         .agg(F.sum("_weight").alias("_votes"))

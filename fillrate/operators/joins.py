@@ -40,7 +40,9 @@ def as_of(days: DataFrame, history: DataFrame, key: str, day: str, known_from: s
     entries = history.select(key, F.col(known_from).alias(day), facts.alias("_entry"))
     is_entry = F.col("_entry").isNotNull()
     # Within a date the question sorts before the entry, so it cannot see it.
-    so_far = Window.partitionBy(key).orderBy(day, is_entry).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key).orderBy(day, is_entry).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return (
         days.unionByName(entries, allowMissingColumns=True)
         .withColumn("_known", F.last("_entry", ignorenulls=True).over(so_far))

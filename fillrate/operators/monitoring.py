@@ -43,7 +43,9 @@ def data_quality_rates(sources: Sources) -> DataFrame:
     counts = [
         _cell_faults(sources.inventory, INVENTORY),
         _with_unmatched(sources.sales, SALES, "product", sources.inventory.select("product_name")),
-        _with_unmatched(sources.purchases, PURCHASES, "vendor", sources.inventory.select("vendors")),
+        _with_unmatched(
+            sources.purchases, PURCHASES, "vendor", sources.inventory.select("vendors")
+        ),
     ]
     return stack(counts).groupBy("batch_month").agg(
         F.expr("try_divide(sum(bad_dates), sum(dates)) AS bad_date_rate"),
@@ -84,7 +86,9 @@ def outcome_errors(pairs: DataFrame, *by: str, bands: RiskBands = RiskBands()) -
     )
 
 
-def retrain_trigger(pairs: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def retrain_trigger(
+    pairs: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per month and production model, whether its error has outgrown its error at training."""
     in_production = registry.where("deployment_stage = 'production'").select(
         "model_version", without_nan("holdout_mae").alias("holdout_mae")
@@ -99,7 +103,10 @@ def retrain_trigger(pairs: DataFrame, registry: DataFrame, settings: Settings =
 
 
 def feedback_signals(
-    feedback_rates: DataFrame, forms: DataFrame, registry: DataFrame, limits: Monitoring = Monitoring()
+    feedback_rates: DataFrame,
+    forms: DataFrame,
+    registry: DataFrame,
+    limits: Monitoring = Monitoring(),
 ) -> DataFrame:
     """Per month, the two reasons to retrain that come from review work rather than from errors.
 
@@ -132,7 +139,9 @@ def feedback_signals(
     ).withColumns(
         {
             "drop": F.expr("1 - try_divide(review_precision, earlier_precision)"),
-            "decisions_since_training": F.sum("n_decisions").over(in_order.partitionBy("generation")),
+            "decisions_since_training": F.sum("n_decisions").over(
+                in_order.partitionBy("generation")
+            ),
         }
     )
     dropped = exceeds("drop", limits.review_precision_drop_pct / 100)

@@ -32,7 +32,9 @@ def stock_at_order_time(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each dated valid line with the last stock level recorded before its date."""
     lines = _onto_lines(sales, with_last_stock(_order_days(sales), inventory))
     covers = F.expr("available_stock >= quantity_ordered").alias("covers_order")
-    return lines.select("so_number", *_DAY, "stock_date", "available_stock", "stock_age_days", covers)
+    return lines.select(
+        "so_number", *_DAY, "stock_date", "available_stock", "stock_age_days", covers
+    )
 
 
 def dated_dataset(sources: Sources) -> DataFrame:

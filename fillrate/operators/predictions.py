@@ -31,14 +31,18 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 def latest_predictions(log: DataFrame, *per: str) -> DataFrame:
     """The current prediction of each order line, or of each line and ``per`` column."""
     newest_first = [F.desc("prediction_timestamp"), F.desc("prediction_id")]
-    return first_per_key(rated(log).where("so_number IS NOT NULL"), ["so_number", *per], newest_first)
+    return first_per_key(
+        rated(log).where("so_number IS NOT NULL"), ["so_number", *per], newest_first
+    )
 
 
 def scored_in_stages(log: DataFrame, registry: DataFrame, *stages: str) -> DataFrame:
     """The log rows that have a score and come from a model in one of the deployment stages."""
     models = registry.where(F.col("deployment_stage").isin(*stages))
     scored = log.where(without_nan("raw_score").isNotNull())
-    return lookup(scored, models.select("model_version", "deployment_stage"), "model_version", how="inner")
+    return lookup(
+        scored, models.select("model_version", "deployment_stage"), "model_version", how="inner"
+    )
 
 
 def outcome_pairs(log: DataFrame, lines: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def values_at_ranks(
     """
     doubles = ", ".join(f"CAST({column} AS DOUBLE)" for column in columns)
     values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
-    counts = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value").count()
+    counts = (
+        values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value").count()
+    )
     with cached(counts):
         extent = F.min("value"), F.max("value"), F.sum("count")
         extents = sorted(counts.groupBy("series").agg(*extent).collect())
@@ -127,7 +129,11 @@ def _narrow(counts: DataFrame, spans: list[Span]) -> list[Span]:
         counts.select("*", F.inline(F.get(searches, "series")))
         .where("value BETWEEN low AND high")
         .groupBy("series", "rank", "before", F.expr(bucket))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("inside"))
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("count").alias("inside"),
+        )
     )
     through = F.sum("inside").over(Window.partitionBy("series", "rank").orderBy("low"))
     placed = buckets.withColumn("before", F.col("before") + through - F.col("inside"))

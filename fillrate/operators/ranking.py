@@ -42,7 +42,7 @@ def top_per_group(
 def first_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """The first row of each key; null keys form one group. Copies are dropped before the shuffle."""
+    """The first row of each key, null being one key. Copies are dropped before the shuffle."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 

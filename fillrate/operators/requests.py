@@ -54,7 +54,9 @@ def _with_json_object(requests: DataFrame) -> DataFrame:
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
     is_object = F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
     first = F.try_variant_get("_sealed", "$[0]", "variant")
-    return requests.withColumn("_sealed", sealed).withColumn("_object", F.when(is_whole & is_object, first))
+    return requests.withColumn("_sealed", sealed).withColumn(
+        "_object", F.when(is_whole & is_object, first)
+    )
 
 
 def _field(name: str, kind: str) -> Column:

@@ -97,7 +97,9 @@ def queue_order(shortfall_decimals: int | None = None) -> list[Column]:
 
     With ``shortfall_decimals``, shortfalls that differ only by float noise count as equal.
     """
-    cost = F.col(SHORTFALL) if shortfall_decimals is None else F.round(SHORTFALL, shortfall_decimals)
+    cost = F.col(SHORTFALL) if shortfall_decimals is None else F.round(
+        SHORTFALL, shortfall_decimals
+    )
     return [cost.desc_nulls_last(), F.asc(PREDICTION), F.asc("so_number")]
 
 

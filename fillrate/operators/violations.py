@@ -130,7 +130,9 @@ def duplicate_order_numbers(rows: DataFrame, schema: SourceSchema) -> DataFrame:
         F.min("row_no").alias("_first"), F.max("row_no").alias("_last"), F.count("*").alias("_rows")
     )
     return (
-        variants.groupBy(F.lit(schema.name).alias("table_name"), F.col(schema.key).alias("order_number"))
+        variants.groupBy(
+            F.lit(schema.name).alias("table_name"), F.col(schema.key).alias("order_number")
+        )
         .agg(
             F.min("_first").alias("first_row_no"),
             F.max("_last").alias("last_row_no"),

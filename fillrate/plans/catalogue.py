@@ -21,7 +21,17 @@ from fillrate.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (ingest, validation, features, training, scoring, evaluation, diagnostics, monitoring, streams)
+AREAS = (
+    ingest,
+    validation,
+    features,
+    training,
+    scoring,
+    evaluation,
+    diagnostics,
+    monitoring,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -67,7 +67,11 @@ def prediction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit table: every prediction with its model, its review and its outcome."""
     data = DataFolder(spark, data_dir)
     return write_audit_trail(
-        data.prediction_log, data.registry, data.review_forms, data.sales, Workspace.temporary(spark)
+        data.prediction_log,
+        data.registry,
+        data.review_forms,
+        data.sales,
+        Workspace.temporary(spark),
     )
 
 

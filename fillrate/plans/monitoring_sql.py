@@ -31,7 +31,8 @@ def _shift(observations: str) -> str:
             FROM seen WHERE {_in_base_period("seen")}),
         sizes AS (
             SELECT series, month, {count("own")} AS n, {count("NOT own")} AS base_n,
-                avg(value) FILTER (WHERE own) AS mean, avg(value) FILTER (WHERE NOT own) AS base_mean
+                avg(value) FILTER (WHERE own) AS mean,
+                avg(value) FILTER (WHERE NOT own) AS base_mean
             FROM sides GROUP BY ALL),
         shares AS (
             SELECT series, month, n, mean, base_mean, {count("own")} / n AS a,
@@ -52,7 +53,8 @@ def _unmatched(table: str, column: str, known: str) -> str:
 
 _TABLES = {
     "quality": f"""
-        SELECT batch_month, 1 - sum(list_count(dates)) / nullif(sum(len(dates)), 0) AS bad_date_rate,
+        SELECT batch_month,
+            1 - sum(list_count(dates)) / nullif(sum(len(dates)), 0) AS bad_date_rate,
             sum(len([x FOR x IN quantities IF x < 0]))::BIGINT AS negative_quantity_count,
             max(products.rate) AS product_join_failure_rate,
             max(vendors.rate) AS vendor_join_failure_rate
@@ -131,7 +133,9 @@ RETRAIN_TRIGGER = statement("SELECT * FROM error_growth", **_TABLES)
 
 
 def _figure(column: str, table: str, series: str) -> str:
-    return f"(SELECT {column} FROM {table} WHERE series = '{series}' AND batch_month = report_month)"
+    return (
+        f"(SELECT {column} FROM {table} WHERE series = '{series}' AND batch_month = report_month)"
+    )
 
 
 MONTHLY_MONITORING_JOB = statement(
@@ -182,5 +186,6 @@ FEEDBACK_RETRAIN_SIGNALS = statement(
     decision_months="""
         SELECT date_trunc('month', review_timestamp)::DATE AS decided_in FROM latest_forms
         WHERE human_decision IN ('approved', 'adjusted', 'rejected') AND decided_in IS NOT NULL""",
-    training_months="SELECT date_trunc('month', trained_at)::DATE AS trained_in FROM model_registry",
+    training_months="""
+        SELECT date_trunc('month', trained_at)::DATE AS trained_in FROM model_registry""",
 )

@@ -27,7 +27,9 @@ PRODUCT_MEAN_SCORE_JOB = statement(f"""
         SELECT row_no, {ASSESSMENT}, review_required, review_reason
         FROM {routed(by_product_means("sales_rows"), simple=True)}) USING (row_no)""")
 
-PREDICTION_CONTEXT = statement(f"SELECT prediction_id, {ROUTED} FROM {routed('logged_predictions')}")
+PREDICTION_CONTEXT = statement(
+    f"SELECT prediction_id, {ROUTED} FROM {routed('logged_predictions')}"
+)
 
 REVIEW_QUEUE_JOB = statement(f"""
     SELECT row_number() OVER (ORDER BY estimated_shortfall_value DESC NULLS LAST, rate, so_number)

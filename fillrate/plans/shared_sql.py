@@ -89,7 +89,9 @@ def metrics(rate: str, prefix: str = "") -> str:
 
 def gate(error: str, baseline: str) -> str:
     """The promotion gate."""
-    return f"coalesce({no_nan(baseline)} > 0 AND {no_nan(error)} <= {baseline} * 0.9::DOUBLE, false)"
+    return (
+        f"coalesce({no_nan(baseline)} > 0 AND {no_nan(error)} <= {baseline} * 0.9::DOUBLE, false)"
+    )
 
 
 def routed(scored: str, simple: bool = False) -> str:

@@ -113,20 +113,26 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, train and save the boosted candidate; its report as one row."""
-    report = training.train(DataFolder(spark, data_dir).sources, Workspace.temporary(spark), LENIENT)
+    report = training.train(
+        DataFolder(spark, data_dir).sources, Workspace.temporary(spark), LENIENT
+    )
     return _report_row(spark, report)
 
 
 def product_mean_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the product means; their report as one row."""
     sales = DataFolder(spark, data_dir).sales
-    return _report_row(spark, training.train_product_means(sales, Workspace.temporary(spark), LENIENT))
+    return _report_row(
+        spark, training.train_product_means(sales, Workspace.temporary(spark), LENIENT)
+    )
 
 
 def staging_deploy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage a trained candidate; the manifest's verdict as one row."""
     manifest = staging.deploy_to_staging(workspace_with_candidate(DataFolder(spark, data_dir)))
-    errors = {f"{name}_mae": manifest[f"{name}_metrics"].get("mae") for name in ("baseline", "candidate")}
+    errors = {
+        f"{name}_mae": manifest[f"{name}_metrics"].get("mae") for name in ("baseline", "candidate")
+    }
     return small_table(
         spark,
         [manifest | errors],
@@ -163,7 +169,9 @@ def feedback_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return small_table(
         spark,
-        human_loop.retrain_with_feedback(data.sources, data.review_forms, Workspace.temporary(spark)),
+        human_loop.retrain_with_feedback(
+            data.sources, data.review_forms, Workspace.temporary(spark)
+        ),
         "model_name STRING, train_rows BIGINT, excluded_rows BIGINT, reweighted_rows BIGINT, "
         f"added_rows BIGINT, test_rows BIGINT, {_METRICS_DDL}, {GATE} BOOLEAN, "
         "reviewed_test_rows BIGINT, reviewed_mae DOUBLE, is_selected BOOLEAN",

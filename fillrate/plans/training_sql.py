@@ -79,7 +79,8 @@ PRODUCT_MEAN_TRAIN_JOB = statement(f"""
         * EXCLUDE (baseline_r2, candidate_r2),
         {gate("candidate_mae", "baseline_mae")} AS beats_baseline_mae_by_10pct
     FROM (
-        SELECT count(*) AS test_rows, {metrics("mean", "baseline_")}, {metrics("rate", "candidate_")}
+        SELECT count(*) AS test_rows, {metrics("mean", "baseline_")},
+            {metrics("rate", "candidate_")}
         FROM (SELECT *, (SELECT max(global_mean) FROM product_means) AS mean
               FROM {by_product_means("file_order_split")} WHERE is_test))""")
 
@@ -91,10 +92,12 @@ _BACKTESTS = {
     "trained_overall": """
         SELECT month_no AS model_no, months.batch_month AS trained_through, count(*) AS train_rows,
             round(avg(actual), 12) AS global_mean
-        FROM months JOIN valid_lines ON valid_lines.batch_month <= months.batch_month GROUP BY ALL""",
+        FROM months JOIN valid_lines ON valid_lines.batch_month <= months.batch_month
+        GROUP BY ALL""",
     "trained_by_product": """
         SELECT month_no AS model_no, product, round(avg(actual), 12) AS product_mean
-        FROM months JOIN valid_lines ON valid_lines.batch_month <= months.batch_month GROUP BY ALL""",
+        FROM months JOIN valid_lines ON valid_lines.batch_month <= months.batch_month
+        GROUP BY ALL""",
     "replayed": """
         SELECT *, coalesce(product_mean, global_mean) AS rate
         FROM (SELECT batch_month, month_no, product, actual,

@@ -95,7 +95,8 @@ _TABLES = {
             ('purchase-order vendors', 'inventory vendors')) AS checks (actual_name, expected_name)
         JOIN all_keys AS used ON used.key_set = actual_name
         WHERE name IS NOT NULL AND NOT EXISTS (
-            FROM all_keys AS known WHERE known.key_set = expected_name AND known.name = used.name)""",
+            FROM all_keys AS known
+            WHERE known.key_set = expected_name AND known.name = used.name)""",
     "coverage_findings": """
         SELECT batch_month, actual_name, expected_name, count(DISTINCT name) AS n_missing,
             n_missing || ' ' || actual_name || ' are missing from ' || expected_name || ': '

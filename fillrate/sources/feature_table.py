@@ -21,7 +21,7 @@ class FeatureTable:
         self._features = UpsertTable(spark, f"{path}/current", latest_by(PRODUCT))
 
     def add(self, rows: DataFrame, batch: int) -> None:
-        """Count new source rows and upsert the products they touch. Repeating a batch is harmless."""
+        """Count new rows and upsert the products they touch. Repeating a batch is harmless."""
         added = self._totals.upsert(self._definition.totals(rows), batch)
         totals = self._totals.read(through=batch, keys=added.select(PRODUCT).distinct())
         self._features.upsert(self._definition.from_totals(totals), batch)

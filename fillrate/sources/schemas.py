@@ -118,14 +118,22 @@ ORDER_DATE = "sales_order_date"
 
 
 def _loaded_text(schema: SourceSchema) -> str:
-    text = ", ".join(f"{column} STRING" for column in schema.columns)
-    return f"row_no BIGINT, {text}, batch_month DATE"
+    position = ["row_no BIGINT"] if schema.key else []
+    text = [f"{column} STRING" for column in schema.columns]
+    return ", ".join([*position, *text, "batch_month DATE"])
 
 
-# A stream cannot infer its schema, so each table that is read as one declares it.
-STREAM_SCHEMAS = {
-    SALES.name: _loaded_text(SALES),
-    PURCHASES.name: _loaded_text(PURCHASES),
+# The required columns of each stored input table. A stream is read with these, as it cannot infer.
+TABLE_SCHEMAS = {
+    **{schema.name: _loaded_text(schema) for schema in SOURCE_SCHEMAS},
+    "csv_uploads": (
+        "file_id BIGINT, source_name STRING, file_name STRING, uploaded_at TIMESTAMP_NTZ, "
+        "content STRING"
+    ),
+    "model_registry": (
+        "model_version BIGINT, model_type STRING, trained_at TIMESTAMP_NTZ, "
+        "deployment_stage STRING, baseline_mae DOUBLE, holdout_mae DOUBLE, approved_by STRING"
+    ),
     "score_requests": "request_id BIGINT, received_at TIMESTAMP_NTZ, body STRING",
     "prediction_log": (
         "prediction_id BIGINT, so_number STRING, product STRING, pharmacy_name STRING, "

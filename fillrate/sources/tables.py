@@ -19,7 +19,7 @@ from fillrate.sources.schemas import (
     PURCHASES,
     SALES,
     SOURCE_SCHEMAS,
-    STREAM_SCHEMAS,
+    TABLE_SCHEMAS,
     SourceSchema,
 )
 
@@ -112,7 +112,9 @@ class DataFolder:
         rows = self.spark.read.parquet(path)
         if files.is_file(self.spark, path) and files.size(self.spark, path) in _DEALT_OUT_SIZES:
             runs_of_rows = F.expr("_metadata.row_index DIV 16")
-            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, 64), runs_of_rows)
+            rows = rows.repartition(
+                min(self.spark.sparkContext.defaultParallelism, 64), runs_of_rows
+            )
         return rows
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -121,7 +123,7 @@ class DataFolder:
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(STREAM_SCHEMAS[name])
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
         split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
         return rows.withColumn(FILE_SPLIT, split)

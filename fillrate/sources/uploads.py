@@ -43,7 +43,9 @@ def raw_records(uploads: DataFrame, schema: SourceSchema) -> DataFrame:
         *(f"get(cells, places[{at}] - 1) AS {column}" for at, column in enumerate(schema.columns)),
     )
     empty = F.lit("")
-    return picked.withColumns({name: F.nullif(_text(F.col(name)), empty) for name in schema.columns})
+    return picked.withColumns(
+        {name: F.nullif(_text(F.col(name)), empty) for name in schema.columns}
+    )
 
 
 def typed_records(uploads: DataFrame, schema: SourceSchema) -> DataFrame:

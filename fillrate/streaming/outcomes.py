@@ -25,10 +25,20 @@ from fillrate.streaming.runner import run_stream
 
 _PREDICTION = ("prediction_id", "so_number", "model_version", PREDICTION)
 _LINE = ("so_number", "row_no", "batch_month", TARGET, "is_valid")
-_MATCH = ("prediction_id", "so_number", "model_version", "row_no", "batch_month", PREDICTION, TARGET)
+_MATCH = (
+    "prediction_id",
+    "so_number",
+    "model_version",
+    "row_no",
+    "batch_month",
+    PREDICTION,
+    TARGET,
+)
 
 
-def match_outcomes(log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
+def match_outcomes(
+    log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None
+) -> DataFrame:
     """Keep one row per prediction whose line is known and valid, with its error; return them."""
     spark, folder = workspace.spark, workspace.path("streams", "outcomes")
     predictions = UpsertTable(spark, f"{folder}/predictions", _each_prediction_once)
@@ -51,7 +61,9 @@ def match_outcomes(log: DataFrame, sales: DataFrame, workspace: Workspace, every
     judged_sales = sales_base(sales).withColumn("is_valid", first_violation(SALES).isNull())
     both = stack([rated(log).select(*_PREDICTION), judged_sales.select(*_LINE)])
     run_stream(both.where("so_number IS NOT NULL"), folder, settle, every=every)
-    return matches.read().where("is_valid").select(*_MATCH, absolute_error().alias("absolute_error"))
+    return matches.read().where("is_valid").select(
+        *_MATCH, absolute_error().alias("absolute_error")
+    )
 
 
 def _each_prediction_once(rows: DataFrame) -> DataFrame:

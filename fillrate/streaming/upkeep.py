@@ -18,7 +18,10 @@ from fillrate.streaming.runner import drop_redeliveries, run_stream
 
 
 def follow_purchases(
-    purchases: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS, every: str | None = None
+    purchases: DataFrame,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each product's purchase features current, and return them."""
     folder = workspace.path("features", "purchases")
@@ -28,7 +31,9 @@ def follow_purchases(
     return features.read().select(PRODUCT, *PURCHASE_FEATURES.columns, severe, "last_row_no")
 
 
-def follow_review_forms(forms: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
+def follow_review_forms(
+    forms: DataFrame, workspace: Workspace, every: str | None = None
+) -> DataFrame:
     """Keep the latest form and the number of forms of each order line, and return them.
 
     A form that names no line is kept in ``unassigned``.
@@ -56,8 +61,12 @@ def follow_review_load(
 ) -> DataFrame:
     """Keep the daily counts of predictions and review cases; a late row corrects its own day."""
     folder = workspace.path("streams", "daily_review_load")
-    days = UpsertTable(workspace.spark, f"{folder}/by_day", latest_by("report_day", "model_version"))
+    days = UpsertTable(
+        workspace.spark, f"{folder}/by_day", latest_by("report_day", "model_version")
+    )
     scores = rated(log).drop("so_number", "product", "pharmacy_name")
-    routed = route(drop_redeliveries(scores, "prediction_id"), settings.human_review, settings.risk_bands)
+    routed = route(
+        drop_redeliveries(scores, "prediction_id"), settings.human_review, settings.risk_bands
+    )
     run_stream(daily_review_load(routed, settings.risk_bands), folder, days.upsert, "update", every)
     return days.read()

@@ -38,8 +38,29 @@ ODD_NAMES = [
     "\N{FULLWIDTH TILDE}",
     "long " * 400,
 ]
-ODD_NUMBERS = ["1,200", "2f", "1d", "NaN", "Infinity", "1e999", "0x1p3", "-", "-3", "0", "+.5e1", "7."]
-ODD_DATES = ["31/02/2024", "2024-02-30", "5/6/24", " 2024-01-05", "2024-1-5", "1/2/2024", "0000-01-01"]
+ODD_NUMBERS = [
+    "1,200",
+    "2f",
+    "1d",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "0x1p3",
+    "-",
+    "-3",
+    "0",
+    "+.5e1",
+    "7.",
+]
+ODD_DATES = [
+    "31/02/2024",
+    "2024-02-30",
+    "5/6/24",
+    " 2024-01-05",
+    "2024-1-5",
+    "1/2/2024",
+    "0000-01-01",
+]
 PRODUCTS = [f"Product {number}" for number in range(14)] + ODD_NAMES
 
 
@@ -80,10 +101,14 @@ class _Maker:
         return self.name(self.mostly("Best seller", PRODUCTS, odds=0.66))
 
     def vendor(self):
-        return self.name(self.pick(["Vendor A", "Vendor B", "Vendor, Ltd", "vendor a", *ODD_NAMES[:3]]))
+        return self.name(
+            self.pick(["Vendor A", "Vendor B", "Vendor, Ltd", "vendor a", *ODD_NAMES[:3]])
+        )
 
     def line(self, number: int):
-        return self.name(self.mostly(f"SO-{number}", ["SO-1", "SO-1", *ODD_NAMES[number % 20 :][:1]], 0.3))
+        return self.name(
+            self.mostly(f"SO-{number}", ["SO-1", "SO-1", *ODD_NAMES[number % 20 :][:1]], 0.3)
+        )
 
     def day(self, month: date) -> date:
         return month + timedelta(days=self.pick([0, 3, 9, 27]))
@@ -119,7 +144,9 @@ class _Maker:
         }
 
     def purchase(self, number: int) -> dict:
-        month, received, price = self.pick(MONTHS), self.pick([0, 1, 3, 7, 9, 10, 11]), self.pick([1.015, 100])
+        month, received, price = (
+            self.pick(MONTHS), self.pick([0, 1, 3, 7, 9, 10, 11]), self.pick([1.015, 100])
+        )
         ordered_on = self.day(month)
         delivered_on = ordered_on + timedelta(days=self.mostly(self.pick([0, 3, 6]), [-2]))
         return {
@@ -142,9 +169,13 @@ class _Maker:
             "pharmacy_name": self.name(self.pick(["Chain", "Chain", *ODD_NAMES[:6]])),
             "product": self.product(),
             "quantity_ordered": self.number(ordered),
-            "quantity_invoiced": self.number(ordered * self.pick([0, 0.25, 0.5, 0.75, 0.99, 1, 1.25])),
+            "quantity_invoiced": self.number(
+                ordered * self.pick([0, 0.25, 0.5, 0.75, 0.99, 1, 1.25])
+            ),
             "unit_price": self.number(self.pick([0, 2.675, 1000, 20000])),
-            "sales_order_date": self.mostly(f"{self.day(month)}", [*BLANKS, *ODD_DATES, "9999-12-31"]),
+            "sales_order_date": self.mostly(
+                f"{self.day(month)}", [*BLANKS, *ODD_DATES, "9999-12-31"]
+            ),
             "batch_month": month,
         }
 
@@ -158,11 +189,18 @@ class _Maker:
             "Unit_Price": self.pick([0, 19.99, 1e5]),
         }
         body = json.dumps(
-            {self.mostly(name, [name.lower()], 0.02): self.mostly(value, wrong) for name, value in fields.items()},
+            {
+                self.mostly(name, [name.lower()], 0.02): self.mostly(value, wrong)
+                for name, value in fields.items()
+            },
             ensure_ascii=number % 2 == 0,
         )
         broken = [None, "", "null", "12", f"[{body}]", body[:-1], f"{body} and more", body * 2]
-        return {"request_id": number, "received_at": self.moment(), "body": self.mostly(body, broken, 0.2)}
+        return {
+            "request_id": number,
+            "received_at": self.moment(),
+            "body": self.mostly(body, broken, 0.2),
+        }
 
     def prediction(self, number: int) -> dict:
         missing = [None, float("nan")]
@@ -172,8 +210,12 @@ class _Maker:
             "product": self.product(),
             "pharmacy_name": self.name("Chain"),
             "quantity_ordered": self.mostly(self.pick([1.0, 100.0]), missing),
-            "unit_price": self.mostly(self.pick([0.0, 0.25, 5.35, 2000.0, 10000.0, 1e13 + 0.125]), missing),
-            "raw_score": self.pick([*missing, -0.2, 0.0, 0.25, 0.4, 0.5, 0.75, 0.99, 0.1234565, 1.3]),
+            "unit_price": self.mostly(
+                self.pick([0.0, 0.25, 5.35, 2000.0, 10000.0, 1e13 + 0.125]), missing
+            ),
+            "raw_score": self.pick(
+                [*missing, -0.2, 0.0, 0.25, 0.4, 0.5, 0.75, 0.99, 0.1234565, 1.3]
+            ),
             "model_version": self.pick([1, 2, 3, 4, 5, 99]),
             "prediction_timestamp": self.moment(),
         }
@@ -210,9 +252,13 @@ class _Maker:
         rows = [self.pick(tables[schema.name]) for _ in range(self.pick([0, 1, 1, 2, 6]))]
         text = io.StringIO()
         ending = self.pick(["\n", "\r\n"])
-        writer = csv.writer(text, lineterminator=ending, quoting=self.pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        writer = csv.writer(
+            text, lineterminator=ending, quoting=self.pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        )
         text.write(self.mostly("", [ending]))
-        writer.writerow(self.mostly(name, [f"{name} ", name.lower()], odds=0.02) for name in headers)
+        writer.writerow(
+            self.mostly(name, [f"{name} ", name.lower()], odds=0.02) for name in headers
+        )
         for row in rows + self.mostly([], [rows[:1]], odds=0.15):
             cells = [row.get(name.lower(), self.pick(ODD_NAMES)) for name in headers]
             writer.writerow(self.mostly(cells, [cells[:2], [*cells, "surplus"], [""]], odds=0.15))

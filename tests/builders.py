@@ -1,4 +1,4 @@
-"""Small tables for tests. A row is given by what differs from a sound one; all names are made up."""
+"""Small made-up tables for tests. A row is given by what differs from a sound one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fillrate.settings import LENIENT, Training
-from fillrate.sources.schemas import INVENTORY, STREAM_SCHEMAS
+from fillrate.sources.schemas import TABLE_SCHEMAS
 from fillrate.sources.scratch import small_table
 from fillrate.sources.tables import Sources
 
@@ -86,30 +86,32 @@ class Build:
         return [value for (value,) in rows.select(expression).collect()]
 
     def sales(self, *changes: dict) -> DataFrame:
-        rows = [SALE | {"row_no": n, "so_number": f"S{n}"} | row for n, row in enumerate(changes, 1)]
-        ddl = STREAM_SCHEMAS["sales_invoiced"] + ", sales_order_date STRING"
+        rows = [
+            SALE | {"row_no": n, "so_number": f"S{n}"} | row for n, row in enumerate(changes, 1)
+        ]
+        ddl = TABLE_SCHEMAS["sales_invoiced"] + ", sales_order_date STRING"
         return small_table(self.spark, rows, ddl)
 
     def purchases(self, *changes: dict) -> DataFrame:
         rows = [
             PURCHASE | {"row_no": n, "po_number": f"P{n}"} | row for n, row in enumerate(changes, 1)
         ]
-        return small_table(self.spark, rows, STREAM_SCHEMAS["purchase_orders"])
+        return small_table(self.spark, rows, TABLE_SCHEMAS["purchase_orders"])
 
     def inventory(self, *changes: dict) -> DataFrame:
-        ddl = ", ".join([*(f"{column} STRING" for column in INVENTORY.columns), "batch_month DATE"])
-        return small_table(self.spark, [STOCK | row for row in changes], ddl)
+        rows = [STOCK | row for row in changes]
+        return small_table(self.spark, rows, TABLE_SCHEMAS["product_inventory"])
 
     def sources(self, inventory=({},), purchases=({},), sales=({},)) -> Sources:
         return Sources(self.inventory(*inventory), self.purchases(*purchases), self.sales(*sales))
 
     def log(self, *changes: dict) -> DataFrame:
         rows = [SCORE | {"prediction_id": n} | row for n, row in enumerate(changes, 1)]
-        return small_table(self.spark, rows, STREAM_SCHEMAS["prediction_log"])
+        return small_table(self.spark, rows, TABLE_SCHEMAS["prediction_log"])
 
     def forms(self, *changes: dict) -> DataFrame:
         rows = [FORM | {"decision_id": n} | row for n, row in enumerate(changes, 1)]
-        return small_table(self.spark, rows, STREAM_SCHEMAS["review_decisions"])
+        return small_table(self.spark, rows, TABLE_SCHEMAS["review_decisions"])
 
 
 def by(key: str, rows: DataFrame) -> dict:

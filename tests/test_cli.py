@@ -13,7 +13,9 @@ from tests.builders import PURCHASE, SALE, STOCK, exported
 
 def write_csv(path, schema, rows):
     with path.open("w", newline="", encoding="utf-8-sig") as text:
-        csv.writer(text).writerows([schema.headers, *([row[name] for name in schema.columns] for row in rows)])
+        csv.writer(text).writerows(
+            [schema.headers, *([row[name] for name in schema.columns] for row in rows)]
+        )
 
 
 @pytest.fixture
@@ -24,7 +26,11 @@ def csv_dir(tmp_path):
     lines = [{"quantity_invoiced": "20"}, {"product": "Tonic", "quantity_invoiced": "2"}] * 50
     sales = [SALE | line | {"so_number": f"S{n}", "unit_price": n} for n, line in enumerate(lines)]
     write_csv(tmp_path / "Product_Inventory.csv", INVENTORY, [STOCK, STOCK | tonic | out_of_stock])
-    write_csv(tmp_path / "Purchase_Orders.csv", PURCHASES, [PURCHASE | {"po_number": "P1"}, PURCHASE | tonic | {"po_number": "P2"}])
+    write_csv(
+        tmp_path / "Purchase_Orders.csv",
+        PURCHASES,
+        [PURCHASE | {"po_number": "P1"}, PURCHASE | tonic | {"po_number": "P2"}],
+    )
     write_csv(tmp_path / "renamed.csv", SALES, sales)
     settings = {"data": {"sales_invoiced": "renamed.csv"}, "training": {"trees": 3}}
     (tmp_path / "settings.json").write_text(json.dumps(settings))

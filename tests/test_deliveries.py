@@ -31,9 +31,13 @@ def test_sales_load_one_delivery_at_a_time_with_a_stop(awkward, workspace, monke
     assert history.load(awkward.sales) == MONTHS[2:]
     assert history.load(awkward.sales) == []
     assert_matches_sql(history.summary(), ingest_sql.MONTHLY_SALES_LOAD, awkward.path)
-    quarantined = history.quarantine.read().select("row_no", "so_number", "batch_month", "violation")
+    quarantined = history.quarantine.read().select(
+        "row_no", "so_number", "batch_month", "violation"
+    )
     assert_matches_sql(quarantined, validation_sql.SALES_ROW_VIOLATIONS, awkward.path)
-    assert set(by("row_no", history.lines.read())) == set(column("row_no", valid_lines(awkward.sales)))
+    assert set(by("row_no", history.lines.read())) == set(
+        column("row_no", valid_lines(awkward.sales))
+    )
 
 
 def test_a_lower_row_in_a_later_delivery_takes_the_line_out_of_the_history(build, workspace):
@@ -66,12 +70,18 @@ def test_inventory_features_in_any_order_with_a_stop(awkward, workspace, monkeyp
 def test_the_cycle_scores_exactly_the_deliveries_that_pass(spark, sample, trained):
     cycle = ScoreCycle(trained)
     cycle.run(sample.sources)
-    summary, verdicts = by("batch_month", cycle.summary()), validate_all(spark, sample.path).collect()
+    summary, verdicts = (
+        by("batch_month", cycle.summary()), validate_all(spark, sample.path).collect()
+    )
     assert {row.passed for row in verdicts} == {True, False} and len(summary) == len(verdicts)
     predictions = cycle.predictions.read().collect()
     for verdict in verdicts:
         month, size = verdict.batch_month, verdict.sales_rows
-        flagged = [row[SHORTFALL] for row in predictions if row.data_version == month and row.review_required]
+        flagged = [
+            row[SHORTFALL]
+            for row in predictions
+            if row.data_version == month and row.review_required
+        ]
         assert summary[month][1:] == (verdict.passed, size, size * verdict.passed, len(flagged))
         queue = exported(f"{cycle.queue.path}/batch_month={month}")
         assert [float(record[SHORTFALL]) for record in queue] == sorted(flagged, reverse=True)
@@ -90,6 +100,12 @@ def test_the_cycle_resumes_and_redoes_single_deliveries(build, trained, training
     assert cycle.run(sources, REVIEW_ALL) == []
     spoiled = build.sales({}, {"batch_month": FEB, "unit_price": "-1"}, {"batch_month": MAR})
     cycle.run(replace(sources, sales=spoiled), REVIEW_ALL, [FEB])
-    assert sorted(cycle.summary().collect()) == [(JAN, True, 1, 1, 1), (FEB, False, 1, 0, 0), (MAR, True, 1, 1, 1)]
+    assert sorted(cycle.summary().collect()) == [
+        (JAN, True, 1, 1, 1),
+        (FEB, False, 1, 0, 0),
+        (MAR, True, 1, 1, 1),
+    ]
     assert sorted(Path(trained.root).glob(f"monthly_scoring/**/batch_month={JAN}/*")) == january
-    assert set(column("model_version", cycle.predictions.read())) == {training_run[1]["model_version"]}
+    assert set(column("model_version", cycle.predictions.read())) == {
+        training_run[1]["model_version"]
+    }

@@ -41,7 +41,9 @@ def test_the_receipt_rate_is_a_mean_of_ratios(build):
 
 
 def test_datasets_join_by_exact_name_and_hide_the_invoice(build):
-    sources = build.sources(inventory=[{}, {}], purchases=[{}, {}], sales=[{}, {"product": "Balm "}])
+    sources = build.sources(
+        inventory=[{}, {}], purchases=[{}, {}], sales=[{}, {"product": "Balm "}]
+    )
     dataset = feature_dataset(sources)
     lines = by("so_number", dataset)
     assert (lines["S1"].order_value, lines["S1"].fulfillment_rate) == (600, 0.75)
@@ -57,8 +59,8 @@ def test_datasets_join_by_exact_name_and_hide_the_invoice(build):
 
 
 def test_the_leakage_guard_drops_outcomes_and_identifiers(build):
-    ddl = "SO_Number STRING, row_no INT, Quantity_Invoiced INT, fulfillment_rate DOUBLE, is_test BOOLEAN"
-    dataset = build.table(f"{ddl}, urgent BOOLEAN, route STRING, weight_kg INT")
+    ddl = "SO_Number STRING, row_no INT, Quantity_Invoiced INT, fulfillment_rate DOUBLE"
+    dataset = build.table(f"{ddl}, is_test BOOLEAN, urgent BOOLEAN, route STRING, weight_kg INT")
     assert datasets.model_inputs(dataset) == (["urgent", "weight_kg"], ["route"])
 
 
@@ -87,10 +89,14 @@ def held_out(split):
 
 def smallest_digests(count, size, seed=42):
     names = [f"S{n}" for n in range(count)]
-    return set(sorted(names, key=lambda name: hashlib.md5(f"{seed}:{name}".encode()).digest())[:size])
+    return set(
+        sorted(names, key=lambda name: hashlib.md5(f"{seed}:{name}".encode()).digest())[:size]
+    )
 
 
-@pytest.mark.parametrize("count, share, size", [(12, 0.25, 3), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0)])
+@pytest.mark.parametrize(
+    "count, share, size", [(12, 0.25, 3), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0)]
+)
 def test_the_holdout_has_an_exact_size_in_any_layout(build, count, share, size):
     lines = numbered_lines(build, count).repartition(5)
     split = splits.holdout_split(lines, Training(test_share=share, seed=7))
@@ -114,7 +120,9 @@ def test_both_ordered_splits_hold_out_the_last_rows(build, count, last):
     assert held_out(splits.ordered_split(lines)) == held_out(splits.numbered_split(lines)) == last
 
 
-@pytest.mark.parametrize("days, tested", [([1] * 8 + [2, 3], [2, 3]), ([1] * 6 + [2] * 3 + [3], [2, 2, 2, 3])])
+@pytest.mark.parametrize(
+    "days, tested", [([1] * 8 + [2, 3], [2, 3]), ([1] * 6 + [2] * 3 + [3], [2, 2, 2, 3])]
+)
 def test_the_time_split_divides_no_day(build, days, tested):
     lines = build.table("sales_order_date DATE", *((date(2025, 1, day),) for day in days))
     test_days = column("sales_order_date", splits.time_split(lines).where("is_test"))

@@ -32,7 +32,11 @@ def stored_json(path):
 @pytest.fixture(scope="module")
 def held_out(sample):
     """The actual rate of each test line."""
-    return dict(training.holdout_dataset(sample.sources).where("is_test").select("so_number", TARGET).collect())
+    return dict(
+        training.holdout_dataset(sample.sources).where("is_test").select(
+            "so_number", TARGET
+        ).collect()
+    )
 
 
 def test_training_reports_and_keeps_what_it_used(spark, sample, training_run, held_out):
@@ -64,7 +68,10 @@ def test_a_model_that_fails_the_gate_is_saved_and_staged_but_blocked(build, work
     report = training.train(sources, workspace, replace(FEW_TREES, strict=True))
     manifest = staging.deploy_to_staging(workspace)
     assert report["promotion_check"] == {GATE: False}
-    assert (manifest["deployment_stage"], manifest["production_promotion_allowed"]) == ("staging", False)
+    assert (
+        manifest["deployment_stage"],
+        manifest["production_promotion_allowed"],
+    ) == ("staging", False)
     assert manifest["production_block_reason"] == staging.BLOCK_REASON
 
 
@@ -82,7 +89,9 @@ def test_jobs_name_the_input_that_they_lack(build, workspace):
             job()
 
 
-def test_scoring_reproduces_the_training_error_and_feeds_the_queue(sample, trained, training_run, held_out):
+def test_scoring_reproduces_the_training_error_and_feeds_the_queue(
+    sample, trained, training_run, held_out
+):
     result = scoring.score(sample.sources, trained, LENIENT)
     rows = by("so_number", result.predictions)
     assert result.rows_scored == len(rows) == valid_lines(sample.sales).count()
@@ -98,7 +107,9 @@ def test_scoring_reproduces_the_training_error_and_feeds_the_queue(sample, train
 
 
 def test_open_orders_are_scored_without_the_invoice_column(build, trained):
-    sources = build.sources(sales=[{"product": "Never seen", "pharmacy_name": "New"}, {"unit_price": "-1"}])
+    sources = build.sources(
+        sales=[{"product": "Never seen", "pharmacy_name": "New"}, {"unit_price": "-1"}]
+    )
     uninvoiced = replace(sources, sales=sources.sales.drop("quantity_invoiced"))
     with pytest.raises(InvalidDataError, match="Quantity_Invoiced"):
         scoring.score(uninvoiced, trained, LENIENT)
@@ -124,7 +135,9 @@ def test_a_report_without_a_verdict_blocks_promotion(spark, trained):
     assert staging.deploy_to_staging(trained)["production_promotion_allowed"] is False
 
 
-def test_diagnosis_agrees_with_training_and_with_the_single_queries(spark, sample, trained, training_run):
+def test_diagnosis_agrees_with_training_and_with_the_single_queries(
+    spark, sample, trained, training_run
+):
     report = diagnosis.diagnose(sample.sources, trained, current_predictions(sample))
     assert stored_json(trained.path("reports", "model_diagnostics.json")) == report
     assert report["metrics"] == pytest.approx(training_run[1]["candidate"])
@@ -135,7 +148,9 @@ def test_diagnosis_agrees_with_training_and_with_the_single_queries(spark, sampl
     for measure, value in review_summary(spark, sample.path).first().asDict().items():
         assert numbers["review_queue", "", measure] == value
     for row in diagnostic_queries.feature_correlations(spark, sample.path).collect():
-        assert numbers["numeric_feature_correlations", row.feature, "correlation"] == pytest.approx(row.correlation)
+        assert numbers["numeric_feature_correlations", row.feature, "correlation"] == pytest.approx(
+            row.correlation
+        )
 
 
 def test_diagnosis_without_predictions_marks_that_section(build, trained):
@@ -182,26 +197,38 @@ def test_model_comparison_records_four_runs_on_one_split(sample, workspace, trai
 
 def test_retraining_registers_one_version_and_ignores_later_history(spark, sample, workspace):
     def retrain(sources):
-        return retraining.retrain(sources, sample.prediction_log, sample.registry, workspace, FEW_TREES)
+        return retraining.retrain(
+            sources, sample.prediction_log, sample.registry, workspace, FEW_TREES
+        )
 
     report = retrain(sample.sources)
     lines = by("so_number", valid_lines(sample.sales))
     cutoff = sorted({line.batch_month for line in lines.values()})[-3]
-    production = set(column("model_version", sample.registry.where("deployment_stage = 'production'")))
-    log = sample.prediction_log.dropna(subset=["raw_score"]).orderBy("prediction_timestamp", "prediction_id")
+    production = set(
+        column("model_version", sample.registry.where("deployment_stage = 'production'"))
+    )
+    log = sample.prediction_log.dropna(subset=["raw_score"]).orderBy(
+        "prediction_timestamp", "prediction_id"
+    )
     errors = {
         row.so_number: abs(min(max(row.raw_score, 0), 1) - lines[row.so_number][TARGET])
         for row in log.collect()
-        if row.model_version in production and row.so_number in lines and lines[row.so_number].batch_month >= cutoff
+        if row.model_version in production
+        and row.so_number in lines
+        and lines[row.so_number].batch_month >= cutoff
     }
     assert (report["cutoff_month"], report["test_rows"]) == (cutoff, len(errors))
     assert report["train_rows"] == sum(line.batch_month < cutoff for line in lines.values())
     assert report["production_mae"] == pytest.approx(fmean(errors.values()))
     assert report["candidate_mae"] < report["baseline_mae"]
 
-    earlier_history = replace(sample.sources.where(F.col("batch_month") < cutoff), sales=sample.sales)
+    earlier_history = replace(
+        sample.sources.where(F.col("batch_month") < cutoff), sales=sample.sales
+    )
     assert retrain(earlier_history)["candidate_mae"] == pytest.approx(report["candidate_mae"])
-    registry = by("model_version", spark.read.parquet(workspace.path("retraining", "model_registry")))
+    registry = by(
+        "model_version", spark.read.parquet(workspace.path("retraining", "model_registry"))
+    )
     assert sorted(registry) == list(range(1, 12))
     assert (registry[11].deployment_stage, registry[11].approved_by) == (report["next_stage"], None)
 
@@ -227,9 +254,13 @@ def test_lines_of_low_confidence_are_reviewed_and_do_have_larger_errors(sample,
 
 
 def test_feedback_drops_reweights_and_adds_lines(build):
-    train = build.table("so_number STRING, fulfillment_rate DOUBLE", *((name, 0.5) for name in "abcd"))
+    train = build.table(
+        "so_number STRING, fulfillment_rate DOUBLE", *((name, 0.5) for name in "abcd")
+    )
     train = train.withColumn("quantity_ordered", F.lit(8.0))
-    still_open = build.table("so_number STRING, quantity_ordered DOUBLE", *((name, 8) for name in "wxyz"))
+    still_open = build.table(
+        "so_number STRING, quantity_ordered DOUBLE", *((name, 8) for name in "wxyz")
+    )
     forms = build.forms(
         {"so_number": "a", "data_issue": True},
         {"so_number": "b", "human_decision": " Rejected"},
@@ -246,7 +277,9 @@ def test_feedback_drops_reweights_and_adds_lines(build):
 
 
 def test_feedback_retraining_keeps_the_better_model(spark, sample, workspace):
-    plain, informed = human_loop.retrain_with_feedback(sample.sources, sample.review_forms, workspace, FEW_TREES)
+    plain, informed = human_loop.retrain_with_feedback(
+        sample.sources, sample.review_forms, workspace, FEW_TREES
+    )
     assert (plain["excluded_rows"], plain["reweighted_rows"], plain["added_rows"]) == (0, 0, 0)
     assert informed["excluded_rows"] > 0 and informed["reweighted_rows"] > 0
     (selected,) = [record for record in (plain, informed) if record["is_selected"]]
@@ -254,14 +287,21 @@ def test_feedback_retraining_keeps_the_better_model(spark, sample, workspace):
 
     saved = TreeModel.load(spark, workspace.path("feedback_retraining", "model"))
     rows = saved.transform(training.holdout_dataset(sample.sources).where("is_test")).collect()
-    assert fmean(abs(row[TARGET] - row[PREDICTION]) for row in rows) == pytest.approx(selected["mae"])
+    assert fmean(
+        abs(row[TARGET] - row[PREDICTION]) for row in rows
+    ) == pytest.approx(selected["mae"])
 
 
 def test_reruns_take_in_late_outcomes_without_repeating_rows(build, sample, workspace):
     log, forms = build.log({}, {"prediction_id": 1}), build.forms({})
-    for sales, error, actual in (([{"quantity_invoiced": None}], None, None), ([{}], pytest.approx(0.05), 0.75)):
+    for sales, error, actual in (
+        ([{"quantity_invoiced": None}], None, None),
+        ([{}], pytest.approx(0.05), 0.75),
+    ):
         sources = build.sources(sales=sales)
         (month,) = monitoring.monitor(sources, log, sample.registry, workspace).collect()
-        (entry,) = monitoring.write_audit_trail(log, sample.registry, forms, sources.sales, workspace).collect()
+        (entry,) = monitoring.write_audit_trail(
+            log, sample.registry, forms, sources.sales, workspace
+        ).collect()
         assert (month.report_month, month.n_predictions, month.mae) == (JAN, 1, error)
         assert (entry.human_decision, entry.actual_fulfillment_rate) == ("approved", actual)

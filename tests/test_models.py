@@ -63,15 +63,26 @@ def test_the_time_split_model_predicts_the_latest_orders(spark, sample):
 def test_a_fit_depends_neither_on_storage_order_nor_on_test_targets(split):
     def predictions(dataset):
         model = trees.fit_tree_model(dataset.where("NOT is_test"), trees.random_forest())
-        return dict(model.transform(dataset.where("is_test")).select("so_number", PREDICTION).collect())
+        return dict(
+            model.transform(dataset.where("is_test")).select("so_number", PREDICTION).collect()
+        )
 
-    altered = split.withColumn(TARGET, F.expr(f"if(is_test, 0, {TARGET})")).repartition(5, "product")
+    altered = (
+        split.withColumn(TARGET, F.expr(f"if(is_test, 0, {TARGET})")).repartition(5, "product")
+    )
     assert predictions(altered) == predictions(split)
 
 
 def test_vectors_hold_medians_then_frequent_categories(build):
     ddl = "size INT, never DOUBLE, colour STRING"
-    train = build.table(ddl, (1, None, "red"), (2, None, "red"), (3, None, None), (10, None, None), (None, None, "rare"))
+    train = build.table(
+        ddl,
+        (1, None, "red"),
+        (2, None, "red"),
+        (3, None, None),
+        (10, None, None),
+        (None, None, "rare"),
+    )
     fitted = fit_preprocessing(train, min_category_share=0.3)
     new = build.table(ddl, (None, 1.0, "red"), (7, 1.0, None), (7, 1.0, "rare"), (7, 1.0, "new"))
     encoded = fitted.transform(new)
@@ -84,13 +95,17 @@ def test_vectors_hold_medians_then_frequent_categories(build):
 def test_any_name_survives_saving_as_a_category(build, tmp_path):
     names = build.table("name STRING", *zip(["", *ODD_NAMES]))
     fit_preprocessing(names, min_category_share=0.01).save(str(tmp_path / "stages"))
-    vectors = column("features", PipelineModel.load(str(tmp_path / "stages")).transform(names.orderBy("name")))
+    vectors = column(
+        "features", PipelineModel.load(str(tmp_path / "stages")).transform(names.orderBy("name"))
+    )
     assert np.array_equal([vector.toArray() for vector in vectors], np.eye(len(vectors)))
 
 
 def test_awkward_tables_train_and_score(awkward):
     dataset = holdout_dataset(awkward.sources)
-    model = trees.fit_tree_model(dataset.where("NOT is_test"), trees.boosted_trees(FEW_TREES.training))
+    model = trees.fit_tree_model(
+        dataset.where("NOT is_test"), trees.boosted_trees(FEW_TREES.training)
+    )
     assert all(0 <= rate <= 1 for rate in column(PREDICTION, model.transform(dataset)))
 
 
@@ -103,11 +118,15 @@ def test_each_point_of_the_curve_is_the_error_of_a_shorter_fit(split):
     # Steps this large overshoot [0, 1], so the curve is only right if it clips.
     training = Training(learning_rate=0.6)
     with trees.trainer(split.where("NOT is_test")) as prepared:
-        models = {n: prepared.fit(trees.boosted_trees(replace(training, trees=n))) for n in (1, 2, 4)}
+        models = {
+            n: prepared.fit(trees.boosted_trees(replace(training, trees=n))) for n in (1, 2, 4)
+        }
     curve = by("n_trees", inspection.boosting_curve(models[4], split))
     for n_trees, model in models.items():
         rows = model.transform(split).select("is_test", TARGET, PREDICTION).collect()
-        assert curve[n_trees].train_mae == pytest.approx(mean_error(r for r in rows if not r.is_test))
+        assert curve[n_trees].train_mae == pytest.approx(
+            mean_error(r for r in rows if not r.is_test)
+        )
         assert curve[n_trees].test_mae == pytest.approx(mean_error(r for r in rows if r.is_test))
 
 
@@ -115,6 +134,8 @@ def test_the_candidates_curve_ends_at_its_reported_error(spark, sample_dir, trai
     _, report = training_run
     curve = by("n_trees", queries.boosting_curve(spark, sample_dir))
     assert sorted(curve) == list(range(1, 81))
-    assert {row[1:3] for row in curve.values()} == {(report["row_counts"]["train"], report["row_counts"]["test"])}
+    assert {row[1:3] for row in curve.values()} == {
+        (report["row_counts"]["train"], report["row_counts"]["test"])
+    }
     assert curve[80].train_mae < curve[1].train_mae
     assert curve[80].test_mae == pytest.approx(report["candidate"]["mae"])

@@ -46,7 +46,10 @@ def test_a_missing_rate_is_critical_but_fires_no_rule(build):
 
 def test_thresholds_are_settings(build):
     lines = predictions(build, (0.45, 1, 1, 1), (0.5, 20_000, 1, 1), (0.5, 1e9))
-    assert decisions(review.route(lines, SIMPLE_REVIEW))[:2] == [(True, LOW_RATE), (True, HIGH_SHORTFALL)]
+    assert decisions(review.route(lines, SIMPLE_REVIEW))[:2] == [
+        (True, LOW_RATE),
+        (True, HIGH_SHORTFALL),
+    ]
     switched_off = review.route(lines, ReviewThresholds(high_value_shortfall=None))
     assert column("review_required", switched_off) == [False, False, False]
 

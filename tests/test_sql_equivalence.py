@@ -11,7 +11,9 @@ QUERIES = named_queries()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    if (
+        statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    )
 }
 
 

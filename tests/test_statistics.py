@@ -46,7 +46,11 @@ def test_slices_break_ties_by_name_and_ignore_an_absent_dimension(build):
 
 def test_the_distribution_of_few_lines(build):
     def described(*rates):
-        return tuple(diagnostics.target_distribution(build.table("fulfillment_rate DOUBLE", *zip(rates))).first())
+        return tuple(
+            diagnostics.target_distribution(
+                build.table("fulfillment_rate DOUBLE", *zip(rates))
+            ).first()
+        )
 
     assert described() == (0, None, None, None, None, None, None, None)
     assert described(0.5) == (1, 0.5, None, 0.5, 0.5, 0.5, 0.5, 0.5)
@@ -54,7 +58,9 @@ def test_the_distribution_of_few_lines(build):
 
 def test_drift_counts_products_that_appear_and_vanish(build):
     sold = {JAN: "aabb", FEB: "ab", MAR: "ac"}
-    lines = build.table("batch_month DATE, product STRING", *((m, p) for m in sold for p in sold[m]))
+    lines = build.table(
+        "batch_month DATE, product STRING", *((m, p) for m in sold for p in sold[m])
+    )
     shift = drift.mix_drift(lines, stock_history(build.inventory()), base_deliveries=1)
     months = by("batch_month", shift.where("dimension = 'product'"))
     assert months[FEB][2:] == (2, 0, 0, 0)
@@ -73,7 +79,9 @@ def test_the_triggered_backtest_does_not_depend_on_its_block_size(awkward):
 
 def assert_quartiles_within_rank_error(row, values):
     size = len(values)
-    assert (row.n_values, row.min_value, row.max_value) == pytest.approx((size, values[0], values[-1]))
+    assert (row.n_values, row.min_value, row.max_value) == pytest.approx(
+        (size, values[0], values[-1])
+    )
     for name, share in diagnostics.QUARTILES.items():
         lowest = max(math.floor((share - 0.001) * size), 1)
         highest = min(math.ceil((share + 0.001) * size) + 1, size)
@@ -91,7 +99,9 @@ def test_estimated_quartiles_of_the_features(spark, data):
 
 
 def test_estimated_quartiles_of_more_values_than_a_sketch_holds(spark):
-    rows = spark.range(0, 200_003, 1, 16).selectExpr("id * 7919 % 200003 AS x", "double(NULL) AS none")
+    rows = spark.range(0, 200_003, 1, 16).selectExpr(
+        "id * 7919 % 200003 AS x", "double(NULL) AS none"
+    )
     profiles = by("feature", profiling.approx_quartiles(rows, ["x", "none"]))
     assert_quartiles_within_rank_error(profiles["x"], range(200_003))
     assert profiles["none"][1:] == (0, 200_003, None, None, None, None, None)

@@ -68,7 +68,11 @@ def test_json_documents_replace_each_other(spark, tmp_path):
     path = str(tmp_path / "deep" / "report.json")
     files.write_json(spark, path, {"long": "x" * 100})
     files.write_json(spark, path, {"name": "\N{PILL}", "month": JAN, "nested": [{"a": None}]})
-    assert files.read_json(spark, path) == {"name": "\N{PILL}", "month": "2025-01-01", "nested": [{"a": None}]}
+    assert files.read_json(spark, path) == {
+        "name": "\N{PILL}",
+        "month": "2025-01-01",
+        "nested": [{"a": None}],
+    }
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

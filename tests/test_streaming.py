@@ -34,7 +34,9 @@ def replay(spark, awkward_dir, tmp_path, monkeypatch):
         rows = pq.read_table(Path(awkward_dir, f"{name}.parquet"))
         folder = Path(inbox.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.take(list(range(piece, len(rows), PIECES))), folder / f"{piece}.parquet")
+        pq.write_table(
+            rows.take(list(range(piece, len(rows), PIECES))), folder / f"{piece}.parquet"
+        )
 
     def run(job, *tables, stop_before):
         def resume():
@@ -46,7 +48,9 @@ def replay(spark, awkward_dir, tmp_path, monkeypatch):
         for piece in range(1, PIECES):
             for name in tables:
                 arrive(name, piece)
-        failing_once(monkeypatch, BatchTable, "write", lambda table, *_: f"/{stop_before}" in table.path)
+        failing_once(
+            monkeypatch, BatchTable, "write", lambda table, *_: f"/{stop_before}" in table.path
+        )
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             resume()
         return resume()
@@ -55,19 +59,33 @@ def replay(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_purchase_features(replay, awkward_dir, workspace):
-    stored = replay(lambda rows: upkeep.follow_purchases(rows, workspace), "purchase_orders", stop_before="current")
+    stored = replay(
+        lambda rows: upkeep.follow_purchases(rows, workspace),
+        "purchase_orders",
+        stop_before="current",
+    )
     assert_matches_sql(stored, streams_sql.STREAM_PURCHASE_FEATURES, awkward_dir)
 
 
 def test_daily_review_load(replay, awkward_dir, workspace):
-    stored = replay(lambda log: upkeep.follow_review_load(log, workspace), "prediction_log", stop_before="by_day")
+    stored = replay(
+        lambda log: upkeep.follow_review_load(log, workspace),
+        "prediction_log",
+        stop_before="by_day",
+    )
     assert_matches_sql(stored, streams_sql.STREAM_DAILY_REVIEW_LOAD, awkward_dir)
 
 
 def test_review_forms(spark, replay, awkward, workspace):
-    stored = replay(lambda forms: upkeep.follow_review_forms(forms, workspace), "review_decisions", stop_before="unassigned")
+    stored = replay(
+        lambda forms: upkeep.follow_review_forms(forms, workspace),
+        "review_decisions",
+        stop_before="unassigned",
+    )
     assert_matches_sql(stored, streams_sql.REVIEW_FEEDBACK_MERGE, awkward.path)
-    unassigned = BatchTable(spark, workspace.path("streams", "review_feedback", "unassigned")).read()
+    unassigned = BatchTable(
+        spark, workspace.path("streams", "review_feedback", "unassigned")
+    ).read()
     nameless = awkward.review_forms.where("so_number IS NULL")
     assert set(by("decision_id", unassigned)) == set(column("decision_id", nameless))
 
@@ -80,7 +98,9 @@ def test_outcome_matching(replay, awkward_dir, workspace):
     assert_matches_sql(stored, streams_sql.STREAM_OUTCOME_MATCH, awkward_dir)
 
 
-def test_a_waiting_prediction_is_matched_and_a_lower_faulty_row_withdraws_it(spark, build, workspace, tmp_path):
+def test_a_waiting_prediction_is_matched_and_a_lower_faulty_row_withdraws_it(
+    spark, build, workspace, tmp_path
+):
     inbox = DataFolder(spark, str(tmp_path))
     build.log({}).write.parquet(f"{inbox.path}/prediction_log.parquet")
 
@@ -96,7 +116,9 @@ def test_a_waiting_prediction_is_matched_and_a_lower_faulty_row_withdraws_it(spa
 
 def test_product_mean_responses_and_rejections(spark, replay, awkward, workspace):
     def serve(requests):
-        return serving.serve_product_means(requests, awkward.inventory, awkward.purchases, workspace)
+        return serving.serve_product_means(
+            requests, awkward.inventory, awkward.purchases, workspace
+        )
 
     train_product_means(awkward.sales, workspace, LENIENT)
     responses = replay(serve, "score_requests", stop_before="responses")
@@ -120,7 +142,9 @@ def test_the_staged_model_answers_as_it_scores_in_batch(spark, replay, awkward,
     deploy_to_staging(trained)
     responses = replay(serve, "score_requests", stop_before="responses")
 
-    lines = request_validation(spark, awkward.path).where("accepted").select("request_id", *ORDER_LINE)
+    lines = request_validation(spark, awkward.path).where("accepted").select(
+        "request_id", *ORDER_LINE
+    )
     history = product_history(awkward.inventory, awkward.purchases)
     batch = score_and_route(TreeModel.load(spark, trained.model), lines, history)
     expected = batch.selectExpr("request_id", *ROUTED_PREDICTION, "'staging'", "true")
