@@ -13,7 +13,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillrate.columns import ROUTED_PREDICTION
 from fillrate.errors import FillrateError
 from fillrate.jobs import (
     deliveries,
@@ -34,7 +33,7 @@ from fillrate.plans.scoring import current_predictions
 from fillrate.session import build_session
 from fillrate.settings import Settings
 from fillrate.sources import files
-from fillrate.sources.csv_files import read_predictions, write_export
+from fillrate.sources.csv_files import read_predictions
 from fillrate.sources.stored import write_table
 from fillrate.sources.tables import DataFolder
 from fillrate.streaming import outcomes, serving, upkeep
@@ -111,13 +110,10 @@ def score_product_means(run: Run) -> dict[str, int]:
     )
 
 
-def score_open_orders(run: Run) -> dict[str, str]:
-    """Export the lines that are not invoiced yet, as scored by the saved product means."""
+def score_open_orders(run: Run) -> DataFrame:
+    """Store the lines that are not invoiced yet, as scored by the saved product means."""
     model = ProductMeanModel.load(run.workspace.spark, run.workspace.product_mean_model)
-    routed = scoring.score_open_orders(run.data.sources, model, run.settings)
-    path = run.workspace.path("reports", "open_orders")
-    write_export(routed.select(*ROUTED_PREDICTION), path)
-    return {"written_to": path}
+    return scoring.score_open_orders(run.data.sources, model, run.workspace, run.settings)
 
 
 def review_unsure(run: Run) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from enum import Enum
-from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,19 +26,21 @@ class DateLayout(Enum):
     DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
-def to_number(text: ColumnOrName) -> Column:
-    """The finite double that the text spells, or null."""
-    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(inf)), F.lit(-inf))
+def to_number(column: str) -> Column:
+    """The finite double that a column's text spells, or null."""
+    text = f"string({column})"
+    # Between a leading 1 to 9 and a final digit the cast is as strict as the pattern, and faster.
+    is_plain = f"{text} >= '1' AND {text} < ':' AND contains('0123456789', right({text}, 1))"
+    digits = f"if({is_plain}, {text}, regexp_extract({text}, r'{_NUMBER}', 1))"
+    return F.expr(f"nullif(nullif(try_cast({digits} AS DOUBLE), double('inf')), double('-inf'))")
 
 
-def to_date(text: ColumnOrName, layout: DateLayout) -> Column:
-    """The real day that the untrimmed text names in the given layout, or null."""
-    text = as_column(text)
-    iso = text
+def to_date(column: str, layout: DateLayout) -> Column:
+    """The real day that a column's untrimmed text names in the given layout, or null."""
+    text = iso = f"string({column})"
     if layout is DateLayout.DAY_MONTH_YEAR:
-        iso = F.array_join(F.reverse(F.split(text, "/")), "-")
-    return F.when(text.rlike(layout.value), iso.try_cast("date"))
+        iso = f"array_join(reverse(split({text}, '/')), '-')"
+    return F.expr(f"if({text} RLIKE r'{layout.value}', try_cast({iso} AS DATE), NULL)")
 
 
 def without_nan(number: ColumnOrName) -> Column:
@@ -47,11 +48,10 @@ def without_nan(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
-def without_missing_token(cell: ColumnOrName) -> Column:
+def without_missing_token(column: str) -> Column:
     """Turn cells such as ``NA`` and ``null`` into null."""
-    cell = as_column(cell)
-    tokens = F.split(F.lit("|".join(MISSING_TOKENS)), r"\|")
-    return F.when(~F.array_contains(tokens, cell), cell)
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"if({column} IN ({tokens}), NULL, {column})")
 
 
 def month_of(moment: ColumnOrName) -> Column:

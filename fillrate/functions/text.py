@@ -14,19 +14,19 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: ColumnOrName) -> Column:
-    """The text without leading and trailing white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def is_blank(text: ColumnOrName) -> Column:
+def is_blank(column: str) -> Column:
     """True for null and for text that is only white space; never null."""
-    return F.nvl(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    text = f"string({column})"
+    has_content = f"{_starts_plainly(text)} OR btrim({text}, '{WHITE_SPACE}') != ''"
+    return F.expr(f"({has_content}) IS NOT TRUE")
 
 
-def cleaned(text: ColumnOrName) -> Column:
-    """The trimmed text, or null if it is blank."""
-    return F.nullif(trimmed(text), F.lit(""))
+def cleaned(column: str) -> Column:
+    """The text without leading and trailing white space, or null if nothing else is left."""
+    text = f"string({column})"
+    ends_plainly = f"substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    trimmed = f"nullif(btrim({text}, '{WHITE_SPACE}'), '')"
+    return F.expr(f"if({_starts_plainly(text)} AND {ends_plainly}, {text}, {trimmed})")
 
 
 def fixed_point(number: ColumnOrName, decimals: int) -> Column:
@@ -47,3 +47,8 @@ def fixed_point(number: ColumnOrName, decimals: int) -> Column:
     in_parts = F.concat(number.cast("long").cast("string"), formatted(size % 1, f".{digits}"))
     is_large = (size >= 2.0**53 / 10**decimals / 2) & (size < 2.0**63)
     return F.when(is_large, in_parts).otherwise(formatted(number, f"0.{digits}"))
+
+
+def _starts_plainly(text: str) -> str:
+    """Nearly all names start and end with visible ASCII, which is far cheaper to test than trim."""
+    return f"{text} >= '!' AND {text} <= '~'"

@@ -19,6 +19,7 @@ from fillrate.operators.predictions import distinct_predictions, outcome_pairs
 from fillrate.operators.review import route
 from fillrate.session import run_together
 from fillrate.settings import DEFAULTS, Settings
+from fillrate.sources import files
 from fillrate.sources.scratch import checkpoint, materialize
 from fillrate.sources.stored import MonthlyTable, write_table
 from fillrate.sources.tables import Sources
@@ -52,10 +53,13 @@ def monitor(
 
     ``retrain`` marks a month in which a production model's error outgrew its trigger or the
     product mix moved far; ``investigate`` one in which another distribution did. A rerun replaces
-    each month's report, which takes in outcomes that arrived late.
+    each month's report, which takes in outcomes that arrived late. Missing required columns are
+    reported in a file of their own and stop the run.
     """
-    sources.require_columns()
     spark, limits = workspace.spark, settings.monitoring
+    missing = {"missing_columns": sources.missing_columns()}
+    files.write_json(spark, workspace.path("reports", "source_columns.json"), missing)
+    sources.require_columns()
     on_sources, on_lines = run_together(
         spark,
         lambda: _source_sections(sources, log, settings),

@@ -61,13 +61,12 @@ def ordered_lines(
 
 def train(sources: Sources, workspace: Workspace, settings: Settings = DEFAULTS) -> Report:
     """Validate the sources, then fit, measure and save the boosted candidate."""
-    _, report = behind_gate(
+    return behind_gate(
         sources,
         workspace.path("validation", "training"),
         settings.strict,
         lambda: fit_candidate(sources, workspace, settings),
     )
-    return report
 
 
 def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = DEFAULTS) -> Report:

@@ -80,11 +80,13 @@ def vendor_receipt_drift(
 ) -> DataFrame:
     """The shift of the vendors' monthly receipt rates, each vendor counting once per delivery."""
     valid = first_rows(purchase_row_features(purchases), PURCHASES).where("is_valid")
-    rates = valid.groupBy("batch_month", "vendor").agg(
-        F.round(F.avg("po_receipt_rate"), 9).alias("value")
+    rate = F.round(F.avg("po_receipt_rate"), 9).alias("value")
+    observed = (
+        valid.groupBy("batch_month", "vendor")
+        .agg(rate)
+        .selectExpr("'receipt_rate' AS series", "batch_month", "value", "1 AS n")
     )
-    observed = _pool_base_period(materialize(rates.drop("vendor")), base_deliveries)
-    values = observed.withColumns({"series": F.lit("receipt_rate"), "n": F.lit(1)})
+    values = _pool_base_period(materialize(observed), base_deliveries)
     tenth = _edges_passed([k / 10 for k in _TENTHS], "<=")
     return distribution_shift(values, tenth, measure=F.col("value")).selectExpr(
         "batch_month",

@@ -60,7 +60,7 @@ def dated(rows: DataFrame) -> DataFrame:
     """The sales rows or lines with a readable order date, with that column as a date."""
     if ORDER_DATE not in rows.columns:
         raise InvalidDataError(f"Work by order date needs the sales column {ORDER_DATE}.")
-    day = to_date(F.col(ORDER_DATE).cast("string"), DateLayout.YEAR_MONTH_DAY)
+    day = to_date(ORDER_DATE, DateLayout.YEAR_MONTH_DAY)
     return rows.withColumn(ORDER_DATE, day).where(f"{ORDER_DATE} IS NOT NULL")
 
 

@@ -8,44 +8,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.operators.coverage import clean_keys
+from fillrate.operators.diagnostics import QUARTILES
 from fillrate.operators.joins import stack
+from fillrate.sources.scratch import small_table
 from fillrate.sources.tables import Sources
 
-# A quartile is off by at most one part in this many of the values, by rank.
-QUARTILE_ACCURACY = 4000
+# The size of a KLL quantile sketch that keeps the rank error below about 0.04%.
+QUANTILE_SKETCH_SIZE = 8192
+
+# The sketches of all partitions are first merged in this many groups, so no task gets them all.
+_MERGE_GROUPS = 512
 
 # 2**14 registers give a standard error of 0.8% in a sketch of at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
 
 
 def approx_quartiles(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, exact counts and extremes with approximate quartiles."""
-    numbers = dataset.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in columns))
-    profiles = (
+    """Per column, exact counts and extremes with approximate quartiles, even of no rows."""
+    numbers = dataset.selectExpr(
+        f"spark_partition_id() % {_MERGE_GROUPS} AS _group",
+        *(f"nanvl(double({name}), NULL) AS {name}" for name in columns),
+    )
+    summaries = (
         F.expr(
             f"""struct(
-                '{name}' AS feature,
-                count({name}) AS n_values,
-                count(*) - count({name}) AS n_missing,
-                min({name}) AS min_value,
-                percentile_approx({name}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY}) AS quartiles,
-                max({name}) AS max_value
+                '{name}' AS feature, count({name}) AS known, count(*) AS total, min({name}) AS low,
+                max({name}) AS high, kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS sketch
             )"""
         )
         for name in columns
     )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    quartiles = (
+        F.expr(
+            f"if(sum(known) > 0, kll_sketch_get_quantile_double({merged}, {q}D), NULL) AS {name}"
+        )
+        for name, q in QUARTILES.items()
+    )
+    by_group = numbers.groupBy("_group").agg(F.array(*summaries).alias("summaries"))
+    nothing = [{"feature": name, "known": 0, "total": 0} for name in columns]
+    listed = small_table(
+        dataset.sparkSession, nothing, "feature STRING, known BIGINT, total BIGINT"
+    )
     return (
-        numbers.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline_outer("profiles"))
-        .selectExpr(
-            "feature",
-            "n_values",
-            "n_missing",
-            "min_value",
-            "quartiles[0] AS p25",
-            "quartiles[1] AS p50",
-            "quartiles[2] AS p75",
-            "max_value",
+        stack([by_group.select(F.inline_outer("summaries")), listed])
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(known) AS n_values"),
+            F.expr("sum(total - known) AS n_missing"),
+            F.expr("min(low) AS min_value"),
+            *quartiles,
+            F.expr("max(high) AS max_value"),
         )
     )
 

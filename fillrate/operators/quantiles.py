@@ -13,11 +13,11 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.errors import InvalidDataError
-from fillrate.sources.scratch import cached
+from fillrate.sources.scratch import materialize
 
 _BUCKET_BITS = 14
 _SMALLEST_EXPONENT, _LARGEST_EXPONENT = -1074, 1024
@@ -67,18 +67,16 @@ def values_at_ranks(
     """
     doubles = ", ".join(f"CAST({column} AS DOUBLE)" for column in columns)
     values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
-    counts = (
-        values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value").count()
-    )
-    with cached(counts):
-        extent = F.min("value"), F.max("value"), F.sum("count")
-        extents = sorted(counts.groupBy("series").agg(*extent).collect())
-        whole = [
-            Span(series, rank, low, high, 0, size)
-            for series, low, high, size in extents
-            for rank in ranks_of(size)
-        ]
-        spans = _settle(counts, whole)
+    known = values.where("value IS NOT NULL AND NOT isnan(value)")
+    counts = materialize(known.groupBy("series", "value").count())
+    extent = F.min("value"), F.max("value"), F.sum("count")
+    extents = sorted(counts.groupBy("series").agg(*extent).collect())
+    whole = [
+        Span(series, rank, low, high, 0, size)
+        for series, low, high, size in extents
+        for rank in ranks_of(size)
+    ]
+    spans = _settle(counts, whole)
     return {
         columns[series]: (size, [spans[series, rank].low for rank in ranks_of(size)])
         for series, _, _, size in extents
@@ -135,8 +133,8 @@ def _narrow(counts: DataFrame, spans: list[Span]) -> list[Span]:
             F.sum("count").alias("inside"),
         )
     )
-    through = F.sum("inside").over(Window.partitionBy("series", "rank").orderBy("low"))
-    placed = buckets.withColumn("before", F.col("before") + through - F.col("inside"))
+    through = "sum(inside) OVER (PARTITION BY series, rank ORDER BY low)"
+    placed = buckets.withColumn("before", F.expr(f"before + {through} - inside"))
     holding = placed.where("before < rank AND rank <= before + inside")
     return [Span(*row) for row in holding.select(*Span._fields).collect()]
 

@@ -22,8 +22,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     values. This is a plain projection, so it serves batches and streams alike.
     """
     kept = [column for column in requests.columns if column != "body"]
-    values = {name.lower(): _json_string(name) for name in _TEXT_FIELDS}
-    values |= {name.lower(): to_number(_field(name, "string")) for name in _NUMBER_FIELDS}
+    texts = {name.lower(): _json_string(name) for name in _TEXT_FIELDS}
+    texts |= {name.lower(): _field(name, "string") for name in _NUMBER_FIELDS}
     failures = {"malformed": F.isnull("_object")} | {
         name: F.expr(f"({name.lower()} {test}) IS NOT TRUE")
         for name, test in (_TEXT_FIELDS | _NUMBER_FIELDS).items()
@@ -31,7 +31,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     accepted = F.isnull("reject_reason")
     return (
         _with_json_object(requests)
-        .withColumns(values)
+        .withColumns(texts)
+        .withColumns({name.lower(): to_number(name.lower()) for name in _NUMBER_FIELDS})
         .withColumn("reject_reason", first_that_holds(failures))
         .select(
             *kept,
@@ -52,7 +53,7 @@ def _with_json_object(requests: DataFrame) -> DataFrame:
     seal = F.xxhash64("body").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    is_object = F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
+    is_object = F.col("body").rlike(r"\A\s*+\{")
     first = F.try_variant_get("_sealed", "$[0]", "variant")
     return requests.withColumn("_sealed", sealed).withColumn(
         "_object", F.when(is_whole & is_object, first)

@@ -120,7 +120,9 @@ def with_violation(
 
 def violating_rows(rows: DataFrame, schema: SourceSchema) -> DataFrame:
     """Only the rows that break a rule, untouched, with their ``violation``."""
-    return with_violation(rows, schema).where("violation IS NOT NULL")
+    # Spark would push a filter below the parsing, which every rule would then repeat for itself.
+    once_or_never = F.expr("explode(if(violation IS NULL, array(), array(violation)))")
+    return with_violation(rows, schema).withColumn("violation", once_or_never)
 
 
 def duplicate_order_numbers(rows: DataFrame, schema: SourceSchema) -> DataFrame:

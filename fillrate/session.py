@@ -27,6 +27,11 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs in one process, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -29,12 +29,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a single file in bytes."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None:
     """Fail with a readable message if an input is absent."""
     if not exists(spark, path):

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fillrate.errors import MissingInputError
+from fillrate.session import is_local
 from fillrate.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise MissingInputError(f"Set {_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="fillrate-")
     if context.getCheckpointDir() is None:

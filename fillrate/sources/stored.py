@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillrate.errors import MissingInputError
+from fillrate.operators.joins import lookup
 from fillrate.operators.ranking import first_per_key
 from fillrate.sources import files
 
@@ -161,7 +162,7 @@ class UpsertTable:
         else:
             rows = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, keys, *keys.columns, how="left_semi")
         return (self._merge(rows) if len(snapshot + changes) > 1 else rows).drop(BATCH)
 
     def _pieces(self, through: int | None) -> tuple[list[int], list[int]]:
@@ -192,6 +193,10 @@ class DeliveryLedger:
         """The number of the step under way; it is the same after a restart."""
         return len(self._steps)
 
+    def has_work(self, new: set[date]) -> bool:
+        """Whether a step is due. The first always is: it creates the job's tables."""
+        return bool(new) or not self._steps
+
     def record(self, months: Iterable[date]) -> None:
         """Close the current step."""
         steps = [*self._steps, sorted(month.isoformat() for month in months)]

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillrate.functions.parsing import without_missing_token
+from fillrate.functions.parsing import MISSING_TOKENS
 from fillrate.sources.schemas import SOURCE_SCHEMAS, SourceSchema
 
 # All quantifiers are possessive: matching takes linear time and no stack, however long the text.
@@ -20,10 +20,12 @@ _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
-def raw_records(uploads: DataFrame, schema: SourceSchema) -> DataFrame:
+def raw_records(
+    uploads: DataFrame, schema: SourceSchema, nulls: tuple[str, ...] = ("",)
+) -> DataFrame:
     """One row per data record in the uploads of a source: ``file_id`` and untouched text cells.
 
-    An empty cell, a cell beyond the end of a short record and a column that the file lacks are
+    A cell in ``nulls``, one beyond the end of a short record and a column that the file lacks are
     null. Empty lines, other columns and surplus cells are dropped.
     """
     places = F.array(*(F.array_position("header", header) for header in schema.headers))
@@ -38,20 +40,21 @@ def raw_records(uploads: DataFrame, schema: SourceSchema) -> DataFrame:
         .where("at > 0")
         .select("file_id", "places", _cells(F.col("record")).alias("cells"))
     )
-    picked = records.selectExpr(
-        "file_id",
-        *(f"get(cells, places[{at}] - 1) AS {column}" for at, column in enumerate(schema.columns)),
+
+    def cell_at(place: Column) -> Column:
+        return _text(F.get("cells", place - 1))
+
+    cells = F.transform(
+        F.transform("places", cell_at), lambda text: F.when(~text.isin(*nulls), text)
     )
-    empty = F.lit("")
-    return picked.withColumns(
-        {name: F.nullif(_text(F.col(name)), empty) for name in schema.columns}
+    return records.select("file_id", cells.alias("cells")).selectExpr(
+        "file_id", *(f"cells[{at}] AS {column}" for at, column in enumerate(schema.columns))
     )
 
 
 def typed_records(uploads: DataFrame, schema: SourceSchema) -> DataFrame:
     """Like ``raw_records``, with numbers and dates read and tokens such as ``NA`` made null."""
-    cells = {column: without_missing_token(column) for column in schema.columns}
-    return schema.typed(raw_records(uploads, schema).withColumns(cells))
+    return schema.typed(raw_records(uploads, schema, nulls=("", *MISSING_TOKENS)))
 
 
 def missing_headers(uploads: DataFrame, schema: SourceSchema) -> DataFrame:

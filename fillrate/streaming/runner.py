@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fillrate.session import is_local
 from fillrate.sources.tables import FILE_SPLIT
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     """Pass on each key's row once, however often and however late it is delivered again.
@@ -34,14 +38,34 @@ def run_stream(
     as ``"1 minute"``, it keeps waiting for more until it is stopped.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    with _state_partitions_fitted(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """Start a stream on a single machine with no more shuffle partitions than it has cores.
+
+    A stream copies the session's settings when it starts, and then commits one state store per
+    partition in every micro-batch, however few rows there are. A cluster keeps its own setting.
+    """
+    configured = spark.conf.get(_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(configured) <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -1,5 +1,6 @@
 """Delivery checks and row rules, on faults that are made up one at a time."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -144,8 +145,8 @@ def test_only_a_blank_invoice_makes_an_open_line(build):
 
 def test_a_strict_gate_stops_on_errors_but_not_on_warnings(spark, build, tmp_path):
     doubtful = build.sources(inventory=[{"lagos": "99"}])
-    summary, result = behind_gate(doubtful, str(tmp_path), True, lambda: "done")
-    assert result == "done" and len(summary.warnings) == 1
+    assert behind_gate(doubtful, str(tmp_path), True, lambda: "done") == "done"
+    assert len(json.loads((tmp_path / "validation.json").read_text())["warnings"]) == 1
 
     faulty = build.sources(sales=[{}, {"unit_price": "free"}])
     with pytest.raises(InvalidDataError, match="Unit_Price has 1 non-numeric"):
