@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillrate.errors import FillrateError
 from fillrate.jobs import (
-    deliveries,
     diagnosis,
     human_loop,
     ingest,
@@ -26,17 +25,20 @@ from fillrate.jobs import (
     staging,
     training,
 )
+from fillrate.jobs.feature_tables import InventoryFeatures
+from fillrate.jobs.sales_history import SalesHistory
+from fillrate.jobs.score_cycle import ScoreCycle
 from fillrate.jobs.workspace import Workspace
 from fillrate.models.product_mean import ProductMeanModel
 from fillrate.plans.catalogue import named_queries
 from fillrate.plans.scoring import current_predictions
-from fillrate.session import build_session
 from fillrate.settings import Settings
-from fillrate.sources import files
 from fillrate.sources.csv_files import read_predictions
 from fillrate.sources.stored import write_table
 from fillrate.sources.tables import DataFolder
 from fillrate.streaming import outcomes, serving, upkeep
+from fillrate.toolkit import files
+from fillrate.toolkit.session import build_session
 
 PREVIEW_ROWS = 30
 
@@ -123,23 +125,21 @@ def review_unsure(run: Run) -> DataFrame:
 
 def monthly_cycle(run: Run) -> DataFrame:
     """Validate, score and queue all pending deliveries, or redo the one named by --month."""
-    cycle = deliveries.ScoreCycle(run.workspace)
+    cycle = ScoreCycle(run.workspace)
     cycle.run(run.data.sources, run.settings, run.months)
     return cycle.summary().orderBy("batch_month")
 
 
 def load_sales(run: Run) -> DataFrame:
     """Merge new sales deliveries into the validated history."""
-    history = deliveries.SalesHistory(run.workspace)
+    history = SalesHistory(run.workspace)
     history.load(run.data.sales, run.months)
     return history.summary().orderBy("batch_month")
 
 
 def update_inventory_features(run: Run) -> dict[str, list[date]]:
     """Apply new inventory deliveries to the stored features."""
-    return {
-        "applied": deliveries.InventoryFeatures(run.workspace).apply(run.data.inventory, run.months)
-    }
+    return {"applied": InventoryFeatures(run.workspace).apply(run.data.inventory, run.months)}
 
 
 def ingest_uploads(run: Run) -> DataFrame:
@@ -289,7 +289,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[[Run], Any]) ->
     command.add_argument("--settings", help="YAML or JSON settings file")
     command.add_argument("--lenient", action="store_true", help="set bad rows aside and go on")
     command.add_argument(
-        "--month", type=_month, help="YYYY-MM: the delivery to handle, and that of CSV sources"
+        "--month", type=_month, help="YYYY-MM: the delivery to handle, and that of undated rows"
     )
     if job is score:
         command.add_argument(
@@ -314,7 +314,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
         settings = replace(settings, strict=False)
     data = DataFolder(spark, options.data, settings.data)
     if options.month:
-        data = replace(data, csv_delivery=options.month)
+        data = replace(data, delivery=options.month)
     return Run(data, Workspace(spark, options.workspace), settings, options)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -20,3 +20,9 @@ def as_column(value: ColumnOrName) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where one of the conditions holds; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def first_that_holds(conditions: Mapping[str, str]) -> Column:
+    """The name of the first SQL condition that is true, or null."""
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")

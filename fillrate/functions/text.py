@@ -14,11 +14,15 @@ WHITE_SPACE = (
 )
 
 
+def blank_sql(column: str) -> str:
+    """``is_blank`` as SQL text."""
+    text = f"string({column})"
+    return f"(({_starts_plainly(text)} OR btrim({text}, '{WHITE_SPACE}') != '') IS NOT TRUE)"
+
+
 def is_blank(column: str) -> Column:
     """True for null and for text that is only white space; never null."""
-    text = f"string({column})"
-    has_content = f"{_starts_plainly(text)} OR btrim({text}, '{WHITE_SPACE}') != ''"
-    return F.expr(f"({has_content}) IS NOT TRUE")
+    return F.expr(blank_sql(column))
 
 
 def cleaned(column: str) -> Column:

@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillrate.functions import first_that_holds
 from fillrate.jobs.workspace import Workspace
-from fillrate.operators.joins import lookup, stack
-from fillrate.operators.violations import ERROR, first_that_holds, first_violation, severity_of
-from fillrate.session import run_together
+from fillrate.operators.violations import ERROR, first_violation, severity_of
 from fillrate.sources.schemas import SOURCE_SCHEMAS, SourceSchema
-from fillrate.sources.scratch import materialize
 from fillrate.sources.stored import BatchTable
 from fillrate.sources.uploads import missing_headers, typed_records
+from fillrate.toolkit.joins import lookup, stack
+from fillrate.toolkit.scratch import materialize
+from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -87,10 +88,10 @@ def file_statuses(headers: DataFrame, records: DataFrame, schema: SourceSchema)
     )
     status = first_that_holds(
         {
-            "missing_columns": F.size("missing") > 0,
-            "empty": F.isnull("n_records"),
-            "invalid": F.col("has_error"),
-            "accepted": F.lit(True),
+            "missing_columns": "size(missing) > 0",
+            "empty": "n_records IS NULL",
+            "invalid": "has_error",
+            "accepted": "true",
         }
     )
     return headers.join(judged, "file_id", "left").select(

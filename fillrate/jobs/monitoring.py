@@ -13,16 +13,16 @@ from fillrate.columns import ORDER_LINE, TARGET
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators import drift, feedback, monitoring
 from fillrate.operators.features import stock_history
-from fillrate.operators.joins import stack
 from fillrate.operators.lines import valid_lines
 from fillrate.operators.predictions import distinct_predictions, outcome_pairs
 from fillrate.operators.review import route
-from fillrate.session import run_together
 from fillrate.settings import DEFAULTS, Settings
-from fillrate.sources import files
-from fillrate.sources.scratch import checkpoint, materialize
 from fillrate.sources.stored import MonthlyTable, write_table
 from fillrate.sources.tables import Sources
+from fillrate.toolkit import files
+from fillrate.toolkit.joins import stack
+from fillrate.toolkit.scratch import checkpoint, materialize
+from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from fillrate.functions.metrics import GATE
 from fillrate.jobs.workspace import Workspace
 from fillrate.models.trees import TreeModel
 from fillrate.settings import Settings
-from fillrate.sources import files
+from fillrate.toolkit import files
 
 logger = logging.getLogger(__name__)
 

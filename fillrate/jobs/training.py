@@ -24,13 +24,13 @@ from fillrate.operators.features import product_history
 from fillrate.operators.lines import valid_lines
 from fillrate.operators.splits import holdout_split, ordered_split
 from fillrate.operators.violations import violating_rows
-from fillrate.session import run_together
 from fillrate.settings import DEFAULTS, RiskBands, Settings, Training
-from fillrate.sources import files
 from fillrate.sources.schemas import SALES
-from fillrate.sources.scratch import materialize
 from fillrate.sources.stored import write_table
 from fillrate.sources.tables import Sources
+from fillrate.toolkit import files
+from fillrate.toolkit.scratch import materialize
+from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -81,13 +81,12 @@ def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = D
     with trainer(split.where("NOT is_test"), settings.training) as prepared:
         model = prepared.fit(boosted_trees(settings.training))
     scored = model.transform(split.where("is_test"))
+    membership = split.select("so_number", "is_test")
     report, source_rows, _, _ = run_together(
         spark,
         lambda: _compare(scored, prepared.train_rows, prepared.mean, settings.risk_bands),
         lambda: {schema.name: rows.count() for rows, schema in sources.with_schemas()},
-        lambda: write_table(
-            split.select("so_number", "is_test"), workspace.path("artifacts", "split")
-        ),
+        lambda: write_table(membership, workspace.path("artifacts", "split")),
         lambda: model.save(workspace.model),
     )
     report["row_counts"] = source_rows | report["row_counts"]
@@ -152,12 +151,9 @@ def train_product_means(
         ),
         lambda: model.save(workspace.product_mean_model),
     )
-    report["row_counts"] = (
-        {SALES.name: sales_rows, "rejected": rejected_rows} | report["row_counts"]
-    )
-    files.write_json(
-        workspace.spark, workspace.path("reports", "product_mean_metrics.json"), report
-    )
+    source_rows = {SALES.name: sales_rows, "rejected": rejected_rows}
+    report["row_counts"] = source_rows | report["row_counts"]
+    files.write_json(workspace.spark, workspace.product_mean_report, report)
     return report
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from fillrate.sources.scratch import scratch_folder
+from fillrate.toolkit.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,11 @@ class Workspace:
         """The trained product means."""
         return self.path("artifacts", "product_mean_model")
 
+    @property
+    def product_mean_report(self) -> str:
+        """The product means' metrics next to the global mean's."""
+        return self.path("reports", "product_mean_metrics.json")
+
     @property
     def manifest(self) -> str:
         """The description of what is deployed to staging."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.functions import metrics
 from fillrate.models.baseline import MEAN_DECIMALS
-from fillrate.operators.joins import lookup
 from fillrate.settings import Monitoring, RiskBands
-from fillrate.sources.scratch import materialize, small_table
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.scratch import materialize, small_table
 
 # How many successive models one pass over the lines evaluates.
 MODELS_PER_PASS = 24
@@ -49,12 +49,12 @@ def monthly_retrain_backtest(lines: DataFrame, bands: RiskBands = RiskBands()) -
         .select("batch_month", seen.alias("train_rows"), mean.alias("global_mean"))
         .where("train_rows > 0")
     )
-    scored = lookup(
-        lookup(lines, product_means, "product", "batch_month"),
-        global_means,
-        "batch_month",
-        how="inner",
-    ).withColumn(PREDICTION, F.nvl("product_mean", "global_mean"))
+    # The global means have one row per month, however many lines there are.
+    tested = lines.join(F.broadcast(global_means), "batch_month")
+    predicted = F.nvl("product_mean", "global_mean")
+    scored = lookup(tested, product_means, "product", "batch_month").withColumn(
+        PREDICTION, predicted
+    )
     return (
         scored.groupBy("batch_month", "train_rows")
         .agg(

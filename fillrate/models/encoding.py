@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from fillrate.columns import UNKNOWN
 from fillrate.operators.datasets import model_inputs
-from fillrate.operators.joins import lookup
-from fillrate.operators.quantiles import exact_quantiles
-from fillrate.operators.ranking import Numbered, with_position
-from fillrate.session import run_together
-from fillrate.sources import files
+from fillrate.toolkit import files
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.quantiles import exact_quantiles
+from fillrate.toolkit.ranking import Numbered, with_position
+from fillrate.toolkit.session import run_together
 
 _VOCABULARY_DDL = "feature STRING, category STRING, slot BIGINT, train_rows BIGINT"
 

@@ -20,7 +20,7 @@ from fillrate.models.encoding import (
     training_medians,
 )
 from fillrate.operators.datasets import model_inputs
-from fillrate.session import run_together
+from fillrate.toolkit.session import run_together
 
 FEATURES = "features"
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.models.baseline import mean_rate, training_mean
-from fillrate.operators.joins import lookup
-from fillrate.sources import files
+from fillrate.toolkit import files
+from fillrate.toolkit.joins import lookup
 
 _MEANS_DDL = "product STRING, train_rows BIGINT, product_mean DOUBLE"
 

@@ -17,11 +17,11 @@ from fillrate.functions.rates import clip_rate
 from fillrate.models.baseline import training_mean
 from fillrate.models.preprocessing import FEATURES, fit_preprocessing
 from fillrate.operators.datasets import WEIGHT
-from fillrate.operators.joins import lookup
-from fillrate.session import run_together
 from fillrate.settings import Training
-from fillrate.sources import files
-from fillrate.sources.scratch import cached, shared_folder
+from fillrate.toolkit import files
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.scratch import cached, shared_folder
+from fillrate.toolkit.session import run_together
 
 # Boosting passes over the training lines twice per tree. Small inputs are kept to a few tasks
 # that are worth their launch, and large ones are cut into tasks that fit in memory.

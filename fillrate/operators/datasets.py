@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType
 
 from fillrate.columns import PREDICTION, TARGET
-from fillrate.operators.joins import lookup
 from fillrate.sources.schemas import ORDER_DATE
+from fillrate.toolkit.joins import lookup
 
 LINE_INPUTS = ("pharmacy_name", "product", "quantity_ordered", "unit_price", "order_value")
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fillrate.columns import UNKNOWN
 from fillrate.operators.features import purchase_row_features
-from fillrate.operators.joins import lookup
 from fillrate.operators.lines import first_rows
-from fillrate.operators.quantiles import values_at_ranks
 from fillrate.settings import Monitoring
 from fillrate.sources.schemas import PURCHASES
-from fillrate.sources.scratch import materialize
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.quantiles import values_at_ranks
+from fillrate.toolkit.scratch import materialize
 
 # Stands in for a share of zero in the population stability index, whose logarithm needs one.
 ZERO_SHARE = 0.000001
@@ -51,19 +51,14 @@ def numeric_drift(
     features: Sequence[str] = NUMERIC_FEATURES,
 ) -> DataFrame:
     """The shift of each later delivery's numbers over the exact deciles of the base period."""
-    numbers = _pool_base_period(
-        materialize(lines.select("batch_month", *features)), base_deliveries
-    )
-    deciles = values_at_ranks(
-        numbers.where("batch_month IS NULL"), features, lambda n: [-(-k * n // 10) for k in _TENTHS]
-    )
+    stored = materialize(lines.select("batch_month", *features))
+    numbers = _pool_base_period(stored, base_deliveries).withColumn("n", F.lit(1))
+    deciles = values_at_ranks(numbers.where("batch_month IS NULL"), features, _decile_ranks)
     bins = [
         F.when(F.col("series") == feature, _edges_passed(edges, "<"))
         for feature, (_, edges) in deciles.items()
     ]
-    values = (
-        numbers.unpivot("batch_month", list(features), "series", "value").withColumn("n", F.lit(1))
-    )
+    values = numbers.unpivot(["batch_month", "n"], list(features), "series", "value")
     shift = distribution_shift(values, F.coalesce(*bins, F.lit(0)), measure=F.col("value"))
     return shift.selectExpr(
         "batch_month",
@@ -113,12 +108,10 @@ def distribution_shift(
     period = ["series", "batch_month"]
     amount = F.col("n") * (F.lit(0.0) if measure is None else measure)
     bins = values.groupBy(*period, bin_of.alias("bin")).agg(F.sum("n").alias("in_bin"))
-    sizes = values.groupBy(period).agg(
-        F.sum("n").alias("n"), (F.sum(amount) / F.sum("n")).alias("mean")
-    )
-    shares = lookup(bins, sizes, *period, match_nulls=True).withColumn(
-        "share", F.expr("in_bin / n")
-    )
+    mean = (F.sum(amount) / F.sum("n")).alias("mean")
+    # One row per series and month, however many values there are.
+    sizes = F.broadcast(values.groupBy(period).agg(F.sum("n").alias("n"), mean))
+    shares = lookup(bins, sizes, *period, match_nulls=True).selectExpr("*", "in_bin / n AS share")
 
     share, base_share, nothing = F.col("share"), F.col("base_share"), F.lit(ZERO_SHARE)
     totals = (
@@ -151,6 +144,10 @@ def _pool_base_period(rows: DataFrame, deliveries: int) -> DataFrame:
     return rows.withColumn("batch_month", F.when(month > F.lit(last).cast("date"), month))
 
 
+def _decile_ranks(size: int) -> list[int]:
+    return [(k * size + 9) // 10 for k in _TENTHS]
+
+
 def _in_base_period(column: str, per: list[str]) -> Column:
     """The base period's value of a column. The window holds one row per month."""
     return F.max(F.when(F.isnull("batch_month"), F.col(column))).over(Window.partitionBy(per))

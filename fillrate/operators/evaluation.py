@@ -12,11 +12,11 @@ from fillrate.functions import metrics
 from fillrate.functions.metrics import GATE
 from fillrate.functions.rates import is_critical_or_high, risk_band
 from fillrate.functions.text import is_blank
-from fillrate.operators.joins import lookup
 from fillrate.operators.lines import outcomes
 from fillrate.operators.predictions import latest_predictions, scored_in_stages
 from fillrate.operators.review import route
 from fillrate.settings import RiskBands
+from fillrate.toolkit.joins import lookup
 
 # Two errors closer than this are a tie.
 _TIE = 1e-9

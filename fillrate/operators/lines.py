@@ -9,9 +9,9 @@ from fillrate.columns import TARGET
 from fillrate.errors import InvalidDataError
 from fillrate.functions.parsing import DateLayout, to_date
 from fillrate.functions.text import is_blank
-from fillrate.operators.ranking import first_per_key
 from fillrate.operators.violations import first_violation
 from fillrate.sources.schemas import ORDER_DATE, SALES, UNINVOICED_SALES, SourceSchema
+from fillrate.toolkit.ranking import first_per_key
 
 
 def sales_base(sales: DataFrame, with_target: bool = True) -> DataFrame:

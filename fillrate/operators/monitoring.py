@@ -10,12 +10,12 @@ from fillrate.functions import any_of, metrics
 from fillrate.functions.parsing import month_of, without_nan
 from fillrate.functions.rates import is_critical_or_high
 from fillrate.operators.feedback import DECISIONS, latest_forms
-from fillrate.operators.joins import stack
 from fillrate.operators.predictions import report_month
 from fillrate.operators.review import band_counts, review_load
 from fillrate.settings import DEFAULTS, Monitoring, RiskBands, Settings
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, SourceSchema
 from fillrate.sources.tables import Sources
+from fillrate.toolkit.joins import stack
 
 # The numbers of each source that count units; prices and totals are not among them.
 QUANTITIES = {

@@ -13,10 +13,10 @@ from fillrate.columns import TARGET
 from fillrate.functions.parsing import month_of
 from fillrate.operators.datasets import LINE_INPUTS
 from fillrate.operators.features import PURCHASE_FEATURES, purchase_row_features
-from fillrate.operators.joins import as_of, lookup
 from fillrate.operators.lines import dated, valid_lines
 from fillrate.sources.schemas import INVENTORY, ORDER_DATE
 from fillrate.sources.tables import Sources
+from fillrate.toolkit.joins import as_of, lookup
 
 PURCHASES_SO_FAR = (*PURCHASE_FEATURES.means, PURCHASE_FEATURES.record_count)
 _DAY = ("product", ORDER_DATE)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.functions.parsing import month_of, without_nan
 from fillrate.functions.rates import clip_rate
-from fillrate.operators.joins import lookup
-from fillrate.operators.ranking import first_per_key
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.ranking import first_per_key
 
 
 def rated(log: DataFrame) -> DataFrame:

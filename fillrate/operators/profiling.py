@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fillrate.operators.coverage import clean_keys
 from fillrate.operators.diagnostics import QUARTILES
-from fillrate.operators.joins import stack
-from fillrate.sources.scratch import small_table
 from fillrate.sources.tables import Sources
+from fillrate.toolkit.joins import stack
+from fillrate.toolkit.scratch import small_table
 
 # The size of a KLL quantile sketch that keeps the rank error below about 0.04%.
 QUANTILE_SKETCH_SIZE = 8192

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.columns import ORDER_LINE
+from fillrate.functions import first_that_holds
 from fillrate.functions.parsing import to_number
-from fillrate.operators.violations import first_that_holds
 
 # The fields of a request, in the order in which they are checked, with what each must satisfy.
 _TEXT_FIELDS = {"SO_Number": "!= ''", "Product": "!= ''", "Pharmacy_Name": "!= ''"}
@@ -24,8 +24,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     kept = [column for column in requests.columns if column != "body"]
     texts = {name.lower(): _json_string(name) for name in _TEXT_FIELDS}
     texts |= {name.lower(): _field(name, "string") for name in _NUMBER_FIELDS}
-    failures = {"malformed": F.isnull("_object")} | {
-        name: F.expr(f"({name.lower()} {test}) IS NOT TRUE")
+    failures = {"malformed": "_object IS NULL"} | {
+        name: f"({name.lower()} {test}) IS NOT TRUE"
         for name, test in (_TEXT_FIELDS | _NUMBER_FIELDS).items()
     }
     accepted = F.isnull("reject_reason")

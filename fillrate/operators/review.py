@@ -12,9 +12,9 @@ from fillrate.columns import BAND, PREDICTION, QUEUED_LINE, REVIEW_FORM, SHORTFA
 from fillrate.functions import any_of
 from fillrate.functions.parsing import without_nan
 from fillrate.functions.rates import BAND_NAMES, clip_rate, risk_band, shortfall_value
-from fillrate.operators.joins import lookup
-from fillrate.operators.ranking import Numbered, with_position
 from fillrate.settings import ReviewThresholds, RiskBands
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.ranking import Numbered, with_position
 
 # The reasons, in the order in which they are listed. The first two send a line to review; the
 # last two only explain a line that is there already.

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from fillrate.columns import TARGET
 from fillrate.errors import InvalidDataError
 from fillrate.functions.rates import clip_rate
-from fillrate.operators.quantiles import key_at_rank
-from fillrate.operators.ranking import with_position
 from fillrate.settings import Training
 from fillrate.sources.schemas import ORDER_DATE
+from fillrate.toolkit.quantiles import key_at_rank
+from fillrate.toolkit.ranking import with_position
 
 # The leading hexadecimal digits of a digest that fit into a long.
 _KEY_DIGITS = 15

@@ -1,20 +1,18 @@
 """Row-level rules: which rule a bad row breaks first.
 
-The rule sets map a violation's name to its condition over typed columns, in the order in which
-they are tried.
+The rule sets map a violation's name to its SQL condition over typed columns, in the order in
+which they are tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillrate.functions import any_of
-from fillrate.functions.text import is_blank
-from fillrate.operators.joins import lookup
+from fillrate.functions import first_that_holds
+from fillrate.functions.text import blank_sql
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, SourceSchema
+from fillrate.toolkit.joins import lookup
 
 ERROR, WARNING = "error", "warning"
 DUPLICATE_KEY = "duplicate_key"
@@ -28,62 +26,54 @@ DEPOTS_EXCEED_STOCK = "lagos + ibadan > qty_on_hand"
 WRONG_TOTAL = "abs(rint(total * 100) / 100 - rint(qty_received * unit_price * 100) / 100) > 0.01D"
 
 
-def sales_rules(is_repeat: Column, schema: SourceSchema = SALES) -> dict[str, Column]:
+def sales_rules(is_repeat: str, schema: SourceSchema = SALES) -> dict[str, str]:
     """The rules of a sales row. A schema without the invoiced quantity skips the rules on it."""
-    rules = {DUPLICATE_KEY: is_repeat}
-    rules |= {f"non_numeric_{column}": F.isnull(column) for column in schema.numbers}
-    rules["non_positive_quantity"] = F.expr("quantity_ordered <= 0")
-    rules["negative_value"] = _any(schema.numbers, "< 0")
-    if "quantity_invoiced" in schema.numbers:
-        rules["over_invoiced"] = F.expr(OVER_INVOICED)
-    rules["empty_value"] = any_of(map(is_blank, schema.names))
-    return rules
+    return {
+        DUPLICATE_KEY: is_repeat,
+        **{f"non_numeric_{column}": f"{column} IS NULL" for column in schema.numbers},
+        "non_positive_quantity": "quantity_ordered <= 0",
+        "negative_value": _any(schema.numbers, "< 0"),
+        "over_invoiced": OVER_INVOICED if "quantity_invoiced" in schema.numbers else "false",
+        "empty_value": _any_name_blank(schema),
+    }
 
 
-def purchase_rules(is_repeat: Column) -> dict[str, Column]:
+def purchase_rules(is_repeat: str) -> dict[str, str]:
     """The rules of a purchase order."""
     return {
-        "empty_value": any_of(map(is_blank, PURCHASES.names)),
+        "empty_value": _any_name_blank(PURCHASES),
         DUPLICATE_KEY: is_repeat,
         "non_numeric": _any(PURCHASES.numbers, "IS NULL"),
         "negative_value": _any(PURCHASES.numbers, "< 0"),
-        "non_positive_quantity": F.expr("qty_ordered <= 0"),
+        "non_positive_quantity": "qty_ordered <= 0",
         "invalid_date": _any(PURCHASES.dates, "IS NULL"),
-        "delivery_before_order": F.expr(DELIVERED_BEFORE_ORDERED),
-        "over_received": F.expr(OVER_RECEIVED),
-        "wrong_total": F.expr(WRONG_TOTAL),
+        "delivery_before_order": DELIVERED_BEFORE_ORDERED,
+        "over_received": OVER_RECEIVED,
+        "wrong_total": WRONG_TOTAL,
     }
 
 
-def inventory_rules() -> dict[str, Column]:
+def inventory_rules() -> dict[str, str]:
     """The rules of a stock record. The last one only warns."""
     return {
-        "empty_value": any_of(map(is_blank, INVENTORY.names)),
+        "empty_value": _any_name_blank(INVENTORY),
         "non_numeric": _any(INVENTORY.numbers, "IS NULL"),
         "negative_value": _any(INVENTORY.numbers, "< 0"),
         "invalid_date": _any(INVENTORY.dates, "IS NULL"),
-        LOCATION_STOCK: F.expr(DEPOTS_EXCEED_STOCK),
+        LOCATION_STOCK: DEPOTS_EXCEED_STOCK,
     }
 
 
-def first_violation(schema: SourceSchema, is_repeat: Column | None = None) -> Column:
+def first_violation(schema: SourceSchema, is_repeat: str = "false") -> Column:
     """The name of the first rule that a typed row breaks, or null.
 
-    Without ``is_repeat`` the row is judged on its own cells.
+    Without the condition ``is_repeat`` the row is judged on its own cells.
     """
-    is_repeat = F.lit(False) if is_repeat is None else is_repeat
     if schema.name == SALES.name:
-        rules = sales_rules(is_repeat, schema)
-    elif schema.name == PURCHASES.name:
-        rules = purchase_rules(is_repeat)
-    else:
-        rules = inventory_rules()
-    return first_that_holds(rules)
-
-
-def first_that_holds(conditions: Mapping[str, Column]) -> Column:
-    """The name of the first condition that is true, or null."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+        return first_that_holds(sales_rules(is_repeat, schema))
+    if schema.name == PURCHASES.name:
+        return first_that_holds(purchase_rules(is_repeat))
+    return first_that_holds(inventory_rules())
 
 
 def severity_of(violation: Column) -> Column:
@@ -110,11 +100,11 @@ def with_violation(
     part of the table; it defaults to ``repeated_keys(rows)``.
     """
     judged = schema.typed(rows.withColumn("_delivered", F.struct("*")))
-    is_repeat = None
+    is_repeat = "false"
     if schema.key is not None:
         repeats = repeated_keys(rows, schema.key) if repeats is None else repeats
         judged = lookup(judged, repeats, schema.key, match_nulls=True)
-        is_repeat = F.expr("row_no > first_row_no")
+        is_repeat = "row_no > first_row_no"
     return judged.select("_delivered.*", first_violation(schema, is_repeat).alias("violation"))
 
 
@@ -145,5 +135,9 @@ def duplicate_order_numbers(rows: DataFrame, schema: SourceSchema) -> DataFrame:
     )
 
 
-def _any(columns: tuple[str, ...], test: str) -> Column:
-    return F.expr(" OR ".join(f"{column} {test}" for column in columns))
+def _any(columns: tuple[str, ...], test: str) -> str:
+    return " OR ".join(f"{column} {test}" for column in columns)
+
+
+def _any_name_blank(schema: SourceSchema) -> str:
+    return " OR ".join(map(blank_sql, schema.names))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillrate.columns import TARGET
 from fillrate.functions.rates import clip_rate, risk_band
-from fillrate.jobs.deliveries import InventoryFeatures, delivery_months
+from fillrate.jobs.deliveries import delivery_months
+from fillrate.jobs.feature_tables import InventoryFeatures
 from fillrate.jobs.training import feature_dataset
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators import datasets, features, lines, point_in_time

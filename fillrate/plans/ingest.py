@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillrate.jobs.deliveries import SalesHistory, delivery_months
+from fillrate.jobs.deliveries import delivery_months
 from fillrate.jobs.ingest import UploadStore
+from fillrate.jobs.sales_history import SalesHistory
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators.requests import parse_requests
 from fillrate.sources import uploads

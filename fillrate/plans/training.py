@@ -20,8 +20,8 @@ from fillrate.operators.point_in_time import dated_dataset
 from fillrate.operators.validation import ROW_COUNTS
 from fillrate.settings import LENIENT
 from fillrate.sources.schemas import ORDER_DATE
-from fillrate.sources.scratch import materialize, scratch_folder, small_table
 from fillrate.sources.tables import DataFolder
+from fillrate.toolkit.scratch import materialize, scratch_folder, small_table
 
 _METRICS_DDL = ", ".join(f"{name} DOUBLE" for name in METRIC_NAMES)
 

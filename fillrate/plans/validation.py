@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fillrate.jobs.screening import validate
 from fillrate.operators import coverage, validation, violations
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, SourceSchema
-from fillrate.sources.scratch import scratch_folder
 from fillrate.sources.tables import DataFolder
+from fillrate.toolkit.scratch import scratch_folder
 
 
 def validate_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.functions.parsing import without_missing_token
-from fillrate.operators.ranking import with_position
-from fillrate.sources import files
 from fillrate.sources.schemas import ORDER_DATE, SALES, SourceSchema
+from fillrate.toolkit import files
 
 # Standard quoting, where a quote is doubled and a backslash is ordinary, and no trimming.
 CSV_OPTIONS = {
@@ -26,10 +23,6 @@ CSV_OPTIONS = {
 # cell holds makes Spark keep the two apart when it reads them back.
 _EXPORT_READ_OPTIONS = CSV_OPTIONS | {"lineSep": "\n", "nullValue": "\0", "enforceSchema": False}
 
-# A CSV row's number starts with the year and month of its delivery, so that numbers stay unique
-# and in order when deliveries are loaded one by one.
-_ROWS_PER_DELIVERY = 10**13
-
 PREDICTIONS_DDL = (
     "so_number STRING, product STRING, pharmacy_name STRING, quantity_ordered DOUBLE, "
     "unit_price DOUBLE, predicted_fulfillment_rate DOUBLE, predicted_risk_band STRING, "
@@ -38,34 +31,18 @@ PREDICTIONS_DDL = (
 
 
 def read_source_csv(
-    spark: SparkSession,
-    path: str,
-    schema: SourceSchema,
-    delivery: date,
-    keep_missing_tokens: bool = False,
+    spark: SparkSession, path: str, schema: SourceSchema, keep_missing_tokens: bool = False
 ) -> DataFrame:
-    """Read a source from a CSV file, or from a folder of files with one header, as one delivery.
+    """Read a source from a CSV file, or from a folder of files with one header.
 
     Cells stay text, because validation needs them unparsed. Columns are found by their exact
-    header; one that is absent is left out, for validation to report. Sources with a key get
-    ``row_no``, which follows the file names and the order within each file. A quoted cell may hold
-    line breaks, so a file cannot be split between tasks: deliver a large source as many files.
+    header; one that is absent is left out, for validation to report. A quoted cell may hold line
+    breaks, so a file cannot be split between tasks: deliver a large source as many files.
     """
     text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
     wanted = [name for name in text.columns if name in schema.headers or name.lower() == ORDER_DATE]
     read_cell = F.col if keep_missing_tokens else without_missing_token
-    columns = [read_cell(name).alias(name.lower()) for name in wanted]
-    columns.append(F.lit(delivery).alias("batch_month"))
-    if schema.key is None:
-        return text.select(columns)
-    placed = text.select(
-        *columns,
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_record"),
-    )
-    numbered = with_position(placed, ["_file", "_record"], "row_no").rows.drop("_file", "_record")
-    earlier_deliveries = (delivery.year * 100 + delivery.month) * _ROWS_PER_DELIVERY
-    return numbered.withColumn("row_no", F.col("row_no") + earlier_deliveries)
+    return text.select(*(read_cell(name).alias(name.lower()) for name in wanted))
 
 
 def with_business_headers(rows: DataFrame) -> DataFrame:

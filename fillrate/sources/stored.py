@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillrate.errors import MissingInputError
-from fillrate.operators.joins import lookup
-from fillrate.operators.ranking import first_per_key
-from fillrate.sources import files
+from fillrate.toolkit import files
+from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.ranking import first_per_key
 
 # Written after the data, so it also marks the data as complete. Spark skips it when it reads.
 _SCHEMA_FILE = "_schema.json"
@@ -172,38 +172,6 @@ class UpsertTable:
         return snapshot, [batch for batch in self._changes.batches(through) if batch > covered]
 
 
-class DeliveryLedger:
-    """The monthly deliveries that a job has finished, listed by the step that finished them.
-
-    A job records a step after all its other writes, so a step that was cut short is redone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-        self._steps = files.read_json(spark, path)["steps"] if files.exists(spark, path) else []
-
-    @property
-    def finished(self) -> set[date]:
-        """The deliveries that need no more work."""
-        return {date.fromisoformat(month) for step in self._steps for month in step}
-
-    @property
-    def next_step(self) -> int:
-        """The number of the step under way; it is the same after a restart."""
-        return len(self._steps)
-
-    def has_work(self, new: set[date]) -> bool:
-        """Whether a step is due. The first always is: it creates the job's tables."""
-        return bool(new) or not self._steps
-
-    def record(self, months: Iterable[date]) -> None:
-        """Close the current step."""
-        steps = [*self._steps, sorted(month.isoformat() for month in months)]
-        files.write_json(self._spark, self._path, {"steps": steps})
-        self._steps = steps
-
-
 def _number(batch: int) -> Column:
     return F.lit(batch).cast("long")
 

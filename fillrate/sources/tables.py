@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.errors import InvalidDataError, MissingInputError
-from fillrate.sources import files
 from fillrate.sources.csv_files import read_source_csv
 from fillrate.sources.schemas import (
     INVENTORY,
@@ -22,13 +21,39 @@ from fillrate.sources.schemas import (
     TABLE_SCHEMAS,
     SourceSchema,
 )
+from fillrate.toolkit import files
+from fillrate.toolkit.ranking import with_position
 
 # The column of a stream that tells which piece of which file a row was read from.
 FILE_SPLIT = "_file_split"
 
+# A row number that the loader gives starts with the year and month of the delivery, so that
+# numbers stay unique and in order when deliveries are loaded one by one.
+_ROWS_PER_DELIVERY = 10**13
+
 _SCHEMA_BY_NAME = {schema.name: schema for schema in SOURCE_SCHEMAS}
 
 
+def as_loaded(scan: DataFrame, schema: SourceSchema, delivery: date) -> DataFrame:
+    """Give the rows of a file scan lower-case names and whichever load columns they lack.
+
+    ``row_no`` follows the file names and the order within each file.
+    """
+    rows = scan.withColumnsRenamed({name: name.lower() for name in scan.columns})
+    if "batch_month" not in rows.columns:
+        rows = rows.withColumn("batch_month", F.lit(delivery))
+    if schema.key is None or "row_no" in rows.columns:
+        return rows
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_record": F.monotonically_increasing_id(),
+    }
+    numbered = with_position(rows.withColumns(place), list(place), "row_no").rows.drop(*place)
+    earlier_deliveries = (delivery.year * 100 + delivery.month) * _ROWS_PER_DELIVERY
+    return numbered.withColumn("row_no", F.col("row_no") + earlier_deliveries)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The three business sources as loaded: text cells, ``row_no`` and ``batch_month``."""
@@ -75,15 +100,15 @@ class Sources:
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    The three sources may instead be CSV, such as ``Sales_Invoiced.csv``; they then count as the
-    one delivery ``csv_delivery``. ``locations`` names tables that lie elsewhere, by a full path
+    The three sources may instead be CSV, such as ``Sales_Invoiced.csv``. Source rows that name no
+    delivery belong to ``delivery``. ``locations`` names tables that lie elsewhere, by a full path
     or by one relative to the folder.
     """
 
     spark: SparkSession
     path: str
     locations: Mapping[str, str] = field(default_factory=dict)
-    csv_delivery: date = field(default_factory=lambda: files.utc_now().date().replace(day=1))
+    delivery: date = field(default_factory=lambda: files.utc_now().date().replace(day=1))
     keep_missing_tokens: bool = False
 
     def find(self, name: str) -> str | None:
@@ -100,11 +125,14 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         """Read a table as it is now."""
         path = self._require(name)
-        if name in _SCHEMA_BY_NAME and path.lower().endswith(".csv"):
-            return read_source_csv(
-                self.spark, path, _SCHEMA_BY_NAME[name], self.csv_delivery, self.keep_missing_tokens
-            )
-        return self.spark.read.parquet(path)
+        schema = _SCHEMA_BY_NAME.get(name)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        if path.lower().endswith(".csv"):
+            rows = read_source_csv(self.spark, path, schema, self.keep_missing_tokens)
+        else:
+            rows = self.spark.read.parquet(path)
+        return as_loaded(rows, schema, self.delivery)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""

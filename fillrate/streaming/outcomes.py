@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.functions.metrics import absolute_error
 from fillrate.jobs.workspace import Workspace
-from fillrate.operators.joins import lookup, stack
 from fillrate.operators.lines import sales_base
 from fillrate.operators.predictions import rated
-from fillrate.operators.ranking import first_per_key
 from fillrate.operators.violations import first_violation
 from fillrate.sources.schemas import SALES
-from fillrate.sources.scratch import cached
 from fillrate.sources.stored import UpsertTable, latest_by
 from fillrate.streaming.runner import run_stream
+from fillrate.toolkit.joins import lookup, stack
+from fillrate.toolkit.ranking import first_per_key
+from fillrate.toolkit.scratch import cached
 
 _PREDICTION = ("prediction_id", "so_number", "model_version", PREDICTION)
 _LINE = ("so_number", "row_no", "batch_month", TARGET, "is_valid")

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillrate.session import is_local
 from fillrate.sources.tables import FILE_SPLIT
+from fillrate.toolkit.session import is_local
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -17,11 +17,11 @@ from fillrate.models.product_mean import ProductMeanModel
 from fillrate.operators.features import product_history
 from fillrate.operators.requests import parse_requests
 from fillrate.operators.review import history_rates
-from fillrate.session import run_together
 from fillrate.settings import DEFAULTS, Settings
-from fillrate.sources.scratch import materialize
 from fillrate.sources.stored import BatchTable
 from fillrate.streaming.runner import drop_redeliveries, run_stream
+from fillrate.toolkit.scratch import materialize
+from fillrate.toolkit.session import run_together
 
 # What each response of the staged model repeats from the manifest.
 DEPLOYMENT_FIELDS = ("deployment_stage", "production_promotion_allowed")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillrate.jobs.feature_tables import FeatureTable
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators.features import PRODUCT, PURCHASE_FEATURES
 from fillrate.operators.feedback import FORM_COLUMNS, clean_forms, latest_form
@@ -12,7 +13,6 @@ from fillrate.operators.monitoring import daily_review_load
 from fillrate.operators.predictions import rated
 from fillrate.operators.review import route, severe_short_receipt
 from fillrate.settings import DEFAULTS, Settings
-from fillrate.sources.feature_table import FeatureTable
 from fillrate.sources.stored import BatchTable, UpsertTable, latest_by, write_table
 from fillrate.streaming.runner import drop_redeliveries, run_stream
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.errors import InvalidDataError
-from fillrate.sources.scratch import materialize
+from fillrate.toolkit.scratch import materialize
 
 _BUCKET_BITS = 14
 _SMALLEST_EXPONENT, _LARGEST_EXPONENT = -1074, 1024

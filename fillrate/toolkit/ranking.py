@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillrate.functions import ColumnOrName
-from fillrate.sources.scratch import checkpoint
+from fillrate.toolkit.scratch import checkpoint
 
 # monotonically_increasing_id keeps the row's number in its low bits and the partition above them.
 _ROW_BITS = 33

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fillrate.errors import MissingInputError
-from fillrate.session import is_local
-from fillrate.sources import files
+from fillrate.toolkit import files
+from fillrate.toolkit.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fillrate.settings import LENIENT, Training
 from fillrate.sources.schemas import TABLE_SCHEMAS
-from fillrate.sources.scratch import small_table
 from fillrate.sources.tables import Sources
+from fillrate.toolkit.scratch import small_table
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
 

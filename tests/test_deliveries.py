@@ -7,12 +7,15 @@ import pytest
 
 from fillrate.columns import SHORTFALL
 from fillrate.errors import MissingInputError
-from fillrate.jobs.deliveries import InventoryFeatures, SalesHistory, ScoreCycle
+from fillrate.jobs.deliveries import DeliveryLedger
+from fillrate.jobs.feature_tables import InventoryFeatures
+from fillrate.jobs.sales_history import SalesHistory
+from fillrate.jobs.score_cycle import ScoreCycle
 from fillrate.operators.lines import valid_lines
 from fillrate.plans import features_sql, ingest_sql, validation_sql
 from fillrate.plans.validation import validate_all
 from fillrate.settings import ReviewThresholds, Settings
-from fillrate.sources.stored import DeliveryLedger, in_months
+from fillrate.sources.stored import in_months
 from tests.awkward_tables import MONTHS
 from tests.builders import FEB, JAN, MAR, by, column, exported, failing_once
 from tests.comparison import assert_matches_sql

@@ -21,7 +21,7 @@ from fillrate.plans import diagnostics as diagnostic_queries
 from fillrate.plans.scoring import current_predictions, review_summary
 from fillrate.plans.training import mean_baseline
 from fillrate.settings import DEFAULTS, LENIENT, ReviewThresholds
-from fillrate.sources import files
+from fillrate.toolkit import files
 from tests.builders import FEW_TREES, JAN, by, column, exported
 
 

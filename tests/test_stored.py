@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillrate.errors import MissingInputError
-from fillrate.sources import files
-from fillrate.sources.scratch import materialize, shared_folder
-from fillrate.sources.stored import BatchTable, DeliveryLedger, MonthlyTable, UpsertTable, latest_by
+from fillrate.jobs.deliveries import DeliveryLedger
+from fillrate.sources.stored import BatchTable, MonthlyTable, UpsertTable, latest_by
+from fillrate.toolkit import files
+from fillrate.toolkit.scratch import materialize, shared_folder
 from tests.builders import FEB, JAN, MAR, column
 
 PAIRS = "key STRING, n BIGINT"
@@ -60,8 +61,9 @@ def test_a_ledger_is_read_back_after_a_restart(spark, tmp_path):
     path = str(tmp_path / "ledger.json")
     DeliveryLedger(spark, path).record([FEB, JAN])
     DeliveryLedger(spark, path).record([MAR])
+    DeliveryLedger(spark, path).reopen({FEB})
     ledger = DeliveryLedger(spark, path)
-    assert (ledger.finished, ledger.next_step) == ({JAN, FEB, MAR}, 2)
+    assert (ledger.finished, ledger.next_step) == ({JAN, MAR}, 2)
 
 
 def test_json_documents_replace_each_other(spark, tmp_path):
