@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.columns import ORDER_LINE, TARGET
@@ -109,13 +109,12 @@ def _source_sections(sources: Sources, log: DataFrame, settings: Settings) -> li
         routed = route(distinct_predictions(log), settings.human_review, settings.risk_bands)
         return monitoring.prediction_monitor(routed)
 
-    return _computed(
-        sources,
-        predictions,
-        lambda: monitoring.data_quality_rates(sources),
-        lambda: drift.vendor_receipt_drift(sources.purchases, settings.monitoring.base_deliveries)
-        .withColumnRenamed("psi", "vendor_receipt_psi"),
-    )
+    def receipts() -> DataFrame:
+        shift = drift.vendor_receipt_drift(sources.purchases, settings.monitoring.base_deliveries)
+        return shift.selectExpr("batch_month", "psi AS vendor_receipt_psi")
+
+    quality = partial(monitoring.data_quality_rates, sources)
+    return _computed(sources.spark, predictions, receipts, quality)
 
 
 def _line_sections(
@@ -140,21 +139,20 @@ def _line_sections(
             "if(feature = 'unit_price', psi, NULL) AS price_psi",
         )
 
-    return _computed(
-        sources,
-        numbers,
-        mix,
-        lambda: monitoring.outcome_errors(pairs, "report_month", bands=settings.risk_bands),
-        lambda: monitoring.retrain_trigger(pairs, registry, settings).select(
-            "report_month", "retrain"
-        ),
-    )
+    def errors() -> DataFrame:
+        return monitoring.outcome_errors(pairs, "report_month", bands=settings.risk_bands)
+
+    def triggers() -> DataFrame:
+        by_model = monitoring.retrain_trigger(pairs, registry, settings)
+        return by_model.select("report_month", "retrain")
+
+    return _computed(sources.spark, numbers, mix, errors, triggers)
 
 
-def _computed(sources: Sources, *sections: Callable[[], DataFrame]) -> list[DataFrame]:
+def _computed(spark: SparkSession, *sections: Callable[[], DataFrame]) -> list[DataFrame]:
     """Compute sections side by side, each as a few rows per ``report_month``."""
 
     def compute(section: Callable[[], DataFrame]) -> DataFrame:
         return checkpoint(section().withColumnRenamed("batch_month", "report_month"))
 
-    return run_together(sources.spark, *(partial(compute, section) for section in sections))
+    return run_together(spark, *(partial(compute, section) for section in sections))

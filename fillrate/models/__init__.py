@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 
-class Model(Protocol):
-    """What batch and stream scoring need of a model."""
 
-    def score(self, lines: DataFrame, history: DataFrame) -> DataFrame:
-        """Add the product's history columns and ``predicted_fulfillment_rate`` to order lines."""
+class Model(ABC):
+    """A model scores a line from the line itself and from one row about its product."""
+
+    @abstractmethod
+    def product_table(self, history: DataFrame | None) -> DataFrame:
+        """The row per ``product`` that scoring needs, with the columns of ``history`` in it."""
+
+    @abstractmethod
+    def predict(self, lines: DataFrame) -> DataFrame:
+        """Add ``predicted_fulfillment_rate`` to lines that carry their product's row."""
+
+    def scorer(self, history: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
+        """Prepare the product table once, for scoring any number of batches of order lines."""
+        table = broadcast_if_small(self.product_table(history))
+        return lambda lines: self.predict(lookup(lines, table, "product"))
+
+    def score(self, lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
+        """Add the product's history and the prediction to order lines, with a single join."""
+        return self.scorer(history)(lines)

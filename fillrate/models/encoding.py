@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fillrate.columns import UNKNOWN
 from fillrate.operators.datasets import model_inputs
 from fillrate.toolkit import files
-from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 from fillrate.toolkit.quantiles import exact_quantiles
 from fillrate.toolkit.ranking import Numbered, with_position
 from fillrate.toolkit.session import run_together
@@ -104,7 +104,7 @@ class Encoding:
             slots = self.vocabulary.where(F.col("feature") == column).selectExpr(
                 f"category AS {column}", f"slot + {len(self.medians)} AS {column}_slot"
             )
-            encoded = lookup(encoded, slots, column)
+            encoded = lookup(encoded, broadcast_if_small(slots), column)
         found = ", ".join(f"{column}_slot" for column in self.categorical)
         hot_slots = f"array_compact(CAST(array({found}) AS array<bigint>)) AS hot_slots"
         return encoded.selectExpr(*kept, f"{self.width}L AS width", "numeric_values", hot_slots)

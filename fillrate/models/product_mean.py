@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, TARGET
+from fillrate.models import Model
 from fillrate.models.baseline import mean_rate, training_mean
 from fillrate.toolkit import files
-from fillrate.toolkit.joins import lookup
 
 _MEANS_DDL = "product STRING, train_rows BIGINT, product_mean DOUBLE"
 
 
 @dataclass(frozen=True)
-class ProductMeanModel:
+class ProductMeanModel(Model):
     """A table of means that grows with the catalogue, so it is joined and never collected."""
 
     means: DataFrame
@@ -32,16 +32,18 @@ class ProductMeanModel:
         )
         return cls(means, global_mean, train_rows)
 
-    def score(self, lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """Add the prediction and ``used_global_mean``, and the history columns if given."""
-        by_product = self.means.select("product", "product_mean")
-        if history is not None:
-            by_product = by_product.join(history, "product", "full")
+    def product_table(self, history: DataFrame | None) -> DataFrame:
+        """The means. History is optional and only passed on, for the review rules."""
+        means = self.means.select("product", "product_mean")
+        return means if history is None else means.join(history, "product", "full")
+
+    def predict(self, lines: DataFrame) -> DataFrame:
+        """Add the prediction and whether it ``used_global_mean``."""
         predicted = {
             PREDICTION: F.nvl("product_mean", F.lit(self.global_mean)),
             "used_global_mean": F.isnull("product_mean"),
         }
-        return lookup(lines, by_product, "product").withColumns(predicted).drop("product_mean")
+        return lines.withColumns(predicted).drop("product_mean")
 
     def save(self, path: str) -> None:
         """Write the means as Parquet, then the figures that complete the model."""

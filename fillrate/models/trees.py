@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, TARGET
+from fillrate.errors import MissingInputError
 from fillrate.functions.rates import clip_rate
+from fillrate.models import Model
 from fillrate.models.baseline import training_mean
-from fillrate.models.preprocessing import FEATURES, fit_preprocessing
+from fillrate.models.preprocessing import FEATURES, fit_preprocessing, with_features
 from fillrate.operators.datasets import WEIGHT
+from fillrate.operators.lines import with_order_value
 from fillrate.settings import Training
 from fillrate.toolkit import files
-from fillrate.toolkit.joins import lookup
 from fillrate.toolkit.scratch import cached, shared_folder
 from fillrate.toolkit.session import run_together
 
@@ -69,7 +71,7 @@ def histogram_boosting(training: Training = Training()) -> GBTRegressor:
 
 
 @dataclass(frozen=True)
-class TreeModel:
+class TreeModel(Model):
     """Fitted preprocessing and regressor. Saved, it is a standard MLlib model."""
 
     fitted: PipelineModel
@@ -81,13 +83,18 @@ class TreeModel:
 
     def transform(self, dataset: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the prediction, clipped to [0, 1], to rows that hold the model's inputs."""
-        predicted = clip_rate("prediction").alias(output)
-        return self.fitted.transform(dataset).select(*dataset.columns, predicted)
+        scored = self.fitted.stages[-1].transform(with_features(self.fitted, dataset))
+        return scored.select(*dataset.columns, clip_rate("prediction").alias(output))
 
-    def score(self, lines: DataFrame, history: DataFrame) -> DataFrame:
-        """Add the product's history and the prediction to order lines."""
-        valued = lines.withColumn("order_value", F.expr("quantity_ordered * unit_price"))
-        return self.transform(lookup(valued, history, "product"))
+    def product_table(self, history: DataFrame | None) -> DataFrame:
+        """The whole product history, which holds most of the model's inputs."""
+        if history is None:
+            raise MissingInputError("A tree model needs the product history to score lines.")
+        return history
+
+    def predict(self, lines: DataFrame) -> DataFrame:
+        """Derive the order value and add the prediction."""
+        return self.transform(with_order_value(lines))
 
     def save(self, path: str) -> None:
         """Write all stages as one unit, replacing an earlier model."""
@@ -137,7 +144,8 @@ def trainer(train: DataFrame, training: Training = Training()) -> Iterator[Train
     )
     lines = train.repartition(tasks, "so_number").sortWithinPartitions("so_number")
     weight = [WEIGHT] if WEIGHT in lines.columns else []
-    vectors = preprocessing.transform(lines).select(FEATURES, F.col(TARGET).alias("label"), *weight)
+    label = F.col(TARGET).alias("label")
+    vectors = with_features(preprocessing, lines).select(FEATURES, label, *weight)
     with cached(vectors):
         yield Trainer(train_rows, mean, preprocessing, vectors)
 

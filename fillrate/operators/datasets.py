@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.sources.schemas import ORDER_DATE
-from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 
 LINE_INPUTS = ("pharmacy_name", "product", "quantity_ordered", "unit_price", "order_value")
 
@@ -40,12 +40,13 @@ class ModelInputs(NamedTuple):
 
 def training_dataset(lines: DataFrame, history: DataFrame, *extra: str) -> DataFrame:
     """Each valid line with its target and its product's history; no line is lost or repeated."""
-    return lookup(lines.select("so_number", *LINE_INPUTS, TARGET, *extra), history, "product")
+    return inference_dataset(lines, history, TARGET, *extra)
 
 
-def inference_dataset(lines: DataFrame, history: DataFrame) -> DataFrame:
+def inference_dataset(lines: DataFrame, history: DataFrame, *extra: str) -> DataFrame:
     """The columns of ``training_dataset`` without the target."""
-    return lookup(lines.select("so_number", *LINE_INPUTS), history, "product")
+    inputs = lines.select("so_number", *LINE_INPUTS, *extra)
+    return lookup(inputs, broadcast_if_small(history), "product")
 
 
 def feature_columns(dataset: DataFrame) -> list[str]:

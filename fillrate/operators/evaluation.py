@@ -16,7 +16,7 @@ from fillrate.operators.lines import outcomes
 from fillrate.operators.predictions import latest_predictions, scored_in_stages
 from fillrate.operators.review import route
 from fillrate.settings import RiskBands
-from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 
 # Two errors closer than this are a tie.
 _TIE = 1e-9
@@ -95,7 +95,7 @@ def monthly_error_slices(
 ) -> DataFrame:
     """Error and recall by month and by product category, vendor and pharmacy."""
     labels = stock_history.select("product", "inv_product_category", "inv_vendor")
-    sliced = lookup(pairs, labels, "product").unpivot(
+    sliced = lookup(pairs, broadcast_if_small(labels), "product").unpivot(
         ["report_month", TARGET, PREDICTION],
         ["inv_product_category", "inv_vendor", "pharmacy_name"],
         "dimension",

@@ -19,12 +19,15 @@ def sales_base(sales: DataFrame, with_target: bool = True) -> DataFrame:
 
     Without the target the invoiced quantity is neither needed nor kept.
     """
-    order_value = F.expr("quantity_ordered * unit_price")
     if not with_target:
-        typed = UNINVOICED_SALES.typed(sales.drop("quantity_invoiced"))
-        return typed.withColumn("order_value", order_value)
+        return with_order_value(UNINVOICED_SALES.typed(sales.drop("quantity_invoiced")))
     rate = F.try_divide("quantity_invoiced", "quantity_ordered")
-    return SALES.typed(sales).withColumns({"order_value": order_value, TARGET: rate})
+    return with_order_value(SALES.typed(sales)).withColumn(TARGET, rate)
+
+
+def with_order_value(lines: DataFrame) -> DataFrame:
+    """Add quantity times price, the same way for training and for scoring."""
+    return lines.withColumn("order_value", F.expr("quantity_ordered * unit_price"))
 
 
 def valid_lines(sales: DataFrame) -> DataFrame:

@@ -130,6 +130,7 @@ def feedback_signals(
     )
     in_order = Window.orderBy("report_month")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    since_training = in_order.partitionBy("generation")
     truly_short = F.sum(F.expr("review_precision * outcomes")).over(earlier)
     placed = months.withColumns(
         {
@@ -139,9 +140,7 @@ def feedback_signals(
     ).withColumns(
         {
             "drop": F.expr("1 - try_divide(review_precision, earlier_precision)"),
-            "decisions_since_training": F.sum("n_decisions").over(
-                in_order.partitionBy("generation")
-            ),
+            "decisions_since_training": F.sum("n_decisions").over(since_training),
         }
     )
     dropped = exceeds("drop", limits.review_precision_drop_pct / 100)

@@ -46,10 +46,8 @@ def approx_quartiles(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name, q in QUARTILES.items()
     )
     by_group = numbers.groupBy("_group").agg(F.array(*summaries).alias("summaries"))
-    nothing = [{"feature": name, "known": 0, "total": 0} for name in columns]
-    listed = small_table(
-        dataset.sparkSession, nothing, "feature STRING, known BIGINT, total BIGINT"
-    )
+    zeros = [{"feature": name, "known": 0, "total": 0} for name in columns]
+    listed = small_table(dataset.sparkSession, zeros, "feature STRING, known BIGINT, total BIGINT")
     return (
         stack([by_group.select(F.inline_outer("summaries")), listed])
         .groupBy("feature")

@@ -13,7 +13,7 @@ from fillrate.functions import any_of
 from fillrate.functions.parsing import without_nan
 from fillrate.functions.rates import BAND_NAMES, clip_rate, risk_band, shortfall_value
 from fillrate.settings import ReviewThresholds, RiskBands
-from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 from fillrate.toolkit.ranking import Numbered, with_position
 
 # The reasons, in the order in which they are listed. The first two send a line to review; the
@@ -89,7 +89,7 @@ def history_rates(history: DataFrame) -> DataFrame:
 
 def with_history_rates(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """Give stored predictions the context that the two history reasons need."""
-    return lookup(predictions, history_rates(history), "product")
+    return lookup(predictions, broadcast_if_small(history_rates(history)), "product")
 
 
 def queue_order(shortfall_decimals: int | None = None) -> list[Column]:

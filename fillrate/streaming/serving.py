@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.columns import ORDER_LINE, ROUTED_PREDICTION
-from fillrate.jobs.scoring import score_and_route
+from fillrate.jobs.scoring import routing_scorer
 from fillrate.jobs.staging import load_staged
 from fillrate.jobs.workspace import Workspace
 from fillrate.models import Model
@@ -77,13 +77,13 @@ def answer_requests(
     spark = requests.sparkSession
     received = BatchTable(spark, f"{folder}/requests")
     responses = BatchTable(spark, f"{folder}/responses")
+    score = routing_scorer(model, history, settings)
     request = ("request_id", "received_at")
     stamped = [F.lit(value).alias(name) for name, value in (stamps or {}).items()]
 
     def answer(arrived: DataFrame, batch: int) -> None:
         lines = received.write(arrived, batch).where("accepted").select(*request, *ORDER_LINE)
-        routed = score_and_route(model, lines, history, settings)
-        responses.write(routed.select(*request, *ROUTED_PREDICTION, *stamped), batch)
+        responses.write(score(lines).select(*request, *ROUTED_PREDICTION, *stamped), batch)
 
     parsed = parse_requests(requests.withColumn("rejected_body", F.col("body")))
     parsed = parsed.withColumn("rejected_body", F.expr("if(accepted, NULL, rejected_body)"))

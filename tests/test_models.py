@@ -101,6 +101,13 @@ def test_any_name_survives_saving_as_a_category(build, tmp_path):
     assert np.array_equal([vector.toArray() for vector in vectors], np.eye(len(vectors)))
 
 
+def test_plain_mllib_applies_the_saved_model_with_the_same_result(spark, split, training_run):
+    path = training_run[0].model
+    both = PipelineModel.load(path).transform(trees.TreeModel.load(spark, path).transform(split))
+    rows = both.select("prediction", PREDICTION).collect()
+    assert all(min(max(plain, 0), 1) == own for plain, own in rows)
+
+
 def test_awkward_tables_train_and_score(awkward):
     dataset = holdout_dataset(awkward.sources)
     model = trees.fit_tree_model(
