@@ -68,10 +68,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, hadoop.Path(path), options)
+    target = hadoop.Path(path)
+    # A plain rename refuses to replace a file on most file systems.
+    if system.exists(target) or not system.rename(draft, target):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -81,7 +84,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a nested document as one JSON file; dates become ISO text."""
-    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str))
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
 
 
 def utc_now() -> datetime:

@@ -11,20 +11,23 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No result depends on these. They keep streaming state off the heap and let Spark free
-# checkpoints that nothing uses any more.
-RECOMMENDED_CONFIG = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# No result depends on these. They keep streaming state off the heap.
+_STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Return a session with the recommended settings; master and resources come from outside."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG).getOrCreate()
+    """Return a session for the jobs. Master, resources and explicit settings come from outside."""
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+    for name, value in _STREAMING_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,6 +1,7 @@
 """Every query that SQL can state must equal that statement, on ordinary and on awkward tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,22 +9,37 @@ from fillrate.plans.catalogue import named_queries
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (
-        statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-    )
-}
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+
+
+def statement_of(name):
+    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
+
+
+def compare(spark, name, folder):
     result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert_matches_sql(result, statement_of(name), folder)
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run a few at a time: one small query leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in own]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (name, tables): pool.submit(compare, spark, name, folders[tables])
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_equals_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
