@@ -13,7 +13,7 @@ from fillrate.functions.metrics import GATE
 from fillrate.functions.rates import is_critical_or_high, risk_band
 from fillrate.functions.text import is_blank
 from fillrate.operators.lines import outcomes
-from fillrate.operators.predictions import latest_predictions, scored_in_stages
+from fillrate.operators.predictions import latest_predictions, scored_in_stage
 from fillrate.operators.review import route
 from fillrate.settings import RiskBands
 from fillrate.toolkit.joins import broadcast_if_small, lookup
@@ -68,7 +68,7 @@ def shadow_comparison(
     """
 
     def latest_of(stage: str) -> DataFrame:
-        latest = latest_predictions(scored_in_stages(log, registry, stage), "model_version")
+        latest = latest_predictions(scored_in_stage(log, registry, stage), "model_version")
         return latest.selectExpr(
             "so_number", f"model_version AS {stage}_version", f"{PREDICTION} AS {stage}_rate"
         )

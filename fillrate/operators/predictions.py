@@ -36,13 +36,11 @@ def latest_predictions(log: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def scored_in_stages(log: DataFrame, registry: DataFrame, *stages: str) -> DataFrame:
-    """The log rows that have a score and come from a model in one of the deployment stages."""
-    models = registry.where(F.col("deployment_stage").isin(*stages))
+def scored_in_stage(log: DataFrame, registry: DataFrame, stage: str) -> DataFrame:
+    """The log rows that have a score and come from a model in the given deployment stage."""
+    versions = registry.where(F.col("deployment_stage") == stage).select("model_version")
     scored = log.where(without_nan("raw_score").isNotNull())
-    return lookup(
-        scored, models.select("model_version", "deployment_stage"), "model_version", how="inner"
-    )
+    return lookup(scored, versions, "model_version", how="left_semi")
 
 
 def outcome_pairs(log: DataFrame, lines: DataFrame) -> DataFrame:

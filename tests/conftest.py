@@ -18,6 +18,7 @@ from tests.builders import Build
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session far from UTC, since no result may depend on the time zone."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")

@@ -56,6 +56,12 @@ def test_a_delivery_that_has_not_arrived_is_not_recorded(build, workspace):
         SalesHistory(workspace).load(build.sales({}), [FEB])
 
 
+def test_empty_sources_give_empty_tables(build, workspace):
+    history, features = SalesHistory(workspace), InventoryFeatures(workspace)
+    assert history.load(build.sales()) == features.apply(build.inventory()) == []
+    assert history.summary().collect() == features.read().collect() == []
+
+
 def test_inventory_features_in_any_order_with_a_stop(awkward, workspace, monkeypatch):
     for month in (MONTHS[9], MONTHS[0], MONTHS[9]):
         InventoryFeatures(workspace).apply(awkward.inventory.where(in_months([month])))
