@@ -13,19 +13,15 @@ from fillrate.toolkit.scratch import materialize
 # The largest table that is sent to every executor, in uncompressed bytes.
 BROADCAST_BYTES = 128 << 20
 
-# A table made from less input than this is not worth measuring; Spark's own choice is good enough.
-UNMEASURED_INPUT_BYTES = 8 << 20
-
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Prepare a table that grows with the catalogue for ``lookup``: store it and measure it.
 
     Within ``limit`` it is marked for broadcast, which spares the rows their shuffle and makes hot
     keys harmless. Beyond it the table is returned unmarked and ``lookup`` shuffles. Select the
-    needed columns first, since all of them are stored.
+    needed columns first, since all of them are stored. Either way the result no longer depends on
+    the files that the table was computed from.
     """
-    if _input_bytes(table) < UNMEASURED_INPUT_BYTES:
-        return table
     stored = materialize(table)
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
@@ -77,9 +73,3 @@ def as_of(days: DataFrame, history: DataFrame, key: str, day: str, known_from: s
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The total size of what a plan reads, from file listings that Spark has already made."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
