@@ -23,6 +23,14 @@ class Numbered(NamedTuple):
     total: int
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[ColumnOrName],
@@ -43,7 +51,8 @@ def first_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The first row of each key, null being one key. Copies are dropped before the shuffle."""
-    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+    rank = spare_name(rows, "rank")
+    return top_per_group(rows, keys, order, 1, rank).drop(rank)
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Numbered:
