@@ -26,7 +26,6 @@ class Boosting:
     cycles: int = 60
     pairs: int = 8
     pair_cycles: int = 20
-    depth: int = 2
     learning_rate: float = 0.05
     ridge: float = 1.0
 
@@ -52,7 +51,7 @@ class AdditiveModel:
 
         chances = sigmoid(model._log_odds(bins))
         gains = {
-            pair: _grow(model._histogram(bins, pair, labels, chances), boosting.depth, boosting)[1]
+            pair: _grow(model._histogram(bins, pair, labels, chances), boosting.ridge)[1]
             for pair in combinations(range(len(edges)), 2)
         }
         strongest = sorted(gains, key=gains.get, reverse=True)[: boosting.pairs]
@@ -83,7 +82,7 @@ class AdditiveModel:
         log_odds = self._log_odds(bins)
         for term in list(terms) * cycles:
             histogram = self._histogram(bins, term, labels, sigmoid(log_odds))
-            update = boosting.learning_rate * _grow(histogram, boosting.depth, boosting)[0]
+            update = boosting.learning_rate * _grow(histogram, boosting.ridge)[0]
             self.tables[term] = self.tables.get(term, 0) + update
             log_odds += update[tuple(bins[feature] for feature in term)]
 
@@ -108,20 +107,31 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     return (distinct[below] + distinct[below + 1]) / 2
 
 
-def _grow(histogram: np.ndarray, depth: int, boosting: Boosting) -> tuple[np.ndarray, float]:
-    """The Newton step that a greedy tree gives each cell of a histogram, and the tree's gain."""
-    residual, curvature = histogram.reshape(2, -1).sum(axis=1)
+def _grow(histogram: np.ndarray, ridge: float, depth: int = 2) -> tuple[np.ndarray, float]:
+    """The Newton step that a shallow tree gives each cell of a histogram, and the tree's gain.
+
+    A pure interaction shows in neither of its features alone. So the first cut of a pair is judged
+    together with the best cuts of the other feature on its two sides.
+    """
     splits = []
     for axis in range(1, histogram.ndim if depth else 0):
-        totals = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1).sum(axis=2)
-        left = totals.cumsum(axis=1)[:, :-1]
-        right = np.array([[residual], [curvature]]) - left
-        gains = sum(side[0] ** 2 / (side[1] + boosting.ridge) for side in (left, right))
+        cells = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1)
+        cells = cells if depth > 1 else cells.sum(axis=2, keepdims=True)
+        corners = cells.cumsum(axis=1).cumsum(axis=2)
+        sides = corners[:, :-1], corners[:, -1:] - corners[:, :-1]
+        gains = sum(
+            (_gain(side, ridge) + _gain(side[:, :, -1:] - side, ridge)).max(axis=1) for side in sides
+        )
         if len(gains):
             splits.append((gains.max(), axis, gains.argmax() + 1))
     if not splits:
-        step = residual / (curvature + boosting.ridge)
-        return np.full(histogram.shape[1:], step), residual * step
+        totals = histogram.reshape(2, -1).sum(axis=1)
+        return np.full(histogram.shape[1:], totals[0] / (totals[1] + ridge)), _gain(totals, ridge)
     _, axis, cut = max(splits)
-    sides = [_grow(side, depth - 1, boosting) for side in np.split(histogram, [cut], axis)]
-    return np.concatenate([steps for steps, _ in sides], axis - 1), sum(gain for _, gain in sides)
+    grown = [_grow(side, ridge, depth - 1) for side in np.split(histogram, [cut], axis)]
+    return np.concatenate([steps for steps, _ in grown], axis - 1), sum(gain for _, gain in grown)
+
+
+def _gain(sums: np.ndarray, ridge: float) -> np.ndarray:
+    residual, curvature = sums
+    return residual**2 / (curvature + ridge)

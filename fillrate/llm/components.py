@@ -43,9 +43,10 @@ def _contract(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
     edges = materialize(edges.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     tasks = max(-(-edges.count() // edges_per_task), 1)
     local = edges.repartition(tasks).mapInArrow(merge, "doc_id long, root long, priority long")
-    first_root = F.min_by("root", "priority").over(Window.partitionBy("doc_id"))
-    rooted = materialize(local.select("doc_id", "root", first_root.alias("label")))
-    labels = rooted.where("root = label").select("doc_id", "label")
+    by_priority = Window.partitionBy("doc_id").orderBy("priority")
+    ranked = {"label": F.first("root").over(by_priority), "rank": F.row_number().over(by_priority)}
+    rooted = materialize(local.withColumns(ranked).drop("priority"))
+    labels = rooted.where("rank = 1").select("doc_id", "label")
     if rooted.where("root != label").isEmpty():
         return labels
 

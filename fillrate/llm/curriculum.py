@@ -16,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillrate.llm.frames import one_row_per_id, shuffle_partitions, spare_name
+from fillrate.llm.frames import one_row_per_id, shuffle_partitions
 from fillrate.toolkit.joins import broadcast_if_small, lookup
-from fillrate.toolkit.ranking import with_position
+from fillrate.toolkit.ranking import spare_name, with_position
 from fillrate.toolkit.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"

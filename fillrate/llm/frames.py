@@ -12,15 +12,7 @@ from pyspark.sql.types import StructType
 
 from fillrate.llm.batches import text_slices
 from fillrate.toolkit.joins import broadcast_if_small
-from fillrate.toolkit.ranking import first_per_key
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
+from fillrate.toolkit.ranking import first_per_key, spare_name
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -156,7 +156,7 @@ class JaccardJoin:
         """The ends of the fragments: quantiles of the global order, weighted by occurrences."""
         fragments = self._similarity.fragments
         grams = self._ordered.select(F.explode("grams").alias("gram"))
-        inner = grams.approxQuantile("gram", [n / fragments for n in range(1, fragments)], 0.01)
+        inner = grams.approxQuantile("gram", [n / fragments for n in range(fragments)], 0.01)[1:]
         return sorted({0, *map(int, inner), (_LAST_CLASS + 1) << GRAM_BITS})
 
     def _pairs_with_hubs(self) -> DataFrame:

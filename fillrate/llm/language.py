@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.llm.batches import Words, offsets_of, owners, per_item, spans, split_words
-from fillrate.llm.frames import spare_name, valid_text, with_text_columns
+from fillrate.llm.frames import valid_text, with_text_columns
 from fillrate.llm.linear import fit_svm, sigmoid
 from fillrate.llm.spelling import Spelling, plain_words
 from fillrate.toolkit.joins import broadcast_if_small, lookup
+from fillrate.toolkit.ranking import spare_name
 
 UNDETERMINED = "und"
 

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.llm.batches import offsets_of
-from fillrate.llm.frames import spare_name
 from fillrate.toolkit.joins import stack
-from fillrate.toolkit.ranking import with_position
+from fillrate.toolkit.ranking import spare_name, with_position
 from fillrate.toolkit.scratch import materialize
 
 _STAIRCASES = 20

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillrate.llm.frames import spare_name
+from fillrate.toolkit.ranking import spare_name
 from fillrate.toolkit.scratch import materialize
 
 # Hashes are cut to 62 bits, which leaves room for a splitter just above any of them.

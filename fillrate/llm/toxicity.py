@@ -53,10 +53,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine that scores words, and the weights of the curve over a text's evidence."""
+    """The machine that scores words, and the weights of the curve over a text's evidence.
+
+    Evidence counts up to the ``ceiling`` seen in training, so the curve is never extrapolated.
+    """
 
     machine: KernelMachine
     calibration: np.ndarray
+    ceiling: np.ndarray
 
     @classmethod
     def fit(
@@ -80,7 +84,8 @@ class ToxicityModel:
         )
         table = weighed.drop("text").toArrow().sort_by("doc_id")
         evidence = pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, 4)
-        return cls(machine, fit_logistic(evidence, table["label"].to_numpy()))
+        calibration = fit_logistic(evidence, table["label"].to_numpy())
+        return cls(machine, calibration, evidence.max(axis=0, initial=-1))
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, the chance ``score`` of being toxic and ``predicted`` in every row.
@@ -90,7 +95,8 @@ class ToxicityModel:
         """
 
         def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            chances = sigmoid(_evidence(texts, self.machine) @ self.calibration)
+            evidence = np.minimum(_evidence(texts, self.machine), self.ceiling)
+            chances = sigmoid(evidence @ self.calibration)
             return chances, (chances >= 0.5).astype(np.int32)
 
         return with_text_columns(docs, score, "score double, predicted int")
