@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,31 @@ def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> li
     return sorted((match.getParent() if holding else match).getName() for match in found)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or below a path that Spark would read, by name."""
+    listed = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    return sorted(map(unquote, listed))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line that is not empty of a UTF-8 file, which may be compressed; else nothing."""
+    system, location = locate(spark, path)
+    java, compress = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
+    codec = compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+    try:
+        lines = iter(java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine, None)
+        return next(filter(None, (line.removeprefix("\ufeff") for line in lines)), "")
+    finally:
+        stream.close()
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file or a small folder to a place that does not exist yet."""
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(

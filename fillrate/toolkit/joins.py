@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillrate.toolkit.scratch import materialize
+from fillrate.toolkit.scratch import materialize_and_measure
 
 # The largest table that is sent to every executor, in uncompressed bytes.
 BROADCAST_BYTES = 128 << 20
@@ -22,10 +22,9 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     needed columns first, since all of them are stored. Either way the result no longer depends on
     the files that the table was computed from.
     """
-    stored = materialize(table)
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
-    (size,) = stored.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    stored, (size,) = materialize_and_measure(table, F.expr(f"nvl(sum({row_bytes}), 0)"))
     return F.broadcast(stored) if size <= limit else stored
 
 
@@ -49,6 +48,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key, null being one, occurs in ``others``. Few keys spare them a shuffle."""
+    keys = broadcast_if_small(others.select(key).distinct())
+    return lookup(rows, keys, key, how="left_semi", match_nulls=True)
+
+
 def as_of(days: DataFrame, history: DataFrame, key: str, day: str, known_from: str) -> DataFrame:
     """Attach to each row of ``days`` its key's last ``history`` row from strictly before ``day``.
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.errors import InvalidDataError
+from fillrate.toolkit.joins import stack
 from fillrate.toolkit.scratch import materialize
 
 _BUCKET_BITS = 14
@@ -59,16 +60,23 @@ def key_at_rank(
 
 
 def values_at_ranks(
-    rows: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Sequence[int]]
+    rows: DataFrame,
+    columns: Sequence[str],
+    ranks_of: Callable[[int], Sequence[int]],
+    repeating: Collection[str] = (),
 ) -> dict[str, tuple[int, list[float]]]:
     """Per column, its number of values n and the values at the one-based positions ``ranks_of(n)``.
 
-    Null and NaN are skipped, and a column without values is left out. ``rows`` is read once.
+    Null and NaN are skipped, and a column without values is left out. ``repeating`` names columns
+    whose values recur together, like those looked up by one key; they are counted as one first.
     """
-    doubles = ", ".join(f"CAST({column} AS DOUBLE)" for column in columns)
-    values = rows.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
-    known = values.where("value IS NOT NULL AND NOT isnan(value)")
-    counts = materialize(known.groupBy("series", "value").count())
+    groups = [
+        (rows.withColumn("count", F.lit(1)), set(columns) - set(repeating)),
+        (rows.groupBy(*repeating).count(), set(repeating)),
+    ]
+    values = stack(_as_series(counted, columns, own) for counted, own in groups)
+    known = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("series", "value")
+    counts = materialize(known.agg(F.sum("count").alias("count")))
     extent = F.min("value"), F.max("value"), F.sum("count")
     extents = sorted(counts.groupBy("series").agg(*extent).collect())
     whole = [
@@ -84,7 +92,10 @@ def values_at_ranks(
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+    rows: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float],
+    repeating: Collection[str] = (),
 ) -> dict[str, list[float]]:
     """Per column with values, the quantiles at ``shares``, interpolated between neighbours."""
 
@@ -92,15 +103,23 @@ def exact_quantiles(
         places = (share * (size - 1) for share in shares)
         return [1 + side(place) for place in places for side in (math.floor, math.ceil)]
 
+    ranked = values_at_ranks(rows, columns, neighbours, repeating)
     return {
         column: [
             low if low == high else low + (high - low) * (share * (size - 1) % 1)
             for share, low, high in zip(shares, values[::2], values[1::2])
         ]
-        for column, (size, values) in values_at_ranks(rows, columns, neighbours).items()
+        for column, (size, values) in ranked.items()
     }
 
 
+def _as_series(counted: DataFrame, columns: Sequence[str], own: Collection[str]) -> DataFrame:
+    """A (series, value, count) row for each cell of some columns; a series is a column's place."""
+    cells = ", ".join(f"({at}, double({name}))" for at, name in enumerate(columns) if name in own)
+    typed = f"CAST(array({cells}) AS array<struct<series: int, value: double>>)"
+    return counted.where(F.lit(bool(own))).selectExpr(f"inline({typed})", "count")
+
+
 def _settle(counts: DataFrame, spans: list[Span]) -> dict[tuple[int, int], Span]:
     """Narrow spans over (series, value, count) rows to one value each; by series and rank."""
     found = {(span.series, span.rank): span for span in spans}

@@ -5,6 +5,8 @@ What is stored there outlives any executor, so a lost machine costs only its run
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,7 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise MissingInputError(f"Set {_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="fillrate-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,6 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """``materialize``, with aggregates over all rows that are taken while these are written."""
+    observation = Observation()
+    named = {f"measure_{at}": aggregate for at, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(a.alias(name) for name, a in named.items())))
+    measured = observation.get
+    return stored, [measured[name] for name in named]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and fix their partitions and their order."""
     shared_folder(rows.sparkSession)

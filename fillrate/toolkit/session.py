@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and side-by-side Spark actions."""
+"""The Spark sessions of the command line and of streams, and side-by-side Spark actions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No result depends on these. They keep streaming state off the heap.
@@ -20,14 +21,28 @@ _STREAMING_DEFAULTS = {
 
 def build_session(app_name: str) -> SparkSession:
     """Return a session for the jobs. Master, resources and explicit settings come from outside."""
-    spark = (
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    for name, value in _STREAMING_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
-    return spark
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that is set up for stateful streams. The caller's own is not changed.
+
+    State goes to RocksDB unless the caller chose otherwise. Every partition commits its store in
+    every micro-batch, so a single machine gets no more partitions than it has cores.
+    """
+    settings = _STREAMING_DEFAULTS | spark.conf.getAll
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
 
 
 def is_local(spark: SparkSession) -> bool:
