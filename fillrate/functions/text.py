@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Eighteen limbs of 18 digits hold the 309 digits of the largest double.
+_LIMB, _LIMBS = 10**18, 18
+
 
 def blank_sql(column: str) -> str:
     """``is_blank`` as SQL text."""
@@ -37,7 +42,7 @@ def fixed_point(number: ColumnOrName, decimals: int) -> Column:
     """Write a double with exactly ``decimals`` decimals, without grouping or exponent.
 
     The exact binary value decides, and true halves go to even: 2.675 gives ``2.67`` and 0.125
-    gives ``0.12``. The locale plays no role. From 2**63 on, only 17 digits are significant.
+    gives ``0.12``. The locale plays no role. Infinity is written ``inf``.
     """
     number = as_column(number)
     digits = "0" * decimals
@@ -48,9 +53,34 @@ def fixed_point(number: ColumnOrName, decimals: int) -> Column:
     # The JVM writes no more digits than identify a double, which is too few for the decimals of
     # a large amount. Its whole part and its fraction are each exact.
     size = F.abs(number)
-    in_parts = F.concat(number.cast("long").cast("string"), formatted(size % 1, f".{digits}"))
-    is_large = (size >= 2.0**53 / 10**decimals / 2) & (size < 2.0**63)
-    return F.when(is_large, in_parts).otherwise(formatted(number, f"0.{digits}"))
+    sign = F.when(number < 0, "-").otherwise("")
+    in_parts = F.concat(sign, _whole_digits(size), formatted(size % 1, f".{digits}"))
+    return (
+        F.when(size < 2.0**53 / 10**decimals / 2, formatted(number, f"0.{digits}"))
+        .when(size < math.inf, in_parts)
+        .when(size == math.inf, F.concat(sign, F.lit("inf")))
+    )
+
+
+def _whole_digits(size: Column) -> Column:
+    """All digits of the whole part of a finite double of at least 1.
+
+    It is a long times a power of two, so the long is doubled that often, in limbs of 18 digits. A
+    doubled limb is even, so the carry from the next one never runs on.
+    """
+    doublings = F.greatest(F.floor(F.log2(size)) - 58, F.lit(0)).cast("int")
+    head = (size / F.pow(F.lit(2.0), doublings)).cast("long")
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        def with_carry(limb: Column, at: Column) -> Column:
+            return 2 * limb % _LIMB + F.when(2 * F.get(limbs, at + 1) >= _LIMB, 1).otherwise(0)
+
+        return F.transform(limbs, with_carry)
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), head)
+    limbs = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 18, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def _starts_plainly(text: str) -> str:
