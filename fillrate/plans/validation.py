@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillrate.jobs.screening import validate
 from fillrate.operators import coverage, validation, violations
+from fillrate.settings import LENIENT
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, SourceSchema
 from fillrate.sources.tables import DataFolder
 from fillrate.toolkit.scratch import scratch_folder
@@ -14,8 +15,7 @@ from fillrate.toolkit.scratch import scratch_folder
 
 def validate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all findings, and say for each delivery whether it may be used."""
-    verdicts, _ = validate(DataFolder(spark, data_dir).sources, scratch_folder(spark))
-    return verdicts
+    return validate(DataFolder(spark, data_dir).sources, scratch_folder(spark), LENIENT).verdicts
 
 
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_cross_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the products and vendors that another source does not know, with a preview."""
-    return coverage.coverage_findings(DataFolder(spark, data_dir).sources)
+    return coverage.coverage_findings(coverage.delivered_keys(DataFolder(spark, data_dir).sources))
 
 
 def uncovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ SIMPLE_REVIEW = ReviewThresholds(0.50, 100_000.0, None, None)
 class Training:
     """The holdout and the boosted candidate.
 
-    A category gets an indicator of its own when it covers ``min_category_share`` of the training
-    lines, which bounds the width of the model's input whatever the size of the catalogue.
+    A category with ``min_leaf_lines`` training lines gets an indicator; a rarer one could never be
+    split on. The fit's time and memory grow with their number, so if there are over
+    ``max_indicators`` the rarest go without. The training report counts what went without.
     """
 
     test_share: float = 0.2
@@ -61,11 +62,19 @@ class Training:
     learning_rate: float = 0.03
     max_depth: int = 2
     min_leaf_lines: int = 30
-    min_category_share: float = 0.02
+    max_indicators: int = 256
 
     def __post_init__(self) -> None:
-        if not (0 < self.test_share < 1 and 0 < self.min_category_share <= 1):
-            raise InvalidDataError("test_share and min_category_share must lie between 0 and 1.")
+        if not 0 < self.test_share < 1 or self.max_indicators < 0:
+            raise InvalidDataError("test_share must lie in (0, 1), and max_indicators from 0 up.")
+
+
+@dataclass(frozen=True)
+class Release:
+    """What a model must show on its logged predictions before it may leave development."""
+
+    critical_high_recall_gte: float = 0.55
+    review_rate_lte: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -94,13 +103,16 @@ class Settings:
 
     A ``strict`` run stops on any validation error; a lenient one sets bad sales rows aside and
     goes on. ``data`` maps a table name to its file, for tables that are not in the usual place.
+    With ``allow_over_receipt``, receiving more than was ordered does not fail a delivery.
     """
 
     strict: bool = True
+    allow_over_receipt: bool = False
     data: dict[str, str] = field(default_factory=dict)
     risk_bands: RiskBands = RiskBands()
     human_review: ReviewThresholds = ReviewThresholds()
     training: Training = Training()
+    release: Release = Release()
     monitoring: Monitoring = Monitoring()
 
     @classmethod
@@ -128,6 +140,7 @@ _SECTIONS = {
     "risk_bands": RiskBands,
     "human_review": ReviewThresholds,
     "training": Training,
+    "release": Release,
     "monitoring": Monitoring,
 }
 

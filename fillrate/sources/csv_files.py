@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillrate.errors import MissingInputError
 from fillrate.functions.parsing import without_missing_token
-from fillrate.sources.schemas import ORDER_DATE, SALES, SourceSchema
+from fillrate.sources.numbering import in_file_order
+from fillrate.sources.schemas import ORDER_DATE, SALES, ColumnGap, SourceSchema
 from fillrate.toolkit import files
+from fillrate.toolkit.joins import stack
+
+# A file below a folder of this name belongs to that delivery.
+_DELIVERY_FOLDER = r"/batch_month=([0-9]{4}-[0-9]{2})(?:-01)?/"
+
+_HEADER_READERS = 16
 
 # Standard quoting, where a quote is doubled and a backslash is ordinary, and no trimming.
 CSV_OPTIONS = {
@@ -30,19 +46,53 @@ PREDICTIONS_DDL = (
 )
 
 
-def read_source_csv(
-    spark: SparkSession, path: str, schema: SourceSchema, keep_missing_tokens: bool = False
-) -> DataFrame:
-    """Read a source from a CSV file, or from a folder of files with one header.
+class CsvSource(NamedTuple):
+    """A source as loaded from CSV. A column that a file lacks is null in its ``rows``."""
+
+    rows: DataFrame
+    gaps: list[ColumnGap]
+
+    def complete_columns(self) -> DataFrame:
+        """The rows without the required columns that any file lacks, so that jobs refuse them."""
+        return self.rows.drop(*{header.lower() for gap in self.gaps for header in gap.headers})
+
 
-    Cells stay text, because validation needs them unparsed. Columns are found by their exact
-    header; one that is absent is left out, for validation to report. A quoted cell may hold line
-    breaks, so a file cannot be split between tasks: deliver a large source as many files.
+def read_source_csv(
+    spark: SparkSession,
+    path: str,
+    schema: SourceSchema,
+    delivery: date,
+    keep_missing_tokens: bool = False,
+) -> CsvSource:
+    """Read a source from a CSV file or a folder of them, binding each file by its own header.
+
+    Cells stay text, because validation needs them unparsed. A file in a folder such as
+    ``batch_month=2025-03-01`` belongs to that delivery, and any other to ``delivery``.
+
+    Only the first line of each file is looked at beforehand; files with equal headers then share a
+    scan. A quoted cell may hold line breaks, so a file cannot be split between tasks: deliver a
+    large source as many files.
     """
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
-    wanted = [name for name in text.columns if name in schema.headers or name.lower() == ORDER_DATE]
-    read_cell = F.col if keep_missing_tokens else without_missing_token
-    return text.select(*(read_cell(name).alias(name.lower()) for name in wanted))
+    names = files.data_files(spark, path)
+    if not names:
+        raise MissingInputError(f"No file of {schema.title} at {path}.")
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        lines = list(pool.map(partial(files.first_line, spark), names))
+
+    layouts, lacking = defaultdict(list), defaultdict(set)
+    for name, line in zip(names, lines):
+        header = tuple(next(csv.reader([line])))
+        layouts[header].append(name)
+        folder = re.search(_DELIVERY_FOLDER, name)
+        month = date.fromisoformat(f"{folder[1]}-01") if folder else delivery
+        lacking[month] |= set(schema.headers) - set(header)
+
+    scans = [
+        _scan(spark, group, header, schema, delivery, keep_missing_tokens)
+        for header, group in layouts.items()
+    ]
+    gaps = [ColumnGap(schema, month, tuple(sorted(lack))) for month, lack in lacking.items() if lack]
+    return CsvSource(in_file_order(*scans) if schema.key else stack(scans), gaps)
 
 
 def with_business_headers(rows: DataFrame) -> DataFrame:
@@ -65,3 +115,27 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read the ten-column predictions export. A missing reason is empty text."""
     files.require(spark, path, "predictions", "Run the scoring job first.")
     return read_export(spark, path, PREDICTIONS_DDL).fillna({"review_reason": ""})
+
+
+def _scan(
+    spark: SparkSession,
+    names: list[str],
+    header: tuple[str, ...],
+    schema: SourceSchema,
+    delivery: date,
+    keep_missing_tokens: bool,
+) -> DataFrame:
+    """The known columns and the delivery of files that share a header. A name's first use counts."""
+    ddl = ", ".join(f"cell_{at} STRING" for at in range(max(len(header), 1)))
+    literal_names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
+    text = spark.read.schema(ddl).options(**CSV_OPTIONS).csv(literal_names)
+
+    read_cell = F.col if keep_missing_tokens else without_missing_token
+    absent = F.lit(None).cast("string")
+    cells = {
+        name.lower(): read_cell(f"cell_{header.index(name)}") if name in header else absent
+        for name in (*schema.headers, *(name for name in header if name.lower() == ORDER_DATE))
+    }
+    folder = F.regexp_extract("_metadata.file_path", _DELIVERY_FOLDER, 1).try_cast("date")
+    cells["batch_month"] = F.coalesce(folder, F.lit(delivery))
+    return text.select(*(cell.alias(name) for name, cell in cells.items()))

@@ -8,6 +8,8 @@ the monthly delivery that brought the row.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -64,6 +66,19 @@ class SourceSchema:
         )
 
 
+class ColumnGap(NamedTuple):
+    """Required headers, sorted, that some file of a source lacks in one delivery."""
+
+    schema: SourceSchema
+    batch_month: date
+    headers: tuple[str, ...]
+
+    @property
+    def message(self) -> str:
+        """The gap as a sentence."""
+        return self.schema.missing_message(", ".join(self.headers))
+
+
 INVENTORY = SourceSchema(
     name="product_inventory",
     title="Product_Inventory",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -13,23 +13,18 @@ from pyspark.sql import functions as F
 
 from fillrate.errors import InvalidDataError, MissingInputError
 from fillrate.sources.csv_files import read_source_csv
+from fillrate.sources.numbering import in_file_order
 from fillrate.sources.schemas import (
     INVENTORY,
     PURCHASES,
     SALES,
     SOURCE_SCHEMAS,
     TABLE_SCHEMAS,
+    ColumnGap,
     SourceSchema,
 )
 from fillrate.toolkit import files
-from fillrate.toolkit.ranking import with_position
-
-# The column of a stream that tells which piece of which file a row was read from.
-FILE_SPLIT = "_file_split"
-
-# A row number that the loader gives starts with the year and month of the delivery, so that
-# numbers stay unique and in order when deliveries are loaded one by one.
-_ROWS_PER_DELIVERY = 10**13
+from fillrate.toolkit.session import streaming_session
 
 _SCHEMA_BY_NAME = {schema.name: schema for schema in SOURCE_SCHEMAS}
 
@@ -42,26 +37,21 @@ def as_loaded(scan: DataFrame, schema: SourceSchema, delivery: date) -> DataFram
     rows = scan.withColumnsRenamed({name: name.lower() for name in scan.columns})
     if "batch_month" not in rows.columns:
         rows = rows.withColumn("batch_month", F.lit(delivery))
-    if schema.key is None or "row_no" in rows.columns:
-        return rows
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_record": F.monotonically_increasing_id(),
-    }
-    numbered = with_position(rows.withColumns(place), list(place), "row_no").rows.drop(*place)
-    earlier_deliveries = (delivery.year * 100 + delivery.month) * _ROWS_PER_DELIVERY
-    return numbered.withColumn("row_no", F.col("row_no") + earlier_deliveries)
+    return rows if schema.key is None or "row_no" in rows.columns else in_file_order(rows)
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The three business sources as loaded: text cells, ``row_no`` and ``batch_month``."""
+    """The three business sources as loaded: text cells, ``row_no`` and ``batch_month``.
+
+    ``column_gaps`` lists required columns that the tables have but single deliveries came without.
+    """
 
     inventory: DataFrame
     purchases: DataFrame
     sales: DataFrame
     sales_schema: SourceSchema = SALES
+    column_gaps: tuple[ColumnGap, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -78,12 +68,12 @@ class Sources:
 
     def where(self, condition: Column) -> Sources:
         """The rows of all three sources that meet a condition, usually on ``batch_month``."""
-        kept = (rows.where(condition) for rows, _ in self.with_schemas())
-        return Sources(*kept, self.sales_schema)
+        inventory, purchases, sales = (rows.where(condition) for rows, _ in self.with_schemas())
+        return replace(self, inventory=inventory, purchases=purchases, sales=sales)
 
     def missing_columns(self) -> list[str]:
-        """One message for each source that lacks required columns."""
-        return [
+        """One message for each source that lacks required columns, and for each gap."""
+        return [gap.message for gap in self.column_gaps] + [
             schema.missing_message(", ".join(missing))
             for rows, schema in self.with_schemas()
             if (missing := schema.missing_headers(rows))
@@ -129,10 +119,9 @@ class DataFolder:
         if schema is None:
             return self.spark.read.parquet(path)
         if path.lower().endswith(".csv"):
-            rows = read_source_csv(self.spark, path, schema, self.keep_missing_tokens)
-        else:
-            rows = self.spark.read.parquet(path)
-        return as_loaded(rows, schema, self.delivery)
+            read = read_source_csv(self.spark, path, schema, self.delivery, self.keep_missing_tokens)
+            return read.complete_columns()
+        return as_loaded(self.spark.read.parquet(path), schema, self.delivery)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """Read a Parquet table as a stream of the files that arrive in it."""
@@ -140,10 +129,12 @@ class DataFolder:
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-        return rows.withColumn(FILE_SPLIT, split)
+        reader = self._streaming_session.readStream.schema(TABLE_SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    @cached_property
+    def _streaming_session(self) -> SparkSession:
+        return streaming_session(self.spark)
 
     def _require(self, name: str) -> str:
         path = self.find(name)

@@ -68,6 +68,14 @@ FORM = {
     "human_decision": "approved",
     "review_timestamp": datetime(2025, 1, 22, 9),
 }
+MODEL = {
+    "model_type": "gradient_boosting",
+    "trained_at": datetime(2024, 12, 5),
+    "deployment_stage": "production",
+    "baseline_mae": 0.25,
+    "holdout_mae": 0.2,
+    "approved_by": "approver-1",
+}
 
 
 class Build:
@@ -113,6 +121,10 @@ class Build:
         rows = [FORM | {"decision_id": n} | row for n, row in enumerate(changes, 1)]
         return small_table(self.spark, rows, TABLE_SCHEMAS["review_decisions"])
 
+    def registry(self, *changes: dict) -> DataFrame:
+        rows = [MODEL | {"model_version": n} | row for n, row in enumerate(changes, 1)]
+        return small_table(self.spark, rows, TABLE_SCHEMAS["model_registry"])
+
 
 def by(key: str, rows: DataFrame) -> dict:
     """The rows of a result by a column that must be unique."""

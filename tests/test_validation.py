@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 
 from fillrate.errors import InvalidDataError
-from fillrate.jobs.screening import behind_gate
+from fillrate.jobs.screening import behind_gate, validate
 from fillrate.operators import validation
 from fillrate.operators.lines import open_lines, scorable_lines, valid_lines
 from fillrate.operators.violations import with_violation
+from fillrate.settings import DEFAULTS, LENIENT, Settings
 from fillrate.sources.schemas import INVENTORY, PURCHASES, SALES, UNINVOICED_SALES
 from tests.builders import FEB, JAN, column
 
@@ -145,12 +146,12 @@ def test_only_a_blank_invoice_makes_an_open_line(build):
 
 def test_a_strict_gate_stops_on_errors_but_not_on_warnings(spark, build, tmp_path):
     doubtful = build.sources(inventory=[{"lagos": "99"}])
-    assert behind_gate(doubtful, str(tmp_path), True, lambda: "done") == "done"
+    assert behind_gate(doubtful, str(tmp_path), DEFAULTS, lambda: "done") == "done"
     assert len(json.loads((tmp_path / "validation.json").read_text())["warnings"]) == 1
 
     faulty = build.sources(sales=[{}, {"unit_price": "free"}])
     with pytest.raises(InvalidDataError, match="Unit_Price has 1 non-numeric"):
-        behind_gate(faulty, str(tmp_path), True, pytest.fail)
+        behind_gate(faulty, str(tmp_path), DEFAULTS, pytest.fail)
     (quarantined,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert (quarantined.unit_price, quarantined.violation) == ("free", "non_numeric_unit_price")
 
@@ -159,4 +160,34 @@ def test_missing_columns_stop_a_lenient_gate_too(build, tmp_path):
     sources = build.sources()
     incomplete = replace(sources, purchases=sources.purchases.drop("total"))
     with pytest.raises(InvalidDataError, match="missing required columns: Total"):
-        behind_gate(incomplete, str(tmp_path), False, pytest.fail)
+        behind_gate(incomplete, str(tmp_path), LENIENT, pytest.fail)
+
+
+def test_a_missing_column_fails_deliveries_that_the_table_has_no_rows_in(build, tmp_path):
+    sources = build.sources(sales=[{"product": "Unknown", "batch_month": FEB}])
+    complete = validate(sources, str(tmp_path), LENIENT).verdicts
+    assert sorted(complete.collect()) == [(JAN, 1, 1, 0, 0, 0, 0, True), (FEB, 0, 0, 1, 0, 0, 2, False)]
+
+    incomplete = replace(sources, inventory=sources.inventory.drop("responsible"))
+    verdicts, findings, _ = validate(incomplete, str(tmp_path), LENIENT)
+    assert sorted(verdicts.collect()) == [
+        (JAN, 1, 1, 0, 1, 0, None, False),
+        (FEB, 0, 0, 1, 1, 0, None, False),
+    ]
+    message = "Product_Inventory is missing required columns: Responsible."
+    assert column("message", findings) == [message] * 2
+
+
+@pytest.mark.parametrize("others", [[{}], []], ids=["other tables have rows", "no rows at all"])
+def test_a_table_without_rows_still_needs_its_columns(build, tmp_path, others):
+    sources = build.sources(inventory=[], purchases=others, sales=others)
+    incomplete = replace(sources, inventory=sources.inventory.drop("product_name"))
+    with pytest.raises(InvalidDataError, match="missing required columns: Product_Name"):
+        validate(incomplete, str(tmp_path))
+    assert column("passed", build.spark.read.parquet(str(tmp_path / "verdicts"))) == [False]
+
+
+def test_over_receipt_can_be_allowed(build, tmp_path):
+    sources = build.sources(purchases=[{"qty_ordered": "39"}])
+    assert not summary_of(sources).passed
+    assert validate(sources, str(tmp_path), Settings(allow_over_receipt=True)).summary.passed
