@@ -15,8 +15,8 @@ from fillrate.jobs.workspace import Workspace
 from fillrate.operators.violations import DUPLICATE_KEY, with_violation
 from fillrate.sources.schemas import SALES
 from fillrate.sources.stored import MonthlyTable, in_months
-from fillrate.toolkit.joins import stack
-from fillrate.toolkit.scratch import materialize
+from fillrate.toolkit.joins import stack, with_keys_of
+from fillrate.toolkit.scratch import materialize, materialize_and_measure
 from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
@@ -34,32 +34,12 @@ class SalesHistory:
         self.ledger = DeliveryLedger(self.spark, place("loaded.json"))
 
     def load(self, sales: DataFrame, months: Iterable[date] | None = None) -> list[date]:
-        """Merge the given deliveries, or all, unless they are loaded already; return the new ones.
-
-        A line number belongs to its lowest ``row_no`` in any delivery. Should a new row take a
-        number from a loaded one, that row's delivery is judged again from its snapshot. Of the
-        other earlier deliveries only the numbers are read.
-        """
+        """Merge the given deliveries, or all, unless they are loaded already; return the new ones."""
         SALES.require_columns(sales)
-        loaded = self.ledger.finished
-        new = set(delivery_months(sales, only=months)) - loaded
-        if not self.ledger.has_work(new):
-            return []
-        self.raw.replace(sales.where(in_months(new)))
-        snapshots = self.raw.read().where(in_months(loaded | new))
-        contested = materialize(_contested_numbers(snapshots, loaded))
-        lost = contested.where("former_owner != owner").selectExpr("former_owner AS batch_month")
-        affected = new | set(delivery_months(lost) if loaded else ())
-
-        repeats = contested.select("so_number", "first_row_no")
-        judged = materialize(with_violation(snapshots.where(in_months(affected)), SALES, repeats))
-        valid = SALES.typed(judged.where("violation IS NULL").drop("violation"))
-        run_together(
-            self.spark,
-            lambda: self.lines.replace(valid, affected),
-            lambda: self.quarantine.replace(judged.where("violation IS NOT NULL"), affected),
-        )
-        self.ledger.record(new)
+        new = set(delivery_months(sales, only=months)) - self.ledger.finished
+        for step in self.ledger.steps_for(new):
+            self._merge(sales, step)
+            self.ledger.record(step)
         logger.info("Loaded %d sales deliveries.", len(new))
         return sorted(new)
 
@@ -80,14 +60,44 @@ class SalesHistory:
             F.expr("nvl(sum(quantity_invoiced), 0) AS invoiced_units"),
         )
 
+    def _merge(self, sales: DataFrame, new: set[date]) -> None:
+        """Snapshot a delivery and judge its rows.
+
+        A line number belongs to its lowest ``row_no`` in any delivery. Of the loaded deliveries
+        only the numbers are read, and they are cut to the new one's before anything is grouped.
+        Should a new row take a number from a loaded one, that row's delivery is judged again.
+        """
+        loaded = self.ledger.finished
+        self.raw.replace(sales.where(in_months(new)))
+        snapshots = self.raw.read().where(in_months(loaded | new))
+        contested, (losers,) = materialize_and_measure(
+            _contested_numbers(snapshots, new),
+            F.expr("collect_set(if(former_owner != owner, string(former_owner), NULL))"),
+        )
+        affected = new | set(map(date.fromisoformat, losers))
+        if losers:
+            contested = _contested_numbers(snapshots, affected)
+
+        repeats = contested.select("so_number", "first_row_no")
+        judged = materialize(with_violation(snapshots.where(in_months(affected)), SALES, repeats))
+        valid = SALES.typed(judged.where("violation IS NULL").drop("violation"))
+        run_together(
+            self.spark,
+            lambda: self.lines.replace(valid, affected),
+            lambda: self.quarantine.replace(judged.where("violation IS NOT NULL"), affected),
+        )
+
 
-def _contested_numbers(sales: DataFrame, loaded: set[date]) -> DataFrame:
-    """The line numbers on several rows, with the deliveries that own them now and did before."""
-    loaded_row_no = F.when(in_months(loaded), F.col("row_no"))
-    claims = sales.groupBy("so_number").agg(
+def _contested_numbers(sales: DataFrame, months: set[date]) -> DataFrame:
+    """The repeated line numbers of some deliveries, and who owns each with and without those."""
+    numbers = sales.select("so_number", "row_no", "batch_month")
+    own = numbers.where(in_months(months))
+    rivals = with_keys_of(numbers.where(~in_months(months)), own, "so_number")
+    rival_row_no = F.when(~in_months(months), F.col("row_no"))
+    claims = own.union(rivals).groupBy("so_number").agg(
         F.count("*").alias("copies"),
         F.min("row_no").alias("first_row_no"),
         F.min_by("batch_month", "row_no").alias("owner"),
-        F.min_by("batch_month", loaded_row_no).alias("former_owner"),
+        F.min_by("batch_month", rival_row_no).alias("former_owner"),
     )
     return claims.where("copies > 1")

@@ -5,7 +5,7 @@ All rows count, repeated and invalid ones too, and product names match exactly a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,16 @@ class FeatureSet:
         """One feature row per product. A caller that reads no label pays for none."""
         rows = self._product_rows(source)
         measures = rows.groupBy(PRODUCT).agg(*self.measures())
-        return self._with_labels(measures, rows, weight=F.lit(1))
+        return self._with_labels(measures, rows, [PRODUCT], weight=F.lit(1))
+
+    def running(self, source: DataFrame) -> DataFrame:
+        """The features and their progress as a single aggregate, which a stream can keep as state.
+
+        The state of a product is its sums and one count for each distinct label that it has had.
+        """
+        modes = (F.nvl(F.mode(name, True), F.lit(UNKNOWN)).alias(name) for name in self.labels)
+        latest = F.max(self.progress).alias(f"last_{self.progress}")
+        return self._product_rows(source).groupBy(PRODUCT).agg(*self.measures(), *modes, latest)
 
     def measures(self) -> list[Column]:
         """The means and the record count, as aggregates over ``row_features``."""
@@ -87,23 +96,23 @@ class FeatureSet:
         means = [f"try_divide({name}_sum, {name}_count) AS {name}" for name in self.means]
         return [*means, self.record_count]
 
-    def totals(self, source: DataFrame) -> DataFrame:
-        """The additive summary of some rows: one row per product and combination of labels."""
+    def totals(self, source: DataFrame, *by: str) -> DataFrame:
+        """The additive summary of some rows: one per product, set of labels and value of ``by``."""
         sums = (F.expr(f"{total} AS {name}") for name, total in self.sums().items())
-        grouped = self._product_rows(source).groupBy(PRODUCT, *self.labels)
+        grouped = self._product_rows(source).groupBy(*by, PRODUCT, *self.labels)
         return grouped.agg(*sums, F.max(self.progress).alias(f"last_{self.progress}"))
 
     def add_totals(self, totals: DataFrame) -> DataFrame:
         """Combine the totals of several disjoint sets of rows."""
         return totals.groupBy(PRODUCT, *self.labels).agg(*self._added())
 
-    def from_totals(self, totals: DataFrame) -> DataFrame:
+    def from_totals(self, totals: DataFrame, *by: str) -> DataFrame:
         """What ``summarise`` gives for all rows behind the totals, plus their progress."""
-        latest = f"last_{self.progress}"
-        added = totals.groupBy(PRODUCT).agg(*self._added())
-        measures = added.selectExpr(PRODUCT, *self.measures_from_sums(), latest)
-        features = self._with_labels(measures, totals, weight=F.col(self.record_count))
-        return features.select(PRODUCT, *self.columns, latest)
+        keys, latest = [*by, PRODUCT], f"last_{self.progress}"
+        added = totals.groupBy(keys).agg(*self._added())
+        measures = added.selectExpr(*keys, *self.measures_from_sums(), latest)
+        features = self._with_labels(measures, totals, keys, weight=F.col(self.record_count))
+        return features.select(*keys, *self.columns, latest)
 
     def _product_rows(self, source: DataFrame) -> DataFrame:
         labels = {name: cleaned(column) for name, column in self.labels.items()}
@@ -113,12 +122,16 @@ class FeatureSet:
         added = [F.expr(f"sum({name}) AS {name}") for name in self.sums()]
         return [*added, F.expr(f"max(last_{self.progress}) AS last_{self.progress}")]
 
-    def _with_labels(self, measures: DataFrame, rows: DataFrame, weight: Column) -> DataFrame:
-        modes = most_frequent(rows, PRODUCT, list(self.labels), weight)
-        return measures.join(modes, PRODUCT, "left").fillna(UNKNOWN, subset=list(self.labels))
+    def _with_labels(
+        self, measures: DataFrame, rows: DataFrame, keys: list[str], weight: Column
+    ) -> DataFrame:
+        modes = most_frequent(rows, keys, list(self.labels), weight)
+        return measures.join(modes, keys, "left").fillna(UNKNOWN, subset=list(self.labels))
 
 
-def most_frequent(rows: DataFrame, key: str, columns: list[str], weight: Column) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, keys: Sequence[str], columns: list[str], weight: Column
+) -> DataFrame:
     """Per key, the most frequent non-null text in each column; ties go to the smallest.
 
     Spark's ``mode`` holds all distinct values of a group in memory. Counting them first keeps a
@@ -126,17 +139,17 @@ def most_frequent(rows: DataFrame, key: str, columns: list[str], weight: Column)
     """
     votes = (
         rows.select(
-            key, weight.alias("_weight"), F.posexplode(F.array(columns)).alias("_at", "_text")
+            *keys, weight.alias("_weight"), F.posexplode(F.array(columns)).alias("_at", "_text")
         )
         .where("_text IS NOT NULL")
-        .groupBy(key, "_at", "_text")
+        .groupBy(*keys, "_at", "_text")
         .agg(F.sum("_weight").alias("_votes"))
     )
     winners = (
         F.expr(f"min_by(_text, struct(-_votes, _text)) FILTER (WHERE _at = {at}) AS {column}")
         for at, column in enumerate(columns)
     )
-    return votes.groupBy(key).agg(*winners)
+    return votes.groupBy(*keys).agg(*winners)
 
 
 INVENTORY_FEATURES = FeatureSet(

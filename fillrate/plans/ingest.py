@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillrate.jobs.deliveries import delivery_months
 from fillrate.jobs.ingest import UploadStore
 from fillrate.jobs.sales_history import SalesHistory
 from fillrate.jobs.workspace import Workspace
@@ -37,10 +36,9 @@ def upload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sales history from the backlog, merge the latest delivery in, and describe both."""
+    """Merge the deliveries into a sales history one at a time, and count what each left there."""
     sales = DataFolder(spark, data_dir).sales
     history = SalesHistory(Workspace.temporary(spark))
-    history.load(sales, delivery_months(sales)[:-1])
     history.load(sales)
     return history.summary()
 

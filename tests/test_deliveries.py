@@ -1,14 +1,16 @@
 """Monthly jobs give the same stored result in any order, after a stop, and when run again."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from fillrate.columns import SHORTFALL
+from fillrate.columns import PREDICTION, SHORTFALL
 from fillrate.errors import MissingInputError
 from fillrate.jobs.deliveries import DeliveryLedger
 from fillrate.jobs.feature_tables import InventoryFeatures
+from fillrate.jobs.feature_versions import FeatureVersions
 from fillrate.jobs.sales_history import SalesHistory
 from fillrate.jobs.score_cycle import ScoreCycle
 from fillrate.operators.lines import valid_lines
@@ -16,6 +18,7 @@ from fillrate.plans import features_sql, ingest_sql, validation_sql
 from fillrate.plans.validation import validate_all
 from fillrate.settings import ReviewThresholds, Settings
 from fillrate.sources.stored import in_months
+from fillrate.toolkit import files
 from tests.awkward_tables import MONTHS
 from tests.builders import FEB, JAN, MAR, by, column, exported, failing_once
 from tests.comparison import assert_matches_sql
@@ -43,6 +46,33 @@ def test_sales_load_one_delivery_at_a_time_with_a_stop(awkward, workspace, monke
     )
 
 
+@pytest.mark.parametrize(
+    "job, run",
+    [
+        (SalesHistory, lambda job, sources: job.load(sources.sales)),
+        (InventoryFeatures, lambda job, sources: job.apply(sources.inventory)),
+        (ScoreCycle, lambda job, sources: job.run(sources)),
+    ],
+    ids=["sales", "features", "scoring"],
+)
+def test_a_stopped_backlog_resumes_after_its_last_finished_delivery(
+    build, trained, monkeypatch, job, run
+):
+    rows = [{"batch_month": month} for month in (MAR, JAN, FEB)]
+    sources = build.sources(inventory=rows, sales=rows)
+    failing_once(monkeypatch, DeliveryLedger, "record", lambda _, months: months == {MAR})
+    with pytest.raises(InterruptedError):
+        run(job(trained), sources)
+
+    def finished_files():
+        pieces = (f"batch_month={JAN}", f"batch_month={FEB}", "batch=0", "batch=1")
+        return {path for piece in pieces for path in Path(trained.root).glob(f"**/{piece}/*")}
+
+    before, resumed = finished_files(), job(trained)
+    assert run(resumed, sources) == [MAR] and resumed.ledger.next_step == 3
+    assert before and finished_files() == before
+
+
 def test_a_lower_row_in_a_later_delivery_takes_the_line_out_of_the_history(build, workspace):
     history = SalesHistory(workspace)
     history.load(build.sales({"row_no": 50}))
@@ -51,6 +81,12 @@ def test_a_lower_row_in_a_later_delivery_takes_the_line_out_of_the_history(build
     assert sorted(history.summary().collect()) == [(JAN, 1, 0, 1, 1, 0, 0), (FEB, 1, 0, 1, 0, 0, 0)]
 
 
+def test_a_delivery_that_loses_one_number_keeps_its_other_repeats_out(build, workspace):
+    history, twice = SalesHistory(workspace), [{"so_number": "T"}] * 2
+    history.load(build.sales({"row_no": 50}, *twice, {"so_number": "S1", "batch_month": FEB}))
+    assert sorted(column("row_no", history.lines.read())) == [2, 4]
+
+
 def test_a_delivery_that_has_not_arrived_is_not_recorded(build, workspace):
     with pytest.raises(MissingInputError, match="No delivery for 2025-02"):
         SalesHistory(workspace).load(build.sales({}), [FEB])
@@ -118,3 +154,38 @@ def test_the_cycle_resumes_and_redoes_single_deliveries(build, trained, training
     assert set(column("model_version", cycle.predictions.read())) == {
         training_run[1]["model_version"]
     }
+
+
+def test_the_cycle_knows_earlier_deliveries_without_their_source_rows(build, trained):
+    cycle = ScoreCycle(trained)
+    cycle.run(build.sources())
+    for month, number in ((FEB, "S2"), (MAR, "S1")):
+        sale = {"row_no": month.month, "so_number": number, "batch_month": month}
+        cycle.run(build.sources(inventory=[], purchases=[], sales=[sale]))
+    assert dict(cycle.findings.read().select("batch_month", "finding").collect()) == {
+        MAR: "duplicate values"
+    }
+    rates = dict(cycle.predictions.read().select("so_number", PREDICTION).collect())
+    assert rates == {"S1": rates["S1"], "S2": rates["S1"]}
+
+
+def test_feature_versions_never_change_and_predictions_name_theirs(spark, build, workspace):
+    january, versions = {"cost": "10"}, FeatureVersions(workspace)
+    assert versions.update(build.inventory(january), build.purchases()) == [JAN]
+    stock = build.inventory(january, {"cost": "99"}, {"cost": "20", "batch_month": MAR})
+    purchases = build.purchases({"product_name": "Tonic", "batch_month": FEB})
+    assert versions.update(stock, purchases) == [FEB, MAR]
+    assert versions.update(stock, purchases) == []
+
+    def costs(version):
+        return dict(versions.read(version).select("product", "inv_cost_avg").collect())
+
+    assert [costs(version) for version in versions.names()] == [
+        {"Balm": 10}, {"Balm": 10, "Tonic": None}, {"Balm": 15, "Tonic": None},
+    ]
+    record = files.read_json(spark, workspace.path("features/versions/runs", str(FEB), "run.json"))
+    assert record["deliveries"] == [str(JAN), str(FEB)]
+
+    log = build.log(*({"prediction_timestamp": datetime(2025, month, 1)} for month in (1, 3, 4)))
+    traced = versions.trace(log).select("prediction_id", "feature_version", "inv_cost_avg")
+    assert sorted(traced.collect()) == [(1, None, None), (2, FEB, 10), (3, MAR, 15)]
