@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from fillrate.errors import MissingInputError
 from fillrate.toolkit import files
-from fillrate.toolkit.joins import lookup
+from fillrate.toolkit.joins import with_keys_of
 from fillrate.toolkit.ranking import first_per_key
 
 # Written after the data, so it also marks the data as complete. Spark skips it when it reads.
@@ -85,10 +85,13 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._created: set[int] = set()
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch, replacing an earlier attempt at it, and return it as stored."""
         folder = self._folder(batch)
+        if not files.exists(self.spark, folder):
+            self._created.add(batch)
         rows.write.mode("overwrite").parquet(folder)
         _write_schema(self.spark, folder, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -107,6 +110,17 @@ class BatchTable:
         folders = [self._folder(batch) for batch in batches]
         return self.spark.read.schema(_read_schema(self.spark, folders[-1])).parquet(*folders)
 
+    def size(self, batches: list[int]) -> int:
+        """The stored bytes of some batches."""
+        return sum(files.size(self.spark, self._folder(batch)) for batch in batches)
+
+    def expire(self, through: int) -> None:
+        """Remove the batches up to a number, but only those whose folders this object created."""
+        for batch in [number for number in self._created if number <= through]:
+            system, location = files.locate(self.spark, self._folder(batch))
+            system.delete(location, True)
+            self._created.remove(batch)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -120,8 +134,12 @@ class UpsertTable:
     """A keyed table on plain Parquet, whose updates cost in proportion to the rows they change.
 
     An upsert stores only its changes, at most one row per key, and ``merge`` reduces the stored
-    rows of a key to one when the table is read. Once ``snapshot_every`` change sets have piled
-    up, the merged table is stored too and readers start from there.
+    rows of a key to one when the table is read. After every ``snapshot_every`` batches the merged
+    table is stored too, and readers start from there, but only once the new changes weigh half as
+    much as the last snapshot. So rewriting never costs more than a few times what arrived.
+
+    A writer expires its own pieces one snapshot after they are superseded, which leaves running
+    readers time to finish. It never removes what an earlier run wrote.
     """
 
     def __init__(
@@ -139,10 +157,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch: int) -> DataFrame:
         """Apply the changes of one batch and return them as stored."""
         # A snapshot covers earlier batches only. Those are final, while this one may be redone.
-        _, piled_up = self._pieces(through=batch - 1)
-        if len(piled_up) >= self._snapshot_every:
-            last = piled_up[-1]
-            self._snapshots.write(self.read(through=last).withColumn(BATCH, _number(last)), last)
+        if batch % self._snapshot_every == 0:
+            self._compact(through=batch - 1)
         return self._changes.write(changes.withColumn(BATCH, _number(batch)), batch).drop(BATCH)
 
     def has_batches(self, through: int | None = None) -> bool:
@@ -152,7 +168,7 @@ class UpsertTable:
     def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``through``, or after the last one.
 
-        ``keys`` restricts it, before anything is merged, to rows that match one of its rows.
+        ``keys`` restricts it, before anything is merged, to the values of its one column.
         """
         snapshot, changes = self._pieces(through)
         if not snapshot:
@@ -162,9 +178,18 @@ class UpsertTable:
         else:
             rows = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
         if keys is not None:
-            rows = lookup(rows, keys, *keys.columns, how="left_semi")
+            rows = with_keys_of(rows, keys, *keys.columns)
         return (self._merge(rows) if len(snapshot + changes) > 1 else rows).drop(BATCH)
 
+    def _compact(self, through: int) -> None:
+        snapshot, changes = self._pieces(through)
+        if not changes or 2 * self._changes.size(changes) < self._snapshots.size(snapshot):
+            return
+        self._snapshots.write(self.read(through).withColumn(BATCH, _number(through)), through)
+        for previous in snapshot:
+            self._changes.expire(through=previous)
+            self._snapshots.expire(through=previous - 1)
+
     def _pieces(self, through: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the change sets that came after it."""
         snapshot = self._snapshots.batches(through)[-1:]

@@ -2,6 +2,6 @@
 
 Each reads the files that arrive in a table and keeps a stored table current. Progress and state
 are checkpointed, and a micro-batch only ever replaces its own output, so a job can be stopped
-anywhere and resumed. No row is dropped for lateness, so there are no watermarks; state is kept
-per key, for which the RocksDB state store is the right choice on a cluster.
+anywhere and resumed. No row is dropped for lateness, so there are no watermarks. State is kept once
+per key, in RocksDB, and a micro-batch touches only the keys that arrived in it.
 """

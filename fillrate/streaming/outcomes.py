@@ -1,8 +1,9 @@
 """Match predictions with their invoices as either arrives.
 
-A stream-to-stream join cannot do this. A line number belongs to its lowest ``row_no``, so a sales
-row that arrives later can take over a match or withdraw it, and such a join can only append. Both
-sides are therefore kept in stored tables, and each micro-batch settles the predictions it affects.
+A line number belongs to its lowest ``row_no``, so a sales row that arrives later can take over a
+match or withdraw it. The two streams are joined by line number, faulty rows included, and the pairs
+are only ever appended. Reading the table settles each prediction on its lowest row. So a micro-batch
+looks up its own numbers in the join's state, and reads nothing that was stored before.
 """
 
 from __future__ import annotations
@@ -17,11 +18,9 @@ from fillrate.operators.lines import sales_base
 from fillrate.operators.predictions import rated
 from fillrate.operators.violations import first_violation
 from fillrate.sources.schemas import SALES
-from fillrate.sources.stored import UpsertTable, latest_by
-from fillrate.streaming.runner import run_stream
-from fillrate.toolkit.joins import lookup, stack
+from fillrate.sources.stored import UpsertTable
+from fillrate.streaming.runner import run_stream, thinned
 from fillrate.toolkit.ranking import first_per_key
-from fillrate.toolkit.scratch import cached
 
 _PREDICTION = ("prediction_id", "so_number", "model_version", PREDICTION)
 _LINE = ("so_number", "row_no", "batch_month", TARGET, "is_valid")
@@ -37,38 +36,29 @@ _MATCH = (
 
 
 def match_outcomes(
-    log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None
+    log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None, salts: int = 4
 ) -> DataFrame:
-    """Keep one row per prediction whose line is known and valid, with its error; return them."""
-    spark, folder = workspace.spark, workspace.path("streams", "outcomes")
-    predictions = UpsertTable(spark, f"{folder}/predictions", _each_prediction_once)
-    lines = UpsertTable(spark, f"{folder}/lines", _first_row_of_each_line)
-    matches = UpsertTable(spark, f"{folder}/matches", latest_by("prediction_id"))
+    """Keep one row per prediction whose line is known and valid, with its error; return them.
 
-    def settle(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            sold = arrived.where("row_no IS NOT NULL").select(*_LINE)
-            scored = arrived.where("prediction_id IS NOT NULL").select(*_PREDICTION)
-            new_lines = lines.upsert(_first_row_of_each_line(sold), batch)
-            affected = predictions.upsert(_each_prediction_once(scored), batch)
-        owners = new_lines
-        if predictions.has_batches(through=batch - 1):
-            waiting = predictions.read(through=batch - 1, keys=new_lines.select("so_number"))
-            affected = _each_prediction_once(affected.unionByName(waiting))
-            owners = lines.read(through=batch, keys=affected.select("so_number").distinct())
-        matches.upsert(lookup(affected, owners, "so_number", how="inner"), batch)
+    The predictions of one line are spread over ``salts`` tasks, each of which keeps the line. That
+    number must stay the same for as long as the workspace is used.
+    """
+    folder = workspace.path("streams", "outcomes")
+    pairs = UpsertTable(workspace.spark, f"{folder}/matches", _lowest_row_of_each_prediction)
 
-    judged_sales = sales_base(sales).withColumn("is_valid", first_violation(SALES).isNull())
-    both = stack([rated(log).select(*_PREDICTION), judged_sales.select(*_LINE)])
-    run_stream(both.where("so_number IS NOT NULL"), folder, settle, every=every)
-    return matches.read().where("is_valid").select(
-        *_MATCH, absolute_error().alias("absolute_error")
-    )
+    scored = rated(log).where("so_number IS NOT NULL").select(*_PREDICTION)
+    salt = F.pmod(F.hash("prediction_id"), F.lit(salts))
+    predictions = thinned(scored, "prediction_id").withColumn("salt", salt)
+    judged = sales_base(sales).withColumn("is_valid", first_violation(SALES).isNull())
+    rows = thinned(judged.where("so_number IS NOT NULL").select(*_LINE), "so_number", "row_no")
+    lines = rows.withColumn("salt", F.explode(F.lit(list(range(salts)))))
 
+    def store(met: DataFrame, batch: int) -> None:
+        pairs.upsert(_lowest_row_of_each_prediction(met.drop("salt")), batch)
 
-def _each_prediction_once(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["prediction_id"])
+    run_stream(predictions.join(lines, ["so_number", "salt"]), folder, store, every=every)
+    return pairs.read().where("is_valid").select(*_MATCH, absolute_error().alias("absolute_error"))
 
 
-def _first_row_of_each_line(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["so_number"], [F.asc("row_no")])
+def _lowest_row_of_each_prediction(pairs: DataFrame) -> DataFrame:
+    return first_per_key(pairs, ["prediction_id"], [F.asc("row_no")])

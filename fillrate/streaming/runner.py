@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from fillrate.sources.tables import FILE_SPLIT
-from fillrate.toolkit.session import is_local
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on each key's row once, however often and however late it is delivered again."""
+    return thinned(stream, key).dropDuplicates([key])
 
 
-def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on each key's row once, however often and however late it is delivered again.
+def thinned(stream: DataFrame, key: str, lowest: str | None = None) -> DataFrame:
+    """Within each batch of a task, keep one row per key: that with the ``lowest`` of a column.
 
-    Streaming deduplication has no step before its shuffle, so all copies of one row would meet in
-    one task. Where the stream tells which file split a row came from, copies are first dropped
-    within each split, and a key reaches its final task at most once per split.
+    Stateful deduplication and joins have no step before their shuffle, so all rows of a key would
+    meet in one task. This step holds no state and cuts a hot key to one row in ten thousand.
     """
-    if FILE_SPLIT in stream.columns:
-        stream = stream.dropDuplicates([key, FILE_SPLIT]).drop(FILE_SPLIT)
-    return stream.dropDuplicates([key])
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.sort_by(lowest) if lowest else batch
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
+
+    return stream.mapInArrow(first_rows, stream.schema)
 
 
 def run_stream(
@@ -38,34 +42,14 @@ def run_stream(
     as ``"1 minute"``, it keeps waiting for more until it is stopped.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
+        .start()
     )
-    with _state_partitions_fitted(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_partitions_fitted(spark: SparkSession) -> Iterator[None]:
-    """Start a stream on a single machine with no more shuffle partitions than it has cores.
-
-    A stream copies the session's settings when it starts, and then commits one state store per
-    partition in every micro-batch, however few rows there are. A cluster keeps its own setting.
-    """
-    configured = spark.conf.get(_PARTITIONS)
-    cores = spark.sparkContext.defaultParallelism
-    if not is_local(spark) or int(configured) <= cores:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)

@@ -55,7 +55,7 @@ def serve_product_means(
 ) -> DataFrame:
     """Answer requests with the saved product means and the full review rules."""
     model = ProductMeanModel.load(workspace.spark, workspace.product_mean_model)
-    history = materialize(history_rates(product_history(inventory, purchases)))
+    history = history_rates(product_history(inventory, purchases))
     folder = workspace.path("streams", "product_mean_scoring")
     return answer_requests(requests, model, history, folder, settings, every=every)
 
@@ -72,7 +72,8 @@ def answer_requests(
     """Append one response per accepted request to ``responses``, and return that table.
 
     Every request is first kept in ``requests``; a rejected one with its reason and its body.
-    Model and history stay fixed for the run, so a response equals the batch score of its line.
+    The product table is copied before the stream starts, so model and history stay fixed even if a
+    new model is saved meanwhile, and a response equals the batch score of its line.
     """
     spark = requests.sparkSession
     received = BatchTable(spark, f"{folder}/requests")

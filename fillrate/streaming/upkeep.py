@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillrate.jobs.feature_tables import FeatureTable
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators.features import PRODUCT, PURCHASE_FEATURES
 from fillrate.operators.feedback import FORM_COLUMNS, clean_forms, latest_form
@@ -25,8 +24,8 @@ def follow_purchases(
 ) -> DataFrame:
     """Keep each product's purchase features current, and return them."""
     folder = workspace.path("features", "purchases")
-    features = FeatureTable(workspace.spark, folder, PURCHASE_FEATURES)
-    run_stream(purchases, folder, features.add, every=every)
+    features = UpsertTable(workspace.spark, f"{folder}/current", latest_by(PRODUCT))
+    run_stream(PURCHASE_FEATURES.running(purchases), folder, features.upsert, "update", every)
     severe = severe_short_receipt(settings.human_review).alias("severe_short_receipt")
     return features.read().select(PRODUCT, *PURCHASE_FEATURES.columns, severe, "last_row_no")
 

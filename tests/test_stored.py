@@ -57,6 +57,27 @@ def test_sums_count_each_batch_once_across_snapshots_and_redone_batches(spark, b
     assert files.subfolders(spark, str(tmp_path / "snapshots")) == ["batch=1", "batch=3"]
 
 
+def test_a_writer_expires_its_own_superseded_pieces_and_no_others(spark, build, tmp_path):
+    def write(batches):
+        table = UpsertTable(spark, str(tmp_path), latest_by("key"), snapshot_every=2)
+        for batch in batches:
+            table.upsert(build.table(PAIRS, ("a", batch), (f"only {batch}", batch)), batch)
+        return table
+
+    write([0])
+    table = write(range(1, 8))
+    assert dict(table.read().collect()) == {"a": 7} | {f"only {n}": n for n in range(8)}
+    kept = {name: BatchTable(spark, str(tmp_path / name)).batches() for name in ("changes", "snapshots")}
+    assert kept == {"changes": [0, 4, 5, 6, 7], "snapshots": [3, 5]}
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), latest_by("id"), snapshot_every=2)
+    for batch, rows in enumerate([50_000, 1, 1, 1, 1]):
+        table.upsert(spark.range(rows), batch)
+    assert files.subfolders(spark, str(tmp_path / "snapshots")) == ["batch=1"]
+
+
 def test_a_ledger_is_read_back_after_a_restart(spark, tmp_path):
     path = str(tmp_path / "ledger.json")
     DeliveryLedger(spark, path).record([FEB, JAN])

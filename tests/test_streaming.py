@@ -19,35 +19,34 @@ from fillrate.settings import LENIENT
 from fillrate.sources.stored import BatchTable
 from fillrate.sources.tables import DataFolder
 from fillrate.streaming import outcomes, serving, upkeep
+from fillrate.streaming.runner import run_stream
 from tests.builders import by, column, failing_once
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-PIECES = 3
-
 
 @pytest.fixture
 def replay(spark, awkward_dir, tmp_path, monkeypatch):
     """Run a job while tables arrive in pieces, stopping it once in the middle of a micro-batch."""
     inbox = DataFolder(spark, str(tmp_path / "inbox"))
 
-    def arrive(name, piece):
+    def arrive(name, piece, pieces):
         rows = pq.read_table(Path(awkward_dir, f"{name}.parquet"))
         folder = Path(inbox.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(
-            rows.take(list(range(piece, len(rows), PIECES))), folder / f"{piece}.parquet"
+            rows.take(list(range(piece, len(rows), pieces))), folder / f"{piece}.parquet"
         )
 
-    def run(job, *tables, stop_before):
+    def run(job, *tables, stop_before, pieces=3):
         def resume():
             return job(*(inbox.stream(name, files_per_batch=1) for name in tables))
 
         for name in tables:
-            arrive(name, 0)
+            arrive(name, 0, pieces)
         resume()
-        for piece in range(1, PIECES):
+        for piece in range(1, pieces):
             for name in tables:
-                arrive(name, piece)
+                arrive(name, piece, pieces)
         failing_once(
             monkeypatch, BatchTable, "write", lambda table, *_: f"/{stop_before}" in table.path
         )
@@ -67,11 +66,12 @@ def test_purchase_features(replay, awkward_dir, workspace):
     assert_matches_sql(stored, streams_sql.STREAM_PURCHASE_FEATURES, awkward_dir)
 
 
-def test_daily_review_load(replay, awkward_dir, workspace):
+def test_daily_review_load_from_twenty_files(replay, awkward_dir, workspace):
     stored = replay(
         lambda log: upkeep.follow_review_load(log, workspace),
         "prediction_log",
         stop_before="by_day",
+        pieces=20,
     )
     assert_matches_sql(stored, streams_sql.STREAM_DAILY_REVIEW_LOAD, awkward_dir)
 
@@ -123,6 +123,8 @@ def test_product_mean_responses_and_rejections(spark, replay, awkward, workspace
     train_product_means(awkward.sales, workspace, LENIENT)
     responses = replay(serve, "score_requests", stop_before="responses")
     assert_matches_sql(responses, streams_sql.STREAM_PRODUCT_MEAN_SCORING, awkward.path)
+    state = Path(workspace.path("streams", "product_mean_scoring", "checkpoint", "state"))
+    assert [operator.name for operator in state.iterdir()] == ["0"]
 
     kept = BatchTable(spark, workspace.path("streams", "product_mean_scoring", "requests")).read()
     refused = request_validation(spark, awkward.path).where("NOT accepted")
@@ -133,6 +135,19 @@ def test_product_mean_responses_and_rejections(spark, replay, awkward, workspace
     )
 
 
+def test_a_stream_keeps_its_model_while_a_new_one_is_saved(build, awkward, workspace, monkeypatch):
+    def retrain_first(*arguments, **options):
+        train_product_means(build.sales(*[{"quantity_invoiced": "0"}] * 5), workspace)
+        run_stream(*arguments, **options)
+
+    train_product_means(awkward.sales, workspace, LENIENT)
+    monkeypatch.setattr(serving, "run_stream", retrain_first)
+    responses = serving.serve_product_means(
+        awkward.stream("score_requests"), awkward.inventory, awkward.purchases, workspace
+    )
+    assert_matches_sql(responses, streams_sql.STREAM_PRODUCT_MEAN_SCORING, awkward.path)
+
+
 def test_the_staged_model_answers_as_it_scores_in_batch(spark, replay, awkward, trained):
     def serve(requests):
         return serving.serve_staged_model(requests, awkward.inventory, awkward.purchases, trained)
