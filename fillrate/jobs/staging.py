@@ -26,21 +26,22 @@ class Staged(NamedTuple):
     manifest: dict[str, Any]
 
 
-def deploy_to_staging(workspace: Workspace) -> dict[str, Any]:
+def deploy_to_staging(workspace: Workspace, candidate: Workspace | None = None) -> dict[str, Any]:
     """Copy model, report and settings into a new bundle, and return its manifest.
 
     The manifest is written last and names the bundle, so it switches from one complete bundle to
     the next, and earlier bundles remain for a rollback. A failed gate does not prevent staging.
+    ``candidate`` names a retrained model to stage in place of the workspace's own.
     """
-    spark = workspace.spark
+    spark, candidate = workspace.spark, candidate or workspace
     parts = {
-        "model": workspace.model,
-        "metrics": workspace.training_report,
-        "config": workspace.model_settings,
+        "model": candidate.model,
+        "metrics": candidate.training_report,
+        "config": candidate.model_settings,
     }
     for part, path in parts.items():
         files.require(spark, path, f"{part} to stage", "Run the training job first.")
-    report = files.read_json(spark, workspace.training_report)
+    report = files.read_json(spark, candidate.training_report)
     gate = report.get("promotion_check") or {}
     allowed = gate.get(GATE) is True
 

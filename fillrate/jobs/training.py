@@ -18,8 +18,8 @@ from fillrate.jobs.workspace import Workspace
 from fillrate.models.baseline import measure
 from fillrate.models.inspection import input_importances
 from fillrate.models.product_mean import ProductMeanModel
-from fillrate.models.trees import TreeModel, boosted_trees, trainer
-from fillrate.operators.datasets import training_dataset
+from fillrate.models.trees import Trainer, TreeModel, boosted_trees, trainer
+from fillrate.operators.datasets import LINE_INPUTS, training_dataset
 from fillrate.operators.features import product_history
 from fillrate.operators.lines import valid_lines
 from fillrate.operators.splits import holdout_split, ordered_split
@@ -29,6 +29,7 @@ from fillrate.sources.schemas import SALES
 from fillrate.sources.stored import write_table
 from fillrate.sources.tables import Sources
 from fillrate.toolkit import files
+from fillrate.toolkit.joins import broadcast_if_small, lookup
 from fillrate.toolkit.scratch import materialize
 from fillrate.toolkit.session import run_together
 
@@ -48,7 +49,7 @@ def feature_dataset(sources: Sources) -> DataFrame:
 
 def holdout_dataset(sources: Sources, training: Training = Training()) -> DataFrame:
     """The feature dataset, computed once, with the seeded holdout marked ``is_test``."""
-    return holdout_split(materialize(feature_dataset(sources)), training)
+    return materialize(_marked_dataset(sources, training))
 
 
 def ordered_lines(
@@ -61,36 +62,43 @@ def ordered_lines(
 
 def train(sources: Sources, workspace: Workspace, settings: Settings = DEFAULTS) -> Report:
     """Validate the sources, then fit, measure and save the boosted candidate."""
-    return behind_gate(
-        sources,
-        workspace.path("validation", "training"),
-        settings.strict,
-        lambda: fit_candidate(sources, workspace, settings),
+    checks = workspace.path("validation", "training")
+    report = behind_gate(
+        sources, checks, settings, lambda: fit_candidate(sources, workspace, settings)
     )
+    source_rows = files.read_json(workspace.spark, f"{checks}/validation.json")["row_counts"]
+    report["row_counts"] = source_rows | report["row_counts"]
+    files.write_json(workspace.spark, workspace.training_report, report)
+    return report
 
 
 def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = DEFAULTS) -> Report:
-    """The part of ``train`` that follows validation; it learns from the valid lines only.
-
-    The dataset and its split are kept beside the model. The model that was measured is the one
-    that is saved, whether or not it passes the gate.
-    """
-    spark = workspace.spark
-    dataset = write_table(feature_dataset(sources), workspace.path("artifacts", "feature_dataset"))
-    split = holdout_split(dataset, settings.training)
+    """The part of ``train`` that follows validation; it learns from the valid lines only."""
+    split = write_table(_marked_dataset(sources, settings.training), workspace.dataset)
     with trainer(split.where("NOT is_test"), settings.training) as prepared:
         model = prepared.fit(boosted_trees(settings.training))
-    scored = model.transform(split.where("is_test"))
-    membership = split.select("so_number", "is_test")
-    report, source_rows, _, _ = run_together(
+    return save_candidate(workspace, model, prepared, split.where("is_test"), settings)
+
+
+def save_candidate(
+    workspace: Workspace, model: TreeModel, prepared: Trainer, test: DataFrame, settings: Settings
+) -> Report:
+    """Measure a model and save it with its settings and its report, beside its stored dataset.
+
+    These four are what scoring, staging, diagnosis and explanation read. The model that was
+    measured is the one that is saved, whether or not it passes the gate.
+    """
+    spark, bands = workspace.spark, settings.risk_bands
+    report, _ = run_together(
         spark,
-        lambda: _compare(scored, prepared.train_rows, prepared.mean, settings.risk_bands),
-        lambda: {schema.name: rows.count() for rows, schema in sources.with_schemas()},
-        lambda: write_table(membership, workspace.path("artifacts", "split")),
+        lambda: _compare(model.transform(test), prepared.train_rows, prepared.mean, bands),
         lambda: model.save(workspace.model),
     )
-    report["row_counts"] = source_rows | report["row_counts"]
-    report |= {"model_version": model.version, "input_importances": input_importances(model)}
+    report |= {
+        "model_version": model.version,
+        "input_importances": input_importances(model),
+        "categories": prepared.preprocessing.coverage,
+    }
     files.write_json(spark, workspace.model_settings, asdict(settings))
     files.write_json(spark, workspace.training_report, report)
     logger.info("Saved model %s; gate passed: %s.", model.version, report["promotion_check"][GATE])
@@ -98,21 +106,17 @@ def fit_candidate(sources: Sources, workspace: Workspace, settings: Settings = D
 
 
 def saved_settings(workspace: Workspace) -> Settings:
-    """The settings that the saved candidate was trained with. They reproduce its holdout."""
+    """The settings that the saved candidate was trained with."""
     for path in (workspace.model, workspace.model_settings):
         files.require(workspace.spark, path, "trained model", "Run the training job first.")
     return Settings.from_mapping(files.read_json(workspace.spark, workspace.model_settings))
 
 
-def candidate_and_holdout(sources: Sources, workspace: Workspace) -> tuple[TreeModel, DataFrame]:
-    """The saved candidate, and the feature dataset with the lines that its training held out."""
-    training = saved_settings(workspace).training
-    model, split = run_together(
-        workspace.spark,
-        lambda: TreeModel.load(workspace.spark, workspace.model),
-        lambda: holdout_dataset(sources, training),
-    )
-    return model, split
+def saved_candidate(workspace: Workspace) -> tuple[TreeModel, DataFrame]:
+    """The saved candidate, and the lines of its training and its test as they were at the time."""
+    model = TreeModel.load(workspace.spark, workspace.model)
+    files.require(workspace.spark, workspace.dataset, "dataset", "Run the training job again.")
+    return model, workspace.spark.read.parquet(workspace.dataset)
 
 
 def train_product_means(
@@ -157,6 +161,17 @@ def train_product_means(
     return report
 
 
+def _marked_dataset(sources: Sources, training: Training) -> DataFrame:
+    """``feature_dataset`` with ``is_test``. The narrow lines are split while the history is built."""
+    lines = valid_lines(sources.sales).select("so_number", *LINE_INPUTS, TARGET)
+    marked, history = run_together(
+        sources.spark,
+        lambda: holdout_split(materialize(lines), training),
+        lambda: broadcast_if_small(product_history(sources.inventory, sources.purchases)),
+    )
+    return lookup(marked, history, "product")
+
+
 def _compare(
     scored_test: DataFrame,
     train_rows: int,

@@ -25,6 +25,15 @@ class Workspace:
         """A place below the root."""
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def within(self, *parts: str) -> Workspace:
+        """A workspace below this one, for a candidate that must not replace this one's."""
+        return Workspace(self.spark, self.path(*parts))
+
+    @property
+    def dataset(self) -> str:
+        """The lines that the candidate was trained and tested on, told apart by ``is_test``."""
+        return self.path("artifacts", "feature_dataset")
+
     @property
     def model(self) -> str:
         """The trained candidate with its preprocessing."""

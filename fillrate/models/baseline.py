@@ -24,11 +24,16 @@ def mean_rate(rate: Column) -> Column:
 def training_mean(train: DataFrame) -> tuple[int, float]:
     """The number of training lines and their mean rate. Fails if there are none."""
     lines, mean = train.agg(F.count(TARGET), mean_rate(F.col(TARGET))).first()
-    if not lines:
-        raise InvalidDataError("There is no training line to learn from.")
+    require_lines(lines)
     return lines, mean
 
 
+def require_lines(count: int | None) -> None:
+    """Refuse to fit a model to nothing."""
+    if not count:
+        raise InvalidDataError("There is no training line to learn from.")
+
+
 def mean_baseline(split: DataFrame, bands: RiskBands = RiskBands()) -> DataFrame:
     """One row: the metrics of predicting the training mean for every test line."""
     train_rows, mean = training_mean(split.where("NOT is_test"))

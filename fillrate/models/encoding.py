@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from fillrate.columns import UNKNOWN
 from fillrate.operators.datasets import model_inputs
+from fillrate.operators.features import INVENTORY_FEATURES, PURCHASE_FEATURES
 from fillrate.toolkit import files
 from fillrate.toolkit.joins import broadcast_if_small, lookup
 from fillrate.toolkit.quantiles import exact_quantiles
 from fillrate.toolkit.ranking import Numbered, with_position
 from fillrate.toolkit.session import run_together
 
+_PRODUCT_FEATURES = {*INVENTORY_FEATURES.columns, *PURCHASE_FEATURES.columns}
 _VOCABULARY_DDL = "feature STRING, category STRING, slot BIGINT, train_rows BIGINT"
 
 
@@ -36,7 +38,9 @@ def filled_category(column: str) -> str:
 
 def training_medians(train: DataFrame) -> dict[str, float]:
     """The exact median of each numeric input that has any training value."""
-    quantiles = exact_quantiles(train, model_inputs(train).numeric, [0.5])
+    numeric = model_inputs(train).numeric
+    of_products = [column for column in numeric if column in _PRODUCT_FEATURES]
+    quantiles = exact_quantiles(train, numeric, [0.5], repeating=of_products)
     return {column: median for column, (median,) in quantiles.items()}
 
 

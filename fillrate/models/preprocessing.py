@@ -1,16 +1,17 @@
 """The MLlib stages that turn a dataset row into a tree model's feature vector.
 
-Training time grows with the vector's width, so only categories that cover a minimum share of the
-training lines get an indicator. That allows at most one over that share per input, whatever the
-size of the catalogue. Rarer ones are treated as unseen and set no indicator; such a product is
-still described by its stock and purchase features.
+Numeric inputs come first in the vector, then one indicator per category. A category with fewer lines
+than a leaf needs could never be split on and gets none. MLlib's trees hold every line as a dense
+array, so their time and memory grow with the width; beyond ``max_indicators`` the rarest categories
+are treated as unseen too. Such a product is still described by its stock and purchase features.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,60 +22,97 @@ from fillrate.models.encoding import (
     training_medians,
 )
 from fillrate.operators.datasets import model_inputs
+from fillrate.settings import Training
+from fillrate.toolkit.scratch import materialize, small_table
 from fillrate.toolkit.session import run_together
 
 FEATURES = "features"
 
-# A slot of the vector is named after its input, then this separator, then what was made of it.
-SLOT_SEPARATOR = "__"
+# The stages write an input to new columns with these endings, so that the review rules still see
+# which history was missing.
+_PREPARED, _ONE_HOT = "__prepared", "__one_hot"
 
 
-def fit_preprocessing(train: DataFrame, min_category_share: float) -> PipelineModel:
-    """Learn medians and frequent categories, and return stages that impute and encode with them.
+class Slot(NamedTuple):
+    """A place in the vector: a numeric ``input``, or whether it has the ``category`` of a number."""
 
-    Numeric inputs come first in the vector, and one without any training value is left out. The
-    stages write to new columns, so the review rules still see which history was missing.
-    """
-    medians, categories = run_together(
-        train.sparkSession,
-        lambda: training_medians(train),
-        lambda: _frequent_categories(train, min_category_share),
-    )
-    slots = {
-        f"{name}{SLOT_SEPARATOR}filled": filled_number(name, median)
-        for name, median in medians.items()
-    }
-    slots |= {
-        f"{name}{SLOT_SEPARATOR}is_{number}": f"double({filled_category(name)} = {_literal(value)})"
-        for number, (name, value) in enumerate(categories)
-    }
-    selected = ", ".join(["*", *(f"{sql} AS {slot}" for slot, sql in slots.items())])
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT {selected} FROM __THIS__"),
-            VectorAssembler(inputCols=list(slots), outputCol=FEATURES),
-        ]
-    )
+    input: str
+    category: int | None = None
 
 
-def with_features(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the feature vector that the first two stages of a fitted model describe.
+class Preprocessing(NamedTuple):
+    """The fitted stages, and per categorical input how much of it is treated as unseen."""
 
-    The vector is built from one array, four times faster than by the assembler itself. That stays
-    in the saved model so that any MLlib user can apply it.
-    """
-    slots, assembler = fitted.stages[:2]
-    vector = array_to_vector(F.expr(f"array({', '.join(assembler.getInputCols())})"))
-    return slots.transform(rows).withColumn(FEATURES, vector)
+    fitted: PipelineModel
+    coverage: dict[str, dict[str, int]]
 
 
-def _frequent_categories(train: DataFrame, min_share: float) -> list[tuple[str, str]]:
+def fit_preprocessing(train: DataFrame, training: Training = Training()) -> Preprocessing:
+    """Learn medians and categories. A numeric input without any training value is left out."""
+    medians, (categories, coverage) = run_together(
+        train.sparkSession, lambda: training_medians(train), lambda: _categories(train, training)
+    )
+    prepared = {name: filled_number(name, median) for name, median in medians.items()}
+    prepared |= {name: _category_number(name, known) for name, known in categories.items()}
+    selected = ", ".join(["*", *(f"{sql} AS {prepared_column(n)}" for n, sql in prepared.items())])
+    stages = [SQLTransformer(statement=f"SELECT {selected} FROM __THIS__")]
+
+    one_hot = [name + _ONE_HOT for name in categories]
+    if categories:
+        # The encoder drops the highest number of each input, which stands for all unseen values.
+        unseen = {prepared_column(name): len(known) for name, known in categories.items()}
+        highest = small_table(train.sparkSession, [unseen], ", ".join(f"{n} INT" for n in unseen))
+        stages.append(OneHotEncoder(inputCols=list(unseen), outputCols=one_hot).fit(highest))
+    parts = [*map(prepared_column, medians), *one_hot]
+    stages.append(VectorAssembler(inputCols=parts, outputCol=FEATURES))
+    return Preprocessing(PipelineModel(stages), coverage)
+
+
+def prepared_column(name: str) -> str:
+    """The column that holds an input after imputation, or the number of its category."""
+    return name + _PREPARED
+
+
+def slots(fitted: PipelineModel) -> list[Slot]:
+    """What each place in the feature vector of a fitted model stands for."""
+    (assembler,) = (stage for stage in fitted.stages if isinstance(stage, VectorAssembler))
+    numeric = [name for name in assembler.getInputCols() if name.endswith(_PREPARED)]
+    return [Slot(name.removesuffix(_PREPARED)) for name in numeric] + [
+        Slot(name.removesuffix(_PREPARED), number)
+        for stage in fitted.stages
+        if isinstance(stage, OneHotEncoderModel)
+        for name, size in zip(stage.getInputCols(), stage.categorySizes)
+        for number in range(size - 1)
+    ]
+
+
+def _categories(
+    train: DataFrame, training: Training
+) -> tuple[dict[str, list[str]], dict[str, dict[str, int]]]:
+    """By input, the sorted categories that get an indicator, and the counts of what gets none."""
     columns = model_inputs(train).categorical
-    min_lines = min_share * train.count()
-    frequent = category_counts(train, columns).where(F.col("train_rows") >= min_lines)
-    return [(columns[row.feature_no], row.category) for row in sorted(frequent.collect())]
-
-
-def _literal(text: str) -> str:
-    """SQL for a name from the data. As bytes it needs no escaping, whatever it contains."""
-    return f"string(X'{text.encode().hex()}')"
+    counts = materialize(category_counts(train, columns))
+    commonest = counts.where(F.col("train_rows") >= training.min_leaf_lines).orderBy(
+        F.desc("train_rows"), "feature_no", "category"
+    )
+    chosen = sorted(commonest.limit(training.max_indicators).collect())
+    totals = counts.groupBy("feature_no").agg(F.count("*"), F.sum("train_rows")).collect()
+
+    categories, coverage = {}, {}
+    for number, distinct, lines in sorted(totals):
+        own = [row for row in chosen if row.feature_no == number]
+        if own:
+            categories[columns[number]] = [row.category for row in own]
+        coverage[columns[number]] = {
+            "indicators": len(own),
+            "unseen_categories": distinct - len(own),
+            "unseen_lines": lines - sum(row.train_rows for row in own),
+        }
+    return categories, coverage
+
+
+def _category_number(column: str, known: list[str]) -> str:
+    """SQL for a category's place among the known ones. As bytes, names need no escaping."""
+    listed = ", ".join(f"X'{category.encode().hex()}'" for category in known)
+    place = f"array_position(CAST(array({listed}) AS array<string>), {filled_category(column)})"
+    return f"double(pmod({place} - 1, {len(known) + 1}))"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, TARGET
 from fillrate.models import Model
-from fillrate.models.baseline import mean_rate, training_mean
+from fillrate.models.baseline import MEAN_DECIMALS, mean_rate, require_lines
 from fillrate.toolkit import files
+from fillrate.toolkit.scratch import materialize_and_measure
 
 _MEANS_DDL = "product STRING, train_rows BIGINT, product_mean DOUBLE"
 
@@ -26,11 +27,15 @@ class ProductMeanModel(Model):
     @classmethod
     def fit(cls, train: DataFrame) -> ProductMeanModel:
         """Learn from valid lines. The global mean is over lines, not over products."""
-        train_rows, global_mean = training_mean(train)
-        means = train.groupBy("product").agg(
-            F.count("*").alias("train_rows"), mean_rate(F.col(TARGET)).alias("product_mean")
+        totals = train.groupBy("product").agg(
+            F.count("*").alias("train_rows"),
+            mean_rate(F.col(TARGET)).alias("product_mean"),
+            F.sum(TARGET).alias("total"),
         )
-        return cls(means, global_mean, train_rows)
+        overall = F.round(F.try_divide(F.sum("total"), F.sum("train_rows")), MEAN_DECIMALS)
+        means, (lines, global_mean) = materialize_and_measure(totals, F.sum("train_rows"), overall)
+        require_lines(lines)
+        return cls(means.drop("total"), global_mean, lines)
 
     def product_table(self, history: DataFrame | None) -> DataFrame:
         """The means. History is optional and only passed on, for the review rules."""

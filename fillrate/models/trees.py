@@ -17,7 +17,7 @@ from fillrate.errors import MissingInputError
 from fillrate.functions.rates import clip_rate
 from fillrate.models import Model
 from fillrate.models.baseline import training_mean
-from fillrate.models.preprocessing import FEATURES, fit_preprocessing, with_features
+from fillrate.models.preprocessing import FEATURES, Preprocessing, fit_preprocessing
 from fillrate.operators.datasets import WEIGHT
 from fillrate.operators.lines import with_order_value
 from fillrate.settings import Training
@@ -25,10 +25,11 @@ from fillrate.toolkit import files
 from fillrate.toolkit.scratch import cached, shared_folder
 from fillrate.toolkit.session import run_together
 
-# Boosting passes over the training lines twice per tree. Small inputs are kept to a few tasks
-# that are worth their launch, and large ones are cut into tasks that fit in memory.
+# Boosting passes over the training lines twice per tree. A task gets enough lines to be worth its
+# launch; from this many tasks on they grow, up to what fits in memory.
 _FEWEST_LINES_PER_TASK = 30_000
-_MOST_LINES_PER_TASK = 1_000_000
+_SMALL_TASKS = 256
+_MOST_LINES_PER_TASK = 250_000
 
 
 def boosted_trees(training: Training = Training()) -> GBTRegressor:
@@ -83,7 +84,7 @@ class TreeModel(Model):
 
     def transform(self, dataset: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the prediction, clipped to [0, 1], to rows that hold the model's inputs."""
-        scored = self.fitted.stages[-1].transform(with_features(self.fitted, dataset))
+        scored = self.fitted.transform(dataset)
         return scored.select(*dataset.columns, clip_rate("prediction").alias(output))
 
     def product_table(self, history: DataFrame | None) -> DataFrame:
@@ -113,22 +114,22 @@ class Trainer:
 
     train_rows: int
     mean: float
-    preprocessing: PipelineModel
+    preprocessing: Preprocessing
     vectors: DataFrame
 
     def fit(self, regressor: Estimator) -> TreeModel:
         """Fit a regressor on all lines, weighted if they carry a weight."""
         weighting = {regressor.weightCol: WEIGHT} if WEIGHT in self.vectors.columns else {}
         fitted = regressor.fit(self.vectors, weighting)
-        return TreeModel(PipelineModel([*self.preprocessing.stages, fitted]))
+        return TreeModel(PipelineModel([*self.preprocessing.fitted.stages, fitted]))
 
 
 @contextmanager
 def trainer(train: DataFrame, training: Training = Training()) -> Iterator[Trainer]:
     """Prepare stored training lines for fitting, and free them afterwards.
 
-    MLlib's seeded draws depend on how rows are laid out. Placing and sorting the lines by their
-    number makes a fit repeatable, whatever files the lines came from.
+    MLlib's seeded draws depend on how rows are laid out. The lines are placed and sorted by their
+    number alone, so a fit is the same whatever files they came from and whatever machines run it.
     """
     spark = train.sparkSession
     # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
@@ -136,16 +137,16 @@ def trainer(train: DataFrame, training: Training = Training()) -> Iterator[Train
     (train_rows, mean), preprocessing = run_together(
         spark,
         lambda: training_mean(train),
-        lambda: fit_preprocessing(train, training.min_category_share),
+        lambda: fit_preprocessing(train, training),
     )
     tasks = max(
-        min(math.ceil(train_rows / _FEWEST_LINES_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(train_rows / _FEWEST_LINES_PER_TASK), _SMALL_TASKS),
         math.ceil(train_rows / _MOST_LINES_PER_TASK),
     )
     lines = train.repartition(tasks, "so_number").sortWithinPartitions("so_number")
     weight = [WEIGHT] if WEIGHT in lines.columns else []
     label = F.col(TARGET).alias("label")
-    vectors = with_features(preprocessing, lines).select(FEATURES, label, *weight)
+    vectors = preprocessing.fitted.transform(lines).select(FEATURES, label, *weight)
     with cached(vectors):
         yield Trainer(train_rows, mean, preprocessing, vectors)
 

@@ -174,7 +174,8 @@ def feedback_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "model_name STRING, train_rows BIGINT, excluded_rows BIGINT, reweighted_rows BIGINT, "
         f"added_rows BIGINT, test_rows BIGINT, {_METRICS_DDL}, {GATE} BOOLEAN, "
-        "reviewed_test_rows BIGINT, reviewed_mae DOUBLE, is_selected BOOLEAN",
+        "reviewed_test_rows BIGINT, reviewed_mae DOUBLE, validation_mae DOUBLE, "
+        "is_selected BOOLEAN",
     )
 
 

@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 from fillrate.columns import PREDICTION, SHORTFALL, TARGET
 from fillrate.errors import InvalidDataError, MissingInputError
 from fillrate.functions.metrics import GATE, METRIC_NAMES
-from fillrate.jobs import diagnosis, human_loop, monitoring, retraining, scoring, staging, training
-from fillrate.models.confidence import LOW_CONFIDENCE
+from fillrate.jobs import (
+    diagnosis,
+    explanations,
+    human_loop,
+    monitoring,
+    retraining,
+    scoring,
+    staging,
+    training,
+)
+from fillrate.jobs.workspace import Workspace
+from fillrate.models.confidence import LOW_CONFIDENCE, ConfidenceModel
 from fillrate.models.trees import TreeModel
 from fillrate.operators.feedback import latest_forms
 from fillrate.operators.lines import scorable_lines, valid_lines
@@ -51,7 +61,10 @@ def test_training_reports_and_keeps_what_it_used(spark, sample, training_run, he
     assert sum(importances.values()) == pytest.approx(1)
     assert not {"so_number", "row_no", "quantity_invoiced", TARGET} & set(importances)
 
-    split = spark.read.parquet(workspace.path("artifacts", "split"))
+    products = report["categories"]["product"]
+    assert products["indicators"] > 1 and products["unseen_lines"] < report["row_counts"]["train"]
+
+    split = spark.read.parquet(workspace.dataset)
     quarantine = spark.read.parquet(workspace.path("validation", "training", "quarantine"))
     assert set(column("so_number", split.where("is_test"))) == set(held_out)
     assert split.count() + quarantine.count() == report["row_counts"]["sales_invoiced"]
@@ -82,6 +95,7 @@ def test_jobs_name_the_input_that_they_lack(build, workspace):
         lambda: scoring.score_with_product_means(sources.sales, workspace),
         lambda: scoring.build_review_queue(workspace),
         lambda: diagnosis.diagnose(sources, workspace),
+        lambda: explanations.explain(sources, workspace),
         lambda: staging.deploy_to_staging(workspace),
         lambda: staging.load_staged(workspace),
     ):
@@ -124,7 +138,7 @@ def test_staging_bundles_the_same_model(spark, sample, trained):
     assert datetime.fromisoformat(manifest["deployment_timestamp"]).utcoffset() == timedelta(0)
 
     staged = staging.load_staged(trained)
-    dataset = spark.read.parquet(trained.path("artifacts", "feature_dataset"))
+    dataset = spark.read.parquet(trained.dataset)
     both = staged.model.transform(TreeModel.load(spark, trained.model).transform(dataset), "staged")
     assert both.where(F.col("staged") != F.col(PREDICTION)).isEmpty()
     assert (staged.settings, staged.model.version) == (LENIENT, manifest["model_version"])
@@ -153,8 +167,22 @@ def test_diagnosis_agrees_with_training_and_with_the_single_queries(
         )
 
 
-def test_diagnosis_without_predictions_marks_that_section(build, trained):
-    assert diagnosis.diagnose(build.sources(), trained)["review_queue"] == {"available": False}
+def test_diagnosis_keeps_its_test_lines_on_other_sources_and_needs_no_predictions(
+    build, trained, training_run
+):
+    report = diagnosis.diagnose(build.sources(), trained)
+    assert report["review_queue"] == {"available": False}
+    assert report["metrics"] == pytest.approx(training_run[1]["candidate"])
+
+
+def test_explanations_add_up_to_the_scores_and_cancel_over_the_training_lines(spark, sample, trained):
+    rows = by("so_number", explanations.explain(sample.sources, trained))
+    assert len(rows) == scorable_lines(sample.sales).count()
+    for row in rows.values():
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.raw_score, abs=1e-9)
+    train = column("so_number", spark.read.parquet(trained.dataset).where("NOT is_test"))
+    means = [fmean(values) for values in zip(*(rows[line].contributions for line in train))]
+    assert means == pytest.approx([0] * 26, abs=1e-9)
 
 
 def test_product_mean_training_refuses_unusable_sales(build, workspace):
@@ -232,14 +260,24 @@ def test_retraining_registers_one_version_and_ignores_later_history(spark, sampl
     assert sorted(registry) == list(range(1, 12))
     assert (registry[11].deployment_stage, registry[11].approved_by) == (report["next_stage"], None)
 
+    candidate = Workspace(spark, report["candidate"])
+    manifest = staging.deploy_to_staging(workspace, candidate)
+    assert staging.load_staged(workspace).model.version == manifest["model_version"]
+    assert manifest["production_promotion_allowed"]
+    assert scoring.score(sample.sources, candidate, LENIENT).rows_scored == len(lines)
+
 
 def test_retraining_needs_four_deliveries(build, sample, workspace):
     with pytest.raises(InvalidDataError, match="at least 4 deliveries"):
         retraining.retrain(build.sources(), build.log(), sample.registry, workspace)
 
 
-def test_lines_of_low_confidence_are_reviewed_and_do_have_larger_errors(sample, trained, held_out):
+def test_lines_of_low_confidence_are_reviewed_and_do_have_larger_errors(
+    sample, trained, held_out, monkeypatch
+):
     rows = by("so_number", human_loop.route_unsure_lines(sample.sources, trained))
+    monkeypatch.setattr(ConfidenceModel, "fit", pytest.fail)
+    assert by("so_number", human_loop.route_unsure_lines(sample.sources, trained)) == rows
     assert len(rows) == scorable_lines(sample.sales).count()
     assert all((LOW_CONFIDENCE in row.review_reason) == row.low_confidence for row in rows.values())
     assert all(row.review_required for row in rows.values() if row.low_confidence)
@@ -276,16 +314,18 @@ def test_feedback_drops_reweights_and_adds_lines(build):
     }
 
 
-def test_feedback_retraining_keeps_the_better_model(spark, sample, workspace):
+def test_feedback_retraining_keeps_the_better_model(sample, workspace):
     plain, informed = human_loop.retrain_with_feedback(
         sample.sources, sample.review_forms, workspace, FEW_TREES
     )
     assert (plain["excluded_rows"], plain["reweighted_rows"], plain["added_rows"]) == (0, 0, 0)
     assert informed["excluded_rows"] > 0 and informed["reweighted_rows"] > 0
     (selected,) = [record for record in (plain, informed) if record["is_selected"]]
-    assert selected["mae"] == min(plain["mae"], informed["mae"]) and selected[GATE]
+    assert selected["validation_mae"] == min(plain["validation_mae"], informed["validation_mae"])
+    assert selected[GATE] and plain["train_rows"] == pytest.approx(3.2 * plain["test_rows"], abs=5)
 
-    saved = TreeModel.load(spark, workspace.path("feedback_retraining", "model"))
+    staging.deploy_to_staging(workspace, workspace.within("feedback_retraining"))
+    saved = staging.load_staged(workspace).model
     rows = saved.transform(training.holdout_dataset(sample.sources).where("is_test")).collect()
     assert fmean(
         abs(row[TARGET] - row[PREDICTION]) for row in rows

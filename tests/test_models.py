@@ -1,11 +1,15 @@
 """Tree models: accuracy on held-out lines, repeatability, and odd inputs."""
 
+from concurrent.futures import ProcessPoolExecutor
 from dataclasses import replace
+from itertools import combinations, permutations
+from multiprocessing import get_context
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.columns import PREDICTION, TARGET
@@ -13,6 +17,7 @@ from fillrate.errors import InvalidDataError
 from fillrate.jobs.training import holdout_dataset
 from fillrate.models import inspection, trees
 from fillrate.models.preprocessing import fit_preprocessing
+from fillrate.models.shapley import Explainer
 from fillrate.operators.lines import dated, valid_lines
 from fillrate.plans import training as queries
 from fillrate.settings import Training
@@ -73,7 +78,10 @@ def test_a_fit_depends_neither_on_storage_order_nor_on_test_targets(split):
     assert predictions(altered) == predictions(split)
 
 
-def test_vectors_hold_medians_then_frequent_categories(build):
+@pytest.mark.parametrize(
+    "training", [Training(min_leaf_lines=2), Training(min_leaf_lines=1, max_indicators=2)]
+)
+def test_vectors_hold_medians_then_frequent_categories(build, training):
     ddl = "size INT, never DOUBLE, colour STRING"
     train = build.table(
         ddl,
@@ -83,18 +91,80 @@ def test_vectors_hold_medians_then_frequent_categories(build):
         (10, None, None),
         (None, None, "rare"),
     )
-    fitted = fit_preprocessing(train, min_category_share=0.3)
+    fitted, coverage = fit_preprocessing(train, training)
     new = build.table(ddl, (None, 1.0, "red"), (7, 1.0, None), (7, 1.0, "rare"), (7, 1.0, "new"))
     encoded = fitted.transform(new)
     assert [list(vector.toArray()) for vector in column("features", encoded)] == [
         [2.5, 0, 1], [7, 1, 0], [7, 0, 0], [7, 0, 0],
     ]
     assert column("size", encoded)[0] is None
+    assert coverage == {"colour": {"indicators": 2, "unseen_categories": 1, "unseen_lines": 1}}
+
+
+def test_a_vendor_with_a_thousandth_of_the_lines_can_be_split_on(spark):
+    lines = spark.range(40_000).selectExpr(
+        "string(id) AS so_number",
+        "if(id < 40, 'failing', string(id % 200)) AS inv_vendor",
+        f"double(id >= 40) AS {TARGET}",
+    )
+    scored = trees.fit_tree_model(lines, trees.decision_tree()).transform(lines)
+    assert scored.where(F.col(PREDICTION) != F.col(TARGET)).isEmpty()
+
+
+def test_a_fit_is_the_same_on_any_number_of_cores(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    noise = [f"rand({seed}) AS {name}" for seed, name in enumerate(["a", "b", TARGET])]
+    spark.range(70_000).selectExpr("string(id) AS so_number", *noise).write.parquet(path)
+    with ProcessPoolExecutor(1, get_context("spawn")) as other_machine:
+        on_two_cores = other_machine.submit(fitted_rates, "local[2]", path)
+        assert fitted_rates(spark.sparkContext.master, path) == pytest.approx(on_two_cores.result())
+
+
+def fitted_rates(master, path):
+    spark = SparkSession.builder.master(master).config("spark.ui.enabled", "false").getOrCreate()
+    lines = spark.read.parquet(path)
+    scored = trees.fit_tree_model(lines, trees.decision_tree()).transform(lines)
+    return column(PREDICTION, scored.orderBy("so_number").limit(2000))
+
+
+def test_contributions_are_the_shapley_values_over_all_training_lines(build):
+    chance = np.random.default_rng(0)
+    inputs = ["size", "price", "colour", "unused"]
+    ddl = "size DOUBLE, price DOUBLE, colour STRING, unused DOUBLE"
+    colours = ["red", "blue", None]
+    lines = [(*chance.integers(0, 9, 2).tolist(), colours[at % 3], None) for at in range(40)]
+    lines[0] = (None, *lines[0][1:])
+    rate = "(int(nvl(size, 0) > 3 AND colour <=> 'red') + price / 9) / 2"
+    train = build.table(ddl, *lines).selectExpr("*", f"{rate} AS {TARGET}", "'' AS so_number")
+    training = Training(trees=5, max_depth=3, min_leaf_lines=2, learning_rate=0.2)
+    model = trees.fit_tree_model(train, trees.boosted_trees(training), training)
+
+    asked = [lines[0], lines[3], (8, 0, "green", 1.0)]
+    subsets = [frozenset(some) for n in range(5) for some in combinations(range(4), n)]
+    blends = [
+        tuple(line[at] if at in taken else other[at] for at in range(4))
+        for line in asked
+        for taken in subsets
+        for other in lines
+    ]
+    scores = column("prediction", model.fitted.transform(build.table(ddl, *blends)))
+    worths = np.reshape(scores, (len(asked), len(subsets), -1)).mean(axis=2)
+
+    explained = Explainer.fit(model, train).transform(build.table(ddl, *asked)).collect()
+    for row, by_subset in zip(explained, worths):
+        worth, values = dict(zip(subsets, by_subset)), np.zeros(4)
+        for order in permutations(range(4)):
+            for n, player in enumerate(order):
+                values[player] += (worth[frozenset(order[: n + 1])] - worth[frozenset(order[:n])]) / 24
+        assert row.contributions == pytest.approx(values, abs=1e-9) and row.contributions[3] == 0
+        assert (row.base_value, row.raw_score) == pytest.approx((by_subset[0], by_subset[-1]))
+        assert row.main_risk_input == (inputs[values.argmin()] if values.min() < -1e-6 else None)
+    assert any(row.contributions[2] for row in explained)
 
 
 def test_any_name_survives_saving_as_a_category(build, tmp_path):
     names = build.table("name STRING", *zip(["", *ODD_NAMES]))
-    fit_preprocessing(names, min_category_share=0.01).save(str(tmp_path / "stages"))
+    fit_preprocessing(names, Training(min_leaf_lines=1)).fitted.save(str(tmp_path / "stages"))
     vectors = column(
         "features", PipelineModel.load(str(tmp_path / "stages")).transform(names.orderBy("name"))
     )
