@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fillrate.errors import FillrateError
 from fillrate.jobs import (
     diagnosis,
+    explanations,
     human_loop,
     ingest,
     monitoring,
+    release,
     retraining,
     scoring,
     screening,
@@ -26,6 +28,7 @@ from fillrate.jobs import (
     training,
 )
 from fillrate.jobs.feature_tables import InventoryFeatures
+from fillrate.jobs.feature_versions import FeatureVersions
 from fillrate.jobs.sales_history import SalesHistory
 from fillrate.jobs.score_cycle import ScoreCycle
 from fillrate.jobs.workspace import Workspace
@@ -34,6 +37,7 @@ from fillrate.plans.catalogue import named_queries
 from fillrate.plans.scoring import current_predictions
 from fillrate.settings import Settings
 from fillrate.sources.csv_files import read_predictions
+from fillrate.sources.schemas import SOURCE_SCHEMAS
 from fillrate.sources.stored import write_table
 from fillrate.sources.tables import DataFolder
 from fillrate.streaming import outcomes, serving, upkeep
@@ -60,10 +64,18 @@ class Run:
 
 def validate(run: Run) -> dict[str, Any]:
     """Check every delivery and write the findings."""
-    _, summary = screening.validate(run.data.sources, run.workspace.path("validation", "sources"))
-    if run.settings.strict:
-        summary.raise_on_errors()
-    return asdict(summary)
+    folder = run.workspace.path("validation", "sources")
+    return asdict(screening.validate(run.data.sources, folder, run.settings).summary)
+
+
+def validate_csv(run: Run) -> dict[str, Any]:
+    """Check deliveries that lie as CSV files, each bound by its own header."""
+    paths = {schema.name: getattr(run.options, schema.name) for schema in SOURCE_SCHEMAS}
+    folder = run.workspace.path("validation", "csv_deliveries")
+    checked = screening.validate_csv_deliveries(
+        run.workspace.spark, paths, folder, run.settings, run.options.month
+    )
+    return asdict(checked.summary)
 
 
 def train(run: Run) -> dict[str, Any]:
@@ -95,7 +107,22 @@ def diagnose(run: Run) -> dict[str, Any]:
 
 def stage(run: Run) -> dict[str, Any]:
     """Deploy the saved model to staging and say whether it may go further."""
-    return staging.deploy_to_staging(run.workspace)
+    candidate = Workspace(run.workspace.spark, run.options.candidate or run.workspace.root)
+    return staging.deploy_to_staging(run.workspace, candidate)
+
+
+def explain(run: Run) -> DataFrame:
+    """Store how much each input raises or lowers the saved model's score of every line."""
+    return explanations.explain(run.data.sources, run.workspace)
+
+
+def release_gate(run: Run) -> DataFrame:
+    """Report which stage each registered model has earned."""
+    data = run.data
+    report = release.release_gate(
+        data.sources, data.prediction_log, data.registry, run.workspace, run.settings
+    )
+    return report.orderBy("model_version")
 
 
 def train_product_means(run: Run) -> dict[str, Any]:
@@ -142,6 +169,13 @@ def update_inventory_features(run: Run) -> dict[str, list[date]]:
     return {"applied": InventoryFeatures(run.workspace).apply(run.data.inventory, run.months)}
 
 
+def version_features(run: Run) -> DataFrame:
+    """Store a feature version per new delivery, and trace the logged predictions to theirs."""
+    versions = FeatureVersions(run.workspace)
+    versions.update(run.data.inventory, run.data.purchases)
+    return versions.trace(run.data.prediction_log)
+
+
 def ingest_uploads(run: Run) -> DataFrame:
     """Store the sound uploaded CSV files as typed tables and quarantine the others."""
     store = ingest.UploadStore(run.workspace)
@@ -243,10 +277,10 @@ def query(run: Run) -> DataFrame:
 
 
 BATCH_JOBS = (
-    validate, train, score, review_queue, diagnose, stage, train_product_means,
-    score_product_means, score_open_orders, review_unsure, monthly_cycle, load_sales,
-    update_inventory_features, ingest_uploads, monitor, audit, compare_models, retrain,
-    retrain_with_feedback, query,
+    validate, validate_csv, train, score, review_queue, diagnose, explain, stage, release_gate,
+    train_product_means, score_product_means, score_open_orders, review_unsure, monthly_cycle,
+    load_sales, update_inventory_features, version_features, ingest_uploads, monitor, audit,
+    compare_models, retrain, retrain_with_feedback, query,
 )
 STREAM_JOBS = (
     serve, serve_product_means, follow_purchases, follow_review_forms, follow_review_load,
@@ -295,6 +329,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[[Run], Any]) ->
         command.add_argument(
             "--include-open", action="store_true", help="score uninvoiced lines too"
         )
+    if job is validate_csv:
+        for schema in SOURCE_SCHEMAS:
+            option = f"--{schema.name.replace('_', '-')}"
+            command.add_argument(option, required=True, help="a CSV file or a folder of them")
+    if job is stage:
+        command.add_argument("--candidate", help="folder of a retrained model to stage instead")
     if job is query:
         command.add_argument("--name", required=True, choices=sorted(named_queries()))
     if job in STREAM_JOBS:

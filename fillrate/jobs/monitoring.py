@@ -14,14 +14,14 @@ from fillrate.jobs.workspace import Workspace
 from fillrate.operators import drift, feedback, monitoring
 from fillrate.operators.features import stock_history
 from fillrate.operators.lines import valid_lines
-from fillrate.operators.predictions import distinct_predictions, outcome_pairs
+from fillrate.operators.predictions import distinct_predictions, with_outcomes
 from fillrate.operators.review import route
 from fillrate.settings import DEFAULTS, Settings
 from fillrate.sources.stored import MonthlyTable, write_table
 from fillrate.sources.tables import Sources
 from fillrate.toolkit import files
 from fillrate.toolkit.joins import stack
-from fillrate.toolkit.scratch import checkpoint, materialize
+from fillrate.toolkit.scratch import materialize
 from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
@@ -62,10 +62,10 @@ def monitor(
     sources.require_columns()
     on_sources, on_lines = run_together(
         spark,
-        lambda: _source_sections(sources, log, settings),
+        lambda: _source_sections(sources, settings),
         lambda: _line_sections(sources, log, registry, settings),
     )
-    figures = stack([*on_sources, *on_lines]).groupBy("report_month").agg(
+    figures = stack([*on_sources, *on_lines]).coalesce(1).groupBy("report_month").agg(
         *(F.expr(f"max({name}) AS {name}") for name in FIGURES),
         F.expr("nvl(bool_or(retrain), false) AS retrain"),
     )
@@ -102,31 +102,37 @@ def write_audit_trail(
     return write_table(trail, workspace.path("reports", "prediction_audit"))
 
 
-def _source_sections(sources: Sources, log: DataFrame, settings: Settings) -> list[DataFrame]:
+def _source_sections(sources: Sources, settings: Settings) -> list[DataFrame]:
     """The parts of the report that need no valid lines."""
 
-    def predictions() -> DataFrame:
-        routed = route(distinct_predictions(log), settings.human_review, settings.risk_bands)
-        return monitoring.prediction_monitor(routed)
-
     def receipts() -> DataFrame:
         shift = drift.vendor_receipt_drift(sources.purchases, settings.monitoring.base_deliveries)
         return shift.selectExpr("batch_month", "psi AS vendor_receipt_psi")
 
     quality = partial(monitoring.data_quality_rates, sources)
-    return _computed(sources.spark, predictions, receipts, quality)
+    return _computed(sources.spark, receipts, quality)
 
 
 def _line_sections(
     sources: Sources, log: DataFrame, registry: DataFrame, settings: Settings
 ) -> list[DataFrame]:
-    """The parts of the report that share one computation of the valid lines."""
+    """The parts of the report that share the valid lines and the distinct predictions."""
     base = settings.monitoring.base_deliveries
-    lines = materialize(valid_lines(sources.sales).select(*ORDER_LINE, TARGET, "batch_month"))
-    pairs = outcome_pairs(log, lines)
+    lines, scores, categories = run_together(
+        sources.spark,
+        lambda: materialize(valid_lines(sources.sales).select(*ORDER_LINE, TARGET, "batch_month")),
+        lambda: materialize(distinct_predictions(log).drop("product", "pharmacy_name")),
+        lambda: materialize(
+            stock_history(sources.inventory).select("product", "inv_product_category")
+        ),
+    )
+
+    def predictions() -> DataFrame:
+        routed = route(scores, settings.human_review, settings.risk_bands)
+        return monitoring.prediction_monitor(routed)
 
     def mix() -> DataFrame:
-        return drift.mix_drift(lines, stock_history(sources.inventory), base).selectExpr(
+        return drift.mix_drift(lines, categories, base).selectExpr(
             "batch_month",
             "if(dimension = 'product', total_variation, NULL) AS product_mix_distance",
             "if(dimension = 'category', psi, NULL) AS category_psi",
@@ -140,19 +146,16 @@ def _line_sections(
         )
 
     def errors() -> DataFrame:
-        return monitoring.outcome_errors(pairs, "report_month", bands=settings.risk_bands)
-
-    def triggers() -> DataFrame:
-        by_model = monitoring.retrain_trigger(pairs, registry, settings)
-        return by_model.select("report_month", "retrain")
+        return monitoring.monthly_outcomes(with_outcomes(scores, lines), registry, settings)
 
-    return _computed(sources.spark, numbers, mix, errors, triggers)
+    return _computed(sources.spark, numbers, mix, errors, predictions)
 
 
 def _computed(spark: SparkSession, *sections: Callable[[], DataFrame]) -> list[DataFrame]:
     """Compute sections side by side, each as a few rows per ``report_month``."""
 
     def compute(section: Callable[[], DataFrame]) -> DataFrame:
-        return checkpoint(section().withColumnRenamed("batch_month", "report_month"))
+        rows = section().withColumnRenamed("batch_month", "report_month")
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
 
     return run_together(spark, *(partial(compute, section) for section in sections))

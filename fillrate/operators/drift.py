@@ -50,8 +50,11 @@ def numeric_drift(
     base_deliveries: int = Monitoring.base_deliveries,
     features: Sequence[str] = NUMERIC_FEATURES,
 ) -> DataFrame:
-    """The shift of each later delivery's numbers over the exact deciles of the base period."""
-    stored = materialize(lines.select("batch_month", *features))
+    """The shift of each later delivery's numbers over the exact deciles of the base period.
+
+    The lines are read several times, so they should be stored.
+    """
+    stored = lines.select("batch_month", *features)
     numbers = _pool_base_period(stored, base_deliveries).withColumn("n", F.lit(1))
     deciles = values_at_ranks(numbers.where("batch_month IS NULL"), features, _decile_ranks)
     bins = [

@@ -77,28 +77,28 @@ def daily_review_load(routed: DataFrame, bands: RiskBands = RiskBands()) -> Data
     )
 
 
-def outcome_errors(pairs: DataFrame, *by: str, bands: RiskBands = RiskBands()) -> DataFrame:
-    """The number of outcome pairs, their error and their recall, per group."""
-    return pairs.groupBy(*by).agg(
-        F.count("*").alias("n_pairs"),
-        metrics.mae().alias("mae"),
-        metrics.critical_high_recall(bands=bands).alias("critical_high_recall"),
-    )
-
-
 def retrain_trigger(
     pairs: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per month and production model, whether its error has outgrown its error at training."""
-    in_production = registry.where("deployment_stage = 'production'").select(
-        "model_version", without_nan("holdout_mae").alias("holdout_mae")
+    errors = pairs.groupBy("report_month", "model_version").agg(*_outcome_errors(settings))
+    return _against_training(errors, registry, settings, "inner")
+
+
+def monthly_outcomes(
+    pairs: DataFrame, registry: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per month, the error and recall of all models, and whether any is due to ``retrain``."""
+    month, version = F.col("report_month"), F.col("model_version")
+    errors = pairs.groupingSets([[month], [month, version]], month, version).agg(
+        *_outcome_errors(settings)
     )
-    errors = outcome_errors(pairs, "report_month", "model_version", bands=settings.risk_bands)
-    return (
-        errors.join(in_production, "model_version")
-        .select(*errors.columns, "holdout_mae")
-        .withColumn("mae_ratio", F.expr("if(holdout_mae > 0, try_divide(mae, holdout_mae), NULL)"))
-        .withColumn("retrain", exceeds("mae_ratio", settings.monitoring.mae_ratio_gt))
+    return _against_training(errors, registry, settings, "left").groupBy("report_month").agg(
+        *(
+            F.max(F.when(version.isNull(), F.col(name))).alias(name)
+            for name in ("mae", "critical_high_recall")
+        ),
+        F.bool_or("retrain").alias("retrain"),
     )
 
 
@@ -157,6 +157,28 @@ def feedback_signals(
     )
 
 
+def _outcome_errors(settings: Settings) -> list[Column]:
+    return [
+        F.count("*").alias("n_pairs"),
+        metrics.mae().alias("mae"),
+        metrics.critical_high_recall(bands=settings.risk_bands).alias("critical_high_recall"),
+    ]
+
+
+def _against_training(
+    errors: DataFrame, registry: DataFrame, settings: Settings, how: str
+) -> DataFrame:
+    in_production = registry.where("deployment_stage = 'production'").select(
+        "model_version", without_nan("holdout_mae").alias("holdout_mae")
+    )
+    return (
+        errors.join(in_production, "model_version", how)
+        .select(*errors.columns, "holdout_mae")
+        .withColumn("mae_ratio", F.expr("if(holdout_mae > 0, try_divide(mae, holdout_mae), NULL)"))
+        .withColumn("retrain", exceeds("mae_ratio", settings.monitoring.mae_ratio_gt))
+    )
+
+
 def _cell_faults(rows: DataFrame, schema: SourceSchema, *by: str) -> DataFrame:
     negatives = " + ".join(f"count_if({column} < 0)" for column in QUANTITIES[schema.name])
     bad_dates = " + ".join(f"count_if({column} IS NULL)" for column in schema.dates) or "0L"

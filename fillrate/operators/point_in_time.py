@@ -6,21 +6,28 @@ where the calendar bounds every window, and then looked up by the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillrate.columns import TARGET
 from fillrate.functions.parsing import month_of
+from fillrate.functions.text import cleaned
 from fillrate.operators.datasets import LINE_INPUTS
 from fillrate.operators.features import PURCHASE_FEATURES, purchase_row_features
 from fillrate.operators.lines import dated, valid_lines
-from fillrate.sources.schemas import INVENTORY, ORDER_DATE
+from fillrate.sources.schemas import INVENTORY, ORDER_DATE, PURCHASES
 from fillrate.sources.tables import Sources
 from fillrate.toolkit.joins import as_of, lookup
+from fillrate.toolkit.scratch import materialize
 
 PURCHASES_SO_FAR = (*PURCHASE_FEATURES.means, PURCHASE_FEATURES.record_count)
 _DAY = ("product", ORDER_DATE)
 
+# The purchase features that also describe a vendor. A price means little across products.
+_VENDOR_FEATURES = {
+    name: name.replace("po_", "vendor_", 1) for name in PURCHASES_SO_FAR if "price" not in name
+}
+
 
 def dated_purchase_features(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each dated valid line with the features of the purchases delivered before its date."""
@@ -28,6 +35,20 @@ def dated_purchase_features(sales: DataFrame, purchases: DataFrame) -> DataFrame
     return lines.select("so_number", *_DAY, *PURCHASES_SO_FAR)
 
 
+def dated_vendor_features(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each dated valid line with its product's main vendor and that vendor's receipt performance.
+
+    Both come from the purchases delivered before the line's date; the performance covers all the
+    vendor's products.
+    """
+    days = materialize(with_main_vendor(_order_days(sales), purchases))
+    vendor_days = days.where("vendor IS NOT NULL").select("vendor", ORDER_DATE).distinct()
+    records = _with_deliveries_so_far(vendor_days, purchases, "vendor", cleaned("vendor"))
+    lines = _onto_lines(sales, lookup(days, records, "vendor", ORDER_DATE))
+    named = lines.fillna({PURCHASE_FEATURES.record_count: 0}).withColumnsRenamed(_VENDOR_FEATURES)
+    return named.select("so_number", *_DAY, "vendor", *_VENDOR_FEATURES.values())
+
+
 def stock_at_order_time(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each dated valid line with the last stock level recorded before its date."""
     lines = _onto_lines(sales, with_last_stock(_order_days(sales), inventory))
@@ -70,20 +91,26 @@ def future_leakage(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def with_purchases_so_far(days: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add to each product and order date the purchase features of all earlier deliveries."""
-    sums = PURCHASE_FEATURES.sums()
-    daily = (
-        purchase_row_features(purchases)
-        .where("product_name IS NOT NULL AND delivery_date IS NOT NULL")
-        .groupBy(F.col("product_name").alias("product"), "delivery_date")
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+    return _with_deliveries_so_far(days, purchases, "product", F.col("product_name"))
+
+
+def with_main_vendor(days: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add to each product and order date the ``vendor`` of most earlier deliveries, or the smallest.
+
+    A vendor's count only grows, so the leader at any date is whoever has had the highest count up
+    to then. No date needs the counts of all vendors.
+    """
+    deliveries = PURCHASES.typed(purchases).select(
+        F.col("product_name").alias("product"), cleaned("vendor").alias("vendor"), "delivery_date"
     )
-    so_far = "OVER (PARTITION BY product ORDER BY delivery_date ROWS UNBOUNDED PRECEDING)"
-    running = (f"sum({name}) {so_far} AS {name}" for name in sums)
-    history = daily.selectExpr("product", "delivery_date", *running).selectExpr(
-        "product", "delivery_date", *PURCHASE_FEATURES.measures_from_sums()
+    counts = deliveries.dropna().groupBy("product", "vendor", "delivery_date").agg(
+        F.expr(f"sum(count(*)) {_so_far('product, vendor')} AS deliveries")
     )
-    known = as_of(days, history, "product", ORDER_DATE, known_from="delivery_date")
-    return known.drop("delivery_date").fillna({PURCHASE_FEATURES.record_count: 0})
+    leaders = counts.groupBy("product", "delivery_date").agg(
+        F.expr(f"min(min(struct(-deliveries, vendor))) {_so_far('product')} AS leader")
+    )
+    history = leaders.select("product", "delivery_date", "leader.vendor")
+    return as_of(days, history, "product", ORDER_DATE, "delivery_date").drop("delivery_date")
 
 
 def with_last_stock(days: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -98,6 +125,30 @@ def with_last_stock(days: DataFrame, inventory: DataFrame) -> DataFrame:
     return known.withColumn("stock_age_days", F.datediff(ORDER_DATE, "stock_date"))
 
 
+def _with_deliveries_so_far(
+    days: DataFrame, purchases: DataFrame, key: str, key_of_purchase: Column
+) -> DataFrame:
+    """Add to each key and order date the purchase features of the key's earlier deliveries."""
+    sums = PURCHASE_FEATURES.sums()
+    daily = (
+        purchase_row_features(purchases)
+        .withColumn(key, key_of_purchase)
+        .where(f"{key} IS NOT NULL AND delivery_date IS NOT NULL")
+        .groupBy(key, "delivery_date")
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+    )
+    running = (f"sum({name}) {_so_far(key)} AS {name}" for name in sums)
+    history = daily.selectExpr(key, "delivery_date", *running).selectExpr(
+        key, "delivery_date", *PURCHASE_FEATURES.measures_from_sums()
+    )
+    known = as_of(days, history, key, ORDER_DATE, known_from="delivery_date")
+    return known.drop("delivery_date").fillna({PURCHASE_FEATURES.record_count: 0})
+
+
+def _so_far(keys: str) -> str:
+    return f"OVER (PARTITION BY {keys} ORDER BY delivery_date ROWS UNBOUNDED PRECEDING)"
+
+
 def _order_days(sales: DataFrame) -> DataFrame:
     """The products and dates of all sales rows: two columns, and a superset of the lines'."""
     return dated(sales).where("product IS NOT NULL").select(*_DAY).distinct()

@@ -44,11 +44,13 @@ def scored_in_stage(log: DataFrame, registry: DataFrame, stage: str) -> DataFram
 
 
 def outcome_pairs(log: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each distinct prediction with the valid line that it predicted.
+    """Each distinct prediction of a log with the valid line that it predicted."""
+    return with_outcomes(distinct_predictions(log), lines)
 
-    The product and the pharmacy are the line's own.
-    """
-    predictions = distinct_predictions(log).select(
+
+def with_outcomes(distinct: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct predictions that have a valid line, with its target, product and pharmacy."""
+    predictions = distinct.select(
         "prediction_id", "so_number", "model_version", report_month(), PREDICTION
     )
     actuals = lines.select("so_number", "product", "pharmacy_name", TARGET)

@@ -15,6 +15,7 @@ from fillrate.functions.rates import BAND_NAMES, clip_rate, risk_band, shortfall
 from fillrate.settings import ReviewThresholds, RiskBands
 from fillrate.toolkit.joins import broadcast_if_small, lookup
 from fillrate.toolkit.ranking import Numbered, with_position
+from fillrate.toolkit.scratch import materialize
 
 # The reasons, in the order in which they are listed. The first two send a line to review; the
 # last two only explain a line that is there already.
@@ -105,7 +106,8 @@ def queue_order(shortfall_decimals: int | None = None) -> list[Column]:
 
 def review_queue(routed: DataFrame, shortfall_decimals: int | None = None) -> Numbered:
     """All lines that require review, sorted and numbered by ``queue_order``."""
-    flagged = routed.where("review_required").select(*QUEUED_LINE)
+    # A range sort reads its input twice, once for a sample.
+    flagged = materialize(routed.where("review_required").select(*QUEUED_LINE))
     queue, length = with_position(flagged, queue_order(shortfall_decimals), "queue_position")
     return Numbered(queue.select("queue_position", *QUEUED_LINE), length)
 

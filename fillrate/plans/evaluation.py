@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillrate.columns import PREDICTION
 from fillrate.jobs.monitoring import write_audit_trail
+from fillrate.jobs.release import release_gate
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators import evaluation, feedback
 from fillrate.operators.features import stock_history
@@ -31,6 +32,12 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.promotion_gate(data.registry, logged_pairs(data))
 
 
+def release_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage that each model has earned on error, recall, review load, data and approval."""
+    data, workspace = DataFolder(spark, data_dir), Workspace.temporary(spark)
+    return release_gate(data.sources, data.prediction_log, data.registry, workspace)
+
+
 def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staging model against each production model on the lines that both scored."""
     data = DataFolder(spark, data_dir)

@@ -12,6 +12,7 @@ from fillrate.plans.shared_sql import (
     share,
     statement,
 )
+from fillrate.plans.validation_sql import VALIDATE_ALL
 
 EVALUATE_PREDICTIONS = statement(f"""
     SELECT model_version, count(*) AS n_pairs, {metrics("rate")}
@@ -34,6 +35,25 @@ PROMOTION_GATE = statement(f"""
         SELECT model_version, count(*) AS pairs, avg(abs(actual - rate)) AS live_mae
         FROM outcome_pairs GROUP BY model_version) USING (model_version)""")
 
+RELEASE_GATE_JOB = statement(f"""
+    SELECT model_version, {gate("holdout_mae", "baseline_mae")} AS beats_baseline_mae_by_10pct,
+        critical_high_recall, review_rate, batch_month AS data_month, passed AS data_passed,
+        NOT {blank("approved_by")} AS approved,
+        concat_ws(', ', if(beats_baseline_mae_by_10pct, NULL, 'mae'),
+            if(critical_high_recall >= 0.55, NULL, 'recall'),
+            if(review_rate <= 0.25, NULL, 'queue'), if(passed, NULL, 'validation'),
+            if(approved, NULL, 'approval')) AS failed_gates,
+        CASE failed_gates WHEN '' THEN 'production' WHEN 'approval' THEN 'staging'
+            ELSE 'development' END AS eligible_stage
+    FROM model_registry
+    LEFT JOIN (
+        SELECT model_version, {recall("rate")} AS critical_high_recall
+        FROM outcome_pairs GROUP BY model_version) USING (model_version)
+    LEFT JOIN (
+        SELECT model_version, {share("review_required")} AS review_rate
+        FROM {routed("logged_predictions")} GROUP BY model_version) USING (model_version)
+    ASOF LEFT JOIN ({VALIDATE_ALL}) ON batch_month < date_trunc('month', trained_at)::DATE""")
+
 SHADOW_COMPARISON = statement(
     f"""
     SELECT s.model_version AS staging_version, p.model_version AS production_version,

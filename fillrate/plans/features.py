@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillrate.columns import TARGET
 from fillrate.functions.rates import clip_rate, risk_band
-from fillrate.jobs.deliveries import delivery_months
 from fillrate.jobs.feature_tables import InventoryFeatures
+from fillrate.jobs.feature_versions import FeatureVersions
 from fillrate.jobs.training import feature_dataset
 from fillrate.jobs.workspace import Workspace
 from fillrate.operators import datasets, features, lines, point_in_time
@@ -58,14 +58,21 @@ def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inventory features, built from the backlog and updated by the latest delivery."""
+    """The stored inventory features, after the deliveries were applied one at a time."""
     inventory = DataFolder(spark, data_dir).inventory
     stored = InventoryFeatures(Workspace.temporary(spark))
-    stored.apply(inventory, delivery_months(inventory)[:-1])
     stored.apply(inventory)
     return stored.read()
 
 
+def feature_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with the stored version of the features that was in force for it."""
+    data = DataFolder(spark, data_dir)
+    versions = FeatureVersions(Workspace.temporary(spark))
+    versions.update(data.inventory, data.purchases)
+    return versions.trace(data.prediction_log)
+
+
 def purchase_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase history summarised into one feature row per product."""
     return features.PURCHASE_FEATURES.summarise(DataFolder(spark, data_dir).purchases)
@@ -94,6 +101,12 @@ def dated_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.dated_purchase_features(data.sales, data.purchases)
 
 
+def dated_vendor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated order line with its product's main vendor and that vendor's record at the time."""
+    data = DataFolder(spark, data_dir)
+    return point_in_time.dated_vendor_features(data.sales, data.purchases)
+
+
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated order line with the last stock level recorded before it was ordered."""
     data = DataFolder(spark, data_dir)

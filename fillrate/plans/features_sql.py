@@ -1,6 +1,23 @@
 """The feature tables in DuckDB SQL."""
 
-from fillrate.plans.shared_sql import PURCHASE_MEASURES, band, clean, clip, count, statement
+from fillrate.plans.shared_sql import (
+    PURCHASE_MEASURES,
+    STOCK_MEASURES,
+    band,
+    clean,
+    clip,
+    count,
+    statement,
+)
+
+
+def _commonest(column: str) -> str:
+    """The aggregate for a group's most frequent trimmed label, with ties to the smallest."""
+    votes = f"map_entries(histogram({clean(column)}))"
+    ranked = f"[{{'fewer': -vote.value::BIGINT, 'label': vote.key}} FOR vote IN {votes}]"
+    return f"list_min({ranked}).label"
+
+
 
 SALES_BASE = statement(f"""
     SELECT row_no, so_number, pharmacy_name, product, quantity_ordered, unit_price,
@@ -25,6 +42,36 @@ INCREMENTAL_INVENTORY_FEATURES = statement("""
     JOIN (SELECT product_name, max(batch_month) AS last_batch_month
           FROM product_inventory GROUP BY product_name) USING (product_name)""")
 
+FEATURE_VERSION_JOB = statement(
+    """
+    SELECT stamped.*, stock.* EXCLUDE (version, product_name),
+        purchases.* EXCLUDE (version, product_name)
+    FROM (
+        SELECT prediction_id, so_number, product, model_version,
+            (SELECT max(version) FROM versions
+             WHERE version < date_trunc('month', prediction_timestamp)) AS feature_version
+        FROM logged_predictions) AS stamped
+    LEFT JOIN stock_by_version AS stock
+        ON stock.version = feature_version AND stock.product_name = product
+    LEFT JOIN purchases_by_version AS purchases
+        ON purchases.version = feature_version AND purchases.product_name = product""",
+    versions="""
+        SELECT batch_month AS version FROM product_inventory
+        UNION SELECT batch_month FROM purchase_orders""",
+    stock_by_version=f"""
+        SELECT version, product_name, {STOCK_MEASURES},
+            coalesce({_commonest("product_category")}, 'UNKNOWN') AS inv_product_category,
+            coalesce({_commonest("vendors")}, 'UNKNOWN') AS inv_vendor,
+            coalesce({_commonest("class")}, 'UNKNOWN') AS inv_class,
+            coalesce({_commonest("responsible")}, 'UNKNOWN') AS inv_responsible
+        FROM versions JOIN stock_rows ON batch_month <= version GROUP BY version, product_name""",
+    purchases_by_version=f"""
+        SELECT version, product_name, {PURCHASE_MEASURES},
+            coalesce({_commonest("vendor")}, 'UNKNOWN') AS po_primary_vendor
+        FROM versions JOIN purchase_rows ON batch_month <= version
+        GROUP BY version, product_name""",
+)
+
 PURCHASE_ORDER_FEATURES = statement("SELECT * FROM purchase_features")
 
 VENDOR_FEATURES = statement(f"""
@@ -51,6 +98,27 @@ DATED_PURCHASE_FEATURES = statement(
     **_DATED,
 )
 
+DATED_VENDOR_FEATURES = statement(
+    """
+    SELECT so_number, product, sales_order_date, main_vendor AS vendor,
+        po_ordered_qty_avg AS vendor_ordered_qty_avg,
+        po_receipt_rate_avg AS vendor_receipt_rate_avg,
+        po_lead_time_days_avg AS vendor_lead_time_days_avg,
+        po_short_receipt_rate AS vendor_short_receipt_rate, po_record_count AS vendor_record_count
+    FROM dated_lines JOIN vendors_by_day USING (product, sales_order_date)""",
+    **_DATED,
+    main_vendors=f"""
+        SELECT product, sales_order_date, {_commonest("vendor")} AS main_vendor
+        FROM (SELECT DISTINCT product, sales_order_date FROM dated_lines)
+        LEFT JOIN purchase_rows ON product_name = product AND delivery_date < sales_order_date
+        GROUP BY product, sales_order_date""",
+    vendors_by_day=f"""
+        SELECT product, sales_order_date, main_vendor, {PURCHASE_MEASURES}
+        FROM main_vendors LEFT JOIN (SELECT *, {clean("vendor")} AS supplier FROM purchase_rows)
+            ON supplier = main_vendor AND delivery_date < sales_order_date
+        GROUP BY product, sales_order_date, main_vendor""",
+)
+
 STOCK_AT_ORDER_TIME = statement(
     """
     SELECT so_number, product, sales_order_date, stock_date, available_stock,

@@ -13,6 +13,7 @@ from fillrate.operators.predictions import distinct_predictions
 from fillrate.operators.review import route
 from fillrate.plans.evaluation import logged_pairs, review_feedback_rates
 from fillrate.sources.tables import DataFolder
+from fillrate.toolkit.scratch import materialize
 
 
 def monthly_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivery's quantities and prices differ from the first six deliveries'."""
-    return drift.numeric_drift(valid_lines(DataFolder(spark, data_dir).sales))
+    lines = valid_lines(DataFolder(spark, data_dir).sales)
+    return drift.numeric_drift(materialize(lines.select("batch_month", *drift.NUMERIC_FEATURES)))
 
 
 def vendor_receipt_drift(spark: SparkSession, data_dir: str) -> DataFrame:

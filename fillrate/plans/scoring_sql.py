@@ -31,6 +31,28 @@ PREDICTION_CONTEXT = statement(
     f"SELECT prediction_id, {ROUTED} FROM {routed('logged_predictions')}"
 )
 
+VALIDATION_WARNING_REVIEW = statement(f"""
+    SELECT prediction_id, so_number, product, stock_month, coalesce(doubts, 0) AS n_warnings,
+        predicted_fulfillment_rate, estimated_shortfall_value,
+        review_required OR n_warnings > 0 AS review_required,
+        CASE WHEN n_warnings = 0 THEN review_reason ELSE concat_ws('; ',
+            CASE WHEN rate < 0.4 THEN 'predicted fulfillment rate below threshold' END,
+            CASE WHEN estimated_shortfall_value >= 500000
+                 THEN 'estimated shortfall value above threshold' END,
+            'data validation produced a warning',
+            CASE WHEN inv_zero_stock_rate > 0.7 THEN 'product has severe zero-stock history' END,
+            CASE WHEN po_short_receipt_rate >= 0.9
+                 THEN 'supplier has severe short-receipt history' END)
+        END AS review_reason
+    FROM {routed("logged_predictions")}
+    ASOF LEFT JOIN (
+        SELECT product_name AS stocked, batch_month AS stock_month,
+            count(*) FILTER (WHERE total_location_stock > qty_on_hand) AS doubts
+        FROM stock_rows GROUP BY ALL
+    ) ON stocked = product AND stock_month < date_trunc('month', prediction_timestamp)::DATE
+    LEFT JOIN stock_features ON stock_features.product_name = product
+    LEFT JOIN purchase_features ON purchase_features.product_name = product""")
+
 REVIEW_QUEUE_JOB = statement(f"""
     SELECT row_number() OVER (ORDER BY estimated_shortfall_value DESC NULLS LAST, rate, so_number)
             AS queue_position,

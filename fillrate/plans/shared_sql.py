@@ -154,6 +154,13 @@ BAND_COUNTS = ", ".join(
     for name in ("Critical", "High", "Medium", "Low", "OK")
 )
 
+STOCK_MEASURES = """avg(sales_price) AS inv_sales_price_avg, avg(cost) AS inv_cost_avg,
+    avg(qty_on_hand) AS inv_qty_on_hand_avg, avg(lagos) AS inv_lagos_avg,
+    avg(ibadan) AS inv_ibadan_avg, avg(margin) AS inv_margin_avg,
+    avg(margin_pct) AS inv_margin_pct_avg,
+    avg(total_location_stock) AS inv_total_location_stock_avg,
+    avg(zero_stock_flag) AS inv_zero_stock_rate, count(*) AS inv_record_count"""
+
 PURCHASE_MEASURES = """avg(qty_ordered) AS po_ordered_qty_avg, avg(price) AS po_unit_price_avg,
     avg(po_receipt_rate) AS po_receipt_rate_avg, avg(po_lead_time_days) AS po_lead_time_days_avg,
     avg(po_short_receipt_flag) AS po_short_receipt_rate,
@@ -234,12 +241,7 @@ SHARED_TABLES = {
                 {year_first("date_added")} AS date_added), date_added AS date_as_written
             FROM product_inventory)""",
     "stock_features": f"""
-        SELECT product_name, avg(sales_price) AS inv_sales_price_avg, avg(cost) AS inv_cost_avg,
-            avg(qty_on_hand) AS inv_qty_on_hand_avg, avg(lagos) AS inv_lagos_avg,
-            avg(ibadan) AS inv_ibadan_avg, avg(margin) AS inv_margin_avg,
-            avg(margin_pct) AS inv_margin_pct_avg,
-            avg(total_location_stock) AS inv_total_location_stock_avg,
-            avg(zero_stock_flag) AS inv_zero_stock_rate, count(*) AS inv_record_count,
+        SELECT product_name, {STOCK_MEASURES},
             {_mode("product_inventory", "product_category")} AS inv_product_category,
             {_mode("product_inventory", "vendors")} AS inv_vendor,
             {_mode("product_inventory", "class")} AS inv_class,
