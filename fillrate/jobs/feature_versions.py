@@ -58,9 +58,10 @@ class FeatureVersions:
         return self._features.read().where(in_months([version], VERSION)).drop(VERSION)
 
     def trace(self, log: DataFrame) -> DataFrame:
-        """Store each prediction with the last version before its month, and its product's values."""
+        """Store each prediction with the last version before its month, and its values there."""
         names = F.lit(self.names()).cast("array<date>")
-        in_force = F.array_max(F.filter(names, lambda name: name < month_of("prediction_timestamp")))
+        month = month_of("prediction_timestamp")
+        in_force = F.array_max(F.filter(names, lambda name: name < month))
         stamped = distinct_predictions(log).select(
             "prediction_id", "so_number", "product", "model_version", in_force.alias(VERSION)
         )

@@ -64,7 +64,8 @@ def with_eligible_stage(measures: DataFrame, limits: Release = Release()) -> Dat
         "validation": F.col("data_passed"),
         "approval": F.col("approved"),
     }
-    failed = F.concat_ws(", ", *(F.when(~met.eqNullSafe(True), name) for name, met in gates.items()))
+    unmet = (F.when(~met.eqNullSafe(True), name) for name, met in gates.items())
+    failed = F.concat_ws(", ", *unmet)
     stage = F.when(failed == "", "production").when(failed == "approval", "staging")
     return measures.withColumns(
         {"failed_gates": failed, "eligible_stage": stage.otherwise("development")}

@@ -34,7 +34,7 @@ class SalesHistory:
         self.ledger = DeliveryLedger(self.spark, place("loaded.json"))
 
     def load(self, sales: DataFrame, months: Iterable[date] | None = None) -> list[date]:
-        """Merge the given deliveries, or all, unless they are loaded already; return the new ones."""
+        """Merge the given deliveries, or all, unless already loaded; return the new ones."""
         SALES.require_columns(sales)
         new = set(delivery_months(sales, only=months)) - self.ledger.finished
         for step in self.ledger.steps_for(new):

@@ -162,7 +162,7 @@ def train_product_means(
 
 
 def _marked_dataset(sources: Sources, training: Training) -> DataFrame:
-    """``feature_dataset`` with ``is_test``. The narrow lines are split while the history is built."""
+    """``feature_dataset`` with ``is_test``. The lines are split while the history is built."""
     lines = valid_lines(sources.sales).select("so_number", *LINE_INPUTS, TARGET)
     marked, history = run_together(
         sources.spark,

@@ -1,6 +1,6 @@
 """The MLlib stages that turn a dataset row into a tree model's feature vector.
 
-Numeric inputs come first in the vector, then one indicator per category. A category with fewer lines
+Numeric inputs come first in the vector, then one indicator per category. One with fewer lines
 than a leaf needs could never be split on and gets none. MLlib's trees hold every line as a dense
 array, so their time and memory grow with the width; beyond ``max_indicators`` the rarest categories
 are treated as unseen too. Such a product is still described by its stock and purchase features.
@@ -34,7 +34,7 @@ _PREPARED, _ONE_HOT = "__prepared", "__one_hot"
 
 
 class Slot(NamedTuple):
-    """A place in the vector: a numeric ``input``, or whether it has the ``category`` of a number."""
+    """A place in the vector: a numeric ``input``, or the indicator of a numbered ``category``."""
 
     input: str
     category: int | None = None

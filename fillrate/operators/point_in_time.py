@@ -95,7 +95,7 @@ def with_purchases_so_far(days: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def with_main_vendor(days: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add to each product and order date the ``vendor`` of most earlier deliveries, or the smallest.
+    """Add to each product and order date the first ``vendor`` with the most earlier deliveries.
 
     A vendor's count only grows, so the leader at any date is whoever has had the highest count up
     to then. No date needs the counts of all vendors.

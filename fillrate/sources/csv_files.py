@@ -91,7 +91,7 @@ def read_source_csv(
         _scan(spark, group, header, schema, delivery, keep_missing_tokens)
         for header, group in layouts.items()
     ]
-    gaps = [ColumnGap(schema, month, tuple(sorted(lack))) for month, lack in lacking.items() if lack]
+    gaps = [ColumnGap(schema, month, tuple(sorted(gap))) for month, gap in lacking.items() if gap]
     return CsvSource(in_file_order(*scans) if schema.key else stack(scans), gaps)
 
 
@@ -125,7 +125,7 @@ def _scan(
     delivery: date,
     keep_missing_tokens: bool,
 ) -> DataFrame:
-    """The known columns and the delivery of files that share a header. A name's first use counts."""
+    """The known columns and the delivery of files with one header. A name's first use counts."""
     ddl = ", ".join(f"cell_{at} STRING" for at in range(max(len(header), 1)))
     literal_names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
     text = spark.read.schema(ddl).options(**CSV_OPTIONS).csv(literal_names)

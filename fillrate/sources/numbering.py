@@ -14,7 +14,7 @@ _ROWS_PER_DELIVERY = 10**13
 
 
 def in_file_order(*scans: DataFrame) -> DataFrame:
-    """The rows of file scans with a ``row_no``: by ``batch_month``, file name and place in the file.
+    """The rows of file scans with a ``row_no``: by ``batch_month``, file name and place in it.
 
     The rows are parsed once and never sorted. A task counts through each piece of a file that it
     reads, and only one row per piece is put in order, to find where its count starts.

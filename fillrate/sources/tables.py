@@ -119,7 +119,8 @@ class DataFolder:
         if schema is None:
             return self.spark.read.parquet(path)
         if path.lower().endswith(".csv"):
-            read = read_source_csv(self.spark, path, schema, self.delivery, self.keep_missing_tokens)
+            tokens = self.keep_missing_tokens
+            read = read_source_csv(self.spark, path, schema, self.delivery, tokens)
             return read.complete_columns()
         return as_loaded(self.spark.read.parquet(path), schema, self.delivery)
 

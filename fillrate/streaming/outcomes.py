@@ -2,7 +2,7 @@
 
 A line number belongs to its lowest ``row_no``, so a sales row that arrives later can take over a
 match or withdraw it. The two streams are joined by line number, faulty rows included, and the pairs
-are only ever appended. Reading the table settles each prediction on its lowest row. So a micro-batch
+are only appended. Reading the table settles each prediction on its lowest row. So a micro-batch
 looks up its own numbers in the join's state, and reads nothing that was stored before.
 """
 

@@ -175,7 +175,7 @@ def test_diagnosis_keeps_its_test_lines_on_other_sources_and_needs_no_prediction
     assert report["metrics"] == pytest.approx(training_run[1]["candidate"])
 
 
-def test_explanations_add_up_to_the_scores_and_cancel_over_the_training_lines(spark, sample, trained):
+def test_explanations_add_up_to_the_scores_and_cancel_over_training(spark, sample, trained):
     rows = by("so_number", explanations.explain(sample.sources, trained))
     assert len(rows) == scorable_lines(sample.sales).count()
     for row in rows.values():

@@ -155,7 +155,8 @@ def test_contributions_are_the_shapley_values_over_all_training_lines(build):
         worth, values = dict(zip(subsets, by_subset)), np.zeros(4)
         for order in permutations(range(4)):
             for n, player in enumerate(order):
-                values[player] += (worth[frozenset(order[: n + 1])] - worth[frozenset(order[:n])]) / 24
+                before = frozenset(order[:n])
+                values[player] += (worth[before | {player}] - worth[before]) / 24
         assert row.contributions == pytest.approx(values, abs=1e-9) and row.contributions[3] == 0
         assert (row.base_value, row.raw_score) == pytest.approx((by_subset[0], by_subset[-1]))
         assert row.main_risk_input == (inputs[values.argmin()] if values.min() < -1e-6 else None)

@@ -92,13 +92,15 @@ def test_a_shadow_tie_is_no_win_and_only_latest_scores_count(build):
     shadows = [score(1, 0.0, 2), score(1, 0.85, 2, month=2), score(2, 0.75, 2), score(3, 0.1, 2)]
     log_rows = build.log(score(1, 0.65), score(2, 0.95), score(3, None), *shadows)
     registry = build.registry({}, {"deployment_stage": "staging"})
-    compared = evaluation.shadow_comparison(log_rows, registry, valid_lines(build.sales({}, {}, {})))
+    lines = valid_lines(build.sales({}, {}, {}))
+    compared = evaluation.shadow_comparison(log_rows, registry, lines)
     expect(compared, (2, 1, 2, 0.05, 0.15, 0.5, 1))
 
 
 def test_band_confusion_and_monthly_slices(build):
     lines = valid_lines(build.sales({}, {}, {}, invoiced(0, product="New")))
-    pairs = outcome_pairs(build.log(score(1, 0.8), score(2, 0.75), score(3, None), score(4, 0.25)), lines)
+    scores = build.log(score(1, 0.8), score(2, 0.75), score(3, None), score(4, 0.25))
+    pairs = outcome_pairs(scores, lines)
     expect(
         evaluation.band_confusion(pairs),
         (1, "Low", "Low", 2, 2 / 3),
@@ -128,7 +130,8 @@ def test_error_slices_need_two_lines_and_ties_go_to_the_first_name(build):
 
 def test_the_sweep_counts_a_shortfall_at_its_limit_but_not_a_rate(build):
     lines = valid_lines(build.sales(invoiced(0), invoiced(5), invoiced(15)))
-    scores = build.log(score(1, 0.25), score(2, 0.9), score(3, 0.5, unit_price=10_000.0), score(4, 0.1))
+    costly = score(3, 0.5, unit_price=10_000.0)
+    scores = build.log(score(1, 0.25), score(2, 0.9), costly, score(4, 0.1))
     expect(
         evaluation.threshold_sweep(scores, lines, (25, 40), (100_000, None)),
         (25, "off", 1, 0.25, None, 0.0, 0.0),
@@ -190,7 +193,8 @@ def test_an_error_exactly_fifteen_percent_worse_triggers_nothing(build):
 
 def test_the_monthly_flags_are_raised_by_error_by_mix_and_by_drift(build, workspace):
     april, may = MAR.replace(month=4), MAR.replace(month=5)
-    sales = [{}, invoiced(15, FEB), invoiced(15, MAR, product="Tonic"), invoiced(15, april, unit_price="31")]
+    changes = invoiced(15, MAR, product="Tonic"), invoiced(15, april, unit_price="31")
+    sales = [{}, invoiced(15, FEB), *changes]
     sources = build.sources(inventory=[{}, {"product_name": "Tonic"}], sales=sales)
     scores = build.log(score(2, 0.75, month=2), score(2, 0.0, 2, month=2), score(2, 0.25, month=5))
     settings = Settings(monitoring=Monitoring(base_deliveries=1))
@@ -210,7 +214,9 @@ def test_quality_rates_compare_names_exactly_and_coverage_trims_them(build):
     sources = build.sources(
         inventory=[{}, {"date_added": "soon", "lagos": "-1", "cost": "-1"}],
         purchases=[{"vendor": "South"}, {"order_date": "31/02/2025"}, {}],
-        sales=[{"product": " Balm"}, invoiced(-1), {"product": "New"}, invoiced(1, MAR, product="New ")],
+        sales=[
+            {"product": " Balm"}, invoiced(-1), {"product": "New"}, invoiced(1, MAR, product="New ")
+        ],
     )
     expect(
         monitoring.data_quality_rates(sources),
@@ -227,7 +233,8 @@ def test_quality_rates_compare_names_exactly_and_coverage_trims_them(build):
 
 def test_resends_are_one_variant_and_corrections_another(build):
     again = {"so_number": "S1"}
-    sales = build.sales({}, invoiced(15, FEB) | again, invoiced(9) | again, {}, *[{"so_number": None}] * 2)
+    nameless = [{"so_number": None}] * 2
+    sales = build.sales({}, invoiced(15, FEB) | again, invoiced(9) | again, {}, *nameless)
     expect(
         violations.duplicate_order_numbers(sales, SALES),
         ("sales_invoiced", "S1", 1, 3, 2, 2),
@@ -254,7 +261,8 @@ def test_a_vendor_counts_once_in_drift_and_by_row_in_its_features(build):
         received(25, "B", JAN),
         received(40, "A", FEB, product_name="Tonic"),
     )
-    expect(drift.vendor_receipt_drift(purchases, 1), (FEB, 1, 0.8, 0.65, psi((1, 0.5), (1e-6, 0.5))))
+    shift = drift.vendor_receipt_drift(purchases, 1)
+    expect(shift, (FEB, 1, 0.8, 0.65, psi((1, 0.5), (1e-6, 0.5))))
     expect(
         vendor_features(purchases),
         ("A", 50.0, 10.0, 0.8, 6.0, 2 / 3, 3, 2),
@@ -293,14 +301,16 @@ def test_the_main_vendor_changes_as_deliveries_arrive(build):
 def test_a_warning_stands_from_the_next_month_until_newer_records_replace_it(build):
     doubtful = {"qty_on_hand": "0"}
     stock = build.inventory(*[doubtful] * 3, {"batch_month": MAR})
-    scores = build.log(score(1, 0.9), score(1, None, month=2), score(1, 0.1, month=3), score(1, 0.9, month=4))
+    rates = enumerate([0.9, None, 0.1, 0.9], start=1)
+    scores = build.log(*(score(1, rate, month=month) for month, rate in rates))
     predictions = review.with_history_rates(
         distinct_predictions(scores), product_history(stock, build.purchases())
     )
-    routed = stock_warnings.route_with_warnings(predictions, stock_warnings.standing_warnings(scores, stock))
+    warnings = stock_warnings.standing_warnings(scores, stock)
+    routed = stock_warnings.route_with_warnings(predictions, warnings)
     warned = f"{stock_warnings.VALIDATION_WARNING}; {review.ZERO_STOCK_HISTORY}"
     expect(
-        routed.select("prediction_id", "stock_month", "n_warnings", "review_required", "review_reason"),
+        routed["prediction_id", "stock_month", "n_warnings", "review_required", "review_reason"],
         (1, None, 0, False, ""),
         (2, JAN, 3, True, warned),
         (3, JAN, 3, True, f"{review.LOW_RATE}; {warned}"),

@@ -67,7 +67,8 @@ def test_a_writer_expires_its_own_superseded_pieces_and_no_others(spark, build,
     write([0])
     table = write(range(1, 8))
     assert dict(table.read().collect()) == {"a": 7} | {f"only {n}": n for n in range(8)}
-    kept = {name: BatchTable(spark, str(tmp_path / name)).batches() for name in ("changes", "snapshots")}
+    parts = ("changes", "snapshots")
+    kept = {name: BatchTable(spark, str(tmp_path / name)).batches() for name in parts}
     assert kept == {"changes": [0, 4, 5, 6, 7], "snapshots": [3, 5]}
 
 

@@ -166,7 +166,10 @@ def test_missing_columns_stop_a_lenient_gate_too(build, tmp_path):
 def test_a_missing_column_fails_deliveries_that_the_table_has_no_rows_in(build, tmp_path):
     sources = build.sources(sales=[{"product": "Unknown", "batch_month": FEB}])
     complete = validate(sources, str(tmp_path), LENIENT).verdicts
-    assert sorted(complete.collect()) == [(JAN, 1, 1, 0, 0, 0, 0, True), (FEB, 0, 0, 1, 0, 0, 2, False)]
+    assert sorted(complete.collect()) == [
+        (JAN, 1, 1, 0, 0, 0, 0, True),
+        (FEB, 0, 0, 1, 0, 0, 2, False),
+    ]
 
     incomplete = replace(sources, inventory=sources.inventory.drop("responsible"))
     verdicts, findings, _ = validate(incomplete, str(tmp_path), LENIENT)
