@@ -120,7 +120,8 @@ def _grow(histogram: np.ndarray, ridge: float, depth: int = 2) -> tuple[np.ndarr
         corners = cells.cumsum(axis=1).cumsum(axis=2)
         sides = corners[:, :-1], corners[:, -1:] - corners[:, :-1]
         gains = sum(
-            (_gain(side, ridge) + _gain(side[:, :, -1:] - side, ridge)).max(axis=1) for side in sides
+            (_gain(side, ridge) + _gain(side[:, :, -1:] - side, ridge)).max(axis=1)
+            for side in sides
         )
         if len(gains):
             splits.append((gains.max(), axis, gains.argmax() + 1))

@@ -67,7 +67,8 @@ def repeating_plan(docs: DataFrame, shares: Sequence[Share]) -> DataFrame:
     turn = ((F.col("number") - 1) % len(shares)).cast("int")
     weights = F.lit([float(share.weight) for share in shares])
     schedules = F.array(*(F.lit([float(rate) for rate in share.schedule]) for share in shares))
-    return numbered.select("source", weights[turn].alias("weight"), schedules[turn].alias("schedule"))
+    dealt = {"weight": weights[turn], "schedule": schedules[turn]}
+    return numbered.withColumns(dealt).drop("number")
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, budget: Budget = Budget()) -> Mix:
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame, budget: Budget = Budget()) ->
 
     A document's size is its number of words, and one without words or text is never used. Null is a
     source like any other. A source without a positive weight gives nothing, and a schedule that is
-    not two or more rates with a positive sum and none below 0 counts as flat. Ties in time go to the
+    not two or more rates with a positive sum and none below 0 is flat. Ties in time go to the
     smaller id. Rows without an id are left out, rows that share one are one document, and columns
     besides ``doc_id``, ``text`` and ``source`` are ignored. The input's layout changes nothing.
     """
@@ -124,7 +125,8 @@ def _with_targets(sized: DataFrame, plan: DataFrame, budget: Budget) -> DataFram
     """Share the budget by weight, and reshare what exceeds a source's cap until nothing does."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    planned = lookup(totals, plan.select("source", "weight", "schedule"), "source", match_nulls=True)
+    shares = plan.select("source", "weight", "schedule")
+    planned = lookup(totals, shares, "source", match_nulls=True)
     sources = materialize(planned.withColumn("weight", weight))
 
     cap = float(budget.max_epochs) * F.col("source_size")

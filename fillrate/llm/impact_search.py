@@ -93,7 +93,8 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> ImpactIndex:
 
     blocked, block_count = _dealt(vectors, layout.block_rows, "block")
     schema = ", ".join(["block long", *(f"{name} array<long>" for name in Block._fields)])
-    return ImpactIndex(materialize(blocked.groupBy("block").applyInArrow(index, schema)), block_count)
+    blocks = materialize(blocked.groupBy("block").applyInArrow(index, schema))
+    return ImpactIndex(blocks, block_count)
 
 
 def search(
@@ -148,7 +149,7 @@ def index_block(ids: np.ndarray, vectors: np.ndarray, levels: int) -> Block:
 def possible_members(
     block: Block, queries: np.ndarray, k: int, rescore_share: float
 ) -> tuple[np.ndarray, int]:
-    """A rows-by-queries mask of the pairs not proven to be outside the top k, and the postings read.
+    """A rows-by-queries mask of the pairs that may be in the top k, and the postings read.
 
     The exact scores of any k rows give a floor for the k-th best. A row is out once its accumulator
     plus the most that its unread part can add lies strictly below the floor, so ties stay in.
@@ -225,7 +226,7 @@ def _each_below(count: int) -> Column:
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as the rows of a matrix, filled up with zeros and cut to ``width`` if that is given."""
+    """Vectors as the rows of a matrix, filled up with zeros and cut to any given ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()

@@ -79,13 +79,15 @@ class JaccardJoin:
 
     @cached_property
     def links(self) -> DataFrame:
-        """Every link between leaders: ``doc_id``, the larger ``other_id``, and their ``jaccard``."""
+        """Every link between leaders: ``doc_id``, the larger ``other_id`` and ``jaccard``."""
         alone = self._postings.withColumn("component_id", F.col("doc_id"))
         return self._linked(self._pairs_across_components(alone))
 
     def link_counts(self) -> DataFrame:
         """Per document: ``doc_id`` and ``n_links``, the number of documents that it links with."""
-        ends = self.links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (leader, doc_id)")
+        ends = self.links.selectExpr(
+            "stack(2, doc_id, other_id, other_id, doc_id) AS (leader, doc_id)"
+        )
         partners = lookup(ends, self.members.select("doc_id", "group_size"), "doc_id")
         outside = partners.groupBy("leader").agg(F.sum("group_size").alias("outside"))
         return lookup(self.members, broadcast_if_small(outside), "leader").selectExpr(
@@ -130,7 +132,8 @@ class JaccardJoin:
     @cached_property
     def _ordered(self) -> DataFrame:
         """``doc_id``, ``size`` and ``grams``, which are here sorted places in the global order."""
-        chosen = self._docs.join(broadcast_if_small(self._possible_leaders()), "doc_id", "left_semi")
+        leaders = broadcast_if_small(self._possible_leaders())
+        chosen = self._docs.join(leaders, "doc_id", "left_semi")
         sets = materialize(shingle_sets(chosen, self._similarity.width).drop("digest"))
         grams = sets.select("doc_id", F.explode("grams").alias("gram"))
         frequency_class = F.least(F.floor(F.log2("count")), F.lit(_LAST_CLASS))
@@ -146,9 +149,9 @@ class JaccardJoin:
 
     @cached_property
     def _postings(self) -> DataFrame:
-        """The n-grams that can be a linked pair's first common one, with the ``rest`` from there."""
+        """The n-grams that can be a linked pair's first common one, and the ``rest`` from there."""
         prefix = f"slice(grams, 1, size * {100 - self._similarity.percent} DIV 100 + 1)"
-        posted = self._ordered.selectExpr("doc_id", "size", f"posexplode({prefix}) AS (before, gram)")
+        posted = self._ordered.selectExpr("*", f"posexplode({prefix}) AS (before, gram)")
         return materialize(posted.selectExpr("gram", "doc_id", "size", "size - before AS rest"))
 
     @cached_property
@@ -167,7 +170,9 @@ class JaccardJoin:
             F.min_by(posting, F.xxhash64("doc_id")).alias("drawn"),
             F.count("*").alias("n"),
         )
-        hubs = lists.where("n > 1").selectExpr("gram", "array_distinct(array(central, drawn)) AS hubs")
+        hubs = lists.where("n > 1").selectExpr(
+            "gram", "array_distinct(array(central, drawn)) AS hubs"
+        )
         met = lookup(self._postings, hubs, "gram", how="inner").select(
             "*", F.inline("hubs").alias("other_id", "other_size", "other_rest")
         )

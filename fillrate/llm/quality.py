@@ -127,10 +127,11 @@ def _word_features(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _line_features(texts: pa.Array) -> dict[str, np.ndarray]:
     lines = encode_parts(pc.split_pattern(texts, "\n"))
+    distinct, _ = lines.counted()
     finished = pc.match_substring_regex(lines.vocabulary, r"""[.!?…。]["')]?\s*$""")
     return {
         "line_length": _mean(pc.binary_length(lines.vocabulary).to_numpy()[lines.codes], lines),
-        "distinct_lines": np.diff(lines.counted()[0].offsets) / np.maximum(np.diff(lines.offsets), 1),
+        "distinct_lines": np.diff(distinct.offsets) / np.maximum(np.diff(lines.offsets), 1),
         "finished_lines": _mean(finished.to_numpy(zero_copy_only=False)[lines.codes], lines),
     }
 

@@ -60,7 +60,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(records), SHARDS, F.col("size"), F.col("text_key"), F.col("doc_id")
     )
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -127,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     if not folder:
         raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     pieces = token_pieces(
-        docs, os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True
+        docs, f"{folder}/{TOKENIZER_FILE}", END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True
     )
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digested, SEQUENCE_TOKENS).pieces

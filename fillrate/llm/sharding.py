@@ -136,7 +136,7 @@ def _sample(
     draws: int,
     seed: int,
 ) -> dict[int, list[tuple[Place, float]]]:
-    """About ``draws`` places of each range in order, drawn by size, with the size they stand for."""
+    """About ``draws`` sorted places of each range, drawn by size, with the size each stands for."""
     strides = _literal({r.number: r.size / draws for r in ranges}, "map<string, double>")
     chance = _hashed(F.col("place"), F.lit(seed)) / 2.0**_HASH_BITS
     drawn = (

@@ -19,7 +19,7 @@ GRAM_BITS = 58
 
 
 def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """Per row: ``doc_id``, the ``size`` and 128-bit ``digest`` of its set, and the sorted ``grams``.
+    """Per row: ``doc_id``, its set's ``size`` and 128-bit ``digest``, and the sorted ``grams``.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer than
     ``width`` words has one n-gram, and one without words, or null, has none. With a ``share`` below
@@ -32,12 +32,13 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
             for rows, texts in text_slices(batch["text"]):
                 grams, offsets = _distinct_grams(texts, width)
                 wanted = grams < end
+                wanted_offsets = offsets_of(wanted)[offsets]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
                         "size": np.diff(offsets),
                         "digest": [xxhash.xxh128_digest(grams[a:b]) for a, b in pairwise(offsets)],
-                        "grams": pa.ListArray.from_arrays(offsets_of(wanted)[offsets], grams[wanted]),
+                        "grams": pa.ListArray.from_arrays(wanted_offsets, grams[wanted]),
                     }
                 )
 

@@ -3,7 +3,7 @@
 A sentence is as toxic as its worst word, its witness. The machine is trained on labelled sentences
 in turns (Andrews et al., 2003): Spark finds every sentence's witness under the current machine, and
 the machine is refitted on the witnesses. A labelled text may be one sentence or many. All sentences
-of a clean text are clean; in a toxic one, the worst and all others with a positive margin are toxic.
+of a clean text are clean; in a toxic one, the worst and all with a positive margin are toxic.
 
 Punctuation inside a word is dropped and spelt-out letters are joined; the kernel absorbs inserted
 letters and digits. A logistic curve turns the margins of a whole text into its score.
@@ -133,7 +133,7 @@ def _evidence(texts: pa.Array, machine: KernelMachine) -> np.ndarray:
 
 
 def _first_guess(sample: DataFrame, training: Training) -> Margins:
-    """Margins to start from: positive for words whose texts are surely toxic more often than not."""
+    """Margins to start from: positive for words whose texts are surely toxic for the most part."""
 
     def count_texts(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, ...]:
         words, _ = _read(texts)[0].counted()
@@ -154,7 +154,7 @@ def _witnesses(
 ) -> tuple[dict[str, float], dict[str, float]]:
     """The commonest witnesses of toxic sentences and the worst of clean ones, with their weights.
 
-    A toxic text shares a weight of at most 2 among its toxic sentences, so that long or often copied
+    A toxic text shares a weight of at most 2 among its toxic sentences, so that long or much copied
     texts cannot teach their ordinary words.
     """
 
@@ -212,7 +212,7 @@ def _tally(sample: DataFrame, weigh: Callable[[pa.Array, np.ndarray], tuple]) ->
 def _fit_machine(
     toxic: dict[str, float], clean: dict[str, float], training: Training
 ) -> KernelMachine:
-    """Fit to the witnesses, and to disguises of the leading toxic ones, with one inserted character.
+    """Fit to the witnesses, and to the leading toxic ones disguised by an inserted character.
 
     The leading words of both sides are the landmarks.
     """

@@ -118,7 +118,7 @@ def host_ranks(
     moving = total = _rank_by_kind(hops[0])
     while any(rank > propagation.tolerance * total[kind] for kind, rank in moving.items()):
         share = propagation.damping * F.col("rank") / F.col("receivers")
-        offers = hops[-1].join(fan_out, ["kind", "host"]).select("kind", "host", share.alias("rank"))
+        offers = hops[-1].join(fan_out, ["kind", "host"]).withColumn("rank", share)
         sent = lookup(edges, offers, "kind", "host", how="inner")
         arrived = sent.groupBy("kind", F.col("receiver").alias("host"))
         hops.append(materialize(arrived.agg(F.sum("rank").alias("rank"))))

@@ -13,11 +13,11 @@ from fillrate.toolkit.scratch import small_table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
-ODD_TEXTS = [None, "", " ", "\t\n\v\f\r ", "one", "two words", "1 2 3 !", "\xa0\u2003", "é\0\N{PILL}"]
+ODD_TEXTS = [None, "", " ", "\t\n\v\f\r ", "one", "a few", "1 2 3 !", "\xa0\u2003", "é\0\N{PILL}"]
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], **columns: Sequence) -> DataFrame:
-    """Documents numbered from 0 over three partitions. ``columns`` gives further values, in order."""
+    """Documents numbered from 0 over three partitions. ``columns`` lists further values."""
     rows = [
         {"doc_id": at, "text": text} | {name: values[at] for name, values in columns.items()}
         for at, text in enumerate(texts)

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 LABELS = "doc_id BIGINT, label INT"
 
 # Made-up languages: relatives share all but one of their letters.
-ALPHABETS = {"de": "abcdü", "nl": "abcdj", "sv": "abcdå", "es": "mnopñ", "pt": "mnopã", "zz": "wxyz"}
+ALPHABETS = dict(de="abcdü", nl="abcdj", sv="abcdå", es="mnopñ", pt="mnopã", zz="wxyz")
 
 # Made up for the test: mild insults, and harmless sentences to put them into.
 INSULTS = ["nitwit", "blockhead", "numbskull", "dimwit"]
@@ -48,7 +48,7 @@ def toxicity(spark, build):
 @pytest.fixture(scope="module")
 def quality(spark, build):
     chance = random.Random(3)
-    texts = [prose(chance, 50) + "." if at % 2 else (prose(chance, 1) + " ") * 50 for at in range(80)]
+    texts = [f"{prose(chance, 50)}." if at % 2 else f"{prose(chance, 1)} " * 50 for at in range(80)]
     labels = [(at, at % 2) for at in range(80)]
     return QualityModel.fit(documents(spark, texts), build.table(LABELS, *labels, (999, 1), (3, 1)))
 

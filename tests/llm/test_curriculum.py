@@ -47,7 +47,8 @@ def test_documents_fall_due_as_their_schedules_demand_in_any_layout(spark, build
         assert demands[use.source][1](use.due) == pytest.approx(middle)
         so_far[use.source] += use.words
     assert len(uses) == 350
-    assert mix_sources(docs.repartition(7, "text"), plan).order.orderBy("position").collect() == uses
+    again = mix_sources(docs.repartition(7, "text"), plan)
+    assert again.order.orderBy("position").collect() == uses
 
 
 def test_whole_rows_are_repeated_unchanged_and_odd_ones_left_out(spark, build):

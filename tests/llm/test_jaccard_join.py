@@ -81,12 +81,14 @@ def test_a_pair_exactly_at_the_threshold_links_and_long_texts_count_to_their_end
     texts = [numbers(0, 10), numbers(0, 9), numbers(100, 200), numbers(100, 189)]
     texts += [numbers(1000, 201_000), numbers(1000, 181_000), numbers(1000, 162_999)]
     join = JaccardJoin(documents(spark, texts), Similarity(width=1, percent=90))
-    assert [row.component_id for row in sorted(join.components().collect())] == [0, 0, 2, 3, 4, 4, 6]
+    rows = sorted(join.components().collect())
+    assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 4, 6]
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 100)
-    docs = documents(spark, [text, text, f"{text} more", None, None, text], doc_id=[5, 5, 2, 3, 4, None])
+    texts = [text, text, f"{text} more", None, None, text]
+    docs = documents(spark, texts, doc_id=[5, 5, 2, 3, 4, None])
     docs = with_clashes(docs, "size", "grams", "component_id", "leader")
     kept = JaccardJoin(docs).one_per_component()
     assert kept.columns == docs.columns

@@ -65,7 +65,8 @@ def test_a_piece_goes_to_the_fullest_bin_with_room():
 )
 def test_sequences_give_back_exactly_the_tokenizers_ids(spark, name, by_word):
     chance = random.Random(1)
-    tricky = ["It's ΟΔΟΣ İx e\u0301 \u0301a\x1cb\x85c", "a<|endoftext|>b <|startoftext|>", "x" * 3000]
+    tricky = ["It's ΟΔΟΣ İx e\u0301 \u0301a\x1cb\x85c", "a<|endoftext|>b <|startoftext|>"]
+    tricky += ["a. a., é! İ. 1. x'. it's, ß?! <|endoftext|>. e\u0301. a.b;", "x" * 3000]
     texts = [*ODD_TEXTS, *tricky, *(prose(chance, n) for n in (5, 20, 20, 40, 30_000))]
     pieces = token_pieces(documents(spark, texts), tokenizer_file(name), 1, 64, by_word)
     placed = pack(pieces, 64).pieces
@@ -86,7 +87,8 @@ def test_sequences_give_back_exactly_the_tokenizers_ids(spark, name, by_word):
 
 def test_pools_with_a_gap_exchange_pieces_and_save_bins(build):
     lengths = np.random.default_rng(0).integers(20, 60, 1500).tolist()
-    packing = pack(build.table(PIECES, *enumerate(lengths)), 100, Pooling(max_pieces=100, partners=3))
+    pieces = build.table(PIECES, *enumerate(lengths))
+    packing = pack(pieces, 100, Pooling(max_pieces=100, partners=3))
     rows, certificates = packing.pieces.collect(), packing.certificates.collect()
     assert sorted(row[:2] for row in rows) == list(enumerate(lengths))
     filled = sequence_lengths(rows)

@@ -95,7 +95,7 @@ def test_each_source_gives_its_target_to_the_word(spark, data, docs):
 
 
 def test_pieces_hold_the_tokenizers_ids_in_nearly_full_sequences(spark, data, docs):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     expected = []
     for doc_id, doc in sorted(docs.items()):
         ids = [*tokenizer.encode(doc.text, add_special_tokens=False).ids, 1]

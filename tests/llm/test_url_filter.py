@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from fillrate.llm.queries import URL_RULES
-from fillrate.llm.url_filter import Propagation, Rule, apply_rules, host_links, host_ranks, judge_pages
+from fillrate.llm.url_filter import (
+    Propagation,
+    Rule,
+    apply_rules,
+    host_links,
+    host_ranks,
+    judge_pages,
+)
 from tests.builders import by
 from tests.llm.corpus import executed_plans, with_clashes
 
