@@ -1,25 +1,42 @@
-"""Documents as token ids, cut into pieces that fit a training sequence."""
+"""Documents as token ids, cut into pieces that fit a training sequence.
+
+Ids are held as binary values of little-endian unsigned 32-bit numbers.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from fillrate.llm.batches import binary_array, offsets_of, owners, spans, split_words, text_slices
+from tokenizers.pre_tokenizers import ByteLevel
+
+from fillrate.llm.batches import (
+    binary_array,
+    offsets_of,
+    owners,
+    split_words,
+    text_slices,
+    utf8_bytes,
+)
 from fillrate.llm.frames import valid_text
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their words. The tokenizer's own records are far larger than the ids,
-# so it gets little at a time.
-_SLICE_BYTES = 8 << 20
-_CALL_BYTES = 64 << 10
+_SLICE_BYTES = 4 << 20
+
+# The tokenizer's records are far larger than the ids, and it is fastest while they fit the cache.
+_WORDS_PER_CALL = 128
+
+_LATIN_LETTERS = "".join(
+    letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº"
+)
+_PROBE = "It's  Déjà-vu, 42 TIMES!\nZoë?"
 
 
 def token_pieces(
@@ -29,56 +46,83 @@ def token_pieces(
 
     A document is the ids of its text, with no special tokens added, and then ``end_id``; so a null
     or empty text is one token. Only a document over ``max_tokens`` is cut, into full pieces and a
-    rest. ``ids`` holds little-endian unsigned 32-bit numbers. Every row is a document of its own,
-    even with a null or repeated id, and other columns are ignored.
+    rest. Every row is a document of its own, even with a null or repeated id, and other columns are
+    ignored.
 
-    ``by_word`` encodes each distinct word of a batch once. That is several times faster, and right
-    for a tokenizer that drops white space and never looks across it.
+    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It is for
+    byte-level tokenizers that lower the case, drop white space and set punctuation apart.
     """
-    definition = Tokenizer.from_file(tokenizer_file).to_str()
-    encode = _encode_by_word if by_word else _encode_texts
+    loaded = Tokenizer.from_file(tokenizer_file)
+    loaded.no_truncation()
+    loaded.no_padding()
+    definition, encode = loaded.to_str(), _encode_by_word if by_word else _encode_texts
+    probe = [pa.array([_PROBE])]
+    if list(encode(loaded, probe)) != list(_encode_texts(loaded, probe)):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word.")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-                ids, offsets = encode(tokenizer, texts)
-                ids = np.insert(ids, offsets[1:], end_id)
-                offsets = offsets + np.arange(len(offsets))
-                yield _pieces(batch["doc_id"][rows], ids, offsets, max_tokens)
+        for batch in filter(len, batches):
+            places, slices = zip(*text_slices(batch["text"], _SLICE_BYTES))
+            for rows, encoded in zip(places, encode(tokenizer, slices)):
+                yield _pieces(batch["doc_id"][rows], encoded, end_id, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text, as a ragged array."""
-    encoded = [
-        np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
-        for text in texts.to_pylist()
-    ]
-    return np.concatenate(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same, put together from the ids of the distinct words."""
-    words = split_words(texts)
-    known, lengths = [], np.zeros(len(words.vocabulary), np.int32)
-    for rows, some in text_slices(words.vocabulary, _CALL_BYTES):
-        found = tokenizer.encode(some.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        known.append(found.ids)
-        lengths[rows] = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-    used = lengths[words.codes]
-    places = spans(offsets_of(lengths)[words.codes], used)
-    ids = np.fromiter(chain.from_iterable(known), TOKEN_TYPE)[places]
-    return ids, offsets_of(used)[words.offsets]
-
-
-def _pieces(
-    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int
-) -> pa.RecordBatch:
+def _encode_texts(tokenizer: Tokenizer, slices: Sequence[pa.Array]) -> Iterator[pa.Array]:
+    """For each slice, the ids of each of its texts."""
+    for texts in slices:
+        found = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        yield pa.array([np.array(one.ids, TOKEN_TYPE).tobytes() for one in found])
+
+
+def _encode_by_word(tokenizer: Tokenizer, slices: Sequence[pa.Array]) -> Iterator[pa.Array]:
+    """The same, put together from the ids of the distinct words of all the slices."""
+    split = [split_words(texts.cast(pa.string())) for texts in slices]
+    merged = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+    known = _encode_words(tokenizer, merged.dictionary)
+    for words, start in zip(split, offsets_of(np.array([len(one.vocabulary) for one in split]))):
+        own = known.take(merged.indices.slice(start, len(words.vocabulary)))
+        ids, offsets = utf8_bytes(own.take(words.codes))
+        yield binary_array(ids, offsets[words.offsets])
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word.
+
+    Most words are Latin letters and perhaps closing punctuation. Their letters, in lower case, go
+    straight to the tokenizer's model. Everything else takes the whole way through the tokenizer.
+    """
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    endings = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    plain = pc.equal(pc.ascii_ltrim(endings, string.punctuation), "")
+    stems = pc.utf8_lower(pc.if_else(plain, pc.ascii_rtrim(words, string.punctuation), ""))
+    rests = pc.if_else(plain, endings, words)
+    return pc.binary_join_element_wise(_each_once(model, stems), _each_once(tokenizer, rests), b"")
+
+
+def _each_once(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    """The ids of each of many short strings, of which only the distinct ones are encoded."""
+    distinct = parts.dictionary_encode()
+    ids, lengths = [np.empty(0, TOKEN_TYPE)], [np.empty(0, np.int64)]
+    for start in range(0, len(distinct.dictionary), _WORDS_PER_CALL):
+        some = distinct.dictionary.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+        found = tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, TOKEN_TYPE))
+        lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+    encoded = binary_array(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+    return encoded.take(distinct.indices)
+
+
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int) -> pa.RecordBatch:
+    content, offsets = utf8_bytes(encoded)
+    offsets = offsets // TOKEN_TYPE.itemsize
+    ids = np.insert(content.view(TOKEN_TYPE), offsets[1:], end_id)
+    offsets = offsets + np.arange(len(offsets))
+
     first_pieces = offsets_of(-(-np.diff(offsets) // max_tokens))
     document = owners(first_pieces)
     piece = np.arange(len(document)) - first_pieces[document]
