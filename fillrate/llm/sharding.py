@@ -5,13 +5,13 @@ quantile boundaries that cut this order into ranges. The ranges are measured exa
 overfull ones are sampled and cut again. A shard is a run of consecutive ranges, and rows are
 numbered range by range, so no task ever sorts a whole shard.
 
-What is collected depends on the parameters alone: about ``samples_per_range`` keys and one
-summary for each range.
+Only about ``samples_per_range`` keys and one summary are collected for each range.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -35,12 +35,13 @@ Place = tuple[int, int]
 class Splitting:
     """How finely the key order is cut. A shard's end is off by at most ``tolerance`` of a shard.
 
-    One task sorts one range, so raise ``ranges_per_shard`` if shards hold many gigabytes.
+    One task sorts one range, so a range is also overfull beyond ``max_range_rows``.
     """
 
     ranges_per_shard: int = 32
     samples_per_range: int = 16
     tolerance: float = 0.002
+    max_range_rows: int = 4_000_000
 
     def __post_init__(self) -> None:
         if self.ranges_per_shard < 3 or self.samples_per_range < 1:
@@ -82,12 +83,15 @@ def assign_shards(
     splitters: list[Place] = []
     for attempt in count():
         ranges = _measure(places, splitters)
-        overfull = list(_overfull(ranges, shards, splitting))
+        overfull = dict(_overfull(ranges, shards, splitting))
         if not overfull:
             break
-        parts = splitting.ranges_per_shard * (1 if splitters else shards)
-        samples = _sample(places, splitters, overfull, parts * splitting.samples_per_range, attempt)
-        cuts = [_quantile_cuts(samples[r.number], parts, r.several_keys) for r in overfull]
+        strides = {
+            found.number: found.size / (parts * splitting.samples_per_range)
+            for found, parts in overfull.items()
+        }
+        samples = _sample(places, splitters, strides, attempt)
+        cuts = [_quantile_cuts(samples[r.number], n, r.several_keys) for r, n in overfull.items()]
         splitters = sorted(set(splitters).union(*cuts))
 
     number = spare_name(records, "range_number")
@@ -116,32 +120,31 @@ def _measure(places: DataFrame, splitters: Sequence[Place]) -> list[KeyRange]:
     return sorted(KeyRange(*row) for row in measured.collect())
 
 
-def _overfull(ranges: Sequence[KeyRange], shards: int, splitting: Splitting) -> Iterator[KeyRange]:
-    """Divisible ranges that hold thrice their share, or reach well into two shards."""
+def _overfull(
+    ranges: Sequence[KeyRange], shards: int, splitting: Splitting
+) -> Iterator[tuple[KeyRange, int]]:
+    """Ranges that hold thrice their share or reach well into two shards, and the parts to make."""
     shard_size = sum(r.size for r in ranges) / shards
     slack = splitting.tolerance * shard_size
-    most_size = 3 * shard_size / splitting.ranges_per_shard
-    most_rows = 3 * sum(r.rows for r in ranges) / (shards * splitting.ranges_per_shard)
+    fair_size = shard_size / splitting.ranges_per_shard
+    fair_rows = sum(r.rows for r in ranges) / (shards * splitting.ranges_per_shard)
+    fair_rows = min(fair_rows, splitting.max_range_rows / 3)
     for found, end in zip(ranges, accumulate(r.size for r in ranges)):
+        shares = math.ceil(max(found.size / fair_size, found.rows / fair_rows))
         straddles = (end - found.size + slack) // shard_size < (end - slack) // shard_size
-        too_large = found.size > most_size or found.rows > most_rows
-        if (straddles or too_large) and (found.several_keys or found.several_ids):
-            yield found
+        if (straddles or shares > 3) and (found.several_keys or found.several_ids):
+            yield found, max(shares, straddles * splitting.ranges_per_shard)
 
 
 def _sample(
-    places: DataFrame,
-    splitters: Sequence[Place],
-    ranges: Sequence[KeyRange],
-    draws: int,
-    seed: int,
+    places: DataFrame, splitters: Sequence[Place], strides: dict[int, float], seed: int
 ) -> dict[int, list[tuple[Place, float]]]:
-    """About ``draws`` sorted places of each range, drawn by size, with the size each stands for."""
-    strides = _literal({r.number: r.size / draws for r in ranges}, "map<string, double>")
+    """By range, sorted places drawn at one per stride of size, with the size each stands for."""
+    stride_of = _literal(strides, "map<string, double>")
     chance = _hashed(F.col("place"), F.lit(seed)) / 2.0**_HASH_BITS
     drawn = (
         places.withColumn("number", _range_number(F.col("place"), splitters))
-        .withColumn("stride", F.try_element_at(strides, F.col("number").cast("string")))
+        .withColumn("stride", F.try_element_at(stride_of, F.col("number").cast("string")))
         .where("stride IS NOT NULL")
         .groupBy("number", "place", "stride")
         .agg(F.sum("size").alias("size"))

@@ -11,8 +11,8 @@ from tests.llm.corpus import executed_plans, with_clashes
 RECORDS = "id BIGINT, key STRING, bytes BIGINT"
 
 
-def sharded(records, shards):
-    return assign_shards(records, shards, F.col("bytes"), F.col("key"), F.col("id"))
+def sharded(records, shards, splitting=Splitting()):
+    return assign_shards(records, shards, F.col("bytes"), F.col("key"), F.col("id"), splitting)
 
 
 def assert_gapless(rows):
@@ -58,7 +58,7 @@ def test_an_empty_table_gives_empty_shards(build):
 
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     records = spark.range(600).selectExpr("id", "string(id) AS key", "10 AS bytes")
-    write_shards(sharded(records, 3), str(tmp_path / "shards"))
+    write_shards(sharded(records, 3, Splitting(max_range_rows=4)), str(tmp_path / "shards"))
     for shard in range(3):
         parts = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
