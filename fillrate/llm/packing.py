@@ -10,6 +10,7 @@ old one only if it needs fewer bins. Only keys and lengths take part; the payloa
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -50,33 +51,41 @@ class Packing(NamedTuple):
     certificates: DataFrame
 
 
-def pack(pieces: DataFrame, capacity: int, pooling: Pooling = Pooling()) -> Packing:
+def pack(
+    pieces: DataFrame, capacity: int, pooling: Pooling = Pooling(), order: Sequence[str] = ()
+) -> Packing:
     """Add to every row a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Rows have a ``length`` from 1 to ``capacity``, as those of ``token_pieces`` do; any other row
     fits nowhere and gets nulls. Repeated rows are placed one by one, and equal lengths in the order
     in which they are read. Other columns are kept, but for those named like the two new ones.
+
+    Pieces are dealt to the pools by length, so that each gets the same mixture. If ``order`` names
+    columns, such as a curriculum's position, a pool is a run of that order instead, and sequence
+    ids ascend with it.
     """
     key = spare_name(pieces, "piece_key")
     unplaced = pieces.drop("sequence_id", "offset")
     stored = materialize(unplaced.withColumn(key, F.monotonically_increasing_id()))
-    lengths = stored.select(F.col(key).alias("key"), F.col("length").cast("long"))
-    fitting = lengths.where(F.col("length").between(1, capacity))
+    fitting = stored.where(F.col("length").between(1, capacity)).select(
+        F.col(key).alias("key"),
+        F.col("length").cast("long"),
+        F.struct(*order or ["length"]).alias("rank"),
+    )
 
-    # Dealing by length gives every pool the same mixture of long and short pieces.
-    ranked, total = with_position(fitting, ["length", "key"], "sequence_id")
+    # A piece starts in a sequence of its own. New sequences take over ids of those they replace.
+    alone, total = with_position(fitting, ["rank", "key"], "sequence_id")
     pools = max(-(-total // pooling.max_pieces), 1)
-    pooled = ranked.withColumn("pool", F.col("sequence_id") % pools)
-    rounds, first_id = [], 0
+    dealing = f"DIV {max(-(-total // pools), 1)}" if order else f"% {pools}"
+    pooled, rounds = alone.withColumn("pool", F.expr(f"(sequence_id - 1) {dealing}")), []
     for exchange in count():
-        packed = materialize(_pack_pools(pooled, capacity, pooling, first_id, last=pools == 1))
+        packed = materialize(_pack_pools(pooled, capacity, pooling, last=pools == 1))
         rounds.append(packed.withColumn("exchange", F.lit(exchange)))
         offered = packed.where("offered")
         if offered.isEmpty():
             break
-        first_id += pools * pooling.max_pieces
         pools = -(-pools // pooling.partners)
-        pooled = offered.withColumn("pool", F.col("pool") % pools)
+        pooled = offered.withColumn("pool", F.expr(f"pool DIV {pooling.partners}"))
 
     placed = stack(rounds)
     places = placed.where("NOT offered").select(F.col("key").alias(key), "sequence_id", "offset")
@@ -87,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int, pooling: Pooling = Pooling()) -> Pack
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return placed.groupBy("sequence_id").agg(
+    return placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         parts["doc_id"].alias("doc_ids"),
         parts["offset"].alias("offsets"),
@@ -137,24 +146,24 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def _pack_pools(
-    pooled: DataFrame, capacity: int, pooling: Pooling, first_id: int, last: bool
-) -> DataFrame:
+def _pack_pools(pooled: DataFrame, capacity: int, pooling: Pooling, last: bool) -> DataFrame:
     """Repack and certify each pool, and mark the pieces that it offers to the next exchange."""
 
     def repack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("key")
-        number, lengths = pool["pool"][0].as_py(), pool["length"].to_numpy()
-        before = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)[1]
+        lengths = pool["length"].to_numpy()
+        ids, before = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)
         bins = min(before, best_fit_decreasing(lengths, capacity), key=np.max)
         used, bound = bins.max() + 1, lower_bound(lengths, capacity)
+        centres = np.bincount(bins, before * lengths) / np.bincount(bins, lengths)
+        turns = np.argsort(np.argsort(centres, kind="stable"))
         quota = 0 if last or used == bound else pooling.max_pieces // pooling.partners
         return pa.table(
             {
                 "pool": pool["pool"],
                 "key": pool["key"],
                 "length": lengths,
-                "sequence_id": first_id + number * pooling.max_pieces + bins,
+                "sequence_id": ids[turns[bins] * len(ids) // used],
                 "offset": _offsets_in_bins(bins, lengths),
                 "offered": _in_emptiest_bins(bins, lengths, capacity, quota),
                 "bins": np.full(len(bins), used),

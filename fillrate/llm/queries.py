@@ -6,6 +6,7 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<n
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,19 +125,21 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(docs, Similarity(width=3, percent=90)).components()
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, order: Sequence[str] = (), tokenizer_dir: str | None = None
+) -> DataFrame:
     """Tokenize and pack documents, keeping a checksum in place of each piece's ids.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    Sequence ids follow the columns of ``order``, if there are any. The tokenizer's folder defaults
+    to the environment variable ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    pieces = token_pieces(
-        docs, f"{folder}/{TOKENIZER_FILE}", END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True
-    )
+    file = os.path.join(folder, TOKENIZER_FILE)
+    pieces = token_pieces(docs, file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True, keep=order)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digested, SEQUENCE_TOKENS).pieces
+    return packing.pack(digested, SEQUENCE_TOKENS, order=order).pieces.drop(*order)
 
 
 def _scored(

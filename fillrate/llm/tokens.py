@@ -40,14 +40,19 @@ _PROBE = "It's  Déjà-vu, 42 TIMES!\nZoë?"
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_tokens: int,
+    by_word: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, ``ids``.
 
     A document is the ids of its text, with no special tokens added, and then ``end_id``; so a null
     or empty text is one token. Only a document over ``max_tokens`` is cut, into full pieces and a
-    rest. Every row is a document of its own, even with a null or repeated id, and other columns are
-    ignored.
+    rest. Every row is a document of its own, even with a null or repeated id. Of the other columns,
+    only those to ``keep`` are repeated in each piece.
 
     ``by_word`` encodes each distinct word of a batch once, which is several times faster. It is for
     byte-level tokenizers that lower the case, drop white space and set punctuation apart.
@@ -65,10 +70,11 @@ def token_pieces(
         for batch in filter(len, batches):
             places, slices = zip(*text_slices(batch["text"], _SLICE_BYTES))
             for rows, encoded in zip(places, encode(tokenizer, slices)):
-                yield _pieces(batch["doc_id"][rows], encoded, end_id, max_tokens)
+                yield _pieces(batch.drop_columns("text")[rows], encoded, end_id, max_tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, valid_text().alias("text"))
+    kept = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(cut, f"{kept}, piece int, start long, length long, ids binary")
 
 
 def _encode_texts(tokenizer: Tokenizer, slices: Sequence[pa.Array]) -> Iterator[pa.Array]:
@@ -117,7 +123,9 @@ def _each_once(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
     return encoded.take(distinct.indices)
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, encoded: pa.Array, end_id: int, max_tokens: int
+) -> pa.RecordBatch:
     content, offsets = utf8_bytes(encoded)
     offsets = offsets // TOKEN_TYPE.itemsize
     ids = np.insert(content.view(TOKEN_TYPE), offsets[1:], end_id)
@@ -129,7 +137,7 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int)
     cuts = np.append(offsets[document] + piece * max_tokens, len(ids))
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            **{name: docs[name].take(document) for name in docs.column_names},
             "piece": piece.astype(np.int32),
             "start": piece * max_tokens,
             "length": np.diff(cuts),

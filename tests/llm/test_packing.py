@@ -98,6 +98,19 @@ def test_pools_with_a_gap_exchange_pieces_and_save_bins(build):
     assert max(filled) <= 100 and len(filled) < sum(one.bins for one in first)
 
 
+def test_sequences_follow_a_given_order(build):
+    lengths = np.random.default_rng(1).integers(1, 60, 1000).tolist()
+    pieces = build.table(PIECES, *reversed(list(enumerate(lengths))))
+    rows = pack(pieces, 100, Pooling(max_pieces=100, partners=4), order=["name"]).pieces.collect()
+    assert max(sequence_lengths(rows)) <= 100
+    assert np.corrcoef([(row.name, row.sequence_id) for row in rows], rowvar=False)[0, 1] > 0.95
+
+
+def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 8, by_word=True)
+
+
 def test_pools_that_meet_their_bound_are_finished(build):
     pieces = build.table(PIECES, *[(None, 40)] * 30)
     packing = pack(pieces, 100, Pooling(max_pieces=10, partners=2))
