@@ -7,7 +7,9 @@ lost executor never repeats an earlier stage. Empty input gives empty output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillrate.llm import curriculum, exact_dedup, queries
 from fillrate.llm.jaccard_join import JaccardJoin, Similarity
@@ -38,8 +40,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a repeated document is packed each time."""
-    return queries.pack_documents(docs)
+    """Place the pieces of every row in sequences; a repeated document is packed each time.
+
+    Sequence ids follow the order in which the rows are stored, which is the curriculum.
+    """
+    ordered = docs.select("doc_id", "text", _stored_place(docs).alias("place"))
+    return queries.pack_documents(ordered, order=["place"])
+
+
+def _stored_place(docs: DataFrame) -> Column:
+    """A row's file and its number there, or its place as read if the rows come from no file."""
+    try:
+        metadata = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(metadata["file_name"].alias("file"), metadata["row_index"].alias("row"))
 
 
 STAGES = [
