@@ -133,6 +133,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     assert packed == mixed
 
 
+def test_the_last_stage_takes_rows_from_any_plan(spark, sample):
+    stored = materialize(with_clashes(documents(spark, ["a b", None]), "_metadata", "place"))
+    for docs in (stored, stored.union(stored).distinct(), stored.repartition(2).select("*")):
+        packed = corpus_pipeline.pack_sequences(spark, docs, sample.path)
+        assert sorted(packed.select("doc_id", "length").collect()) == [(0, 3), (1, 1)]
+
+
 def test_the_pipeline_turns_no_documents_into_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
