@@ -15,6 +15,9 @@ from fillrate.sources.tables import DataFolder
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import Build
 
+# Tiny jobs end before the JVM's optimizing compiler would pay off.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +25,9 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
