@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillrate.toolkit.ranking import spare_name
 from fillrate.toolkit.scratch import materialize_and_measure
 
 # The largest table that is sent to every executor, in uncompressed bytes.
@@ -43,7 +44,7 @@ def lookup(
     """
     if not match_nulls:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    aliases = {key: f"_looked_up_{key}" for key in keys}
+    aliases = {key: spare_name(rows, f"looked_up_{key}") for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

@@ -1,12 +1,13 @@
-"""Comparing a Spark result with a DuckDB statement over the same tables."""
+"""Comparing a Spark result with a DuckDB statement over the same tables, and reading its plans."""
 
 from __future__ import annotations
 
 import math
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -44,6 +45,22 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def executed_plans(spark: SparkSession, action) -> str:
+    """The physical plans of all queries that start while an action runs, as one text."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    last = next((one.executionId() for one in newest_first()), -1)
+    action()
+    started = takewhile(lambda one: one.executionId() > last, newest_first())
+    return "\n".join(one.physicalPlanDescription() for one in started)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
     return exact, [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row]

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fillrate.plans.catalogue import named_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, executed_plans
 
 QUERIES = named_queries()
 
@@ -17,12 +17,12 @@ def statement_of(name):
 
 
 def compare(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, statement_of(name), folder)
+    def run():
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plans = executed_plans(spark, run)
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+        assert operator not in plans
 
 
 @pytest.fixture(scope="module")
