@@ -77,17 +77,18 @@ def pack(
     alone, total = with_position(fitting, ["rank", "key"], "sequence_id")
     pools = max(-(-total // pooling.max_pieces), 1)
     dealing = f"DIV {max(-(-total // pools), 1)}" if order else f"% {pools}"
-    pooled, rounds = alone.withColumn("pool", F.expr(f"(sequence_id - 1) {dealing}")), []
+    pooled = alone.withColumn("pool", F.expr(f"(sequence_id - 1) {dealing}"))
+    packings = []
     for exchange in count():
         packed = materialize(_pack_pools(pooled, capacity, pooling, last=pools == 1))
-        rounds.append(packed.withColumn("exchange", F.lit(exchange)))
+        packings.append(packed.withColumn("exchange", F.lit(exchange)))
         offered = packed.where("offered")
         if offered.isEmpty():
             break
         pools = -(-pools // pooling.partners)
         pooled = offered.withColumn("pool", F.expr(f"pool DIV {pooling.partners}"))
 
-    placed = stack(rounds)
+    placed = stack(packings)
     places = placed.where("NOT offered").select(F.col("key").alias(key), "sequence_id", "offset")
     certificates = placed.select("exchange", "pool", "bins", "lower_bound").distinct()
     return Packing(stored.join(places, key, "left").drop(key), certificates)

@@ -38,17 +38,3 @@ def prose(chance: random.Random, words: int, letters: str = "abcdefghijklmnopqrs
 def words_of(text: str | None) -> list[str]:
     """The words between runs of ASCII white space."""
     return re.findall(r"[^ \t-\r]+", text or "")
-
-
-def executed_plans(spark: SparkSession, action) -> str:
-    """The physical plans of all queries that an action runs, as one text."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        recent = store.executionsList().takeRight(100)
-        return [recent.apply(at) for at in range(recent.size())]
-
-    last = max((one.executionId() for one in executions()), default=-1)
-    action()
-    return "\n".join(e.physicalPlanDescription() for e in executions() if e.executionId() > last)

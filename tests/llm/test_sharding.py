@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fillrate.llm.sharding import Splitting, assign_shards, write_shards
-from tests.llm.corpus import executed_plans, with_clashes
+from tests.comparison import executed_plans
+from tests.llm.corpus import with_clashes
 
 RECORDS = "id BIGINT, key STRING, bytes BIGINT"
 

@@ -13,7 +13,8 @@ from fillrate.llm.url_filter import (
     judge_pages,
 )
 from tests.builders import by
-from tests.llm.corpus import executed_plans, with_clashes
+from tests.comparison import executed_plans
+from tests.llm.corpus import with_clashes
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
