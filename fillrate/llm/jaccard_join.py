@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fillrate.llm.components import connected_components
 from fillrate.llm.frames import one_row_per_id, with_group_leader, without_ids
 from fillrate.llm.shingles import GRAM_BITS, shingle_sets
-from fillrate.toolkit.joins import broadcast_if_small, lookup
+from fillrate.toolkit.joins import broadcast_if_small, lookup, with_keys_of
 from fillrate.toolkit.scratch import materialize
 
 # N-grams in fewer sets than this all count as rare, which keeps the table of the others small.
@@ -149,10 +149,20 @@ class JaccardJoin:
 
     @cached_property
     def _postings(self) -> DataFrame:
-        """The n-grams that can be a linked pair's first common one, and the ``rest`` from there."""
+        """The n-grams that can be a linked pair's first common one, and the ``rest`` from there.
+
+        The smaller set of such a pair has enough left to link with one of its own size. A posting
+        stays only if it is not alone in its list, and could link with the smallest such set there.
+        """
         prefix = f"slice(grams, 1, size * {100 - self._similarity.percent} DIV 100 + 1)"
         posted = self._ordered.selectExpr("*", f"posexplode({prefix}) AS (before, gram)")
-        return materialize(posted.selectExpr("gram", "doc_id", "size", "size - before AS rest"))
+        posted = posted.selectExpr("gram", "doc_id", "size", "size - before AS rest")
+        enough, size, rest = self._similarity.reached_by, F.col("size"), F.col("rest")
+        lists = posted.groupBy("gram").agg(
+            F.when(F.count("*") > 1, F.min(F.when(enough(rest, 2 * size), size))).alias("smallest")
+        )
+        shared = lookup(posted, lists.dropna(), "gram", how="inner")
+        return materialize(shared.where(enough(rest, size + F.col("smallest"))).drop("smallest"))
 
     @cached_property
     def _pivots(self) -> list[int]:
@@ -218,14 +228,12 @@ class JaccardJoin:
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the parts, and keep the links."""
-        involved = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-        sets = self._ordered.join(broadcast_if_small(involved), "doc_id", "left_semi")
         cuts = [f"filter(grams, g -> g >= {a}L AND g < {b}L)" for a, b in pairwise(self._pivots)]
-        segments = sets.select("doc_id", F.posexplode(F.array(*map(F.expr, cuts))))
-
         parts = pairs.withColumn("fragment", F.explode(F.lit(list(range(len(cuts))))))
         for side, name in (("other_id", "other_segment"), ("doc_id", "segment")):
-            parts = parts.join(segments.toDF(side, "fragment", name), [side, "fragment"])
+            sets = with_keys_of(self._ordered.withColumnRenamed("doc_id", side), pairs, side)
+            segments = F.posexplode(F.array(*map(F.expr, cuts))).alias("fragment", name)
+            parts = parts.join(sets.select(side, segments), [side, "fragment"])
         partial = F.size(F.array_intersect("segment", "other_segment"))
         summed = parts.groupBy("doc_id", "other_id", "sizes").agg(F.sum(partial).alias("overlap"))
         linked = summed.where(self._similarity.reached_by(F.col("overlap"), F.col("sizes")))
