@@ -31,6 +31,8 @@ _FEWEST_LINES_PER_TASK = 30_000
 _SMALL_TASKS = 256
 _MOST_LINES_PER_TASK = 250_000
 
+_TREES_PER_CHECKPOINT = 27
+
 
 def boosted_trees(training: Training = Training()) -> GBTRegressor:
     """The candidate: shallow gradient-boosted trees that minimise the absolute error."""
@@ -120,7 +122,8 @@ class Trainer:
     def fit(self, regressor: Estimator) -> TreeModel:
         """Fit a regressor on all lines, weighted if they carry a weight."""
         weighting = {regressor.weightCol: WEIGHT} if WEIGHT in self.vectors.columns else {}
-        fitted = regressor.fit(self.vectors, weighting)
+        lineage = {regressor.checkpointInterval: _TREES_PER_CHECKPOINT}
+        fitted = regressor.fit(self.vectors, weighting | lineage)
         return TreeModel(PipelineModel([*self.preprocessing.fitted.stages, fitted]))
 
 
