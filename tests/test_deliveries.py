@@ -98,6 +98,14 @@ def test_empty_sources_give_empty_tables(build, workspace):
     assert history.summary().collect() == features.read().collect() == []
 
 
+def test_no_deliveries_give_an_empty_cycle_and_no_versions(build, trained):
+    sources = build.sources([], [], [])
+    cycle, versions = ScoreCycle(trained), FeatureVersions(trained)
+    assert cycle.run(sources) == versions.update(sources.inventory, sources.purchases) == []
+    assert cycle.summary().collect() == []
+    assert column("feature_version", versions.trace(build.log({}))) == [None]
+
+
 def test_inventory_features_in_any_order_with_a_stop(awkward, workspace, monkeypatch):
     for month in (MONTHS[9], MONTHS[0], MONTHS[9]):
         InventoryFeatures(workspace).apply(awkward.inventory.where(in_months([month])))
