@@ -5,6 +5,8 @@ A ragged array is a flat array with ``offsets``: item ``i`` is ``offsets[i]:offs
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -41,6 +43,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
 
     Working slice by slice bounds a task's memory by the limit plus the longest text.
     """
+    _return_freed_memory()
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
     cuts = np.flatnonzero(run_starts(starts // limit)).tolist()
     for start, end in pairwise([*cuts, len(texts)]):
@@ -123,3 +126,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
         values ^= values >> np.uint64(shift)
         values *= np.uint64(factor)
     return values ^ (values >> np.uint64(31))
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep each task's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
