@@ -17,19 +17,24 @@ from fillrate.llm.language import LanguageModel
 from fillrate.sources.tables import DataFolder
 from fillrate.toolkit.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop texts that are null, have no letter or fit none."""
+    _limit_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of texts that differ only in white space."""
+    _limit_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that 5-word shingles link at a similarity of 0.8."""
+    _limit_batches(spark)
     return JaccardJoin(docs, Similarity(width=5, percent=80)).one_per_component()
 
 
@@ -44,10 +49,20 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Sequence ids follow the order in which the rows are stored, which is the curriculum.
     """
+    _limit_batches(spark)
     ordered = docs.select("doc_id", "text", _stored_place(docs).alias("place"))
     return queries.pack_documents(ordered, order=["place"])
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session already names a size.
+
+    Executors live through all stages, so their heaps are fully grown while Python works beside
+    them. A batch is held several times over outside the heap. No result depends on its size.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
+
+
 def _stored_place(docs: DataFrame) -> Column:
     """A row's file and its number there, or its place as read if the rows come from no file."""
     try:
