@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fillrate.toolkit.ranking import spare_name
 from fillrate.toolkit.scratch import materialize_and_measure
@@ -23,8 +24,7 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     needed columns first, since all of them are stored. Either way the result no longer depends on
     the files that the table was computed from.
     """
-    texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+    row_bytes = _record_bytes(table.schema)
     stored, (size,) = materialize_and_measure(table, F.expr(f"nvl(sum({row_bytes}), 0)"))
     return F.broadcast(stored) if size <= limit else stored
 
@@ -79,3 +79,26 @@ def as_of(days: DataFrame, history: DataFrame, key: str, day: str, known_from: s
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def _record_bytes(record: StructType, prefix: str = "") -> str:
+    """SQL for the uncompressed size of a row, or of the struct that ``prefix`` leads into."""
+    values = (f"{prefix}`{name.replace('`', '``')}`" for name in record.names)
+    return " + ".join(["8L", *map(_value_bytes, values, (field.dataType for field in record))])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value: a slot of 8 bytes, and all that the slot points to."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case ArrayType():
+            item = _value_bytes("item", kind.elementType)
+            return f"8L + coalesce(aggregate({value}, 8L, (total, item) -> total + {item}), 0)"
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _value_bytes(f"map_entries({value})", ArrayType(entry))
+        case StructType():
+            return _record_bytes(kind, f"{value}.")
+        case _:
+            return "8L"
