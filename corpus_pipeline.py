@@ -64,12 +64,17 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def _stored_place(docs: DataFrame) -> Column:
-    """A row's file and its number there, or its place as read if the rows come from no file."""
+    """A row's file and its number there, or its place as read if the rows come from no file.
+
+    Part numbers are padded to five digits only, so they are compared as numbers, not as names.
+    """
     try:
         metadata = docs.metadataColumn("_metadata")
     except AnalysisException:
         return F.monotonically_increasing_id()
-    return F.struct(metadata["file_name"].alias("file"), metadata["row_index"].alias("row"))
+    file = metadata["file_name"]
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(part.alias("part"), file.alias("file"), metadata["row_index"].alias("row"))
 
 
 STAGES = [

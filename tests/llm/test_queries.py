@@ -5,6 +5,8 @@ import zlib
 from collections import Counter
 from statistics import fmean
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -140,6 +142,14 @@ def test_the_last_stage_takes_rows_from_any_plan(spark, sample):
         assert sorted(packed.select("doc_id", "length").collect()) == [(0, 3), (1, 1)]
 
 
+def test_sequences_keep_the_stored_order_beyond_five_digit_part_numbers(spark, sample, tmp_path):
+    for doc_id, name in enumerate(["other", "part-00002", "part-99999", "part-100000"]):
+        half_full = pa.table({"doc_id": [doc_id], "text": ["a " * 2100]})
+        pq.write_table(half_full, tmp_path / f"{name}.parquet")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), sample.path)
+    assert column("doc_id", packed.orderBy("sequence_id")) == [0, 1, 2, 3]
+
+
 def test_the_pipeline_turns_no_documents_into_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
