@@ -105,14 +105,15 @@ def with_violation(
         repeats = repeated_keys(rows, schema.key) if repeats is None else repeats
         judged = lookup(judged, repeats, schema.key, match_nulls=True)
         is_repeat = "row_no > first_row_no"
-    return judged.select("_delivered.*", first_violation(schema, is_repeat).alias("violation"))
+    judged = judged.select("_delivered.*", first_violation(schema, is_repeat).alias("violation"))
+    # Spark would push a filter on the violation below the parsing, which every rule would then
+    # repeat for itself, in a plan that can take minutes to optimize. No filter passes a generator.
+    return judged.withColumn("violation", F.explode(F.array("violation")))
 
 
 def violating_rows(rows: DataFrame, schema: SourceSchema) -> DataFrame:
     """Only the rows that break a rule, untouched, with their ``violation``."""
-    # Spark would push a filter below the parsing, which every rule would then repeat for itself.
-    once_or_never = F.expr("explode(if(violation IS NULL, array(), array(violation)))")
-    return with_violation(rows, schema).withColumn("violation", once_or_never)
+    return with_violation(rows, schema).where("violation IS NOT NULL")
 
 
 def duplicate_order_numbers(rows: DataFrame, schema: SourceSchema) -> DataFrame:
