@@ -58,7 +58,15 @@ def executed_plans(spark: SparkSession, action) -> str:
     last = next((one.executionId() for one in newest_first()), -1)
     action()
     started = takewhile(lambda one: one.executionId() > last, newest_first())
-    return "\n".join(one.physicalPlanDescription() for one in started)
+    return "\n".join(_plan_of(store, one) for one in started)
+
+
+def _plan_of(store, execution) -> str:
+    """An execution's plan as text, or the operators of its graph where the store has no text."""
+    if text := execution.physicalPlanDescription():
+        return text
+    nodes = store.planGraph(execution.executionId()).allNodes()
+    return "\n".join(nodes.apply(at).name() for at in range(nodes.size()))
 
 
 def _order(row: tuple) -> tuple:
