@@ -16,7 +16,7 @@ from fillrate.jobs.workspace import Workspace
 from fillrate.operators.predictions import distinct_predictions
 from fillrate.sources.stored import MonthlyTable, in_months, write_table
 from fillrate.toolkit import files
-from fillrate.toolkit.joins import broadcast_if_small, lookup
+from fillrate.toolkit.joins import lookup
 
 _RECORD = "run.json"
 
@@ -44,7 +44,7 @@ class FeatureVersions:
         new = set(delivery_months(inventory, purchases)) - known
         if new or not known:
             self._totals.replace(inventory, purchases, new)
-            self._features.replace(self._totals.histories(new).hint("rebalance", VERSION))
+            self._features.replace(self._totals.histories(new))
         for version in sorted(new):
             covered = sorted(month for month in known | new if month <= version)
             record = {VERSION: version, "deliveries": covered, "created_at": files.utc_now()}
@@ -65,5 +65,5 @@ class FeatureVersions:
         stamped = distinct_predictions(log).select(
             "prediction_id", "so_number", "product", "model_version", in_force.alias(VERSION)
         )
-        traced = lookup(stamped, broadcast_if_small(self._features.read()), VERSION, "product")
+        traced = lookup(stamped, self._features.read(), VERSION, "product")
         return write_table(traced, self._place("predictions"))
