@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from fillrate.jobs.deliveries import DeliveryLedger, delivery_months
 from fillrate.jobs.workspace import Workspace
-from fillrate.operators.violations import DUPLICATE_KEY, with_violation
+from fillrate.operators.violations import DUPLICATE_KEY, repeated_keys, with_violation
 from fillrate.sources.schemas import SALES
 from fillrate.sources.stored import MonthlyTable, in_months
-from fillrate.toolkit.joins import stack, with_keys_of
-from fillrate.toolkit.scratch import materialize, materialize_and_measure
+from fillrate.toolkit.joins import broadcast_if_small, stack, with_keys_of
+from fillrate.toolkit.scratch import materialize
 from fillrate.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
 
+# A snapshot is cut into files of this many rows, so that one delivery keeps many tasks busy.
+_ROWS_PER_FILE = 100_000
+
 
 class SalesHistory:
     """The valid sales lines, typed and one per number, with raw snapshots and a quarantine."""
@@ -28,18 +31,26 @@ class SalesHistory:
     def __init__(self, workspace: Workspace) -> None:
         place = partial(workspace.path, "sales_history")
         self.spark = workspace.spark
-        self.raw = MonthlyTable(self.spark, place("raw"))
+        self.raw = MonthlyTable(self.spark, place("raw"), maxRecordsPerFile=_ROWS_PER_FILE)
         self.lines = MonthlyTable(self.spark, place("lines"))
         self.quarantine = MonthlyTable(self.spark, place("quarantine"))
         self.ledger = DeliveryLedger(self.spark, place("loaded.json"))
 
     def load(self, sales: DataFrame, months: Iterable[date] | None = None) -> list[date]:
-        """Merge the given deliveries, or all, unless already loaded; return the new ones."""
+        """Merge the given deliveries, or all, unless already loaded; return the new ones.
+
+        Snapshots are taken and repeated numbers found once per run. Each delivery is then judged,
+        stored and recorded on its own, without another pass over the earlier ones.
+        """
         SALES.require_columns(sales)
         new = set(delivery_months(sales, only=months)) - self.ledger.finished
-        for step in self.ledger.steps_for(new):
-            self._merge(sales, step)
-            self.ledger.record(step)
+        if steps := self.ledger.steps_for(new):
+            self.raw.replace(sales.where(in_months(new)))
+            snapshots = self.raw.read().where(in_months(self.ledger.finished | new))
+            claims = materialize(_repeated_numbers(snapshots, new))
+            for step in steps:
+                self._merge(snapshots, claims, step)
+                self.ledger.record(step)
         logger.info("Loaded %d sales deliveries.", len(new))
         return sorted(new)
 
@@ -60,26 +71,22 @@ class SalesHistory:
             F.expr("nvl(sum(quantity_invoiced), 0) AS invoiced_units"),
         )
 
-    def _merge(self, sales: DataFrame, new: set[date]) -> None:
-        """Snapshot a delivery and judge its rows.
+    def _merge(self, snapshots: DataFrame, claims: DataFrame, new: set[date]) -> None:
+        """Judge and store the rows of a delivery.
 
-        A line number belongs to its lowest ``row_no`` in any delivery. Of the loaded deliveries
-        only the numbers are read, and they are cut to the new one's before anything is grouped.
-        Should a new row take a number from a loaded one, that row's delivery is judged again.
+        A line number belongs to its lowest ``row_no`` in any delivery loaded so far. Should a new
+        row take a number from a loaded one, that row's delivery is judged again.
         """
-        loaded = self.ledger.finished
-        self.raw.replace(sales.where(in_months(new)))
-        snapshots = self.raw.read().where(in_months(loaded | new))
-        contested, (losers,) = materialize_and_measure(
-            _contested_numbers(snapshots, new),
-            F.expr("collect_set(if(former_owner != owner, string(former_owner), NULL))"),
-        )
-        affected = new | set(map(date.fromisoformat, losers))
-        if losers:
-            contested = _contested_numbers(snapshots, affected)
+        known = in_months(self.ledger.finished | new)
+        repeats = broadcast_if_small(_contested_numbers(claims.where(known), new))
+        lost = repeats.where("former_owner != owner").select("former_owner").distinct()
+        affected = new | {month for (month,) in lost.collect()}
+        if affected != new:
+            claims = _repeated_numbers(snapshots.where(known), affected)
+            repeats = broadcast_if_small(_contested_numbers(claims, affected))
 
-        repeats = contested.select("so_number", "first_row_no")
-        judged = materialize(with_violation(snapshots.where(in_months(affected)), SALES, repeats))
+        rows = snapshots.where(in_months(affected))
+        judged = with_violation(rows, SALES, repeats.select("so_number", "first_row_no"))
         valid = SALES.typed(judged.where("violation IS NULL").drop("violation"))
         run_together(
             self.spark,
@@ -88,16 +95,27 @@ class SalesHistory:
         )
 
 
-def _contested_numbers(sales: DataFrame, months: set[date]) -> DataFrame:
-    """The repeated line numbers of some deliveries, and who owns each with and without those."""
+def _repeated_numbers(sales: DataFrame, months: set[date]) -> DataFrame:
+    """The repeated numbers of some deliveries: their ``copies`` and lowest ``row_no`` in any.
+
+    Of the other deliveries only the numbers are read, and they are cut before anything is grouped.
+    """
     numbers = sales.select("so_number", "row_no", "batch_month")
-    own = numbers.where(in_months(months))
-    rivals = with_keys_of(numbers.where(~in_months(months)), own, "so_number")
+    own, others = numbers.where(in_months(months)), numbers.where(~in_months(months))
+    numbers = own if others.isEmpty() else own.union(with_keys_of(others, own, "so_number"))
+    repeated = with_keys_of(numbers, repeated_keys(numbers, "so_number"), "so_number")
+    return repeated.groupBy("so_number", "batch_month").agg(
+        F.count("*").alias("copies"), F.min("row_no").alias("row_no")
+    )
+
+
+def _contested_numbers(claims: DataFrame, months: set[date]) -> DataFrame:
+    """The repeated line numbers of some deliveries, and who owns each with and without those."""
     rival_row_no = F.when(~in_months(months), F.col("row_no"))
-    claims = own.union(rivals).groupBy("so_number").agg(
-        F.count("*").alias("copies"),
+    owners = claims.groupBy("so_number").agg(
+        (F.bool_or(in_months(months)) & (F.sum("copies") > 1)).alias("is_contested"),
         F.min("row_no").alias("first_row_no"),
         F.min_by("batch_month", "row_no").alias("owner"),
         F.min_by("batch_month", rival_row_no).alias("former_owner"),
     )
-    return claims.where("copies > 1")
+    return owners.where("is_contested").drop("is_contested")
