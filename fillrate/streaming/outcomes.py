@@ -1,9 +1,10 @@
 """Match predictions with their invoices as either arrives.
 
 A line number belongs to its lowest ``row_no``, so a sales row that arrives later can take over a
-match or withdraw it. The two streams are joined by line number, faulty rows included, and the pairs
-are only appended. Reading the table settles each prediction on its lowest row. So a micro-batch
-looks up its own numbers in the join's state, and reads nothing that was stored before.
+match or withdraw it. Any row may wait for ever, so the few columns that matter are kept in Parquet,
+which costs far less per row than a join's state. A micro-batch looks there for its own numbers: it
+reads only what lies in their range, and cuts that to them before matching. The pairs, faulty rows
+included, are only appended. Reading the table settles each prediction on its lowest row.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from fillrate.operators.predictions import rated
 from fillrate.operators.violations import first_violation
 from fillrate.sources.schemas import SALES
 from fillrate.sources.stored import UpsertTable
-from fillrate.streaming.runner import run_stream, thinned
+from fillrate.streaming.runner import run_stream
+from fillrate.toolkit.joins import lookup, stack, with_keys_of
 from fillrate.toolkit.ranking import first_per_key
+from fillrate.toolkit.scratch import materialize
 
 _PREDICTION = ("prediction_id", "so_number", "model_version", PREDICTION)
 _LINE = ("so_number", "row_no", "batch_month", TARGET, "is_valid")
@@ -36,28 +39,44 @@ _MATCH = (
 
 
 def match_outcomes(
-    log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None, salts: int = 4
+    log: DataFrame, sales: DataFrame, workspace: Workspace, every: str | None = None
 ) -> DataFrame:
-    """Keep one row per prediction whose line is known and valid, with its error; return them.
-
-    The predictions of one line are spread over ``salts`` tasks, each of which keeps the line. That
-    number must stay the same for as long as the workspace is used.
-    """
-    folder = workspace.path("streams", "outcomes")
+    """Keep one row per prediction whose line is known and valid, with its error; return them."""
+    folder = workspace.path("streams", "outcome_matching")
+    received = UpsertTable(workspace.spark, f"{folder}/received", _without_repeats)
     pairs = UpsertTable(workspace.spark, f"{folder}/matches", _lowest_row_of_each_prediction)
 
-    scored = rated(log).where("so_number IS NOT NULL").select(*_PREDICTION)
-    salt = F.pmod(F.hash("prediction_id"), F.lit(salts))
-    predictions = thinned(scored, "prediction_id").withColumn("salt", salt)
+    def store(arrived: DataFrame, batch: int) -> None:
+        new = received.upsert(arrived, batch)
+        if received.has_batches(through=batch - 1):
+            lowest, highest = new.agg(F.min("so_number"), F.max("so_number")).first()
+            related = received.read(through=batch - 1, keys=new.select("so_number"))
+            earlier = materialize(related.where(F.col("so_number").between(lowest, highest)))
+            met = stack([_paired(new, stack([new, earlier])), _paired(earlier, new)])
+        else:
+            met = _paired(new, new)
+        pairs.upsert(_lowest_row_of_each_prediction(met), batch)
+
     judged = sales_base(sales).withColumn("is_valid", first_violation(SALES).isNull())
-    rows = thinned(judged.where("so_number IS NOT NULL").select(*_LINE), "so_number", "row_no")
-    lines = rows.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    both = stack([rated(log).select(*_PREDICTION), judged.select(*_LINE)])
+    run_stream(both.where("so_number IS NOT NULL"), folder, store, every=every)
+    return pairs.read().where("is_valid").select(*_MATCH, absolute_error().alias("absolute_error"))
 
-    def store(met: DataFrame, batch: int) -> None:
-        pairs.upsert(_lowest_row_of_each_prediction(met.drop("salt")), batch)
 
-    run_stream(predictions.join(lines, ["so_number", "salt"]), folder, store, every=every)
-    return pairs.read().where("is_valid").select(*_MATCH, absolute_error().alias("absolute_error"))
+def _paired(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    """The predictions in ``asking``, each with its number's lowest sales row in ``answering``.
+
+    Both hold rows of either kind. Only a sales row says whether it ``is_valid``.
+    """
+    predictions = asking.where("is_valid IS NULL").select(*_PREDICTION)
+    rows = answering.where("is_valid IS NOT NULL").select(*_LINE)
+    lines = first_per_key(with_keys_of(rows, predictions, "so_number"), ["so_number"], ["row_no"])
+    return lookup(predictions, lines, "so_number", how="inner")
+
+
+def _without_repeats(received: DataFrame) -> DataFrame:
+    """Each prediction once, and the lowest sales row of each number."""
+    return first_per_key(received, ["so_number", "prediction_id", F.isnull("is_valid")], ["row_no"])
 
 
 def _lowest_row_of_each_prediction(pairs: DataFrame) -> DataFrame:
