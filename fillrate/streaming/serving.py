@@ -20,8 +20,6 @@ from fillrate.operators.review import history_rates
 from fillrate.settings import DEFAULTS, Settings
 from fillrate.sources.stored import BatchTable
 from fillrate.streaming.runner import drop_redeliveries, run_stream
-from fillrate.toolkit.scratch import materialize
-from fillrate.toolkit.session import run_together
 
 # What each response of the staged model repeats from the manifest.
 DEPLOYMENT_FIELDS = ("deployment_stage", "production_promotion_allowed")
@@ -35,11 +33,8 @@ def serve_staged_model(
     every: str | None = None,
 ) -> DataFrame:
     """Answer requests with the staged model and the settings that were staged with it."""
-    (model, settings, manifest), history = run_together(
-        workspace.spark,
-        lambda: load_staged(workspace),
-        lambda: materialize(product_history(inventory, purchases)),
-    )
+    model, settings, manifest = load_staged(workspace)
+    history = product_history(inventory, purchases)
     stamps = {field: manifest[field] for field in DEPLOYMENT_FIELDS}
     folder = workspace.path("streams", "staged_scoring")
     return answer_requests(requests, model, history, folder, settings, stamps, every)
@@ -78,7 +73,7 @@ def answer_requests(
     spark = requests.sparkSession
     received = BatchTable(spark, f"{folder}/requests")
     responses = BatchTable(spark, f"{folder}/responses")
-    score = routing_scorer(model, history, settings)
+    score = routing_scorer(model, history, settings, wanted=())
     request = ("request_id", "received_at")
     stamped = [F.lit(value).alias(name) for name, value in (stamps or {}).items()]
 

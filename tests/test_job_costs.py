@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fillrate.jobs import diagnosis, training
+from fillrate.jobs import diagnosis, staging, training
+from fillrate.operators.review import HISTORY_RATES
+from fillrate.streaming import serving
 from tests.builders import FEW_TREES
 
 
@@ -40,3 +42,16 @@ def test_diagnostics_store_no_second_feature_dataset(sources, workspace, stored)
     report = diagnosis.diagnose(sources, workspace)
     assert report["target_distribution"]["n_lines"] == 200
     assert lines_with_history(stored) == [workspace.dataset]
+
+
+def test_serving_keeps_only_the_history_that_is_read(sources, awkward, workspace, stored):
+    training.fit_candidate(sources, workspace, FEW_TREES)
+    staging.deploy_to_staging(workspace)
+    stored.clear()
+    requests = awkward.stream("score_requests")
+    responses = serving.serve_staged_model(
+        requests, sources.inventory, sources.purchases, workspace
+    )
+    assert not responses.isEmpty()
+    histories = [columns for columns in stored.values() if HISTORY_RATES[0] in columns]
+    assert histories == [{"product", *HISTORY_RATES}]
