@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fillrate.jobs import diagnosis, staging, training
+from fillrate.jobs import diagnosis, human_loop, staging, training
 from fillrate.operators.review import HISTORY_RATES
 from fillrate.streaming import serving
 from tests.builders import FEW_TREES
@@ -55,3 +55,10 @@ def test_serving_keeps_only_the_history_that_is_read(sources, awkward, workspace
     assert not responses.isEmpty()
     histories = [columns for columns in stored.values() if HISTORY_RATES[0] in columns]
     assert histories == [{"product", *HISTORY_RATES}]
+
+
+def test_feedback_retraining_stores_only_the_winners_dataset(build, sources, workspace, stored):
+    forms = build.forms({"data_issue": True})
+    plain, _ = human_loop.retrain_with_feedback(sources, forms, workspace, FEW_TREES)
+    assert (plain["train_rows"], plain["test_rows"]) == (128, 40)
+    assert lines_with_history(stored) == [workspace.within("feedback_retraining").dataset]
