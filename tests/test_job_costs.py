@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from fillrate.jobs import diagnosis, human_loop, staging, training
 from fillrate.operators.review import HISTORY_RATES
 from fillrate.streaming import serving
-from tests.builders import FEW_TREES
+from tests.builders import FEW_TREES, by
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +62,13 @@ def test_feedback_retraining_stores_only_the_winners_dataset(build, sources, wor
     plain, _ = human_loop.retrain_with_feedback(sources, forms, workspace, FEW_TREES)
     assert (plain["train_rows"], plain["test_rows"]) == (128, 40)
     assert lines_with_history(stored) == [workspace.within("feedback_retraining").dataset]
+
+
+def test_routing_unsure_lines_looks_up_only_what_is_read(build, sources, workspace, stored):
+    training.fit_candidate(sources, workspace, FEW_TREES)
+    stored.clear()
+    arrived = build.sources(sales=[{}, {"product": "Unheard of"}])
+    routed = by("product", human_loop.route_unsure_lines(arrived, workspace, FEW_TREES))
+    assert routed["Unheard of"].low_confidence and not routed["Balm"].low_confidence
+    (history,) = (one for one in stored.values() if "product" in one and "so_number" not in one)
+    assert history == {"product", "inv_record_count", "po_record_count", *HISTORY_RATES}
