@@ -1,11 +1,13 @@
 """Jobs store order lines without their products' history, and look up only what is read."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fillrate.jobs import diagnosis, human_loop, staging, training
+from fillrate.jobs import diagnosis, human_loop, retraining, staging, training
+from fillrate.models import trees
 from fillrate.operators.review import HISTORY_RATES
 from fillrate.streaming import serving
 from tests.builders import FEW_TREES, by
@@ -72,3 +74,12 @@ def test_routing_unsure_lines_looks_up_only_what_is_read(build, sources, workspa
     assert routed["Unheard of"].low_confidence and not routed["Balm"].low_confidence
     (history,) = (one for one in stored.values() if "product" in one and "so_number" not in one)
     assert history == {"product", "inv_record_count", "po_record_count", *HISTORY_RATES}
+
+
+def test_retraining_bins_the_history_by_product(build, sources, workspace, monkeypatch):
+    monkeypatch.setattr(trees, "binned_blocks", Mock(wraps=trees.binned_blocks))
+    log = build.log({"so_number": "S9"})
+    report = retraining.retrain(sources, log, build.registry({}), workspace, FEW_TREES)
+    assert (report["train_rows"], report["test_rows"]) == (134, 1)
+    lines = trees.binned_blocks.call_args.args[0]
+    assert not any(name.startswith(("inv_", "po_")) for name in lines.columns)
