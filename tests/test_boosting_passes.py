@@ -34,3 +34,14 @@ def test_a_repeated_first_split_spares_the_second_pass(spark, monkeypatch, weigh
     assert passes < 20
     monkeypatch.setattr(growing, "_FORESEEN_SPLITS", 0)
     assert fit() == (20, nodes)
+
+
+def test_one_sweep_adds_residuals_and_squares_to_the_last_bit():
+    chance = np.random.default_rng(0)
+    columns = [(chance.integers(0, size, 900, np.uint8), size) for size in (3, 128)]
+    cell, residuals, weights = chance.integers(0, 4, 900), *chance.random((2, 900))
+    amounts = [weights, weights * residuals, weights * residuals * residuals, None]
+    assert np.array_equal(
+        growing._residual_sums(columns, cell, 4, residuals, weights),
+        growing._add_up(columns, cell, 4, amounts, 0),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from fillrate.jobs import diagnosis, human_loop, retraining, staging, training
 from fillrate.models import trees
 from fillrate.operators.review import HISTORY_RATES
+from fillrate.plans import training as queries
 from fillrate.streaming import serving
 from tests.builders import FEW_TREES, by
 
@@ -83,3 +84,14 @@ def test_retraining_bins_the_history_by_product(build, sources, workspace, monke
     assert (report["train_rows"], report["test_rows"]) == (134, 1)
     lines = trees.binned_blocks.call_args.args[0]
     assert not any(name.startswith(("inv_", "po_")) for name in lines.columns)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.histogram_boosting_candidate,
+    ],
+)
+def test_a_holdout_is_predicted_without_storing_the_dataset(spark, awkward_dir, stored, query):
+    assert not query(spark, awkward_dir).isEmpty()
+    assert stored and not lines_with_history(stored)
